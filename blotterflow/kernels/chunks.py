@@ -1,0 +1,107 @@
+"""Arrow batches as NumPy matrices, and the totals that a task keeps over them."""
+
+import pickle
+from collections.abc import Hashable, Iterable, Iterator, Mapping
+from functools import reduce
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+
+from blotterflow.schema import FEATURES
+
+CHUNK_ROWS = 50_000
+PARTIAL_DDL = "task bigint, totals binary"
+
+# Rows times classes in one block of scores: small enough to stay in a processor's cache.
+_BLOCK_CELLS = 1 << 16
+
+
+def as_points(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """One row per record and one column per feature. Nulls become NaN."""
+    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns]).T
+
+
+def blocks(n_rows: int, n_classes: int) -> Iterator[slice]:
+    """Cut a range of rows into pieces whose scores fit in cache."""
+    size = max(1, _BLOCK_CELLS // n_classes)
+    return (slice(start, start + size) for start in range(0, n_rows, size))
+
+
+class Chunk:
+    """Consecutive rows of one partition: the features as ``points``, other columns by name."""
+
+    def __init__(self, table: pa.Table):
+        self._table = table
+        self.points = as_points(table[feature] for feature in FEATURES)
+
+    def __getitem__(self, column: str) -> np.ndarray:
+        return self._table[column].to_numpy()
+
+
+class Tally(Protocol):
+    """A model-sized total over rows, which tasks build apart and which can then be merged."""
+
+    def add(self, chunk: Chunk) -> None: ...
+
+    def total(self) -> tuple: ...
+
+    def merge(self, left: tuple, right: tuple) -> tuple: ...
+
+
+class SummedTally:
+    """A tally whose total is a tuple of arrays that add up."""
+
+    def __init__(self, *zeros: np.ndarray):
+        self._sums = zeros
+
+    def include(self, *parts: np.ndarray) -> None:
+        self._sums = self.merge(self._sums, parts)
+
+    def total(self) -> tuple:
+        return self._sums
+
+    def merge(self, left: tuple, right: tuple) -> tuple:
+        return tuple(one + other for one, other in zip(left, right, strict=True))
+
+
+def tally_partition(
+    tallies: Mapping[Hashable, Tally], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Feed a partition to every tally, one chunk at a time, and emit a single row of totals."""
+    for chunk in _chunks(batches):
+        for tally in tallies.values():
+            tally.add(chunk)
+    totals = {name: tally.total() for name, tally in tallies.items()}
+    yield from _partial(TaskContext.get().partitionId(), totals).to_batches()
+
+
+def merge_partials(tallies: Mapping[Hashable, Tally], partials: pa.Table) -> dict:
+    """Merge rows of totals in task order, so that reruns add the same numbers the same way."""
+    totals = [pickle.loads(row) for row in partials.sort_by("task")["totals"].to_pylist()]
+    return {
+        name: reduce(tally.merge, (total[name] for total in totals), tally.total())
+        for name, tally in tallies.items()
+    }
+
+
+def merge_neighbours(tallies: Mapping[Hashable, Tally], fan_in: int, group: pa.Table) -> pa.Table:
+    """Merge the totals of up to ``fan_in`` neighbouring tasks into one row of the next level."""
+    return _partial(group["task"][0].as_py() // fan_in, merge_partials(tallies, group))
+
+
+def _partial(task: int, totals: dict) -> pa.Table:
+    return pa.table({"task": [task], "totals": [pickle.dumps(totals)]})
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_rows += batch.num_rows
+        if n_rows >= CHUNK_ROWS:
+            yield Chunk(pa.Table.from_batches(waiting))
+            waiting, n_rows = [], 0
+    if n_rows:
+        yield Chunk(pa.Table.from_batches(waiting))

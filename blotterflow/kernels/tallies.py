@@ -1,0 +1,120 @@
+"""Per-task totals for clustering, evaluation and the exact SVM solver."""
+
+import numpy as np
+
+from blotterflow.kernels.chunks import Chunk, SummedTally, blocks
+from blotterflow.kernels.scores import DistanceScorer, Scorer
+from blotterflow.schema import FEATURES
+
+# Beyond this many widths from the hinge, the smoothed loss equals the hinge in double precision.
+_FAR_FROM_HINGE = 40
+
+
+def _pair_counts(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    return np.bincount(rows * shape[1] + columns, minlength=shape[0] * shape[1]).reshape(shape)
+
+
+class ConfusionTally(SummedTally):
+    """Counts rows by label and predicted code."""
+
+    def __init__(self, scorer: Scorer, n_classes: int):
+        self._scorer, self._shape = scorer, (n_classes, n_classes)
+        super().__init__(np.zeros(self._shape, dtype=np.int64))
+
+    def add(self, chunk: Chunk) -> None:
+        self.include(_pair_counts(chunk["label"], self._scorer.predict(chunk.points), self._shape))
+
+
+class ClusterTally(SummedTally):
+    """For the rows nearest to each centre: counts by label, feature sums, squared distances."""
+
+    def __init__(self, centres: np.ndarray, n_classes: int):
+        self._nearness = DistanceScorer(np.arange(len(centres)), centres)
+        self._shape = (len(centres), n_classes)
+        super().__init__(
+            np.zeros(self._shape, dtype=np.int64), np.zeros_like(centres), np.zeros(len(centres))
+        )
+
+    def add(self, chunk: Chunk) -> None:
+        nearest = self._nearness.best(chunk.points)
+        distances = -self._nearness.score_of(chunk.points, nearest)
+        *sums, inertia = (
+            np.bincount(nearest, values, self._shape[0]) for values in (*chunk.points.T, distances)
+        )
+        self.include(_pair_counts(nearest, chunk["label"], self._shape), np.stack(sums, 1), inertia)
+
+
+class WeightedDraw:
+    """Draws distinct points with chances in proportion to their squared distance from ``chosen``.
+
+    Every row waits an exponential time, fixed by its ``draw`` and divided by its weight, and the
+    earliest points win (Efraimidis and Spirakis, 2006). Copies of a point thus add to its chances
+    but take one place. While nothing is chosen, all rows weigh the same.
+    """
+
+    def __init__(self, size: int, chosen: np.ndarray | None = None):
+        self._size = size
+        self._nearness = None if chosen is None else DistanceScorer(np.arange(len(chosen)), chosen)
+        self._earliest = (np.empty(0), np.empty((0, len(FEATURES))))
+
+    def add(self, chunk: Chunk) -> None:
+        points = chunk.points
+        waits = -np.log(((chunk["draw"].astype(np.uint64) >> 12) + 0.5) / 2.0**52)
+        if self._nearness is not None:
+            distances = -self._nearness.score_of(points, self._nearness.best(points))
+            is_new = distances > 0
+            points, waits = points[is_new], waits[is_new] / distances[is_new]
+        self._earliest = self.merge(self._earliest, (waits, points))
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        """The waiting times and the points, earliest first."""
+        return self._earliest
+
+    def merge(self, left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
+        waits, points = (np.concatenate(pair) for pair in zip(left, right, strict=True))
+        order, reach = np.argsort(waits), 2 * self._size
+        while True:
+            _, firsts = np.unique(points[order[:reach]], axis=0, return_index=True)
+            if len(firsts) >= self._size or reach >= len(order):
+                kept = order[np.sort(firsts)[: self._size]]
+                return waits[kept], points[kept]
+            reach *= 4
+
+
+class HingeTally(SummedTally):
+    """What a Newton step on the softened hinge loss needs, for each of ``codes`` against the rest.
+
+    The hinge ``max(0, z)`` is softened to ``width * log(1 + exp(z / width))``. The totals are the
+    true loss, the softened loss, the slope-weighted sums of the inputs inside and outside the
+    class, and the Hessian. ``weights`` has one row per code, with the intercept last.
+    """
+
+    def __init__(self, codes: np.ndarray, weights: np.ndarray, widths: np.ndarray):
+        self._codes, self._weights, self._widths = codes, weights, widths
+        n_codes, n_inputs = weights.shape
+        losses, pulls = np.zeros(n_codes), np.zeros_like(weights)
+        super().__init__(losses, losses, pulls, pulls, np.zeros((n_codes, n_inputs, n_inputs)))
+
+    def add(self, chunk: Chunk) -> None:
+        inputs = np.vstack([chunk.points.T, np.ones(len(chunk.points))])
+        labels = chunk["label"]
+        for block in blocks(len(labels), len(self._codes)):
+            self._add_block(inputs[:, block], labels[block] == self._codes[:, None])
+
+    def _add_block(self, inputs: np.ndarray, is_member: np.ndarray) -> None:
+        widths = self._widths[:, None]
+        decisions = self._weights @ inputs
+        shortfalls = 1 + np.where(is_member, -decisions, decisions)
+        tails = np.exp(-np.minimum(np.abs(shortfalls) / widths, _FAR_FROM_HINGE))
+        slopes = np.where(shortfalls > 0, 1, tails) / (1 + tails)
+        hinge = np.maximum(shortfalls, 0).sum(axis=1)
+        member_slopes = slopes * is_member
+        products = (inputs[:, None] * inputs).reshape(len(inputs) ** 2, -1)
+        hessians = (slopes * (1 - slopes)) @ products.T / widths
+        self.include(
+            hinge,
+            hinge + self._widths * np.log1p(tails).sum(axis=1),
+            member_slopes @ inputs.T,
+            (slopes - member_slopes) @ inputs.T,
+            hessians.reshape(-1, len(inputs), len(inputs)),
+        )

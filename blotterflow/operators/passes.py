@@ -1,0 +1,54 @@
+"""Repeated passes over cached rows, each of which returns only model-sized totals."""
+
+from collections.abc import Hashable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blotterflow.frames import cached
+from blotterflow.kernels.chunks import (
+    PARTIAL_DDL,
+    Tally,
+    merge_neighbours,
+    merge_partials,
+    tally_partition,
+)
+
+FAN_IN = 256
+
+
+@dataclass(frozen=True)
+class CachedRows:
+    """Cached rows with features, and the number of tasks that a pass over them runs."""
+
+    frame: DataFrame
+    n_tasks: int
+
+    def where(self, condition: str) -> "CachedRows":
+        return replace(self, frame=self.frame.where(condition))
+
+    def tally(self, tallies: Mapping[Hashable, Tally]) -> dict[Hashable, tuple]:
+        """Run all ``tallies`` in one pass without shuffling any rows.
+
+        Every task emits one row of totals. These are merged in a tree, so that no process
+        receives more than ``FAN_IN`` of them however many tasks there are.
+        """
+        if not tallies:
+            return {}
+        fan_in, n_partials = FAN_IN, self.n_tasks
+        partials = self.frame.mapInArrow(lambda rows: tally_partition(tallies, rows), PARTIAL_DDL)
+        while n_partials > fan_in:
+            partials = partials.groupBy(F.expr(f"task DIV {fan_in}")).applyInArrow(
+                lambda group: merge_neighbours(tallies, fan_in, group), PARTIAL_DDL
+            )
+            n_partials = -(-n_partials // fan_in)
+        return merge_partials(tallies, partials.toArrow())
+
+
+@contextmanager
+def cached_for_passes(rows: DataFrame) -> Iterator[CachedRows]:
+    """Cache ``rows`` in the partitions that they already have."""
+    with cached(rows):
+        yield CachedRows(rows, rows.rdd.getNumPartitions())

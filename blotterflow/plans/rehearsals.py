@@ -1,0 +1,162 @@
+"""Jobs that replay stored lines in instalments, to rehearse live operation and its failures.
+
+Each takes a new folder inside ``spark.checkpoint.dir`` unless it is given an empty ``output_dir``.
+"""
+
+import threading
+import time
+from bisect import bisect_right
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotterflow.frames import OrderedRows, in_parallel, local_frame, union_all
+from blotterflow.models.snapshot import Snapshot
+from blotterflow.schema import LABELLED, MODELS, UNLABELLED, Layout
+from blotterflow.sinks.model_store import ModelStore
+from blotterflow.sinks.paths import output_folder
+from blotterflow.sources.dataset import Dataset
+from blotterflow.sources.lines import Inbox
+from blotterflow.streaming.receiver import LineReceiver
+from blotterflow.streaming.runner import LIVE_SCORING, LIVE_TRAINING, Schedule, await_condition
+from blotterflow.streaming.scorer import StreamScorer, with_newest_models
+from blotterflow.streaming.trainer import StreamTrainer
+
+_EAGERLY = Schedule(interval=0.1)
+
+
+class _StoredBatches:
+    """The stored lines of one stream, to be taken in runs of consecutive batches."""
+
+    def __init__(self, data: Dataset, layout: Layout):
+        self._lines = data.lines(layout)
+        distinct = data.read(f"{layout.source}_lines").select("batch_id").distinct()
+        self.ids = [row.batch_id for row in OrderedRows(distinct, "batch_id")]
+        self.half = (len(self.ids) + 1) // 2
+
+    def __getitem__(self, places: slice) -> DataFrame:
+        ids = self.ids[places]
+        return self._lines.where(f"batch_id BETWEEN {ids[0]} AND {ids[-1]}" if ids else "false")
+
+    def instalments(self, count: int) -> list[DataFrame]:
+        size = -(-len(self.ids) // count)
+        return [self[place * size : (place + 1) * size] for place in range(count)]
+
+
+def stream_train_restart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stop the trainer halfway through a save, restart it, and audit the committed snapshots.
+
+    The second run also gets the last finished batch again. Each row shows how many records a
+    snapshot's models have learned and how many history lines there are up to its batch.
+    """
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    stored, inbox = _StoredBatches(data, LABELLED), Inbox(folder / "inbox")
+
+    inbox.deliver(stored[: stored.half])
+    stopped = StreamTrainer(folder, data.vocabularies)
+    stopped.run(inbox.source())
+    for next_id in stored.ids[stored.half :][:1]:
+        half_saved = Snapshot(next_id, data.vocabularies, {"nb": stopped.models()["nb"]})
+        stopped.store.save_unfinished(half_saved)
+
+    inbox.deliver(stored[stored.half - 1 :])
+    restarted = StreamTrainer(folder, data.vocabularies)
+    restarted.run(inbox.source())
+    return _audit_snapshots(ModelStore(folder / "models"), restarted.history.read())
+
+
+def _audit_snapshots(store: ModelStore, history: DataFrame) -> DataFrame:
+    logged = [row.batch_id for row in OrderedRows(history.select("batch_id"), "batch_id")]
+    rows = []
+    for version in store.versions():
+        bayes, clusters = (store.load(version).models[name] for name in ("nb", "mbk"))
+        nb_rows = bayes.moments.n_rows if bayes else 0
+        mbk_rows = clusters.counts.sum() if clusters else 0
+        rows.append((version, nb_rows, mbk_rows, bisect_right(logged, version)))
+    ddl = "batch_id bigint, nb_rows bigint, mbk_rows bigint, history_lines bigint"
+    return local_frame(history.sparkSession, rows, ddl)
+
+
+def stream_score_restart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stop the scorer halfway, restart it with one batch sent again, and count what it stored."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    stored, inbox = _StoredBatches(data, UNLABELLED), Inbox(folder / "inbox")
+    score = with_newest_models(data.saved_models())
+    for lines in (stored[: stored.half], stored[stored.half - 1 :]):
+        inbox.deliver(lines)
+        scorer = StreamScorer(folder, score, preview=False)
+        scorer.run(inbox.source())
+    categories = scorer.predictions().unpivot("batch_id", list(MODELS), "model_name", "category")
+    return categories.groupBy(*categories.columns).agg(F.expr("count(*) AS n_records"))
+
+
+def concurrent_train_and_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_instalments: int = 2
+) -> DataFrame:
+    """Run trainer and scorer at once on one model folder; later predictions use newer versions.
+
+    While the scorer works on an instalment, the trainer learns and saves the next one. That is
+    released once the scorer has chosen its version, so reruns give the same rows.
+    """
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    to_learn = _StoredBatches(data, LABELLED).instalments(n_instalments)
+    to_score = _StoredBatches(data, UNLABELLED).instalments(n_instalments)
+    labelled, unlabelled = Inbox(folder / "labelled"), Inbox(folder / "unlabelled")
+    trainer = StreamTrainer(folder / "trainer", data.vocabularies, model_folder=folder / "models")
+    store, has_chosen = ModelStore(folder / "models"), threading.Event()
+
+    with trainer.running(labelled.source(), _EAGERLY) as training:
+        while to_learn and not store.versions():
+            labelled.deliver(to_learn.pop(0))
+            training.processAllAvailable()
+        score_with_newest = with_newest_models(store)
+
+        def score(lines: DataFrame) -> DataFrame:
+            scored = score_with_newest(lines)
+            has_chosen.set()
+            return scored
+
+        scorer = StreamScorer(folder / "scorer", score, preview=False)
+        with scorer.running(unlabelled.source(), _EAGERLY) as scoring:
+            for lines in to_score:
+                has_chosen.clear()
+                unlabelled.deliver(lines)
+                await_condition(scoring, has_chosen.is_set, None)
+                if to_learn:
+                    labelled.deliver(to_learn.pop(0))
+                scoring.processAllAvailable()
+                training.processAllAvailable()
+    return scorer.predictions()
+
+
+def socket_micro_batch_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rehearse live reception: bare lines, cut into 3-second batches by the clock, until a limit.
+
+    ``python -m blotterflow receive --socket`` runs this receiver on a TCP port. Here the stored
+    lines come through its folder source instead, in two instalments, as no sender need be
+    listening. Each stream stops at its time limit or once all its lines are in. The result
+    counts lines and records per batch.
+    """
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+
+    def receive(layout: Layout, schedule: Schedule) -> DataFrame:
+        inbox = Inbox(folder / layout.source / "inbox")
+        receiver = LineReceiver(folder / layout.source)
+        first, second = _StoredBatches(data, layout).instalments(2)
+        deadline = time.monotonic() + schedule.time_limit
+        inbox.deliver_text(first)
+        with receiver.running(inbox.text_source(), schedule) as query:
+            if await_condition(query, lambda: receiver.n_batches() == 1, schedule.time_limit):
+                inbox.deliver_text(second)
+                await_condition(query, lambda: receiver.n_batches() == 2, deadline - time.monotonic())
+        return receiver.summary().selectExpr(f"'{layout.source}' AS source", "*")
+
+    streams = ((LABELLED, LIVE_TRAINING), (UNLABELLED, LIVE_SCORING))
+    return union_all(in_parallel(spark, *(partial(receive, *stream) for stream in streams)))
