@@ -1,7 +1,7 @@
-"""Arrow batches as NumPy matrices, and the totals that a task keeps over them."""
+"""Rows packed into blocks of NumPy arrays, and the totals that a task keeps over its blocks."""
 
 import pickle
-from collections.abc import Hashable, Iterable, Iterator, Mapping
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import Protocol
 
@@ -11,11 +11,14 @@ from pyspark import TaskContext
 
 from blotterflow.schema import FEATURES
 
-CHUNK_ROWS = 50_000
+BLOCK_DDL = "part string, block binary"
 PARTIAL_DDL = "task bigint, totals binary"
 
-# Rows times classes in one block of scores: small enough to stay in a processor's cache.
-_BLOCK_CELLS = 1 << 16
+# Rows times classes in one matrix of scores: small enough to stay in a processor's cache.
+_SLICE_CELLS = 1 << 16
+
+# The features as the matrix "points", and every other column under its own name.
+Block = Mapping[str, np.ndarray]
 
 
 def as_points(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -23,27 +26,54 @@ def as_points(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns]).T
 
 
-def blocks(n_rows: int, n_classes: int) -> Iterator[slice]:
+def slices(n_rows: int, n_classes: int) -> Iterator[slice]:
     """Cut a range of rows into pieces whose scores fit in cache."""
-    size = max(1, _BLOCK_CELLS // n_classes)
+    size = max(1, _SLICE_CELLS // n_classes)
     return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
-class Chunk:
-    """Consecutive rows of one partition: the features as ``points``, other columns by name."""
+def part_name(key: Iterable[int]) -> str:
+    return "/".join(str(int(value)) for value in key)
+
+
+def pack_partition(
+    part_by: Sequence[str], block_rows: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pack rows, in their order, into blocks that each hold one value of the ``part_by`` columns."""
+    for table in _gathered(batches, block_rows):
+        for key, rows in _split(table, part_by):
+            others = rows.drop_columns([*FEATURES, *part_by])
+            block = {name: others[name].to_numpy() for name in others.column_names}
+            block["points"] = as_points(rows[feature] for feature in FEATURES)
+            yield pa.record_batch({"part": [part_name(key)], "block": [pickle.dumps(block)]})
+
 
-    def __init__(self, table: pa.Table):
-        self._table = table
-        self.points = as_points(table[feature] for feature in FEATURES)
+def _gathered(batches: Iterable[pa.RecordBatch], least_rows: int) -> Iterator[pa.Table]:
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_rows += batch.num_rows
+        if n_rows >= least_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_rows = [], 0
+    if n_rows:
+        yield pa.Table.from_batches(waiting)
 
-    def __getitem__(self, column: str) -> np.ndarray:
-        return self._table[column].to_numpy()
+
+def _split(table: pa.Table, columns: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    if not columns:
+        yield (), table
+        return
+    values = table[columns[0]].to_numpy()
+    for value in np.unique(values):
+        for rest, rows in _split(table.filter(values == value), columns[1:]):
+            yield (value, *rest), rows
 
 
 class Tally(Protocol):
     """A model-sized total over rows, which tasks build apart and which can then be merged."""
 
-    def add(self, chunk: Chunk) -> None: ...
+    def add(self, block: Block) -> None: ...
 
     def total(self) -> tuple: ...
 
@@ -69,10 +99,12 @@ class SummedTally:
 def tally_partition(
     tallies: Mapping[Hashable, Tally], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Feed a partition to every tally, one chunk at a time, and emit a single row of totals."""
-    for chunk in _chunks(batches):
-        for tally in tallies.values():
-            tally.add(chunk)
+    """Feed a partition's blocks to every tally, and emit a single row of totals."""
+    for batch in batches:
+        for packed in batch["block"]:
+            block = pickle.loads(packed.as_buffer())
+            for tally in tallies.values():
+                tally.add(block)
     totals = {name: tally.total() for name, tally in tallies.items()}
     yield from _partial(TaskContext.get().partitionId(), totals).to_batches()
 
@@ -93,15 +125,3 @@ def merge_neighbours(tallies: Mapping[Hashable, Tally], fan_in: int, group: pa.T
 
 def _partial(task: int, totals: dict) -> pa.Table:
     return pa.table({"task": [task], "totals": [pickle.dumps(totals)]})
-
-
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
-    waiting, n_rows = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_rows += batch.num_rows
-        if n_rows >= CHUNK_ROWS:
-            yield Chunk(pa.Table.from_batches(waiting))
-            waiting, n_rows = [], 0
-    if n_rows:
-        yield Chunk(pa.Table.from_batches(waiting))

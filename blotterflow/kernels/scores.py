@@ -1,4 +1,4 @@
-"""Class scores for a block of rows, and the choice of the best class."""
+"""Class scores for many rows at once, and the choice of the best class."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -6,7 +6,7 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 
-from blotterflow.kernels.chunks import as_points, blocks
+from blotterflow.kernels.blocks import as_points, slices
 
 # Far above the relative error of a short dot product, far below any real gap between two scores.
 _CLOSE_CALL = 1e-12
@@ -36,8 +36,8 @@ class Scorer(ABC):
         """The place of each row's winning candidate."""
         winners = np.empty(len(points), dtype=np.intp)
         with np.errstate(over="ignore", invalid="ignore"):
-            for block in blocks(len(points), len(self.codes)):
-                winners[block] = self._best_in_block(points[block])
+            for piece in slices(len(points), len(self.codes)):
+                winners[piece] = self._best_of_few(points[piece])
         return winners
 
     def predict(self, points: np.ndarray) -> np.ndarray:
@@ -47,7 +47,7 @@ class Scorer(ABC):
         """Each row's score for one candidate of its own."""
         return self.scores(points, places[:, None])[:, 0]
 
-    def _best_in_block(self, points: np.ndarray) -> np.ndarray:
+    def _best_of_few(self, points: np.ndarray) -> np.ndarray:
         terms = self._terms(points)
         rough = terms @ self._coefficients
         rows, winners = np.arange(len(points)), rough.argmax(axis=1)
@@ -152,13 +152,13 @@ def likeliest(scorer: Scorer, n_places: int, *features: pa.Array) -> pa.ListArra
     width = min(n_places, len(scorer.codes))
     places = np.empty((len(points), width), dtype=np.intp)
     posteriors = np.empty(places.shape)
-    for block in blocks(len(points), len(scorer.codes)):
-        scores = np.maximum(scorer.scores(points[block], slice(None)), np.finfo(float).min)
+    for piece in slices(len(points), len(scorer.codes)):
+        scores = np.maximum(scorer.scores(points[piece], slice(None)), np.finfo(float).min)
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         rows, total_odds = np.arange(len(scores)), odds.sum(axis=1)
         for place in range(width):
-            places[block, place] = winners = scores.argmax(axis=1)
-            posteriors[block, place] = odds[rows, winners] / total_odds
+            places[piece, place] = winners = scores.argmax(axis=1)
+            posteriors[piece, place] = odds[rows, winners] / total_odds
             scores[rows, winners] = -np.inf
     entries = pa.StructArray.from_arrays(
         [scorer.codes[places.ravel()], posteriors.ravel()], ["class_code", "probability"]

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from blotterflow.kernels.chunks import Chunk
+from blotterflow.kernels.blocks import Block
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,9 @@ Rule = HingeSGD | PassiveAggressive
 class ShardSweep:
     """Sweeps every shard from the same weights and totals the results by row count.
 
-    Rows must arrive sorted by ``shard`` and then in visiting order. The shards of a chunk advance
-    side by side, one row each per step. The last one stays open for the next chunk, so a shard of
-    any length needs the memory of one chunk only.
+    Rows must arrive sorted by ``shard`` and then in visiting order. The shards of a block advance
+    side by side, one row each per step. The last one stays open for the next block, so a shard of
+    any length needs the memory of one block only.
 
     With ``averaged``, a shard contributes its weights after every row instead of only its last
     ones (Polyak and Juditsky, 1992), which keeps a short batch from undoing the earlier ones.
@@ -63,8 +63,8 @@ class ShardSweep:
         self._longest = 0
         self._open_shard, self._open_weights, self._open_rows = None, weights, 0
 
-    def add(self, chunk: Chunk) -> None:
-        shards = chunk["shard"]
+    def add(self, block: Block) -> None:
+        shards = block["shard"]
         firsts = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1]])
         lengths = np.diff(firsts, append=len(shards))
         weights = np.repeat(self._start[None], len(firsts), axis=0)
@@ -75,7 +75,7 @@ class ShardSweep:
 
         lanes = np.argsort(-lengths, kind="stable")
         weights[lanes], over_steps = self._advance(
-            chunk, weights[lanes], firsts[lanes], lengths[lanes], self._steps + earlier[lanes]
+            block, weights[lanes], firsts[lanes], lengths[lanes], self._steps + earlier[lanes]
         )
 
         n_rows = earlier + lengths
@@ -94,7 +94,7 @@ class ShardSweep:
 
     def _advance(
         self,
-        chunk: Chunk,
+        block: Block,
         weights: np.ndarray,
         firsts: np.ndarray,
         lengths: np.ndarray,
@@ -102,10 +102,10 @@ class ShardSweep:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Run shards, given longest first, to their ends. Also sum the weights over all steps."""
         shift, factor = self._scaling
-        inputs = np.ones((len(chunk.points), len(self._start)))
-        inputs[:, :-1] = (chunk.points - shift) * factor
+        inputs = np.ones((len(block["points"]), len(self._start)))
+        inputs[:, :-1] = (block["points"] - shift) * factor
         norms = np.einsum("ij,ij->i", inputs[:, :-1], inputs[:, :-1])
-        labels = chunk["label"]
+        labels = block["label"]
         signs_by_label = 2 * np.eye(self._start.shape[1]) - 1
         over_steps = np.zeros_like(self._start)
 

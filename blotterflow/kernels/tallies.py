@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from blotterflow.kernels.chunks import Chunk, SummedTally, blocks
+from blotterflow.kernels.blocks import Block, SummedTally, slices
 from blotterflow.kernels.scores import DistanceScorer, Scorer
 from blotterflow.schema import FEATURES
 
@@ -14,6 +14,14 @@ def _pair_counts(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int])
     return np.bincount(rows * shape[1] + columns, minlength=shape[0] * shape[1]).reshape(shape)
 
 
+def _uniform(keys: np.ndarray, salt: int) -> np.ndarray:
+    """A repeatable number strictly between 0 and 1 per key, by the SplitMix64 mixing function."""
+    bits = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt)
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2.0**52
+
+
 class ConfusionTally(SummedTally):
     """Counts rows by label and predicted code."""
 
@@ -21,8 +29,8 @@ class ConfusionTally(SummedTally):
         self._scorer, self._shape = scorer, (n_classes, n_classes)
         super().__init__(np.zeros(self._shape, dtype=np.int64))
 
-    def add(self, chunk: Chunk) -> None:
-        self.include(_pair_counts(chunk["label"], self._scorer.predict(chunk.points), self._shape))
+    def add(self, block: Block) -> None:
+        self.include(_pair_counts(block["label"], self._scorer.predict(block["points"]), self._shape))
 
 
 class ClusterTally(SummedTally):
@@ -35,31 +43,31 @@ class ClusterTally(SummedTally):
             np.zeros(self._shape, dtype=np.int64), np.zeros_like(centres), np.zeros(len(centres))
         )
 
-    def add(self, chunk: Chunk) -> None:
-        nearest = self._nearness.best(chunk.points)
-        distances = -self._nearness.score_of(chunk.points, nearest)
+    def add(self, block: Block) -> None:
+        nearest = self._nearness.best(block["points"])
+        distances = -self._nearness.score_of(block["points"], nearest)
         *sums, inertia = (
-            np.bincount(nearest, values, self._shape[0]) for values in (*chunk.points.T, distances)
+            np.bincount(nearest, values, self._shape[0]) for values in (*block["points"].T, distances)
         )
-        self.include(_pair_counts(nearest, chunk["label"], self._shape), np.stack(sums, 1), inertia)
+        self.include(_pair_counts(nearest, block["label"], self._shape), np.stack(sums, 1), inertia)
 
 
 class WeightedDraw:
     """Draws distinct points with chances in proportion to their squared distance from ``chosen``.
 
-    Every row waits an exponential time, fixed by its ``draw`` and divided by its weight, and the
-    earliest points win (Efraimidis and Spirakis, 2006). Copies of a point thus add to its chances
-    but take one place. While nothing is chosen, all rows weigh the same.
+    Every row waits an exponential time, fixed by its ``row_key`` and the ``salt`` and divided by its
+    weight, and the earliest points win (Efraimidis and Spirakis, 2006). Copies of a point thus add
+    to its chances but take one place. While nothing is chosen, all rows weigh the same.
     """
 
-    def __init__(self, size: int, chosen: np.ndarray | None = None):
-        self._size = size
+    def __init__(self, size: int, salt: int, chosen: np.ndarray | None = None):
+        self._size, self._salt = size, salt
         self._nearness = None if chosen is None else DistanceScorer(np.arange(len(chosen)), chosen)
         self._earliest = (np.empty(0), np.empty((0, len(FEATURES))))
 
-    def add(self, chunk: Chunk) -> None:
-        points = chunk.points
-        waits = -np.log(((chunk["draw"].astype(np.uint64) >> 12) + 0.5) / 2.0**52)
+    def add(self, block: Block) -> None:
+        points = block["points"]
+        waits = -np.log(_uniform(block["row_key"], self._salt))
         if self._nearness is not None:
             distances = -self._nearness.score_of(points, self._nearness.best(points))
             is_new = distances > 0
@@ -95,13 +103,13 @@ class HingeTally(SummedTally):
         losses, pulls = np.zeros(n_codes), np.zeros_like(weights)
         super().__init__(losses, losses, pulls, pulls, np.zeros((n_codes, n_inputs, n_inputs)))
 
-    def add(self, chunk: Chunk) -> None:
-        inputs = np.vstack([chunk.points.T, np.ones(len(chunk.points))])
-        labels = chunk["label"]
-        for block in blocks(len(labels), len(self._codes)):
-            self._add_block(inputs[:, block], labels[block] == self._codes[:, None])
+    def add(self, block: Block) -> None:
+        inputs = np.vstack([block["points"].T, np.ones(len(block["points"]))])
+        labels = block["label"]
+        for piece in slices(len(labels), len(self._codes)):
+            self._add_few(inputs[:, piece], labels[piece] == self._codes[:, None])
 
-    def _add_block(self, inputs: np.ndarray, is_member: np.ndarray) -> None:
+    def _add_few(self, inputs: np.ndarray, is_member: np.ndarray) -> None:
         widths = self._widths[:, None]
         decisions = self._weights @ inputs
         shortfalls = 1 + np.where(is_member, -decisions, decisions)

@@ -19,7 +19,7 @@ class Vocabularies:
     @classmethod
     def from_table(cls, code_table: DataFrame) -> "Vocabularies":
         """Read rows of ``vocabulary``, ``term`` and ``code``."""
-        rows = collect_small(code_table.select("vocabulary", "code", "term"), "the code lists")
+        rows = collect_small(code_table.selectExpr("vocabulary", "int(code)", "term"), "code lists")
         lists = {}
         for field in CODED_FIELDS:
             entries = sorted((code, term) for name, code, term in rows if name == field)

@@ -1,22 +1,20 @@
 """Lay labelled rows out for learning them one batch after another."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotterflow.frames import cached
 from blotterflow.models.moments import Moments
-from blotterflow.operators.passes import CachedRows, cached_for_passes
+from blotterflow.operators.passes import PackedRows, packed
 from blotterflow.operators.statistics import BatchSummaries, BatchSummary
 from blotterflow.schema import FEATURES
 
 BATCHES_PER_SHUFFLE = 32
 
-_LEAST_ROWS_PER_TASK = 1_000
+_LEAST_ROWS_PER_TASK = 6_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -27,8 +25,8 @@ class Batch:
     batch_id: int
     moments: Moments
     n_holdout: int
-    training: CachedRows
-    holdout: CachedRows
+    training: PackedRows
+    holdout: PackedRows
 
     @property
     def n_classes(self) -> int:
@@ -57,22 +55,15 @@ class Batches:
 
     def __iter__(self) -> Iterator[Batch]:
         for group in batched(self.summaries, BATCHES_PER_SHUFFLE):
-            with self._laid_out(group) as rows:
+            rows = self._rows.where(f"batch_id BETWEEN {group[0].batch_id} AND {group[-1].batch_id}")
+            if self._rows_per_shard is not None:
+                rows = self._sharded(rows, group)
+            with packed(rows, "batch_id", "is_holdout") as parts:
                 for summary in group:
-                    training, holdout = (
-                        rows.where(f"batch_id = {summary.batch_id} AND is_holdout = {side}")
-                        for side in (False, True)
-                    )
-                    yield Batch(*summary, training, holdout)
-
-    @contextmanager
-    def _laid_out(self, group: Sequence[BatchSummary]) -> Iterator[CachedRows]:
-        rows = self._rows.where(f"batch_id BETWEEN {group[0].batch_id} AND {group[-1].batch_id}")
-        if self._rows_per_shard is None:
-            with cached_for_passes(rows) as in_place:
-                yield in_place
-            return
+                    sides = (parts.part(summary.batch_id, side) for side in (False, True))
+                    yield Batch(*summary, *sides)
 
+    def _sharded(self, rows: DataFrame, group: Sequence[BatchSummary]) -> DataFrame:
         n_shards = ", ".join(
             f"{batch_id}L, {max(1, -(-moments.n_rows // self._rows_per_shard))}L"
             for batch_id, moments, _ in group
@@ -83,10 +74,8 @@ class Batches:
             min(n_cores, -(-max(sizes) // _LEAST_ROWS_PER_TASK)),
             -(-sum(sizes) // _MOST_ROWS_PER_TASK),
         )
-        sharded = (
+        return (
             rows.selectExpr("*", f"pmod(row_key, map({n_shards})[batch_id]) AS shard")
             .repartitionById(n_tasks, F.expr(f"int(pmod(shard + hash(batch_id), {n_tasks}))"))
             .sortWithinPartitions("batch_id", "is_holdout", "shard", "row_key")
         )
-        with cached(sharded):
-            yield CachedRows(sharded, n_tasks)

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotterflow.frames import local_frame, union_all
-from blotterflow.functions.hashing import seeded_draw
 from blotterflow.kernels.tallies import ClusterTally, WeightedDraw
 from blotterflow.models.clusters import Assignment, Clusters
-from blotterflow.operators.passes import CachedRows
+from blotterflow.operators.passes import PackedRows
 from blotterflow.operators.scoring import predict
 
 _CANDIDATES_PER_CENTRE = 4
@@ -20,7 +19,7 @@ _GREEDY_TRIALS = 16
 
 
 def seed_centres(
-    rows: CachedRows, cluster_counts: Sequence[int], n_classes: int, seed: int = 0
+    rows: PackedRows, cluster_counts: Sequence[int], n_classes: int, seed: int = 0
 ) -> dict[int, np.ndarray]:
     """For each cluster count, that many well-spread rows; all distinct rows if there are fewer.
 
@@ -30,23 +29,18 @@ def seed_centres(
     candidates, weighted by the rows that they stand for. ``rows`` needs a unique ``row_key``.
     """
     size = _CANDIDATES_PER_CENTRE * max(cluster_counts)
-
-    def with_draws(draw_no: int) -> CachedRows:
-        draws = seeded_draw(["row_key"], seed, f"centres {draw_no}")
-        return replace(rows, frame=rows.frame.withColumn("draw", draws))
-
-    _, candidates = with_draws(0).tally({"drawn": WeightedDraw(size)})["drawn"]
+    salts = np.random.default_rng(seed).integers(2**63, size=1 + _MOST_DRAWS).tolist()
+    _, candidates = rows.tally({"drawn": WeightedDraw(size, salts.pop())})["drawn"]
     if len(candidates) <= min(cluster_counts):
         return dict.fromkeys(cluster_counts, candidates)
 
     cost_before = np.inf
-    for draw_no in range(1, _MOST_DRAWS + 1):
-        totals = with_draws(draw_no).tally(
-            {"near": ClusterTally(candidates, n_classes), "drawn": WeightedDraw(size, candidates)}
-        )
+    while True:
+        draw = WeightedDraw(size, salts.pop(), candidates)
+        totals = rows.tally({"near": ClusterTally(candidates, n_classes), "drawn": draw})
         near, (_, drawn) = Assignment(*totals["near"]), totals["drawn"]
         cost = near.inertia.sum()
-        if cost > cost_before / 2 or not len(drawn) or draw_no == _MOST_DRAWS:
+        if cost > cost_before / 2 or not len(drawn) or not salts:
             break
         candidates, cost_before = np.vstack([candidates, drawn]), cost
     return {k: _choose_spread(candidates, near.counts, k, seed) for k in cluster_counts}
@@ -69,7 +63,7 @@ def _choose_spread(candidates: np.ndarray, weights: np.ndarray, k: int, seed: in
 
 
 def assign(
-    rows: CachedRows, models: Mapping[Hashable, Clusters], n_classes: int
+    rows: PackedRows, models: Mapping[Hashable, Clusters], n_classes: int
 ) -> dict[Hashable, Assignment]:
     """Total the rows by nearest centre, for any number of models in one pass."""
     tallies = {name: ClusterTally(model.centres, n_classes) for name, model in models.items()}
@@ -77,7 +71,7 @@ def assign(
 
 
 def refine(
-    rows: CachedRows,
+    rows: PackedRows,
     models: Mapping[Hashable, Clusters],
     n_classes: int,
     n_steps: int,

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from blotterflow.functions.hashing import seeded_draw
-from blotterflow.kernels.chunks import Tally
+from blotterflow.kernels.blocks import Tally
 from blotterflow.kernels.sweeps import HingeSGD, PassiveAggressive, Rule, ShardSweep
 from blotterflow.kernels.tallies import ClusterTally
 from blotterflow.models.bayes import SMOOTHING_SHARE, GaussianBayes

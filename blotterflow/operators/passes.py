@@ -1,4 +1,4 @@
-"""Repeated passes over cached rows, each of which returns only model-sized totals."""
+"""Repeated passes over the same rows, each of which returns only model-sized totals."""
 
 from collections.abc import Hashable, Iterator, Mapping
 from contextlib import contextmanager
@@ -8,26 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotterflow.frames import cached
-from blotterflow.kernels.chunks import (
+from blotterflow.kernels.blocks import (
+    BLOCK_DDL,
     PARTIAL_DDL,
     Tally,
     merge_neighbours,
     merge_partials,
+    pack_partition,
+    part_name,
     tally_partition,
 )
+from blotterflow.sinks.paths import temporary_checkpoint
 
+BLOCK_ROWS = 50_000
 FAN_IN = 256
 
 
 @dataclass(frozen=True)
-class CachedRows:
-    """Cached rows with features, and the number of tasks that a pass over them runs."""
+class PackedRows:
+    """Rows with features, packed into blocks, and the number of tasks that a pass over them runs."""
 
-    frame: DataFrame
+    blocks: DataFrame
     n_tasks: int
 
-    def where(self, condition: str) -> "CachedRows":
-        return replace(self, frame=self.frame.where(condition))
+    def part(self, *key: int) -> "PackedRows":
+        """The rows with these values in the columns that they were parted by."""
+        return replace(self, blocks=self.blocks.where(f"part = '{part_name(key)}'"))
 
     def tally(self, tallies: Mapping[Hashable, Tally]) -> dict[Hashable, tuple]:
         """Run all ``tallies`` in one pass without shuffling any rows.
@@ -38,7 +44,7 @@ class CachedRows:
         if not tallies:
             return {}
         fan_in, n_partials = FAN_IN, self.n_tasks
-        partials = self.frame.mapInArrow(lambda rows: tally_partition(tallies, rows), PARTIAL_DDL)
+        partials = self.blocks.mapInArrow(lambda rows: tally_partition(tallies, rows), PARTIAL_DDL)
         while n_partials > fan_in:
             partials = partials.groupBy(F.expr(f"task DIV {fan_in}")).applyInArrow(
                 lambda group: merge_neighbours(tallies, fan_in, group), PARTIAL_DDL
@@ -48,7 +54,14 @@ class CachedRows:
 
 
 @contextmanager
-def cached_for_passes(rows: DataFrame) -> Iterator[CachedRows]:
-    """Cache ``rows`` in the partitions that they already have."""
-    with cached(rows):
-        yield CachedRows(rows, rows.rdd.getNumPartitions())
+def packed(rows: DataFrame, *part_by: str) -> Iterator[PackedRows]:
+    """Prepare ``rows`` for many passes, keeping their partitions and their order.
+
+    Converting rows for NumPy costs more than most passes do, so it is done once. The blocks are
+    checkpointed and cached: every pass then has a tiny plan, and the work of a lost executor is
+    read back from the shared folder instead of being done again.
+    """
+    size = BLOCK_ROWS
+    blocks = rows.mapInArrow(lambda batches: pack_partition(part_by, size, batches), BLOCK_DDL)
+    with temporary_checkpoint(blocks) as stored, cached(stored):
+        yield PackedRows(stored, stored.rdd.getNumPartitions())

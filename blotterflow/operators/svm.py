@@ -15,7 +15,7 @@ from blotterflow.kernels.sweeps import HingeSGD
 from blotterflow.kernels.tallies import HingeTally
 from blotterflow.models.linear import LinearModel
 from blotterflow.operators.features import standardize
-from blotterflow.operators.passes import cached_for_passes
+from blotterflow.operators.passes import packed
 from blotterflow.operators.statistics import class_moments
 from blotterflow.schema import FEATURES
 
@@ -112,7 +112,7 @@ def fit_svm(
 
     if len(contested):
         search = _NewtonSearch(shares[contested], penalty)
-        with cached_for_passes(standardize(rows.select("label", *FEATURES), moments)) as inputs:
+        with packed(standardize(rows.select("label", *FEATURES), moments)) as inputs:
             for _ in range(_MOST_PASSES):
                 tally = HingeTally(contested, search.trial, search.widths)
                 search.step(*(total / moments.n_rows for total in inputs.tally({0: tally})[0]))

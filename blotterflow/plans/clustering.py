@@ -11,10 +11,10 @@ from blotterflow.models.snapshot import Snapshot
 from blotterflow.operators.batches import Batches
 from blotterflow.operators.clustering import profile_clusters, refine, seed_centres
 from blotterflow.operators.learners import ClusterLearner, learn_batches
-from blotterflow.operators.passes import CachedRows, cached_for_passes
+from blotterflow.operators.passes import PackedRows, packed
 from blotterflow.operators.scoring import decode_categories, predict
-from blotterflow.plans.model_frames import CENTRE_DDL, clusters_frame, rows_of
-from blotterflow.schema import FEATURES, LABELLED
+from blotterflow.plans.model_frames import clusters_frame, rows_of
+from blotterflow.schema import FEATURES, FEATURES_DDL, LABELLED
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import output_folder
 from blotterflow.sinks.tables import VersionedTable
@@ -24,11 +24,11 @@ from blotterflow.streaming.trainer import StreamLearner
 _LLOYD_STEPS = 10
 _CLUSTER_COUNTS = (10, 20, 39, 78)
 _LEAST_GAIN_PER_STEP = 0.01
-_FIT_DDL = f"cluster_no int, n_rows bigint, inertia double, {CENTRE_DDL}"
+_FIT_DDL = f"cluster_no int, n_rows bigint, inertia double, {FEATURES_DDL}"
 
 
-def _cached_points(data: Dataset) -> AbstractContextManager[CachedRows]:
-    return cached_for_passes(data.labelled().selectExpr("record_id AS row_key", "label", *FEATURES))
+def _packed_points(data: Dataset) -> AbstractContextManager[PackedRows]:
+    return packed(data.labelled().selectExpr("record_id AS row_key", "label", *FEATURES))
 
 
 def _save_revision(data: Dataset, saved: Snapshot, model: Clusters, output_dir: str | None) -> None:
@@ -40,7 +40,7 @@ def kmeans_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose one well-spread starting centre per category from all labelled records."""
     data = Dataset(spark, data_dir)
     k = data.vocabularies.n_classes
-    with _cached_points(data) as rows:
+    with _packed_points(data) as rows:
         centres = seed_centres(rows, [k], n_classes=k)[k]
     return clusters_frame(spark, Clusters.starting_at(centres)).drop("n_rows")
 
@@ -74,7 +74,7 @@ def kmeans_refine(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Undo the effect of batch order on the saved centres with ten full passes, as a new version."""
     data = Dataset(spark, data_dir)
     saved = data.snapshot("mbk")
-    with _cached_points(data) as rows:
+    with _packed_points(data) as rows:
         model, fit = refine(rows, saved.models, data.vocabularies.n_classes, _LLOYD_STEPS)["mbk"]
     _save_revision(data, saved, model, output_dir)
     return local_frame(spark, rows_of(model.codes, fit.counts, fit.inertia, model.centres), _FIT_DDL)
@@ -87,7 +87,7 @@ def cluster_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     n_classes = data.vocabularies.n_classes
-    with _cached_points(data) as rows:
+    with _packed_points(data) as rows:
         seeds = seed_centres(rows, _CLUSTER_COUNTS, n_classes)
         starts = {k: Clusters.starting_at(found) for k, found in seeds.items() if len(found) == k}
         fits = refine(rows, starts, n_classes, _LLOYD_STEPS, _LEAST_GAIN_PER_STEP)

@@ -151,5 +151,5 @@ def stream_confusion_matrix(
     """Keep running counts of which categories the classifiers take for which."""
     data = Dataset(spark, data_dir)
     monitor = ConfusionMonitor(output_folder(spark, output_dir), data.snapshot(*CLASSIFIERS))
-    monitor.run(monitor.source(data.stream("labelled_records", spread=True)))
+    monitor.run(monitor.source(data.stream("labelled_records")))
     return monitor.matrix()

@@ -85,7 +85,7 @@ def scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the order of weekday and district codes matters to naive Bayes."""
     data = Dataset(spark, data_dir)
-    records, fixed = data.read("labelled_records", spread=True), data.vocabularies
+    records, fixed = data.read("labelled_records"), data.vocabularies
     alphabetical = replace(
         fixed, weekday=tuple(sorted(fixed.weekday)), district=tuple(sorted(fixed.district))
     )

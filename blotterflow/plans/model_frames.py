@@ -10,9 +10,8 @@ from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.clusters import Clusters
 from blotterflow.models.linear import LinearModel
 from blotterflow.models.snapshot import Model, Snapshot
-from blotterflow.schema import FEATURES
+from blotterflow.schema import FEATURES, FEATURES_DDL
 
-CENTRE_DDL = ", ".join(f"{feature} double" for feature in FEATURES)
 WEIGHTS_DDL = ", ".join(f"w_{feature} double" for feature in FEATURES) + ", intercept double"
 
 
@@ -44,7 +43,7 @@ def linear_frame(spark: SparkSession, model: LinearModel) -> DataFrame:
 def clusters_frame(spark: SparkSession, model: Clusters | None) -> DataFrame:
     """One row per centre, with the number of rows that it has learned."""
     rows = [] if model is None else rows_of(model.codes, model.counts, model.centres)
-    return local_frame(spark, rows, f"cluster_no int, n_rows bigint, {CENTRE_DDL}")
+    return local_frame(spark, rows, f"cluster_no int, n_rows bigint, {FEATURES_DDL}")
 
 
 def snapshot_frame(spark: SparkSession, snapshot: Snapshot) -> DataFrame:

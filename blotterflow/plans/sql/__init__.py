@@ -1,7 +1,7 @@
 """What the jobs return, stated independently in DuckDB's SQL. The tests hold the jobs to it.
 
 ``<job>.sql`` selects a job's result from views named after the stored tables. A first line
-``-- uses: a, b`` lets it also read the relations that ``shared/a.sql`` and ``shared/b.sql`` define.
+``-- uses: a, b as c`` lets it also read ``shared/a.sql`` as ``a`` and ``shared/b.sql`` as ``c``.
 """
 
 from importlib.resources import files
@@ -27,7 +27,7 @@ def _shared_relations(query: str) -> dict[str, str]:
     """The relations that a query uses, directly or not, each after those that it uses itself."""
     first_line, found = query.partition("\n")[0], {}
     if first_line.startswith(_USES):
-        for name in map(str.strip, first_line.removeprefix(_USES).split(",")):
-            text = (files(__name__) / "shared" / f"{name}.sql").read_text()
-            found |= _shared_relations(text) | {name: text}
+        for words in map(str.split, first_line.removeprefix(_USES).split(",")):
+            text = (files(__name__) / "shared" / f"{words[0]}.sql").read_text()
+            found |= _shared_relations(text) | {words[-1]: text}
     return found

@@ -34,7 +34,7 @@ def stream_train(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def table_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the four models from stored records, save them, and predict the held-out rows."""
     data, folder, recipe = Dataset(spark, data_dir), output_folder(spark, output_dir), Recipe()
-    records = data.read("labelled_records", spread=True)
+    records = data.read("labelled_records")
     with cached(featurize(records, data.vocabularies, LABELLED)) as checked:
         marked, _ = in_parallel(
             spark,

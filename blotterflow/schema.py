@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 FEATURES = ("weekday", "district", "x", "y", "hour", "month", "year")
+FEATURES_DDL = ", ".join(f"{feature} double" for feature in FEATURES)
 COORDINATES = ("x", "y")
 CODED_FIELDS = ("category", "weekday", "district")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotterflow.frames import local_frame
-from blotterflow.session import shared_folder
+from blotterflow.session import checkpoint, shared_folder
 
 
 class SharedPath:
@@ -80,7 +80,7 @@ class SharedPath:
         try:
             yield draft
         finally:
-            draft._files.delete(draft._handle, True)
+            draft._remove()
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename this draft to ``target``, which must be new."""
@@ -106,6 +106,9 @@ class SharedPath:
             draft.move_to(self / name)
         return True
 
+    def _remove(self) -> None:
+        self._files.delete(self._handle, True)
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
@@ -121,3 +124,14 @@ class SharedPath:
 def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
     """The folder that the caller chose, or else a new one inside the cluster's shared folder."""
     return SharedPath(spark, output_dir or f"{shared_folder(spark)}/blotterflow-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_checkpoint(frame: DataFrame) -> Iterator[DataFrame]:
+    """Checkpoint ``frame`` for the length of a block, then remove the files written for it."""
+    stored = checkpoint(frame)
+    written = SharedPath(frame.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    try:
+        yield stored
+    finally:
+        written._remove()

@@ -3,13 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotterflow.models.snapshot import Snapshot
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.features import usable_features
 from blotterflow.schema import LABELLED, MODELS, UNLABELLED, Layout
-from blotterflow.sinks.paths import SharedPath
 from blotterflow.sources.lines import LINES_DDL, Source
 from blotterflow.sources.saved_models import SavedModels
 
@@ -33,54 +31,41 @@ TABLE_SCHEMAS = {
     "saved_centres": "version_id bigint, cluster_no int, centre array<double>, n_rows bigint",
 }
 
-# How to deal out the rows of a table that is too small to be split among the cores. Runs of
-# neighbouring rows stay together, which keeps the number of files per batch down.
-_SPREAD_KEYS = {
-    "labelled_records": "record_id DIV 4096",
-    "unlabelled_records": "hash(id, occurred_at)",
-    "train_lines": "line_id DIV 128",
-    "score_lines": "line_id DIV 128",
-}
-_LEAST_SPLIT_BYTES = 4 << 20
-
 
 class Dataset:
     """Reads the tables under ``data_dir`` with their declared schemas."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self._folder = SharedPath(spark, data_dir)
+        self._data_dir = data_dir
 
-    def read(self, table: str, spread: bool = False) -> DataFrame:
-        """A table. ``spread`` lets all cores share one that Spark would read in very few tasks."""
-        rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self._folder}/{table}.parquet")
-        return self._spread(rows, table) if spread else rows
+    def read(self, table: str) -> DataFrame:
+        reader = self.spark.read.schema(TABLE_SCHEMAS[table])
+        return reader.parquet(f"{self._data_dir}/{table}.parquet")
 
-    def stream(self, table: str, spread: bool = False) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """A table as a file stream: what it holds now, and later any files that are added to it."""
         # The braces make a pattern, which a file stream accepts for a single file too.
-        pattern = f"{self._folder}/{{{table}.parquet}}"
-        rows = self.spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(pattern)
-        return self._spread(rows, table) if spread else rows
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
+        return reader.parquet(f"{self._data_dir}/{{{table}.parquet}}")
 
     def lines(self, layout: Layout) -> DataFrame:
-        return self.read(f"{layout.source}_lines", spread=True)
+        return self.read(f"{layout.source}_lines")
 
     def line_source(self, layout: Layout) -> Source:
-        return Source(self.stream(f"{layout.source}_lines", spread=True))
+        return Source(self.stream(f"{layout.source}_lines"))
 
     @cached_property
     def vocabularies(self) -> Vocabularies:
         return Vocabularies.from_table(self.read("vocabularies"))
 
-    def labelled(self, spread: bool = True) -> DataFrame:
+    def labelled(self) -> DataFrame:
         """``record_id``, ``batch_id``, ``label`` and features of the usable labelled records."""
-        return usable_features(self.read("labelled_records", spread), self.vocabularies, LABELLED)
+        return usable_features(self.read("labelled_records"), self.vocabularies, LABELLED)
 
-    def unlabelled(self, spread: bool = False) -> DataFrame:
+    def unlabelled(self) -> DataFrame:
         """``id``, ``batch_id`` and features of the usable unlabelled records."""
-        records = self.read("unlabelled_records", spread)
-        return usable_features(records, self.vocabularies, UNLABELLED)
+        return usable_features(self.read("unlabelled_records"), self.vocabularies, UNLABELLED)
 
     def saved_models(self, *names: str) -> SavedModels:
         """The stored versions of the named models, or of all four."""
@@ -89,9 +74,3 @@ class Dataset:
     def snapshot(self, *names: str) -> Snapshot:
         """The newest committed version of the named models, or of all four."""
         return self.saved_models(*names).newest()
-
-    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
-        n_cores = self.spark.sparkContext.defaultParallelism
-        if (self._folder / f"{table}.parquet").size() > n_cores * _LEAST_SPLIT_BYTES // 2:
-            return rows
-        return rows.repartitionById(n_cores, F.expr(f"int(pmod({_SPREAD_KEYS[table]}, {n_cores}))"))

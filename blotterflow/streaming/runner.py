@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotterflow.sinks.paths import SharedPath
@@ -73,7 +73,8 @@ class Consumer:
 
         def on_trigger(rows: DataFrame, epoch: int) -> None:
             try:
-                self.consume(source.on_receipt(rows, first + epoch), first + epoch)
+                received = source.on_receipt(_in_session(rows, self.folder.spark), first + epoch)
+                self.consume(received, first + epoch)
             except Exception as failure:
                 failures.append(failure)
                 raise
@@ -91,6 +92,18 @@ class Consumer:
             query.stop()
 
 
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """A trigger's rows as a DataFrame of ``spark``.
+
+    Every streaming query has a private copy of the session, with its own Python workers to start
+    and keep. A union belongs to the session of its first side, which the optimizer then drops.
+    """
+    no_rows = spark.range(1).where("false").selectExpr(
+        *(f"cast(NULL AS {kind}) AS {column}" for column, kind in rows.dtypes)
+    )
+    return no_rows.union(rows)
+
+
 def write_stream(
     rows: DataFrame, folder: SharedPath, *partition_by: str, schedule: Schedule = CATCH_UP
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from blotterflow.models.snapshot import Snapshot
 from blotterflow.operators.envelopes import read_records
 from blotterflow.operators.features import featurize, rejected, usable
 from blotterflow.operators.scoring import decode_categories, predict_by_key, predict_categories
-from blotterflow.schema import FEATURES, MODELS, UNLABELLED
+from blotterflow.schema import FEATURES, FEATURES_DDL, MODELS, UNLABELLED
 from blotterflow.sinks.paths import SharedPath
 from blotterflow.sinks.tables import AppendTable, BatchTable, UpsertTable
 from blotterflow.sources.saved_models import SavedModels
@@ -112,10 +112,9 @@ class PredictionUpserter(Consumer):
         super().__init__(folder)
         models.newest()
         self._models = models
-        features = ", ".join(f"{feature} double" for feature in FEATURES)
         self.table = UpsertTable(
             folder / "predictions",
-            f"id string, batch_id bigint, {features}, {_CATEGORIES_DDL}",
+            f"id string, batch_id bigint, {FEATURES_DDL}, {_CATEGORIES_DDL}",
             key="id",
             precedence=("batch_id", *FEATURES),
             writes_per_copy=writes_per_copy,

@@ -13,11 +13,11 @@ from blotterflow.models.snapshot import Model, Snapshot, as_classifiers
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.batches import Batch, Batches
 from blotterflow.operators.envelopes import read_records
-from blotterflow.operators.features import featurize, rejected, usable
+from blotterflow.operators.features import featurize, usable
 from blotterflow.operators.holdout import mark_exact_holdout
 from blotterflow.operators.learners import Recipe, learn_batch
 from blotterflow.operators.metrics import REPORT_LINE_DDL, report_lines
-from blotterflow.schema import FEATURES, LABELLED, MODELS, STREAM_KEY
+from blotterflow.schema import FEATURES_DDL, LABELLED, MODELS, STREAM_KEY
 from blotterflow.sinks.batch_log import BatchLog
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import SharedPath
@@ -26,6 +26,8 @@ from blotterflow.sources.accuracy_logs import ACCURACIES_DDL
 from blotterflow.streaming.previews import Previews
 from blotterflow.streaming.runner import Consumer
 
+RECORDS_DDL = f"batch_id bigint, line_id bigint, record_no int, label int, {FEATURES_DDL}"
+
 _log = logging.getLogger(__name__)
 
 
@@ -89,10 +91,11 @@ class StreamLearner(Consumer):
 class StreamTrainer(StreamLearner):
     """Trains all four models, testing them after each batch on a part of it that they never learn.
 
-    Beside the models it keeps ``history`` (a line of accuracies per batch), ``reports`` (each
-    model's class report), ``previews`` and ``rejects``. A batch without usable records leaves only
-    its rejects. The snapshot is committed last: if the trainer dies before that, it learns the
-    batch again with the same result and finds the rest already written.
+    Lines are parsed once, into ``records``: the features of usable records and the reasons for the
+    others. Beside that and the models it keeps ``history`` (a line of accuracies per batch),
+    ``reports`` (each model's class report) and ``previews``. A batch without usable records leaves
+    only its rejects. The snapshot is committed last: if the trainer dies before that, it learns
+    the batch again with the same result and finds the rest already written.
     """
 
     def __init__(
@@ -104,27 +107,24 @@ class StreamTrainer(StreamLearner):
     ):
         super().__init__(folder, vocabularies, MODELS, recipe, model_folder)
         sides = "n_train bigint, n_holdout bigint"
-        features = ", ".join(f"{feature} double" for feature in FEATURES)
         self.history = BatchLog(folder / "history", f"{sides}, {ACCURACIES_DDL}")
         self.reports = BatchLog(folder / "reports", f"model_name string, {REPORT_LINE_DDL}")
-        self.previews = Previews(folder / "previews", f"label int, {features}")
-        self.rejects = BatchTable(folder / "rejects")
+        self.previews = Previews(folder / "previews", f"label int, {FEATURES_DDL}")
+        self.records = BatchTable(folder / "records")
 
     def first_trigger_no(self) -> int:
-        used = (self.store.versions(), self.reports.batch_ids(), self.rejects.batch_ids())
-        return max((ids[-1] for ids in (*used, self.previews.batch_ids()) if ids), default=-1) + 1
+        return max(self.store.versions() + self.records.batch_ids(), default=-1) + 1
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
-        with cached(self.new_records(lines)) as checked:
-            records = usable(checked)
-            batches, *_ = in_parallel(
-                lines.sparkSession,
-                lambda: self.split(records),
-                lambda: self.previews.take(records),
-                lambda: self.rejects.append(rejected(checked), trigger_no),
-            )
-            for batch, models in self.learn(batches):
-                self.conclude(batch, models)
+        batch_ids = self.records.append(self.new_records(lines), trigger_no)
+        if not batch_ids:
+            return
+        records = self.records.read_batches(RECORDS_DDL, batch_ids)
+        batches, _ = in_parallel(
+            lines.sparkSession, lambda: self.split(records), lambda: self.previews.take(records)
+        )
+        for batch, models in self.learn(batches):
+            self.conclude(batch, models)
 
     def split(self, records: DataFrame) -> Batches:
         """The batches of usable records, each with its holdout set aside."""
