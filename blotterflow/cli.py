@@ -9,6 +9,7 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from blotterflow.errors import BlotterflowError
+from blotterflow.models.default_codes import DEFAULT_VOCABULARIES
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.learners import Recipe
 from blotterflow.plans.catalog import JOBS, purpose, stores_output
@@ -65,7 +66,8 @@ def build_parser() -> argparse.ArgumentParser:
     train = _add_stream_options(add(_train), LIVE_TRAINING)
     train.add_argument("--models", required=True, help="folder to save the models in")
     train.add_argument(
-        "--vocabularies", required=True, help="Parquet or .csv table of vocabulary, term and code"
+        "--vocabularies",
+        help="Parquet or .csv table of vocabulary, term and code, to replace the built-in lists",
     )
     for field in fields(Recipe):
         kind, meaning = _RECIPE_OPTIONS[field.name]
@@ -116,22 +118,27 @@ def _address(text: str) -> tuple[str, int]:
 
 def stream_settings(spark: SparkSession, options: argparse.Namespace) -> tuple[Source, Schedule]:
     """The source and schedule that the options of a streaming command describe."""
-    schedule = CATCH_UP if options.catch_up else Schedule(options.interval, options.time_limit or None)
+    live = Schedule(options.interval, options.time_limit or None)
+    schedule = CATCH_UP if options.catch_up else live
     if options.folder:
         return folder_lines(spark, options.folder, options.files_per_batch), schedule
     return socket_lines(spark, *options.socket), schedule
 
 
+def _read_vocabularies(spark: SparkSession, path: str | None) -> Vocabularies:
+    if path is None:
+        return DEFAULT_VOCABULARIES
+    if path.endswith(".csv"):
+        return Vocabularies.from_table(spark.read.csv(path, header=True, escape='"'))
+    return Vocabularies.from_table(spark.read.parquet(path))
+
+
 def _train(options: argparse.Namespace) -> None:
     """Train the four models on a labelled stream, testing and saving them after every batch."""
     spark = get_session()
-    if options.vocabularies.endswith(".csv"):
-        code_table = spark.read.csv(options.vocabularies, header=True, escape='"')
-    else:
-        code_table = spark.read.parquet(options.vocabularies)
     trainer = StreamTrainer(
         SharedPath(spark, options.output),
-        Vocabularies.from_table(code_table),
+        _read_vocabularies(spark, options.vocabularies),
         Recipe(**{name: getattr(options, name) for name in _RECIPE_OPTIONS}),
         SharedPath(spark, options.models),
     )

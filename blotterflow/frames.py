@@ -1,7 +1,7 @@
 """DataFrame helpers. Rows leave the cluster only through the size checks in this module."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
@@ -26,7 +26,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 def collect_small(frame: DataFrame, what: str) -> list[Row]:
     """Collect a table of parameters, and fail instead of reading one that has grown large."""
-    rows = frame.coalesce(1).take(SMALL_ROWS + 1)
+    rows = frame.take(SMALL_ROWS + 1)
     if len(rows) > SMALL_ROWS:
         raise TooManyRows(f"{what} must not have more than {SMALL_ROWS} rows")
     return rows
@@ -92,3 +92,26 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Yield ``start(action, *arguments)``, which runs an action while the caller goes on.
+
+    ``start`` first waits for the action before, so they keep their order and none follows a
+    failure. The block ends when the last one has.
+    """
+    running: list[Future] = []
+
+    def finish() -> None:
+        if running:
+            running.pop().result()
+
+    with ThreadPoolExecutor(1) as pool:
+
+        def start(action: Callable, *arguments: object) -> None:
+            finish()
+            running.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+
+        yield start
+        finish()

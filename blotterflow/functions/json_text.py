@@ -1,9 +1,15 @@
-"""Strict reading of JSON text, built on Spark's more forgiving ``from_json``."""
+"""Strict reading of JSON text, built on Spark's more forgiving ``from_json``.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions take and return SQL text, so that they can be nested inside lambda expressions.
+"""
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from collections.abc import Mapping
+
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'misfit'
+)"""
 
 # from_json hands back an object's members as text, and loses two distinctions on the way: a
 # string that holds JSON looks like an object, and a number beyond the range of a double turns
@@ -15,46 +21,91 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_SCALAR = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")|-?(\d)[\d.eE+-]*+'
 
 
-def parse_sealed(text: str) -> Column:
-    """Parse ``text`` as the first element of an array whose second element is its checksum.
+def _parse(text: str, kind: str, result: str = "found.value") -> str:
+    """``result``, in which ``found.value`` is ``text`` read as ``kind``; null after any error.
+
+    ``from_json`` skips over errors and reports them only for an object at the top level, hence
+    the wrapper. The one-element ``transform`` names the outcome, so that it is parsed once.
+    """
+    wrapped = f"""concat('{{"value":', {text}, '}}')"""
+    parsed = f"from_json({wrapped}, 'value {kind}, misfit string', {_STRICT})"
+    return f"transform(array({parsed}), found -> if(found.misfit IS NULL, {result}, NULL))[0]"
+
+
+def _members(text: str, kind: str, seal: str) -> str:
+    """Parse ``text`` as the middle one of three objects, between two whose key is ``seal``.
+
+    ``from_json`` stops at the end of the first value and ignores whatever follows. Both seals are
+    found in their places only if ``text`` is one object and nothing else.
+    """
+    guard = f"""concat('{{"', {seal}, '":null}}')"""
+    is_whole = " AND ".join(f"map_contains_key(get(found.value, {end}), {seal})" for end in (0, 2))
+    return _parse(
+        f"concat('[', {guard}, ',', {text}, ',', {guard}, ']')",
+        f"array<map<string, {kind}>>",
+        f"if({is_whole}, found.value[1], NULL)",
+    )
+
 
-    ``from_json`` stops at the end of the first value and ignores whatever follows. The checksum
-    is reached only if nothing does. Pass the result to :func:`sealed_members`.
+def typed_members(text: str, types: Mapping[str, str]) -> str:
+    """The members in written order, repeated keys too, as structs with fields of these ``types``.
+
+    Null unless ``text`` is exactly one JSON object and all of its values fit.
     """
+    return _members(text, _struct(types), f"string(xxhash64({text}))")
+
+
+def raw_members(text: str) -> str:
+    """Like :func:`typed_members` for values of any type. See :func:`member_text`."""
     marked = text
     for lookalike in _LOOKALIKES:
         marked = f"replace({marked}, '{lookalike}', '{lookalike}{_MARK}')"
     is_ambiguous = " OR ".join(f"contains({text}, '{lookalike}')" for lookalike in _LOOKALIKES)
-    sealed = f"""concat(
-        '[', if({is_ambiguous}, {marked}, {text}), ',{{"seal":', string(xxhash64({text})), '}}]'
-    )"""
-    return F.from_json(F.expr(sealed), "array<map<string, string>>", STRICT)
+    return _members(f"if({is_ambiguous}, {marked}, {text})", "string", f"string(xxhash64({text}))")
 
 
-def sealed_members(parsed: str, text: str) -> Column:
-    """The members in written order, repeated keys too; null unless ``text`` is one object."""
-    seal = f"try_element_at(get({parsed}, 1), 'seal')"
-    return F.expr(f"if({seal} = string(xxhash64({text})), get({parsed}, 0), NULL)")
+def is_object(member: str) -> str:
+    """Whether a value from :func:`raw_members` was a JSON object."""
+    return f"((startswith({member}, '{{') AND NOT startswith({member}, '{{{_MARK}')) IS TRUE)"
 
 
-def is_object(member: str) -> Column:
-    """Whether a value from :func:`sealed_members` was a JSON object."""
-    return F.expr(
-        f"coalesce(startswith({member}, '{{') AND NOT startswith({member}, '{{{_MARK}'), false)"
-    )
-
-
-def member_text(member: str) -> Column:
-    """A key or value from :func:`sealed_members`, with the meaning that its sender gave it."""
+def member_text(member: str) -> str:
+    """A key or value from :func:`raw_members`, with the meaning that its sender gave it."""
     restored = f"""regexp_replace({member}, '"(-?)Infinity"', '$11e999')"""
     for ending in ("{", "Infinity"):
         restored = f"replace({restored}, '{ending}{_MARK}', '{ending}')"
     is_altered = f"contains({member}, 'Infinity') OR contains({member}, '{_MARK}')"
-    return F.expr(f"if({is_altered}, {restored}, {member})")
+    return f"if({is_altered}, {restored}, {member})"
+
+
+def member_record(member: str, types: Mapping[str, str]) -> str:
+    """A value from :func:`raw_members` as a struct of ``string`` and ``double`` fields.
+
+    Null unless it is an object whose doubles are numbers, null or absent. ``from_json`` flags a
+    value of the wrong type even if a repeat of its name overrules it, so a flagged record is read
+    again with variants, which show the type of the value that counts.
+    """
+    text, numbers = member_text(member), [name for name in types if types[name] == "double"]
+    fits = " AND ".join(_is_number_or_null(f"found.value.{name}") for name in numbers)
+    second_look = _parse(
+        text,
+        _struct({**types, **dict.fromkeys(numbers, "variant")}),
+        f"if({fits}, cast(found.value AS {_struct(types)}), NULL)",
+    )
+    return f"if({is_object(member)}, coalesce({_parse(text, _struct(types))}, {second_look}), NULL)"
+
+
+def _struct(types: Mapping[str, str]) -> str:
+    return f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
+
+
+def _is_number_or_null(variant: str) -> str:
+    kind = f"substring_index(schema_of_variant({variant}), '(', 1)"
+    return f"(({kind} IN ('DECIMAL', 'BIGINT', 'DOUBLE', 'VOID')) IS NOT FALSE)"
 
 
 def shape(record: str) -> str:
-    """SQL for a JSON object with its strings emptied and its numbers cut to one digit.
+    """A JSON object with its strings emptied and its numbers cut to one digit.
 
     Records have few distinct shapes, so questions about names and types are cheap to answer
     after grouping by shape.
@@ -63,7 +114,7 @@ def shape(record: str) -> str:
 
 
 def field_types(shape_text: str) -> str:
-    """SQL for the ``(field_name, json_type)`` pairs of a shape; of a repeated name, the last."""
+    """The ``(field_name, json_type)`` pairs of a :func:`shape`; of a repeated name, the last."""
     return f"""flatten(transform(
         array(reverse(map_entries(from_json({shape_text}, 'map<string, string>')))),
         last_first -> transform(

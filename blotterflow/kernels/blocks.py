@@ -11,7 +11,6 @@ from pyspark import TaskContext
 
 from blotterflow.schema import FEATURES
 
-BLOCK_DDL = "part string, block binary"
 PARTIAL_DDL = "task bigint, totals binary"
 
 # Rows times classes in one matrix of scores: small enough to stay in a processor's cache.
@@ -32,20 +31,17 @@ def slices(n_rows: int, n_classes: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
-def part_name(key: Iterable[int]) -> str:
-    return "/".join(str(int(value)) for value in key)
-
-
 def pack_partition(
-    part_by: Sequence[str], block_rows: int, batches: Iterable[pa.RecordBatch]
+    keys: Sequence[str], block_rows: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack rows, in their order, into blocks that each hold one value of the ``part_by`` columns."""
+    """Pack rows, in their order, into rows of ``keys`` and a ``block`` of the rows with them."""
     for table in _gathered(batches, block_rows):
-        for key, rows in _split(table, part_by):
-            others = rows.drop_columns([*FEATURES, *part_by])
+        for rows in _split(table, keys):
+            others = rows.drop_columns([*FEATURES, *keys])
             block = {name: others[name].to_numpy() for name in others.column_names}
             block["points"] = as_points(rows[feature] for feature in FEATURES)
-            yield pa.record_batch({"part": [part_name(key)], "block": [pickle.dumps(block)]})
+            key_values = {key: pa.array([rows[key][0]]) for key in keys}
+            yield pa.record_batch(key_values | {"block": [pickle.dumps(block)]})
 
 
 def _gathered(batches: Iterable[pa.RecordBatch], least_rows: int) -> Iterator[pa.Table]:
@@ -60,24 +56,26 @@ def _gathered(batches: Iterable[pa.RecordBatch], least_rows: int) -> Iterator[pa
         yield pa.Table.from_batches(waiting)
 
 
-def _split(table: pa.Table, columns: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
-    if not columns:
-        yield (), table
+def _split(table: pa.Table, keys: Sequence[str]) -> Iterator[pa.Table]:
+    if not keys:
+        yield table
         return
-    values = table[columns[0]].to_numpy()
+    values = table[keys[0]].to_numpy()
     for value in np.unique(values):
-        for rest, rows in _split(table.filter(values == value), columns[1:]):
-            yield (value, *rest), rows
+        yield from _split(table.filter(values == value), keys[1:])
 
 
 class Tally(Protocol):
     """A model-sized total over rows, which tasks build apart and which can then be merged."""
 
-    def add(self, block: Block) -> None: ...
+    def add(self, block: Block) -> None:
+        """Take the next block of this task's rows into account."""
 
-    def total(self) -> tuple: ...
+    def total(self) -> tuple:
+        """The total of the blocks added so far."""
 
-    def merge(self, left: tuple, right: tuple) -> tuple: ...
+    def merge(self, left: tuple, right: tuple) -> tuple:
+        """The total of two sets of rows, from the total of each."""
 
 
 class SummedTally:

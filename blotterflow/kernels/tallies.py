@@ -30,7 +30,8 @@ class ConfusionTally(SummedTally):
         super().__init__(np.zeros(self._shape, dtype=np.int64))
 
     def add(self, block: Block) -> None:
-        self.include(_pair_counts(block["label"], self._scorer.predict(block["points"]), self._shape))
+        predicted = self._scorer.predict(block["points"])
+        self.include(_pair_counts(block["label"], predicted, self._shape))
 
 
 class ClusterTally(SummedTally):
@@ -44,20 +45,20 @@ class ClusterTally(SummedTally):
         )
 
     def add(self, block: Block) -> None:
-        nearest = self._nearness.best(block["points"])
-        distances = -self._nearness.score_of(block["points"], nearest)
-        *sums, inertia = (
-            np.bincount(nearest, values, self._shape[0]) for values in (*block["points"].T, distances)
-        )
+        points, n_centres = block["points"], self._shape[0]
+        nearest = self._nearness.best(points)
+        distances = -self._nearness.score_of(points, nearest)
+        sums = [np.bincount(nearest, feature, n_centres) for feature in points.T]
+        inertia = np.bincount(nearest, distances, n_centres)
         self.include(_pair_counts(nearest, block["label"], self._shape), np.stack(sums, 1), inertia)
 
 
 class WeightedDraw:
     """Draws distinct points with chances in proportion to their squared distance from ``chosen``.
 
-    Every row waits an exponential time, fixed by its ``row_key`` and the ``salt`` and divided by its
-    weight, and the earliest points win (Efraimidis and Spirakis, 2006). Copies of a point thus add
-    to its chances but take one place. While nothing is chosen, all rows weigh the same.
+    Every row waits an exponential time, fixed by its ``row_key`` and the ``salt`` and divided by
+    its weight, and the earliest points win (Efraimidis and Spirakis, 2006). Copies of a point thus
+    add to its chances but take one place. While nothing is chosen, all rows weigh the same.
     """
 
     def __init__(self, size: int, salt: int, chosen: np.ndarray | None = None):

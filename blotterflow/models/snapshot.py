@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, field
 
 import numpy as np
 
-from blotterflow.errors import BlotterflowError
+from blotterflow.errors import BlotterflowError, IncompleteSnapshot
 from blotterflow.kernels.scores import Scorer
 from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.clusters import Clusters
@@ -32,6 +32,12 @@ class Snapshot:
     models: Mapping[str, Model | None]
     notes: Mapping[str, object] = field(default_factory=dict)
 
+    def require(self, names: Iterable[str]) -> None:
+        """Fail unless all of the named models were saved."""
+        missing = [name for name in names if name not in self.models]
+        if missing:
+            raise IncompleteSnapshot(f"version {self.version} lacks {', '.join(missing)}")
+
     def scorers(self, names: Iterable[str] | None = None) -> dict[str, Scorer | None]:
         """Each model's scorer. A clusterer predicts the number of the nearest cluster."""
         models = {name: self.models.get(name) for name in names or self.models}

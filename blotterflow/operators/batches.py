@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,15 @@ class Batch:
     batch_id: int
     moments: Moments
     n_holdout: int
-    training: PackedRows
-    holdout: PackedRows
+    _among: PackedRows
+
+    @property
+    def training(self) -> PackedRows:
+        return self._among.where(f"batch_id = {self.batch_id} AND NOT is_holdout")
+
+    @property
+    def holdout(self) -> PackedRows:
+        return self._among.where(f"batch_id = {self.batch_id} AND is_holdout")
 
     @property
     def n_classes(self) -> int:
@@ -34,7 +42,7 @@ class Batch:
 
 
 class Batches:
-    """The batches of ``rows`` by ascending ``batch_id``. Each is valid until the next is taken.
+    """The batches of ``rows`` by ascending ``batch_id``, without or with an ``is_holdout`` mark.
 
     ``row_key`` is a whole number that tells the rows apart. With ``rows_per_shard``, a batch of n
     training rows is cut into ``ceil(n / rows_per_shard)`` shards by ``row_key`` modulo that number,
@@ -54,25 +62,28 @@ class Batches:
         self._rows_per_shard = rows_per_shard
 
     def __iter__(self) -> Iterator[Batch]:
+        return chain.from_iterable(self.groups())
+
+    def groups(self) -> Iterator[list[Batch]]:
+        """The batches in runs that share a shuffle. A run is cached until the next is taken."""
         for group in batched(self.summaries, BATCHES_PER_SHUFFLE):
-            rows = self._rows.where(f"batch_id BETWEEN {group[0].batch_id} AND {group[-1].batch_id}")
+            first, last = group[0].batch_id, group[-1].batch_id
+            rows = self._rows.where(f"batch_id BETWEEN {first} AND {last}")
             if self._rows_per_shard is not None:
                 rows = self._sharded(rows, group)
-            with packed(rows, "batch_id", "is_holdout") as parts:
-                for summary in group:
-                    sides = (parts.part(summary.batch_id, side) for side in (False, True))
-                    yield Batch(*summary, *sides)
+            with packed(rows, "batch_id", "is_holdout") as shared:
+                yield [Batch(*summary, shared) for summary in group]
 
     def _sharded(self, rows: DataFrame, group: Sequence[BatchSummary]) -> DataFrame:
         n_shards = ", ".join(
-            f"{batch_id}L, {max(1, -(-moments.n_rows // self._rows_per_shard))}L"
+            f"{batch_id}L, {max(1, ceil(moments.n_rows / self._rows_per_shard))}L"
             for batch_id, moments, _ in group
         )
         sizes = [summary.moments.n_rows + summary.n_holdout for summary in group]
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(
-            min(n_cores, -(-max(sizes) // _LEAST_ROWS_PER_TASK)),
-            -(-sum(sizes) // _MOST_ROWS_PER_TASK),
+            min(n_cores, ceil(max(sizes) / _LEAST_ROWS_PER_TASK)),
+            ceil(sum(sizes) / _MOST_ROWS_PER_TASK),
         )
         return (
             rows.selectExpr("*", f"pmod(row_key, map({n_shards})[batch_id]) AS shard")

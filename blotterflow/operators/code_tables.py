@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotterflow.frames import broadcast_if_small
-from blotterflow.operators.ordering import number_rows
+from blotterflow.operators.ordering import number_summary
 from blotterflow.schema import CODED_FIELDS
 
 
@@ -56,7 +56,7 @@ def missing_terms(counts: DataFrame, code_table: DataFrame) -> DataFrame:
 
 def fit_codes(records: DataFrame) -> DataFrame:
     """Number each field's values from 0 in code point order, whichever batch they came in."""
-    numbered = number_rows(term_counts(records), "vocabulary", ["term"])
+    numbered = number_summary(term_counts(records), "vocabulary", ["term"])
     return numbered.selectExpr("vocabulary", "term", "int(row_index) AS code", "n_rows")
 
 
@@ -65,9 +65,8 @@ def new_codes(records: DataFrame, code_table: DataFrame) -> DataFrame:
     missing = missing_terms(term_counts(records), code_table)
     next_free = code_table.groupBy("vocabulary").agg(F.expr("max(code) + 1 AS next_free"))
     return (
-        number_rows(missing, "vocabulary", ["first_batch_id", "term"])
+        number_summary(missing, "vocabulary", ["first_batch_id", "term"])
         .join(broadcast_if_small(next_free), "vocabulary", "left")
-        .selectExpr(
-            "vocabulary", "term", "int(coalesce(next_free, 0) + row_index) AS code", "first_batch_id"
-        )
+        .withColumn("code", F.expr("int(coalesce(next_free, 0) + row_index)"))
+        .selectExpr("vocabulary", "term", "code", "first_batch_id")
     )

@@ -2,16 +2,16 @@
 
 A line's ``payload`` is meant to be an envelope: one JSON object whose members are records. All
 other columns of the lines are carried to each of their records. Unpacking never shuffles, so the
-same code serves tables and streams.
+same code serves tables and streams. The payload is dropped before a line is exploded, so a long
+line is not copied to each of its records.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotterflow.frames import with_costly_columns
 from blotterflow.functions import json_text
 from blotterflow.functions.codes import constant
-from blotterflow.schema import COORDINATES, Layout
+from blotterflow.schema import Layout
 
 BROKEN_LINE = "broken_line"
 EMPTY_LINE = "empty_line"
@@ -22,86 +22,90 @@ def _carried(lines: DataFrame) -> list[str]:
     return [column for column in lines.columns if column != "payload"]
 
 
-def _with_members(lines: DataFrame) -> DataFrame:
-    parsed = with_costly_columns(lines, _sealed=json_text.parse_sealed("payload"))
-    return parsed.withColumn("_members", json_text.sealed_members("_sealed", "payload"))
+def explode_envelopes(lines: DataFrame) -> DataFrame:
+    """One row per member: ``record_no``, ``member_key``, ``is_object`` and ``record_json``."""
+    members = lines.selectExpr(
+        *_carried(lines),
+        f"posexplode({json_text.raw_members('payload')}) AS (record_no, _key, _value)",
+    )
+    is_object = json_text.is_object("_value")
+    return members.selectExpr(
+        "* EXCEPT (_key, _value)",
+        f"{json_text.member_text('_key')} AS member_key",
+        f"{is_object} AS is_object",
+        f"if({is_object}, {json_text.member_text('_value')}, NULL) AS record_json",
+    )
 
 
-def _members_or_line(lines: DataFrame) -> DataFrame:
-    """One row per member, or one row without ``record_no`` for a line that has no members.
+def _parse_lines(lines: DataFrame, layout: Layout, verbatim: bool) -> DataFrame:
+    """Give each line its ``_members``, as pairs of ``record`` and ``text``, or mark it ``_broken``.
 
-    The payload is dropped before the explode, so a long line is not copied to each of its records.
+    Most lines are parsed in one go. Only if that fails is a line taken apart into the texts of
+    its members and each parsed on its own, so that a bad one spares its siblings.
     """
+    in_one_go = f"map_values({json_text.typed_members('payload', layout.wire_types)})"
+    texts = f"map_values({json_text.raw_members('payload')})"
+    one_by_one = f"transform(text, one -> {json_text.member_record('one', layout.wire_types)})"
     return (
-        _with_members(lines)
-        .selectExpr(*_carried(lines), "_members", "if(_members IS NULL, payload, NULL) AS _broken")
-        .selectExpr("* EXCEPT (_members)", "posexplode_outer(_members) AS (record_no, _key, _value)")
-        .withColumns(
-            {"is_object": json_text.is_object("_value"), "_text": json_text.member_text("_value")}
+        lines.selectExpr("*", f"{in_one_go} AS _parsed")
+        .selectExpr("*", f"if(_parsed IS NULL OR {verbatim}, {texts}, array()) AS text")
+        .selectExpr("*", f"coalesce(_parsed, {one_by_one}) AS record")
+        .selectExpr(
+            *_carried(lines),
+            "arrays_zip(record, text) AS _members",
+            "if(record IS NULL, payload, NULL) AS _broken",
         )
     )
 
 
-def explode_envelopes(lines: DataFrame) -> DataFrame:
-    """One row per member: ``record_no``, ``member_key``, ``is_object`` and ``record_json``."""
-    members = _members_or_line(lines).where("record_no IS NOT NULL")
-    return members.withColumn("member_key", json_text.member_text("_key")).selectExpr(
-        *_carried(lines),
-        "record_no",
-        "member_key",
-        "is_object",
-        "if(is_object, _text, NULL) AS record_json",
-    )
-
-
-def read_records(lines: DataFrame, layout: Layout, keep_empty_lines: bool = False) -> DataFrame:
+def read_records(
+    lines: DataFrame, layout: Layout, *, keep_empty_lines: bool = False, verbatim: bool = False
+) -> DataFrame:
     """One row per record, with ``record_no``, the layout's fields, ``reason`` and ``raw_text``.
 
     ``reason`` is null for a well-formed record: an object whose coordinates are numbers, null or
     absent. A broken line gives one row with ``record_no`` -1, as does an empty envelope if
-    ``keep_empty_lines`` is set. Each record is parsed on its own, so a bad one spares its siblings.
+    ``keep_empty_lines`` is set. A record's ``raw_text`` may leave out null fields and those that
+    the layout doesn't know, unless ``verbatim`` is set, which costs a second parse.
     """
-    members = _members_or_line(lines)
+    members = _parse_lines(lines, layout, verbatim).selectExpr(
+        "* EXCEPT (_members)", "posexplode_outer(_members) AS (record_no, _member)"
+    )
     if not keep_empty_lines:
         members = members.where("record_no IS NOT NULL OR _broken IS NOT NULL")
 
-    wire = layout.wire_names
-    schema = ", ".join(f"{wire[field]} {kind}" for field, kind in layout.types.items())
-    options = {**json_text.STRICT, "columnNameOfCorruptRecord": "_misfit"}
-    record = F.from_json(F.expr("if(is_object, _text, NULL)"), f"{schema}, _misfit string", options)
-
-    # from_json flags any value of the wrong type, even one that a repeat of its name overrules.
-    has_bad_coordinate = f"""_record._misfit IS NOT NULL AND exists(
-        {json_text.field_types(json_text.shape("_text"))},
-        f -> f.field_name IN {tuple(wire[field] for field in COORDINATES)}
-            AND f.json_type NOT IN ('number', 'null')
-    )"""
-    return with_costly_columns(members, _record=record).selectExpr(
+    text = json_text.member_text("_member.text")
+    return members.selectExpr(
         *_carried(lines),
         "coalesce(record_no, -1) AS record_no",
-        *(f"_record.{name} AS {field}" for field, name in wire.items()),
+        *(f"_member.record.{name} AS {field}" for field, name in layout.wire_names.items()),
         f"""CASE
             WHEN _broken IS NOT NULL THEN '{BROKEN_LINE}'
             WHEN record_no IS NULL THEN '{EMPTY_LINE}'
-            WHEN NOT is_object OR {has_bad_coordinate} THEN '{MALFORMED_RECORD}'
+            WHEN _member.record IS NULL THEN '{MALFORMED_RECORD}'
         END AS reason""",
-        "coalesce(_broken, _text, 'null') AS raw_text",
+        f"coalesce(_broken, {text}, to_json(_member.record), 'null') AS raw_text",
     )
 
 
 def count_lines(lines: DataFrame, *keys: str) -> DataFrame:
     """Per group, the lines, the broken ones among them, and the records in the others."""
-    return _with_members(lines).groupBy(*keys).agg(
-        F.expr("count(*) AS n_lines"),
-        F.expr("count_if(_members IS NULL) AS n_broken"),
-        F.expr("coalesce(sum(if(_members IS NULL, 0, size(_members))), 0) AS n_records"),
+    n_members = f"array_size(map_keys({json_text.raw_members('payload')})) AS n_members"
+    return (
+        lines.selectExpr(*keys, n_members)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr("count_if(n_members IS NULL) AS n_broken"),
+            F.expr("coalesce(sum(n_members), 0) AS n_records"),
+        )
     )
 
 
 def field_usage(lines: DataFrame, layout: Layout) -> DataFrame:
     """Count records by field name and JSON type, and say whether the layout expects that pair."""
     json_types = {"string": "string", "double": "number"}
-    expected = {layout.wire_names[field]: json_types[kind] for field, kind in layout.types.items()}
+    expected = {name: json_types[kind] for name, kind in layout.wire_types.items()}
     return (
         explode_envelopes(lines)
         .where("is_object")

@@ -9,6 +9,7 @@ from blotterflow.functions.numbers import is_finite
 from blotterflow.functions.times import CALENDAR_PARTS, calendar_parts, wall_clock
 from blotterflow.models.moments import Moments
 from blotterflow.models.vocabularies import Vocabularies
+from blotterflow.operators.envelopes import read_records
 from blotterflow.schema import COORDINATES, FEATURES, Layout
 
 _HAS_POSITION = " AND ".join(map(is_finite, COORDINATES))
@@ -26,8 +27,8 @@ def featurize(
     """Replace the layout's fields by the features and, for labelled records, the ``label``.
 
     Every row is kept, with its ``id`` and any columns outside the layout. A row that can't reach
-    the models has the first ``reason`` that applies, and its ``raw_text``; a usable row has neither.
-    A ``reason`` and ``raw_text`` that the records already have take precedence, and
+    the models has the first ``reason`` that applies, and its ``raw_text``; a usable row has
+    neither. A ``reason`` and ``raw_text`` that the records already have take precedence, and
     ``further_faults`` adds reasons of the caller's own, each with its SQL condition.
     """
     fields = layout.coded_fields
@@ -57,6 +58,13 @@ def featurize(
     )
 
 
+def featurize_lines(
+    lines: DataFrame, vocabularies: Vocabularies, layout: Layout, **options: bool
+) -> DataFrame:
+    """:func:`featurize` the records in lines of JSON. ``options`` go to :func:`read_records`."""
+    return featurize(read_records(lines, layout, **options), vocabularies, layout)
+
+
 def usable(checked: DataFrame) -> DataFrame:
     """The rows of :func:`featurize` that can reach the models."""
     return checked.where("reason IS NULL").drop("reason", "raw_text")

@@ -74,7 +74,8 @@ class LinearLearner:
             return replace(model, weights=mean[:-1].T.copy(), intercepts=mean[-1], steps=steps)
 
         start = np.vstack([model.weights.T, model.intercepts])
-        return Update(ShardSweep(self.rule, start, model.steps, model.scaling(), self.averaged), mix)
+        sweep = ShardSweep(self.rule, start, model.steps, model.scaling(), self.averaged)
+        return Update(sweep, mix)
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,19 @@
 """Accuracy, confusion counts and class reports over rows with a ``label``."""
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotterflow.frames import collect_small
 from blotterflow.functions.codes import constant
 from blotterflow.functions.numbers import ratio_or_zero
 from blotterflow.kernels.scores import Scorer
+from blotterflow.kernels.tallies import ConfusionTally
 from blotterflow.models.vocabularies import Vocabularies
+from blotterflow.operators.passes import PackedRows
 from blotterflow.operators.scoring import predict
 
 MEASURES = ("precision", "recall", "f1")
@@ -22,23 +25,49 @@ REPORT_LINE_DDL = (
 
 @dataclass(frozen=True)
 class Hits:
-    """How many of ``n_rows`` rows each scorer got right; None for a scorer that was None."""
+    """For every label that occurs: its rows, and how many of them each scorer got right.
 
-    n_rows: int
-    n_correct: dict[Hashable, int | None]
+    A model that has learned nothing has no scorer, and None instead of its counts.
+    """
+
+    support: np.ndarray
+    correct: dict[Hashable, np.ndarray | None]
+
+    @property
+    def n_rows(self) -> int:
+        return int(self.support.sum())
+
+    def n_correct(self, name: Hashable) -> int:
+        return int(self.correct[name].sum()) if self._is_tested(name) else 0
 
     def accuracy(self, name: Hashable) -> float | None:
-        n_correct = self.n_correct[name]
-        return n_correct / self.n_rows if self.n_rows and n_correct is not None else None
+        return self.n_correct(name) / self.n_rows if self._is_tested(name) else None
+
+    def mean_recall(self, name: Hashable) -> float | None:
+        """The accuracy if all labels that occur were equally common."""
+        return float((self.correct[name] / self.support).mean()) if self._is_tested(name) else None
+
+    def place(self, name: Hashable) -> int:
+        """One more than the number of scorers that did better."""
+        return 1 + sum(self.n_correct(other) > self.n_correct(name) for other in self.correct)
+
+    def best(self, names: Iterable[Hashable]) -> Hashable:
+        """The most accurate of these scorers; of several, the first."""
+        return max(names, key=self.n_correct)
+
+    def _is_tested(self, name: Hashable) -> bool:
+        return self.n_rows > 0 and self.correct[name] is not None
 
 
 def count_hits(rows: DataFrame, scorers: Mapping[Hashable, Scorer | None]) -> Hits:
     """Test any number of scorers in one pass."""
-    columns = {f"_guess{place}": scorer for place, scorer in enumerate(scorers.values())}
-    counts = ["count(*)", *(f"count_if({column} = label)" for column in columns)]
-    [(n_rows, *n_correct)] = predict(rows, columns).selectExpr(*counts).collect()
-    found = zip(scorers.items(), n_correct, strict=True)
-    return Hits(n_rows, {name: None if scorer is None else n for (name, scorer), n in found})
+    guesses = {f"_guess{place}": scorer for place, scorer in enumerate(scorers.values())}
+    counts = ", ".join(["count(*)", *(f"count_if({guess} = label)" for guess in guesses)])
+    by_label = predict(rows, guesses).groupBy("label").agg(F.expr(f"array({counts}) AS counts"))
+    found = [row.counts for row in collect_small(by_label.orderBy("label"), "the list of classes")]
+    support, *correct = np.array(found, dtype=np.int64).reshape(-1, 1 + len(scorers)).T
+    pairs = zip(scorers.items(), correct, strict=True)
+    return Hits(support, {name: None if scorer is None else n for (name, scorer), n in pairs})
 
 
 def accuracies(scored: DataFrame, models: Sequence[str], *keys: str) -> DataFrame:
@@ -116,6 +145,14 @@ def report_averages(report: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def confusion_matrices(
+    rows: PackedRows, scorers: Mapping[str, Scorer | None], n_classes: int
+) -> dict[str, np.ndarray]:
+    """Counts by label and prediction, from one pass, for each scorer that is not None."""
+    tallies = {name: ConfusionTally(one, n_classes) for name, one in scorers.items() if one}
+    return {name: matrix for name, (matrix,) in rows.tally(tallies).items()}
+
+
 def report_lines(confusion: np.ndarray, vocabularies: Vocabularies) -> list[tuple]:
     """The class report and its averages for one non-empty matrix of counts, label by prediction.
 

@@ -18,19 +18,17 @@ def first_rows(rows: DataFrame, count: int, group: str, order: Sequence[str]) ->
 
     Spark applies the limit on the map side too, so a task ships at most ``count`` rows per group.
     """
-    return rows.selectExpr("*", f"{_row_number(group, order)} AS row_no").where(f"row_no <= {count}")
+    numbered = rows.selectExpr("*", f"{_row_number(group, order)} AS row_no")
+    return numbered.where(f"row_no <= {count}")
 
 
 def number_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Add ``row_index``, which counts each group's rows from 0 in a unique ``order``.
 
-    A window would sort a whole group in one task. Unless the rows are proven to be few, they are
-    sorted in ranges instead, and each range starts from the count of the ranges before it.
+    A window would sort a whole group in one task. The rows are sorted in ranges instead, and each
+    range starts from the count of the ranges before it. The ranges are drawn by sampling, so they
+    are checkpointed: a recomputed one could hold other rows than were counted.
     """
-    few = local_if_small(rows)
-    if few is not None:
-        return few.selectExpr("*", f"{_row_number(group, order)} - 1L AS row_index")
-
     ranges = checkpoint(
         rows.repartitionByRange(group, *order)
         .sortWithinPartitions(group, *order)
@@ -47,3 +45,19 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     )
     numbered = ranges.join(broadcast_if_small(offsets), [group, "_range"])
     return numbered.selectExpr(*rows.columns, "_seat + _offset AS row_index")
+
+
+def number_summary(summary: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """:func:`number_rows` for an aggregate, which takes a plain window if it proves to be short."""
+    few = local_if_small(summary)
+    if few is None:
+        return number_rows(summary, group, order)
+    return few.selectExpr("*", f"{_row_number(group, order)} - 1L AS row_index")
+
+
+def batch_cuts(rows: DataFrame, n_runs: int) -> list[int]:
+    """The ids after which to cut the batches into at most ``n_runs`` runs of about equal length."""
+    shares = ", ".join(f"{place / n_runs}D" for place in range(1, n_runs))
+    batches = rows.select("batch_id").distinct()
+    [(cuts,)] = batches.selectExpr(f"percentile_approx(batch_id, array({shares}))").collect()
+    return sorted(set(cuts or ()))

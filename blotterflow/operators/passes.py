@@ -3,22 +3,21 @@
 from collections.abc import Hashable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotterflow.frames import cached
 from blotterflow.kernels.blocks import (
-    BLOCK_DDL,
     PARTIAL_DDL,
     Tally,
     merge_neighbours,
     merge_partials,
     pack_partition,
-    part_name,
     tally_partition,
 )
-from blotterflow.sinks.paths import temporary_checkpoint
 
 BLOCK_ROWS = 50_000
 FAN_IN = 256
@@ -26,14 +25,14 @@ FAN_IN = 256
 
 @dataclass(frozen=True)
 class PackedRows:
-    """Rows with features, packed into blocks, and the number of tasks that a pass over them runs."""
+    """Rows with features, packed into blocks, and the number of tasks that a pass takes."""
 
     blocks: DataFrame
     n_tasks: int
 
-    def part(self, *key: int) -> "PackedRows":
-        """The rows with these values in the columns that they were parted by."""
-        return replace(self, blocks=self.blocks.where(f"part = '{part_name(key)}'"))
+    def where(self, condition: str) -> "PackedRows":
+        """The rows that meet a condition on the keys that they were packed by."""
+        return replace(self, blocks=self.blocks.where(condition))
 
     def tally(self, tallies: Mapping[Hashable, Tally]) -> dict[Hashable, tuple]:
         """Run all ``tallies`` in one pass without shuffling any rows.
@@ -44,24 +43,22 @@ class PackedRows:
         if not tallies:
             return {}
         fan_in, n_partials = FAN_IN, self.n_tasks
-        partials = self.blocks.mapInArrow(lambda rows: tally_partition(tallies, rows), PARTIAL_DDL)
+        partials = self.blocks.mapInArrow(partial(tally_partition, tallies), PARTIAL_DDL)
         while n_partials > fan_in:
             partials = partials.groupBy(F.expr(f"task DIV {fan_in}")).applyInArrow(
                 lambda group: merge_neighbours(tallies, fan_in, group), PARTIAL_DDL
             )
-            n_partials = -(-n_partials // fan_in)
+            n_partials = ceil(n_partials / fan_in)
         return merge_partials(tallies, partials.toArrow())
 
 
 @contextmanager
-def packed(rows: DataFrame, *part_by: str) -> Iterator[PackedRows]:
-    """Prepare ``rows`` for many passes, keeping their partitions and their order.
+def packed(rows: DataFrame, *keys: str) -> Iterator[PackedRows]:
+    """Cache ``rows`` for many passes, keeping their partitions and their order.
 
-    Converting rows for NumPy costs more than most passes do, so it is done once. The blocks are
-    checkpointed and cached: every pass then has a tiny plan, and the work of a lost executor is
-    read back from the shared folder instead of being done again.
+    Converting rows for NumPy costs more than most passes do, so it is done once. Every pass starts
+    from the same blocks, so lineage does not grow, and Spark rebuilds those of a lost executor.
     """
-    size = BLOCK_ROWS
-    blocks = rows.mapInArrow(lambda batches: pack_partition(part_by, size, batches), BLOCK_DDL)
-    with temporary_checkpoint(blocks) as stored, cached(stored):
-        yield PackedRows(stored, stored.rdd.getNumPartitions())
+    ddl = ", ".join([*(f"{key} {dict(rows.dtypes)[key]}" for key in keys), "block binary"])
+    with cached(rows.mapInArrow(partial(pack_partition, keys, BLOCK_ROWS), ddl)) as blocks:
+        yield PackedRows(blocks, blocks.rdd.getNumPartitions())

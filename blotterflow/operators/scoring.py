@@ -5,7 +5,9 @@ row make methods too long for the JVM to compile, and are many times slower.
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,11 @@ from blotterflow.schema import FEATURES, MODELS
 
 
 def _on_features(function: Callable, ddl: str, *leading: str) -> Column:
-    return F.arrow_udf(function, ddl, F.ArrowUDFType.SCALAR)(*map(F.expr, (*leading, *FEATURES)))
+    @F.arrow_udf(ddl)
+    def score(*columns: pa.Array) -> pa.Array:
+        return function(*columns)
+
+    return score(*map(F.expr, (*leading, *FEATURES)))
 
 
 def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -33,17 +39,15 @@ def predict(
     """
     field = "{0} int, {0}_score double" if with_scores else "{0} int"
     ddl = ", ".join(map(field.format, scorers))
-    scored = _on_features(lambda *features: predictions(scorers, with_scores, *features), ddl)
-    return _with_fields(rows, scored)
+    return _with_fields(rows, _on_features(partial(predictions, scorers, with_scores), ddl))
 
 
 def predict_by_key(
     rows: DataFrame, key: str, scorers: Mapping[str, Mapping[int, Scorer | None]]
 ) -> DataFrame:
-    """Like :func:`predict`, but the column ``key`` picks each row's scorer: ``scorers[name][key]``."""
+    """Like :func:`predict`, but a column picks each row's scorer: ``scorers[name][key]``."""
     ddl = ", ".join(f"{name} int" for name in scorers)
-    scored = _on_features(lambda *columns: predictions_by_key(scorers, *columns), ddl, key)
-    return _with_fields(rows, scored)
+    return _with_fields(rows, _on_features(partial(predictions_by_key, scorers), ddl, key))
 
 
 def decode_categories(rows: DataFrame, vocabularies: Vocabularies, *columns: str) -> DataFrame:
@@ -66,6 +70,6 @@ def rank_classes(rows: DataFrame, scorer: Scorer | None, n_places: int) -> DataF
     if scorer is None:
         ranking = F.lit(None).cast(ddl)
     else:
-        ranking = _on_features(lambda *features: likeliest(scorer, n_places, *features), ddl)
+        ranking = _on_features(partial(likeliest, scorer, n_places), ddl)
     ranked = rows.select("*", F.posexplode(ranking).alias("_index", "_entry"))
     return ranked.selectExpr(*rows.columns, "_index + 1 AS place", "_entry.*")

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotterflow.frames import OrderedRows, collect_small
@@ -15,8 +15,9 @@ from blotterflow.schema import FEATURES
 _QUANTILE_ACCURACY = 4_000
 
 
-def _per_feature(template: str, name: str):
-    return F.expr(f"array({', '.join(template.format(f=feature) for feature in FEATURES)}) AS {name}")
+def _per_feature(template: str, name: str) -> Column:
+    elements = ", ".join(template.format(f=feature) for feature in FEATURES)
+    return F.expr(f"array({elements}) AS {name}")
 
 
 def feature_summary(rows: DataFrame, *keys: str) -> DataFrame:

@@ -57,7 +57,7 @@ class _NewtonSearch:
         other_pull: np.ndarray,
         hessians: np.ndarray,
     ) -> None:
-        """Take in the row means of a :class:`HingeTally` at ``trial``, and choose the next trial."""
+        """Take in the row means of a :class:`HingeTally` at ``trial``, and choose the next one."""
         cost = (self._penalties * self.trial**2).sum(axis=1) / 2
         is_best = hinge + cost < self.objectives
         self.best[is_best], self.objectives[is_best] = self.trial[is_best], (hinge + cost)[is_best]

@@ -49,7 +49,7 @@ def stream_gaussian_nb(
     """Keep naive Bayes current over the labelled stream, and return the final model."""
     data = Dataset(spark, data_dir)
     keeper = BayesKeeper(output_folder(spark, output_dir), data.vocabularies)
-    keeper.run(data.line_source(LABELLED))
+    keeper.run(data.line_source(LABELLED, in_slices=True))
     return bayes_frame(spark, keeper.model())
 
 

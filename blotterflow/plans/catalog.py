@@ -12,8 +12,9 @@ from blotterflow.plans import (
     experiments,
     ingest,
     linear,
+    live,
     preparation,
-    rehearsals,
+    recovery,
     scoring,
     training,
 )
@@ -28,7 +29,8 @@ _MODULES = (
     scoring,
     evaluation,
     experiments,
-    rehearsals,
+    live,
+    recovery,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -1,12 +1,13 @@
 """Jobs that fit, apply and judge the k-means model. All work on unscaled features."""
 
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterflow.frames import broadcast_if_small, local_frame
-from blotterflow.models.clusters import Clusters
+from blotterflow.models.clusters import Assignment, Clusters
 from blotterflow.models.snapshot import Snapshot
 from blotterflow.operators.batches import Batches
 from blotterflow.operators.clustering import profile_clusters, refine, seed_centres
@@ -36,6 +37,10 @@ def _save_revision(data: Dataset, saved: Snapshot, model: Clusters, output_dir:
     store.publish_revision(saved, mbk=model)
 
 
+def _fit_rows(model: Clusters, fit: Assignment) -> Iterator[tuple]:
+    return rows_of(model.codes, fit.counts, fit.inertia, model.centres)
+
+
 def kmeans_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose one well-spread starting centre per category from all labelled records."""
     data = Dataset(spark, data_dir)
@@ -71,13 +76,13 @@ def stream_minibatch_kmeans(
 
 
 def kmeans_refine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Undo the effect of batch order on the saved centres with ten full passes, as a new version."""
+    """Undo the effect of batch order on the saved centres in ten full passes, as a new version."""
     data = Dataset(spark, data_dir)
     saved = data.snapshot("mbk")
     with _packed_points(data) as rows:
         model, fit = refine(rows, saved.models, data.vocabularies.n_classes, _LLOYD_STEPS)["mbk"]
     _save_revision(data, saved, model, output_dir)
-    return local_frame(spark, rows_of(model.codes, fit.counts, fit.inertia, model.centres), _FIT_DDL)
+    return local_frame(spark, _fit_rows(model, fit), _FIT_DDL)
 
 
 def cluster_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +96,7 @@ def cluster_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
         seeds = seed_centres(rows, _CLUSTER_COUNTS, n_classes)
         starts = {k: Clusters.starting_at(found) for k, found in seeds.items() if len(found) == k}
         fits = refine(rows, starts, n_classes, _LLOYD_STEPS, _LEAST_GAIN_PER_STEP)
-    results = (
-        (k, *row)
-        for k, (model, fit) in fits.items()
-        for row in rows_of(model.codes, fit.counts, fit.inertia, model.centres)
-    )
+    results = ((k, *row) for k, fitted in fits.items() for row in _fit_rows(*fitted))
     return local_frame(spark, results, f"k int, {_FIT_DDL}")
 
 
@@ -103,7 +104,9 @@ def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every usable unlabelled record its nearest saved cluster and the distance to it."""
     data = Dataset(spark, data_dir)
     nearest = predict(data.unlabelled(), data.snapshot("mbk").scorers(), with_scores=True)
-    return nearest.selectExpr("id", "batch_id", "mbk AS cluster_no", "sqrt(abs(mbk_score)) AS distance")
+    return nearest.selectExpr(
+        "id", "batch_id", "mbk AS cluster_no", "sqrt(abs(mbk_score)) AS distance"
+    )
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:

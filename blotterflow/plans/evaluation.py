@@ -69,15 +69,18 @@ def snapshot_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, scorer in snapshot.scorers(CLASSIFIERS).items()
         }
         hits = metrics.count_hits(rows, scorers)
-        results += [(*key, hits.n_rows, n_correct or 0) for key, n_correct in hits.n_correct.items()]
+        results += [(*key, hits.n_rows, hits.n_correct(key), hits.accuracy(key)) for key in scorers]
 
-    results.sort(key=lambda result: (-result[3], -result[0], result[1]))
-    ranked = local_frame(
+    def best_first(result: tuple) -> tuple:
+        version, name, _, n_correct, _ = result
+        return -n_correct, -version, name
+
+    return local_frame(
         spark,
-        ((*result, place) for place, result in enumerate(results, 1)),
-        "version_id bigint, model_name string, n_rows bigint, n_correct bigint, place int",
+        ((*result, place) for place, result in enumerate(sorted(results, key=best_first), 1)),
+        "version_id bigint, model_name string,"
+        " n_rows bigint, n_correct bigint, accuracy double, place int",
     )
-    return ranked.selectExpr("* EXCEPT (place)", "try_divide(n_correct, n_rows) AS accuracy", "place")
 
 
 def sampled_accuracy(spark: SparkSession, data_dir: str, sample_size: int = 50_000) -> DataFrame:
@@ -151,5 +154,5 @@ def stream_confusion_matrix(
     """Keep running counts of which categories the classifiers take for which."""
     data = Dataset(spark, data_dir)
     monitor = ConfusionMonitor(output_folder(spark, output_dir), data.snapshot(*CLASSIFIERS))
-    monitor.run(monitor.source(data.stream("labelled_records")))
+    monitor.run(monitor.source(data.stream("labelled_records", in_slices=True)))
     return monitor.matrix()

@@ -1,26 +1,26 @@
 """Jobs that compare models and settings on the holdout that all experiments share."""
 
+import math
 import time
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from blotterflow.frames import cached, collect_small, in_parallel, local_frame
+from blotterflow.frames import cached, in_parallel, local_frame
 from blotterflow.kernels.sweeps import HingeSGD, PassiveAggressive
 from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.linear import LinearModel
+from blotterflow.models.moments import Moments
 from blotterflow.models.snapshot import as_classifiers
 from blotterflow.models.vocabularies import Vocabularies
-from blotterflow.operators.envelopes import read_records
-from blotterflow.operators.features import featurize, standardize, usable, usable_features
+from blotterflow.operators.batches import Batches
+from blotterflow.operators.features import featurize_lines, standardize, usable, usable_features
 from blotterflow.operators.holdout import keyed_split
 from blotterflow.operators.learners import LinearLearner, Recipe, learn_batches
 from blotterflow.operators.metrics import count_hits
 from blotterflow.operators.ordering import number_rows
-from blotterflow.operators.scoring import predict
 from blotterflow.operators.statistics import class_moments
 from blotterflow.schema import CLASSIFIERS, LABELLED, STREAM_KEY, TABLE_KEY
 from blotterflow.sinks.model_store import ModelStore
@@ -29,6 +29,7 @@ from blotterflow.sources.dataset import Dataset
 from blotterflow.streaming.runner import LIVE_TRAINING
 from blotterflow.streaming.trainer import StreamTrainer
 
+_RECIPE = Recipe()
 _RULES = {"sgd": HingeSGD, "pac": PassiveAggressive}
 _LINEAR_EXPONENTS = {"sgd": (-5, -4, -3), "pac": (-2, -1, 0)}
 _SMOOTHING_EXPONENTS = (-9, -6, -4, -2)
@@ -37,29 +38,41 @@ _TIMED_BATCH_SIZES = (25_000, 50_000, 100_000)
 _CLASSIFIERS_DDL = ", ".join(f"{name} double" for name in CLASSIFIERS)
 
 
+class _Trial:
+    """The usable labelled records of a dataset, split by the shared holdout."""
+
+    def __init__(self, data: Dataset, vocabularies: Vocabularies | None = None):
+        self.vocabularies = vocabularies or data.vocabularies
+        rows = usable_features(data.read("labelled_records"), self.vocabularies, LABELLED)
+        self.training, self.holdout = keyed_split(rows)
+
+    def moments(self) -> Moments:
+        return class_moments(self.training, self.vocabularies.n_classes)
+
+    def batches(self) -> Batches:
+        return _RECIPE.batches(self.training, TABLE_KEY, self.vocabularies.n_classes)
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the four models, trained on the same rows, against guessing the commonest category."""
-    data, recipe = Dataset(spark, data_dir), Recipe()
-    training, holdout = keyed_split(data.labelled())
-    batches = recipe.batches(training, TABLE_KEY, data.vocabularies.n_classes)
-    models = learn_batches(recipe.learners(), batches)
+    trial = _Trial(Dataset(spark, data_dir))
+    batches = trial.batches()
+    models = learn_batches(_RECIPE.learners(), batches)
     counts = batches.summaries.total().counts
     models["baseline"] = LinearModel.constant(counts) if counts.any() else None
 
-    hits = count_hits(holdout, as_classifiers(models))
-    n_correct = {name: n or 0 for name, n in hits.n_correct.items()}
-    rows = (
-        (name, hits.n_rows, hits.accuracy(name), 1 + sum(other > n for other in n_correct.values()))
-        for name, n in n_correct.items()
+    hits = count_hits(trial.holdout, as_classifiers(models))
+    return local_frame(
+        spark,
+        ((name, hits.n_rows, hits.accuracy(name), hits.place(name)) for name in models),
+        "model_name string, n_holdout bigint, accuracy double, place int",
     )
-    return local_frame(spark, rows, "model_name string, n_holdout bigint, accuracy double, place int")
 
 
 def scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether scaling helps, by training the classifiers on raw and standardised features."""
-    data = Dataset(spark, data_dir)
-    training, holdout = keyed_split(data.labelled())
-    batches = Recipe().batches(training, TABLE_KEY, data.vocabularies.n_classes)
+    trial = _Trial(Dataset(spark, data_dir))
+    batches = trial.batches()
     moments = batches.summaries.total()
     learners = {}
     for name, rule in _RULES.items():
@@ -67,14 +80,14 @@ def scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         learners["standard", name] = LinearLearner(rule(), fixed_scaling=moments.pooled())
     scorers = as_classifiers(learn_batches(learners, batches))
     scorers["raw", "nb"] = GaussianBayes.fit(moments).scorer()
-    scaled_bayes = GaussianBayes.fit(moments.standardized()).scorer()
+    scaled_bayes = {("standard", "nb"): GaussianBayes.fit(moments.standardized()).scorer()}
 
     hits, scaled_hits = in_parallel(
         spark,
-        lambda: count_hits(holdout, scorers),
-        lambda: count_hits(standardize(holdout, moments), {("standard", "nb"): scaled_bayes}),
+        lambda: count_hits(trial.holdout, scorers),
+        lambda: count_hits(standardize(trial.holdout, moments), scaled_bayes),
     )
-    hits = replace(hits, n_correct=hits.n_correct | scaled_hits.n_correct)
+    hits = replace(hits, correct=hits.correct | scaled_hits.correct)
     rows = (
         (scaling, hits.n_rows, *(hits.accuracy((scaling, name)) for name in CLASSIFIERS))
         for scaling in ("raw", "standard")
@@ -85,18 +98,16 @@ def scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the order of weekday and district codes matters to naive Bayes."""
     data = Dataset(spark, data_dir)
-    records, fixed = data.read("labelled_records"), data.vocabularies
-    alphabetical = replace(
-        fixed, weekday=tuple(sorted(fixed.weekday)), district=tuple(sorted(fixed.district))
-    )
+    fixed = data.vocabularies
+    alphabetical = {field: tuple(sorted(fixed.terms(field))) for field in ("weekday", "district")}
+    encodings = {"fixed": fixed, "sorted": replace(fixed, **alphabetical)}
 
-    def result(encoding: str, vocabularies: Vocabularies) -> tuple:
-        training, holdout = keyed_split(usable_features(records, vocabularies, LABELLED))
-        model = GaussianBayes.fit(class_moments(training, vocabularies.n_classes))
-        hits = count_hits(holdout, {"nb": model.scorer()})
-        return encoding, hits.n_rows, hits.n_correct["nb"] or 0
+    def result(encoding: str) -> tuple:
+        trial = _Trial(data, encodings[encoding])
+        hits = count_hits(trial.holdout, {"nb": GaussianBayes.fit(trial.moments()).scorer()})
+        return encoding, hits.n_rows, hits.n_correct("nb")
 
-    rows = in_parallel(spark, partial(result, "fixed", fixed), partial(result, "sorted", alphabetical))
+    rows = in_parallel(spark, *(partial(result, encoding) for encoding in encodings))
     counts = local_frame(spark, rows, "encoding string, n_holdout bigint, n_correct bigint")
     return counts.selectExpr("*", "try_divide(n_correct, n_holdout) AS accuracy")
 
@@ -106,31 +117,18 @@ def nb_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One aggregation fits all candidates and one pass tests them.
     """
-    data = Dataset(spark, data_dir)
-    training, holdout = keyed_split(data.labelled())
-    moments = class_moments(training, data.vocabularies.n_classes)
-    settings = [(e, priors) for e in _SMOOTHING_EXPONENTS for priors in ("empirical", "uniform")]
+    trial = _Trial(Dataset(spark, data_dir))
+    moments = trial.moments()
     scorers = {
-        f"guess{place}": GaussianBayes.fit(moments, 10.0**exponent).scorer(priors == "uniform")
-        for place, (exponent, priors) in enumerate(settings)
+        (exponent, priors): GaussianBayes.fit(moments, 10.0**exponent).scorer(priors == "uniform")
+        for exponent in _SMOOTHING_EXPONENTS
+        for priors in ("empirical", "uniform")
     }
-    by_label = (
-        predict(holdout, scorers)
-        .groupBy("label")
-        .agg(F.expr("count(*)"), *(F.expr(f"count_if({guess} = label)") for guess in scorers))
-    )
-    counts = np.array(collect_small(by_label, "the list of classes")).reshape(-1, 2 + len(settings))
-    support, correct = counts[:, 1], counts[:, 2:]
-    n_holdout, best = int(support.sum()), correct.sum(axis=0).argmax()
+    hits = count_hits(trial.holdout, scorers)
+    best = hits.best(scorers)
     rows = (
-        (
-            *setting,
-            n_holdout,
-            hits.sum() / n_holdout if n_holdout else None,
-            (hits / support).mean() if n_holdout else None,
-            place == best,
-        )
-        for place, (setting, hits) in enumerate(zip(settings, correct.T, strict=True))
+        (*setting, hits.n_rows, hits.accuracy(setting), hits.mean_recall(setting), setting == best)
+        for setting in scorers
     )
     ddl = "exponent int, priors string, n_holdout bigint, accuracy double, balanced_accuracy double"
     return local_frame(spark, rows, f"{ddl}, is_best boolean")
@@ -143,21 +141,18 @@ def linear_hyperparameter_search(
 
     A setting is ten to the power of ``exponent``. All candidates learn in the same passes.
     """
-    data, recipe = Dataset(spark, data_dir), Recipe()
-    training, holdout = keyed_split(data.labelled())
+    trial = _Trial(Dataset(spark, data_dir))
     learners = {
-        (name, exponent): recipe.linear_learner(_RULES[name](10.0**exponent))
+        (name, exponent): _RECIPE.linear_learner(_RULES[name](10.0**exponent))
         for name, exponents in _LINEAR_EXPONENTS.items()
         for exponent in exponents
     }
-    models = learn_batches(learners, recipe.batches(training, TABLE_KEY, data.vocabularies.n_classes))
-    hits = count_hits(holdout, as_classifiers(models))
+    models = learn_batches(learners, trial.batches())
+    hits = count_hits(trial.holdout, as_classifiers(models))
 
-    best = {}
-    for name, exponent in sorted(learners, key=lambda key: -(hits.n_correct[key] or 0)):
-        best.setdefault(name, exponent)
+    best = dict(hits.best(key for key in learners if key[0] == name) for name in _RULES)
     ModelStore(output_folder(spark, output_dir) / "models", list(best)).publish_next(
-        data.vocabularies,
+        trial.vocabularies,
         {name: models[name, exponent] for name, exponent in best.items()},
         sgd_penalty=10.0 ** best["sgd"],
         pac_limit=10.0 ** best["pac"],
@@ -178,15 +173,14 @@ def _cut(sequence: DataFrame, batch_size: int) -> DataFrame:
 
 def batch_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the classifiers' final accuracy when the same rows come in 1, 4 or 16 batches."""
-    data, recipe = Dataset(spark, data_dir), Recipe()
-    training, holdout = keyed_split(data.labelled())
-    sequence = _in_sequence(training, "record_id")
-    n_rows = sequence.count()
-    sizes = {n_cuts: -(-n_rows // n_cuts) for n_cuts in _CUT_COUNTS}
+    trial = _Trial(Dataset(spark, data_dir))
+    sequence = _in_sequence(trial.training, "record_id")
+    n_rows, n_classes = sequence.count(), trial.vocabularies.n_classes
+    sizes = {n_cuts: math.ceil(n_rows / n_cuts) for n_cuts in _CUT_COUNTS}
 
     def learn(batch_size: int) -> dict:
-        batches = recipe.batches(_cut(sequence, batch_size), TABLE_KEY, data.vocabularies.n_classes)
-        return learn_batches(recipe.learners(*CLASSIFIERS), batches)
+        batches = _RECIPE.batches(_cut(sequence, batch_size), TABLE_KEY, n_classes)
+        return learn_batches(_RECIPE.learners(*CLASSIFIERS), batches)
 
     learned = in_parallel(spark, *(partial(learn, size) for size in sizes.values()))
     models = {
@@ -194,7 +188,7 @@ def batch_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         for n_cuts, by_name in zip(sizes, learned, strict=True)
         for name, model in by_name.items()
     }
-    hits = count_hits(holdout, as_classifiers(models))
+    hits = count_hits(trial.holdout, as_classifiers(models))
     rows = (
         (n_cuts, size, hits.n_rows, *(hits.accuracy((n_cuts, name)) for name in CLASSIFIERS))
         for n_cuts, size in sizes.items()
@@ -203,39 +197,38 @@ def batch_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, ddl)
 
 
-def batch_size_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_size_timing(
+    spark: SparkSession, data_dir: str, batch_sizes: Sequence[int] = _TIMED_BATCH_SIZES
+) -> DataFrame:
     """Time the trainer at batch sizes around 50,000 records, against the live interval and limit.
 
-    The labelled stream is parsed once, then cut to each size and split, learned, tested and saved
-    from scratch. Parsing and splitting are charged to the batches in proportion to their records.
-    ``keeps_up`` says that even the slowest batch took no longer than the trigger interval.
+    The labelled stream is parsed once, and that time is charged to the records evenly. For each
+    size a new trainer then splits, learns, tests and saves all of them. It gets the first batch on
+    its own, as from a live trigger, and ``keeps_up`` says whether that fitted in the interval. It
+    is the slowest kind of batch, since it also seeds k-means. The others follow as a backlog.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, None)
-    checked = featurize(read_records(data.lines(LABELLED), LABELLED), data.vocabularies, LABELLED)
-    rows = []
+    checked = featurize_lines(data.lines(LABELLED), data.vocabularies, LABELLED)
     with cached(usable(checked).drop("received_at")) as records:
         started = time.perf_counter()
         n_records = records.count()
         parsing = time.perf_counter() - started
         sequence = _in_sequence(records, "batch_id", *STREAM_KEY)
 
-        for size in _TIMED_BATCH_SIZES:
-            trainer = StreamTrainer(folder / f"batch_size={size}", data.vocabularies)
-            started = time.perf_counter()
-            batches = trainer.split(_cut(sequence, size))
-            shared, laps = parsing + time.perf_counter() - started, []
-            started = time.perf_counter()
-            for batch, models in trainer.learn(batches):
-                trainer.conclude(batch, models)
-                share = (batch.moments.n_rows + batch.n_holdout) / n_records
-                laps.append(time.perf_counter() - started + share * shared)
-                started = time.perf_counter()
-            rows.append((size, len(laps), n_records, sum(laps) or shared, max(laps, default=None)))
-
-    ddl = "batch_size int, n_batches bigint, n_records bigint, seconds double, slowest_batch double"
-    return local_frame(spark, rows, ddl).selectExpr(
+    def timing(size: int) -> tuple:
+        trainer = StreamTrainer(folder / f"batch_size={size}", data.vocabularies)
+        batches, started = _cut(sequence, size), time.perf_counter()
+        trainer.train(batches.where("batch_id = 0"))
+        first = time.perf_counter() - started + parsing * size / max(n_records, size)
+        if n_records > size:
+            trainer.train(batches.where("batch_id > 0"))
+        total = time.perf_counter() - started + parsing
+        return size, math.ceil(n_records / size), n_records, first, total
+
+    ddl = "batch_size int, n_batches bigint, n_records bigint, first_batch_seconds double"
+    return local_frame(spark, map(timing, batch_sizes), f"{ddl}, seconds double").selectExpr(
         "*",
         "n_records / seconds AS records_per_second",
-        f"slowest_batch <= {LIVE_TRAINING.interval} AS keeps_up",
+        f"first_batch_seconds <= {LIVE_TRAINING.interval} AS keeps_up",
         f"seconds <= {LIVE_TRAINING.time_limit} AS within_limit",
     )

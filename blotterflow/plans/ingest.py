@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotterflow.frames import union_all
 from blotterflow.operators.envelopes import explode_envelopes, field_usage, read_records
-from blotterflow.operators.features import featurize, rejected
+from blotterflow.operators.features import featurize_lines, rejected
 from blotterflow.schema import LABELLED, MODELS, STREAM_KEY, UNLABELLED, Layout
 from blotterflow.sinks.paths import output_folder
 from blotterflow.sinks.tables import ACCEPTED, AppendTable, VersionedTable, with_outcome
@@ -22,6 +22,10 @@ def _with_source(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr(f"'{layout.source}' AS source", "*")
 
 
+def _line_stream(data: Dataset, layout: Layout) -> DataFrame:
+    return data.line_source(layout, in_slices=True).stream
+
+
 def envelope_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the envelopes of both streams into one raw row per member, with no schema applied."""
     data = Dataset(spark, data_dir)
@@ -33,7 +37,7 @@ def envelope_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land_records(data: Dataset, layout: Layout, output_dir: str | None) -> DataFrame:
     columns = (*STREAM_KEY, "batch_id", *layout.fields)
-    records = read_records(data.line_source(layout).stream, layout).selectExpr(
+    records = read_records(_line_stream(data, layout), layout).selectExpr(
         *columns, "reason", "if(reason IS NULL, NULL, raw_text) AS raw_text"
     )
     folder = output_folder(data.spark, output_dir)
@@ -69,9 +73,10 @@ def stream_quarantine(
     data = Dataset(spark, data_dir)
 
     def rejects_of(layout: Layout) -> DataFrame:
-        records = read_records(data.line_source(layout).stream, layout)
-        rejects = rejected(featurize(records, data.vocabularies, layout))
-        return _with_source(rejects.selectExpr(*STREAM_KEY, "batch_id", "reason", "raw_text"), layout)
+        lines = _line_stream(data, layout)
+        checked = featurize_lines(lines, data.vocabularies, layout, verbatim=True)
+        kept = rejected(checked).selectExpr(*STREAM_KEY, "batch_id", "reason", "raw_text")
+        return _with_source(kept, layout)
 
     rejects = union_all(map(rejects_of, _LAYOUTS))
     return write_stream(rejects, output_folder(spark, output_dir), "source").drop("raw_text")
@@ -83,7 +88,7 @@ def micro_batch_audit(
     """Count both streams' lines and records per 3-second interval, and flag the skipped ones."""
     data = Dataset(spark, data_dir)
     audit = IntervalAudit(output_folder(spark, output_dir), data.vocabularies)
-    audit.run(audit.source((layout, data.line_source(layout).stream) for layout in _LAYOUTS))
+    audit.run(audit.source((layout, _line_stream(data, layout)) for layout in _LAYOUTS))
     return audit.totals()
 
 

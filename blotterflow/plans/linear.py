@@ -67,14 +67,14 @@ def stream_sgd_hinge(
 def stream_passive_aggressive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn passive-aggressive from the labelled stream in one pass; the weights take raw features."""
+    """Learn passive-aggressive from the stream in one pass; the weights take raw features."""
     return _learn_from_stream(Dataset(spark, data_dir), "pac", output_dir)
 
 
 def linear_svm_converge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the linear SVM on stored records to convergence, which one streaming pass falls short of.
+    """Train the linear SVM on stored records to convergence, which a single pass falls short of.
 
     The weights apply to standardised features, and ``objective`` is each class's penalised loss.
     """

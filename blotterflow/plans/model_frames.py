@@ -23,15 +23,16 @@ def rows_of(*columns: np.ndarray) -> Iterator[tuple]:
 
 def bayes_frame(spark: SparkSession, model: GaussianBayes) -> DataFrame:
     """One row per class seen so far and feature, with the smoothing added to the variance."""
-    moments, variances = model.moments, model.variances
+    moments = model.moments
+    classes = zip(model.codes, moments.counts, moments.means, model.variances, strict=True)
     rows = (
-        (model.codes[k], feature, count, count / moments.n_rows, moments.means[k, j], variances[k, j])
-        for k, count in enumerate(moments.counts)
-        for j, feature in enumerate(FEATURES)
-        if count
+        (code, feature, n_rows, n_rows / moments.n_rows, mean, variance)
+        for code, n_rows, means, variances in classes
+        for feature, mean, variance in zip(FEATURES, means, variances, strict=True)
+        if n_rows
     )
-    ddl = "class_code int, feature string, n_rows bigint, prior double, mean double, variance double"
-    return local_frame(spark, rows, ddl)
+    ddl = "class_code int, feature string, n_rows bigint"
+    return local_frame(spark, rows, f"{ddl}, prior double, mean double, variance double")
 
 
 def linear_frame(spark: SparkSession, model: LinearModel) -> DataFrame:

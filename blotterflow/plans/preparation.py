@@ -118,7 +118,7 @@ def stream_feature_scaler(
 
 
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch each feature's quantiles in both tables, to find scales that outliers don't distort."""
+    """Sketch each feature's quantiles in both tables, for scales that outliers don't distort."""
     data = Dataset(spark, data_dir)
     rows = union_all(
         features.selectExpr(f"'{source}' AS source", *FEATURES)
@@ -145,8 +145,8 @@ def class_balance_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold out exactly a random fifth of every batch, and write the two sides apart."""
     marked = mark_exact_holdout(Dataset(spark, data_dir).labelled(), TABLE_KEY)
-    stored = VersionedTable(output_folder(spark, output_dir) / "split").replace(marked, "is_holdout")
-    return stored.select("record_id", "batch_id", "is_holdout")
+    table = VersionedTable(output_folder(spark, output_dir) / "split")
+    return table.replace(marked, "is_holdout").select("record_id", "batch_id", "is_holdout")
 
 
 def holdout_split_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def gaussian_nb_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each record's code with both saved linear models, with the winning decision values."""
+    """Predict each record's code with both saved linear models, and give the winning scores."""
     data = Dataset(spark, data_dir)
     scored = predict(data.unlabelled(), data.snapshot("sgd", "pac").scorers(), with_scores=True)
     return scored.selectExpr(
@@ -62,7 +62,8 @@ def prediction_table(
     data = Dataset(spark, data_dir)
     checked = featurize(data.read("unlabelled_records"), data.vocabularies, UNLABELLED)
     predicted = predict_categories(checked, data.snapshot()).drop(*FEATURES)
-    return VersionedTable(output_folder(spark, output_dir) / "predictions").replace_checked(predicted)
+    table = VersionedTable(output_folder(spark, output_dir) / "predictions")
+    return table.replace_checked(predicted)
 
 
 def rescore_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def stream_score(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     data = Dataset(spark, data_dir)
     scorer = StreamScorer(output_folder(spark, output_dir), with_newest_models(data.saved_models()))
-    scorer.run(data.line_source(UNLABELLED))
+    scorer.run(data.line_source(UNLABELLED, in_slices=True))
     return scorer.predictions().select("batch_id", "id", *MODELS)
 
 
@@ -119,7 +120,7 @@ def prediction_upsert(
     """Keep one current set of predictions per id while records are resent or corrected."""
     data = Dataset(spark, data_dir)
     upserter = PredictionUpserter(output_folder(spark, output_dir), data.saved_models())
-    upserter.run(Source(data.stream("unlabelled_records").drop("address")))
+    upserter.run(Source(data.stream("unlabelled_records", in_slices=True).drop("address")))
     return upserter.predictions()
 
 

@@ -61,5 +61,5 @@ def train_then_score(
     trainer.run(data.line_source(LABELLED))
 
     scorer = StreamScorer(folder / "scorer", with_newest_models(ModelStore(folder / "models")))
-    scorer.run(data.line_source(UNLABELLED))
+    scorer.run(data.line_source(UNLABELLED, in_slices=True))
     return scorer.predictions().selectExpr(*STREAM_KEY, "id", *MODELS)

@@ -35,6 +35,10 @@ class Layout:
     def types(self) -> dict[str, str]:
         return {field: "double" if field in COORDINATES else "string" for field in self.fields}
 
+    @property
+    def wire_types(self) -> dict[str, str]:
+        return {self.wire_names[field]: kind for field, kind in self.types.items()}
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field} {kind}" for field, kind in self.types.items())

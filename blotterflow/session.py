@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise BlotterflowError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="blotterflow-"))
     return context.getCheckpointDir()

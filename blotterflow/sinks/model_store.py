@@ -1,9 +1,8 @@
 """The model folder: the only link between a trainer and its scorers."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from blotterflow.errors import IncompleteSnapshot, NoSavedModels
+from blotterflow.errors import NoSavedModels
 from blotterflow.models.snapshot import Model, Snapshot
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.schema import MODELS
@@ -27,7 +26,7 @@ class ModelStore:
 
     def publish(self, snapshot: Snapshot) -> bool:
         """Save and commit a snapshot. False, with nothing changed, if its version exists."""
-        self._check(snapshot)
+        snapshot.require(self._required)
         is_new = self._folder.publish_text(self._name(snapshot.version), snapshot.to_json())
         if is_new:
             self._last_used = snapshot
@@ -42,13 +41,14 @@ class ModelStore:
         return snapshot
 
     def publish_revision(self, base: Snapshot, **revised: Model) -> Snapshot:
-        """Keep ``base`` and commit a newer version in which some of its models are replaced."""
+        """Commit a new version in which some models of ``base`` are replaced.
+
+        ``base`` is committed first if this folder lacks it. Otherwise the stored copy counts, so
+        models that the caller did not load are carried over too.
+        """
         self.publish(base)
-        version = max(self.versions()) + 1
-        notes = {"based_on": base.version}
-        snapshot = replace(base, version=version, models={**base.models, **revised}, notes=notes)
-        self.publish(snapshot)
-        return snapshot
+        models = {**self.load(base.version).models, **revised}
+        return self.publish_next(base.vocabularies, models, based_on=base.version)
 
     def save_unfinished(self, snapshot: Snapshot) -> None:
         """Write a draft without committing it, which is what an interrupted save leaves behind."""
@@ -58,7 +58,7 @@ class ModelStore:
         """A committed version. Asking for the same one again does not read it again."""
         if self._last_used is None or self._last_used.version != version:
             snapshot = Snapshot.from_json((self._folder / self._name(version)).read_text())
-            self._check(snapshot)
+            snapshot.require(self._required)
             self._last_used = snapshot
         return self._last_used
 
@@ -72,11 +72,6 @@ class ModelStore:
             raise NoSavedModels(f"no committed models in {self._folder}; train before scoring")
         return snapshot
 
-    def _check(self, snapshot: Snapshot) -> None:
-        missing = [name for name in self._required if name not in snapshot.models]
-        if missing:
-            raise IncompleteSnapshot(f"version {snapshot.version} lacks {', '.join(missing)}")
-
     @staticmethod
     def _name(version: int) -> str:
         return f"version-{version:010d}.json"

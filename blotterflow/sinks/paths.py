@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotterflow.frames import local_frame
-from blotterflow.session import checkpoint, shared_folder
+from blotterflow.session import shared_folder
 
 
 class SharedPath:
@@ -29,18 +29,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._handle).getLength()
-
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 
     def numbers(self, prefix: str, suffix: str = "") -> list[int]:
-        """The numbers, ascending, of this folder's entries named ``<prefix><number><suffix>``."""
-        if not self.exists():
-            return []
-        listing = self._files.listStatus(self._handle)
+        """The numbers, ascending, in the paths ``<prefix><number><suffix>`` below this folder."""
+        listing = self._files.globStatus((self / f"{prefix}*{suffix}")._handle)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
         # One string, "{path,path}", instead of a call into the JVM for every entry.
         joined = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
@@ -75,12 +69,15 @@ class SharedPath:
 
     @contextmanager
     def scratch(self) -> Iterator["SharedPath"]:
-        """A new draft folder. Whatever has not been moved out of it by the end is removed."""
+        """A new draft folder. Whatever has not been moved out of it by the end is removed.
+
+        This is the only place where the library deletes anything.
+        """
         draft = self.new_draft()
         try:
             yield draft
         finally:
-            draft._remove()
+            draft._files.delete(draft._handle, True)
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename this draft to ``target``, which must be new."""
@@ -106,9 +103,6 @@ class SharedPath:
             draft.move_to(self / name)
         return True
 
-    def _remove(self) -> None:
-        self._files.delete(self._handle, True)
-
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
@@ -124,14 +118,3 @@ class SharedPath:
 def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
     """The folder that the caller chose, or else a new one inside the cluster's shared folder."""
     return SharedPath(spark, output_dir or f"{shared_folder(spark)}/blotterflow-{uuid.uuid4().hex}")
-
-
-@contextmanager
-def temporary_checkpoint(frame: DataFrame) -> Iterator[DataFrame]:
-    """Checkpoint ``frame`` for the length of a block, then remove the files written for it."""
-    stored = checkpoint(frame)
-    written = SharedPath(frame.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
-    try:
-        yield stored
-    finally:
-        written._remove()

@@ -123,28 +123,29 @@ class BatchTable:
 
     def __init__(self, folder: SharedPath):
         self._folder = folder
+        self._is_resuming = True
 
     def batch_ids(self) -> list[int]:
         return self._folder.numbers("batch_id=")
 
     def append(self, checked: DataFrame, trigger_no: int) -> list[int]:
-        """Store the records of the lines that are new, and list the batches in ``checked``."""
-        rows = with_outcome(checked)
+        """Store the records of the lines that are new, and list the trigger's batches.
+
+        Batches that an interrupted run has stored for this trigger are not even parsed again.
+        """
+        rows, finished = with_outcome(checked), []
+        if self._is_resuming:
+            finished = self._folder.numbers("batch_id=", f"/trigger={trigger_no}")
+            self._is_resuming = False
+        if finished:
+            rows = rows.where(f"batch_id NOT IN ({', '.join(map(str, finished))})")
+
         with self._folder.scratch() as draft:
             rows.write.partitionBy("batch_id", "outcome").parquet(str(draft))
-            batch_ids = draft.numbers("batch_id=")
-            for name in (f"batch_id={batch_id}" for batch_id in batch_ids):
-                written, stored = draft / name, self._folder / name
-                earlier_triggers = stored.numbers("trigger=")
-                if not earlier_triggers:
-                    written.move_to(stored / f"trigger={trigger_no}")
-                elif trigger_no not in earlier_triggers:
-                    fresh = written.read_parquet(rows.drop("batch_id").schema).join(
-                        stored.read_parquet("line_id bigint").distinct(), "line_id", "left_anti"
-                    )
-                    if not fresh.isEmpty():
-                        stored.publish_parquet(f"trigger={trigger_no}", fresh, "outcome")
-        return batch_ids
+            written, schema = draft.numbers("batch_id="), rows.drop("batch_id").schema
+            for name in (f"batch_id={batch_id}" for batch_id in written):
+                self._merge(draft / name, self._folder / name, schema, trigger_no)
+        return sorted(finished + written)
 
     def read(self, ddl: str, outcome: str = ACCEPTED) -> DataFrame:
         """The given columns of the accepted rows, or of the rejected ones."""
@@ -156,3 +157,14 @@ class BatchTable:
         folders = [f"{self._folder}/batch_id={batch_id}" for batch_id in batch_ids]
         rows = reader.option("basePath", str(self._folder)).parquet(*folders)
         return rows.where(ACCEPTED).drop("outcome", "trigger")
+
+    @staticmethod
+    def _merge(draft: SharedPath, batch: SharedPath, schema: StructType, trigger_no: int) -> None:
+        earlier_triggers = batch.numbers("trigger=") if batch.exists() else []
+        if not earlier_triggers:
+            draft.move_to(batch / f"trigger={trigger_no}")
+        elif trigger_no not in earlier_triggers:
+            known_lines = batch.read_parquet("line_id bigint").distinct()
+            fresh = draft.read_parquet(schema).join(known_lines, "line_id", "left_anti")
+            if not fresh.isEmpty():
+                batch.publish_parquet(f"trigger={trigger_no}", fresh, "outcome")

@@ -11,6 +11,8 @@ from blotterflow.schema import LABELLED, MODELS, UNLABELLED, Layout
 from blotterflow.sources.lines import LINES_DDL, Source
 from blotterflow.sources.saved_models import SavedModels
 
+SLICE_BYTES = 512 * 2**30
+
 TABLE_SCHEMAS = {
     "labelled_records": f"record_id bigint, batch_id bigint, {LABELLED.ddl}",
     "unlabelled_records": f"{UNLABELLED.ddl}, batch_id bigint",
@@ -43,17 +45,23 @@ class Dataset:
         reader = self.spark.read.schema(TABLE_SCHEMAS[table])
         return reader.parquet(f"{self._data_dir}/{table}.parquet")
 
-    def stream(self, table: str) -> DataFrame:
-        """A table as a file stream: what it holds now, and later any files that are added to it."""
-        # The braces make a pattern, which a file stream accepts for a single file too.
+    def stream(self, table: str, in_slices: bool = False) -> DataFrame:
+        """A table as a file stream: what it holds now, and later any files that are added to it.
+
+        A trigger takes all new files, so that batches stay whole. A job that doesn't need that
+        asks for the backlog ``in_slices``, and loses one slice of work at most if it fails.
+        """
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
+        if in_slices:
+            reader = reader.option("maxBytesPerTrigger", SLICE_BYTES)
+        # The braces make a pattern, which a file stream accepts for a single file too.
         return reader.parquet(f"{self._data_dir}/{{{table}.parquet}}")
 
     def lines(self, layout: Layout) -> DataFrame:
         return self.read(f"{layout.source}_lines")
 
-    def line_source(self, layout: Layout) -> Source:
-        return Source(self.stream(f"{layout.source}_lines"))
+    def line_source(self, layout: Layout, in_slices: bool = False) -> Source:
+        return Source(self.stream(f"{layout.source}_lines", in_slices))
 
     @cached_property
     def vocabularies(self) -> Vocabularies:

@@ -5,8 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotterflow.sinks.paths import SharedPath
-
 LINES_DDL = "line_id bigint, batch_id bigint, received_at timestamp_ntz, payload string"
 
 DEFAULT_HOST = "localhost"
@@ -36,9 +34,10 @@ def _number_text(text: DataFrame, trigger_no: int) -> DataFrame:
     )
 
 
-def _with_arrival(text: DataFrame) -> DataFrame:
+def bare_lines(text: DataFrame, can_replay: bool = True) -> Source:
+    """A stream of ``value`` strings as lines that are numbered and timed when they arrive."""
     utc = "timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01')"
-    return text.selectExpr("value", f"{utc} AS received_at")
+    return Source(text.selectExpr("value", f"{utc} AS received_at"), _number_text, can_replay)
 
 
 def socket_lines(spark: SparkSession, host: str = DEFAULT_HOST, port: int = DEFAULT_PORT) -> Source:
@@ -48,7 +47,7 @@ def socket_lines(spark: SparkSession, host: str = DEFAULT_HOST, port: int = DEFA
     dies. Use a folder for volume and for exactly-once results.
     """
     text = spark.readStream.format("socket").options(host=host, port=port).load()
-    return Source(_with_arrival(text), _number_text, can_replay=False)
+    return bare_lines(text, can_replay=False)
 
 
 def folder_lines(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> Source:
@@ -56,34 +55,4 @@ def folder_lines(spark: SparkSession, folder: str, files_per_trigger: int | None
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return Source(_with_arrival(reader.text(folder)), _number_text)
-
-
-class Inbox:
-    """A watched folder into which stored lines are delivered, to replay them in instalments."""
-
-    def __init__(self, folder: SharedPath):
-        self._folder = folder
-        folder.make_folder()
-
-    def source(self) -> Source:
-        """The stream of what :meth:`deliver` brings."""
-        reader = self._folder.spark.readStream.schema(LINES_DDL)
-        return Source(reader.option("recursiveFileLookup", True).parquet(str(self._folder)))
-
-    def text_source(self) -> Source:
-        """The stream of what :meth:`deliver_text` brings."""
-        return folder_lines(self._folder.spark, str(self._folder))
-
-    def deliver(self, lines: DataFrame) -> None:
-        """Make numbered lines appear all at once, so that no trigger sees only some of them."""
-        self._folder.publish_parquet(self._next_name(), lines)
-
-    def deliver_text(self, lines: DataFrame) -> None:
-        """Make the bare payloads appear all at once, as a live sender's would."""
-        with self._folder.scratch() as draft:
-            lines.select("payload").write.text(str(draft))
-            draft.move_to(self._folder / self._next_name())
-
-    def _next_name(self) -> str:
-        return f"delivery-{len(self._folder.numbers('delivery-'))}"
+    return bare_lines(reader.text(folder))

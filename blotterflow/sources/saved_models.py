@@ -8,7 +8,7 @@ from itertools import batched
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from blotterflow.errors import IncompleteSnapshot, NoSavedModels
+from blotterflow.errors import NoSavedModels
 from blotterflow.frames import OrderedRows, collect_small, union_all
 from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.clusters import Clusters
@@ -19,7 +19,12 @@ from blotterflow.models.vocabularies import Vocabularies
 
 VERSIONS_AT_ONCE = 16
 
-_TABLE_OF = {"nb": "saved_bayes", "sgd": "saved_linear", "pac": "saved_linear", "mbk": "saved_centres"}
+_TABLE_OF = {
+    "nb": "saved_bayes",
+    "sgd": "saved_linear",
+    "pac": "saved_linear",
+    "mbk": "saved_centres",
+}
 _SHARED_COLUMNS = {
     "saved_bayes": ("'nb' AS model_name", "class_code AS code"),
     "saved_linear": ("class_code AS code",),
@@ -46,7 +51,7 @@ class SavedModels:
         """The given versions in the given order. An unfinished one may lack models or classes."""
         for group in batched(versions, VERSIONS_AT_ONCE):
             found = defaultdict(list)
-            for row in sorted(self._parameters(group), key=lambda row: row.code):
+            for row in self._parameters(group):
                 found[row.version_id, row.model_name].append(row)
             for version in group:
                 names = (name for name in self._names if (version, name) in found)
@@ -64,8 +69,7 @@ class SavedModels:
         version = self.committed()[-1]
         if self._newest is None or self._newest.version != version:
             [snapshot] = self.load([version])
-            if len(snapshot.models) < len(self._names):
-                raise IncompleteSnapshot(f"version {version} lacks some of {', '.join(self._names)}")
+            snapshot.require(self._names)
             self._newest = snapshot
         return self._newest
 
@@ -73,7 +77,7 @@ class SavedModels:
         tables = sorted({_TABLE_OF[name] for name in self._names})
         parts = (self._read(table).selectExpr("*", *_SHARED_COLUMNS[table]) for table in tables)
         wanted = union_all(parts).where(f"version_id IN ({', '.join(map(str, versions))})")
-        return collect_small(wanted, "the saved models")
+        return collect_small(wanted.orderBy("code"), "the saved models")
 
 
 def _as_model(name: str, rows: Sequence[Row]) -> Model:

@@ -6,11 +6,10 @@ from blotterflow.frames import cached
 from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.moments import Moments
 from blotterflow.models.vocabularies import Vocabularies
-from blotterflow.operators.envelopes import read_records
-from blotterflow.operators.features import featurize, usable
+from blotterflow.operators.features import featurize_lines, usable
 from blotterflow.operators.learning_curve import bayes_curve
 from blotterflow.operators.statistics import BatchSummaries
-from blotterflow.schema import FEATURES, LABELLED
+from blotterflow.schema import LABELLED, STREAM_KEY
 from blotterflow.sinks.batch_log import BatchLog
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import SharedPath
@@ -40,7 +39,7 @@ class BayesKeeper(Consumer):
         return self._reached()[0] + 1
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
-        records = usable(featurize(read_records(lines, LABELLED), self._vocabularies, LABELLED))
+        records = usable(featurize_lines(lines, self._vocabularies, LABELLED))
         model, reached = self.model(), self._reached()
         for batch in BatchSummaries(records, self._vocabularies.n_classes):
             position = (trigger_no, batch.batch_id)
@@ -64,7 +63,8 @@ class PrequentialBayes(StreamLearner):
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
         n_classes, saved = self.vocabularies.n_classes, self.models()["nb"]
         start = saved or GaussianBayes.fit(Moments.empty(n_classes))
-        with cached(usable(self.new_records(lines)).select("batch_id", "label", *FEATURES)) as rows:
+        with cached(self.new_records(lines).drop(*STREAM_KEY)) as rows:
             for point in bayes_curve(BatchSummaries(rows, n_classes), rows, start, test_first=True):
-                self.history.append(point.batch_id, [(point.n_learned, point.n_tested, point.accuracy)])
+                line = (point.n_learned, point.n_tested, point.accuracy)
+                self.history.append(point.batch_id, [line])
                 self.publish(point.batch_id, {"nb": point.model_after})

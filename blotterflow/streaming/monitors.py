@@ -11,8 +11,8 @@ from blotterflow.models.moments import Moments
 from blotterflow.models.snapshot import Snapshot
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.code_tables import new_codes
-from blotterflow.operators.envelopes import BROKEN_LINE, read_records
-from blotterflow.operators.features import featurize, usable, usable_features
+from blotterflow.operators.envelopes import BROKEN_LINE
+from blotterflow.operators.features import featurize_lines, usable, usable_features
 from blotterflow.operators.metrics import accuracies, confusion_counts
 from blotterflow.operators.scoring import decode_categories, predict
 from blotterflow.operators.statistics import feature_summary
@@ -25,10 +25,6 @@ from blotterflow.sources.lines import Source
 from blotterflow.streaming.runner import Consumer
 
 
-def _labelled_features(lines: DataFrame, vocabularies: Vocabularies) -> DataFrame:
-    return usable(featurize(read_records(lines, LABELLED), vocabularies, LABELLED))
-
-
 class AccuracyMonitor(Consumer):
     """Logs the accuracy of a fixed snapshot's four models on each batch of labelled lines."""
 
@@ -41,7 +37,7 @@ class AccuracyMonitor(Consumer):
         return max(self.history.batch_ids(), default=-1) + 1
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
-        records = _labelled_features(lines, self._snapshot.vocabularies)
+        records = usable(featurize_lines(lines, self._snapshot.vocabularies, LABELLED))
         scored = predict(records, self._snapshot.scorers(MODELS))
         for batch_id, *line in OrderedRows(accuracies(scored, MODELS, "batch_id"), "batch_id"):
             self.history.append(batch_id, [line])
@@ -69,8 +65,8 @@ class FeatureMonitor(Consumer):
             moments, minima, maxima = self._state_after(logged[-1])
             lines = lines.where(f"batch_id > {logged[-1]}")
 
-        summary = feature_summary(_labelled_features(lines, self._vocabularies), "batch_id")
-        for batch in OrderedRows(summary, "batch_id"):
+        records = usable(featurize_lines(lines, self._vocabularies, LABELLED))
+        for batch in OrderedRows(feature_summary(records, "batch_id"), "batch_id"):
             moments += Moments.of_one_group(batch.n_rows, batch.means, batch.variances)
             minima, maxima = np.minimum(minima, batch.minima), np.maximum(maxima, batch.maxima)
             numbers = np.vstack([moments.means, moments.variances, minima, maxima]).T.tolist()
@@ -104,6 +100,7 @@ class ConfusionMonitor(Consumer):
         self._table = VersionedTable(folder / "confusion")
 
     def source(self, records: DataFrame) -> Source:
+        """The running counts over a stream of records."""
         rows = usable_features(records, self._snapshot.vocabularies, LABELLED)
         scored = predict(rows, self._snapshot.scorers(CLASSIFIERS))
         return Source(confusion_counts(scored, CLASSIFIERS))
@@ -148,10 +145,11 @@ class IntervalAudit(Consumer):
         )
 
     def source(self, streams: Iterable[tuple[Layout, DataFrame]]) -> Source:
+        """One stream with the outcome of every record, and of every line that has none."""
         outcomes = (
-            featurize(
-                read_records(lines, layout, keep_empty_lines=True), self._vocabularies, layout
-            ).selectExpr(f"'{layout.source}' AS source", "received_at", "record_no", "reason")
+            featurize_lines(lines, self._vocabularies, layout, keep_empty_lines=True).selectExpr(
+                f"'{layout.source}' AS source", "received_at", "record_no", "reason"
+            )
             for layout, lines in streams
         )
         return Source(union_all(outcomes))

@@ -26,7 +26,8 @@ class Previews(BatchLog):
 
     def take(self, records: DataFrame) -> None:
         firsts = first_rows(records, PREVIEW_ROWS, "batch_id", STREAM_KEY)
-        shown = OrderedRows(firsts.selectExpr("batch_id", "row_no", *self._columns), "batch_id", "row_no")
+        order = ("batch_id", "row_no")
+        shown = OrderedRows(firsts.selectExpr(*order, *self._columns), *order)
         for batch_id, rows in groupby(shown, lambda row: row.batch_id):
             text = self.append(batch_id, (row[2:] for row in rows))
             _log.info("first records:\n%s\n%s", ",".join(["batch_id", *self._columns]), text)

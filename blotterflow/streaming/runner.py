@@ -1,5 +1,6 @@
 """Start, pace and stop streaming queries."""
 
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -14,7 +15,7 @@ from blotterflow.sinks.paths import SharedPath
 from blotterflow.sources.lines import Source
 
 _GRACE_SECONDS = 60
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.1
 
 
 @dataclass(frozen=True)
@@ -98,10 +99,8 @@ def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     Every streaming query has a private copy of the session, with its own Python workers to start
     and keep. A union belongs to the session of its first side, which the optimizer then drops.
     """
-    no_rows = spark.range(1).where("false").selectExpr(
-        *(f"cast(NULL AS {kind}) AS {column}" for column, kind in rows.dtypes)
-    )
-    return no_rows.union(rows)
+    columns = (f"cast(NULL AS {kind}) AS {column}" for column, kind in rows.dtypes)
+    return spark.range(1).where("false").selectExpr(*columns).union(rows)
 
 
 def write_stream(
@@ -109,8 +108,8 @@ def write_stream(
 ) -> DataFrame:
     """Append a stream to a table with Spark's exactly-once file sink, and read the table back."""
     table = folder / "table"
-    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", str(table))
-    query = schedule.start(writer, folder / "checkpoint")
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+    query = schedule.start(writer.option("path", str(table)), folder / "checkpoint")
     try:
         query.awaitTermination(schedule.time_limit)
         _await_pause(query)
@@ -119,13 +118,14 @@ def write_stream(
     return table.read_parquet(rows.schema)
 
 
-def await_condition(query: StreamingQuery, is_met: Callable[[], bool], seconds: float | None) -> bool:
+def await_condition(
+    query: StreamingQuery, is_met: Callable[[], bool], seconds: float = math.inf
+) -> None:
     """Wait until a condition holds, the query ends or the time is up. A failed query raises."""
-    deadline = float("inf") if seconds is None else time.monotonic() + seconds
-    while not is_met():
-        if query.awaitTermination(_POLL_SECONDS) or time.monotonic() > deadline:
-            return is_met()
-    return True
+    deadline = time.monotonic() + seconds
+    while not is_met() and time.monotonic() < deadline:
+        if query.awaitTermination(_POLL_SECONDS):
+            return
 
 
 def _await_pause(query: StreamingQuery) -> None:

@@ -1,6 +1,7 @@
 """Consumers that score unlabelled records."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from blotterflow.frames import cached, collect_small, in_parallel, local_if_small
 from blotterflow.functions.codes import constant
 from blotterflow.models.snapshot import Snapshot
-from blotterflow.operators.envelopes import read_records
-from blotterflow.operators.features import featurize, rejected, usable
+from blotterflow.operators.features import featurize, featurize_lines, rejected, usable
+from blotterflow.operators.ordering import batch_cuts
 from blotterflow.operators.scoring import decode_categories, predict_by_key, predict_categories
 from blotterflow.schema import FEATURES, FEATURES_DDL, MODELS, UNLABELLED
 from blotterflow.sinks.paths import SharedPath
@@ -21,7 +22,8 @@ from blotterflow.streaming.runner import Consumer
 
 _CATEGORIES_DDL = ", ".join(f"{model} string" for model in MODELS)
 PREDICTIONS_DDL = (
-    f"batch_id bigint, line_id bigint, record_no int, id string, version_id bigint, {_CATEGORIES_DDL}"
+    "batch_id bigint, line_id bigint, record_no int, id string,"
+    f" version_id bigint, {_CATEGORIES_DDL}"
 )
 
 LineScoring = Callable[[DataFrame], DataFrame]
@@ -42,7 +44,7 @@ def with_newest_models(models: ModelSource) -> LineScoring:
     def score(lines: DataFrame) -> DataFrame:
         snapshot = models.newest()
         versioned = lines.selectExpr("* EXCEPT (received_at)", f"{snapshot.version}L AS version_id")
-        checked = featurize(read_records(versioned, UNLABELLED), snapshot.vocabularies, UNLABELLED)
+        checked = featurize_lines(versioned, snapshot.vocabularies, UNLABELLED)
         return predict_categories(checked, snapshot).drop(*FEATURES)
 
     return score
@@ -56,30 +58,35 @@ def with_models_of_the_time(models: SavedModels) -> LineScoring:
     """
 
     def score(lines: DataFrame) -> DataFrame:
-        saves = [{"id": version, "at": at.isoformat()} for version, at in models.versions().items()]
-        chosen = (
-            lines.groupBy("batch_id")
-            .agg(F.expr("max(received_at) AS closed_at"))
-            .withColumn("saves", constant(saves, "array<struct<id: bigint, at: timestamp_ntz>>"))
-            .selectExpr("batch_id", "array_max(filter(saves, s -> s.at <= closed_at).id) AS version_id")
-        )
+        chosen = _versions_by_batch(lines, models.versions())
         few = local_if_small(chosen)
-        chosen = chosen if few is None else F.broadcast(few)
-        in_use = chosen.select("version_id").dropna().distinct()
-        snapshots = list(models.load([row[0] for row in collect_small(in_use, "the versions in use")]))
+        in_use = (chosen if few is None else few).select("version_id").dropna().distinct()
+        versions = [row.version_id for row in collect_small(in_use, "the versions in use")]
+        snapshots = list(models.load(versions))
         scorers = {
             name: {snapshot.version: snapshot.models[name].scorer() for snapshot in snapshots}
             for name in MODELS
         }
 
-        records = read_records(lines.drop("received_at"), UNLABELLED)
-        checked = featurize(records, models.vocabularies, UNLABELLED).join(chosen, "batch_id")
-        predicted = predict_by_key(checked, "version_id", scorers).drop(*FEATURES)
+        checked = featurize_lines(lines.drop("received_at"), models.vocabularies, UNLABELLED)
+        versioned = checked.join(chosen if few is None else F.broadcast(few), "batch_id")
+        predicted = predict_by_key(versioned, "version_id", scorers).drop(*FEATURES)
         return decode_categories(predicted, models.vocabularies, *MODELS)
 
     return score
 
 
+def _versions_by_batch(lines: DataFrame, saved_at: Mapping[int, datetime]) -> DataFrame:
+    saves = [{"id": version, "at": at.isoformat()} for version, at in saved_at.items()]
+    newest_by_then = "array_max(filter(saves, save -> save.at <= closed_at).id)"
+    return (
+        lines.groupBy("batch_id")
+        .agg(F.expr("max(received_at) AS closed_at"))
+        .withColumn("saves", constant(saves, "array<struct<id: bigint, at: timestamp_ntz>>"))
+        .selectExpr("batch_id", f"{newest_by_then} AS version_id")
+    )
+
+
 class StreamScorer(Consumer):
     """Writes every record's four predictions, or the reason why it has none, exactly once."""
 
@@ -101,6 +108,21 @@ class StreamScorer(Consumer):
         return self.table.read(PREDICTIONS_DDL)
 
 
+class BacklogScorer(StreamScorer):
+    """Scores a trigger's batches in a few consecutive runs, choosing the models anew for each.
+
+    A scorer that starts far behind a running trainer thus takes up new versions on the way.
+    """
+
+    N_RUNS = 3
+
+    def consume(self, lines: DataFrame, trigger_no: int) -> None:
+        for last_batch_id in batch_cuts(lines, self.N_RUNS):
+            super().consume(lines.where(f"batch_id <= {last_batch_id}"), trigger_no)
+            lines = lines.where(f"batch_id > {last_batch_id}")
+        super().consume(lines, trigger_no)
+
+
 class PredictionUpserter(Consumer):
     """Keeps one set of predictions per id from a stream of typed unlabelled records.
 

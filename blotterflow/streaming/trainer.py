@@ -1,22 +1,21 @@
 """Consumers that learn from the labelled stream and publish a snapshot after every batch."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from blotterflow.errors import BlotterflowError
-from blotterflow.frames import cached, in_parallel
-from blotterflow.kernels.tallies import ConfusionTally
+from blotterflow.frames import background, cached, in_parallel
 from blotterflow.models.snapshot import Model, Snapshot, as_classifiers
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.batches import Batch, Batches
 from blotterflow.operators.envelopes import read_records
-from blotterflow.operators.features import featurize, usable
+from blotterflow.operators.features import featurize, featurize_lines, usable
 from blotterflow.operators.holdout import mark_exact_holdout
 from blotterflow.operators.learners import Recipe, learn_batch
-from blotterflow.operators.metrics import REPORT_LINE_DDL, report_lines
+from blotterflow.operators.metrics import REPORT_LINE_DDL, confusion_matrices, report_lines
 from blotterflow.schema import FEATURES_DDL, LABELLED, MODELS, STREAM_KEY
 from blotterflow.sinks.batch_log import BatchLog
 from blotterflow.sinks.model_store import ModelStore
@@ -50,52 +49,60 @@ class StreamLearner(Consumer):
         self.vocabularies, self.recipe = vocabularies, recipe or Recipe()
         self.store = ModelStore(model_folder or folder / "models", names)
         self._learners = self.recipe.learners(*names)
+        self._saved = self.store.newest_or_none()
+        if self._saved is not None and self._saved.vocabularies != vocabularies:
+            raise BlotterflowError("the saved models were trained with other code lists")
 
     def first_trigger_no(self) -> int:
-        return max(self.store.versions(), default=-1) + 1
-
-    def consume(self, lines: DataFrame, trigger_no: int) -> None:
-        with cached(usable(self.new_records(lines))) as records:
-            batches = self.recipe.batches(records, STREAM_KEY, self.vocabularies.n_classes)
-            for batch, models in self.learn(batches):
-                self.publish(batch.batch_id, models)
+        return 0 if self._saved is None else self._saved.version + 1
 
     def models(self) -> Mapping[str, Model | None]:
         """The models as last saved. Each is None until it has learned something."""
-        newest = self.store.newest_or_none()
-        if newest is None:
-            return dict.fromkeys(self._learners)
-        if newest.vocabularies != self.vocabularies:
-            raise BlotterflowError("the saved models were trained with other code lists")
-        return newest.models
+        return dict.fromkeys(self._learners) if self._saved is None else self._saved.models
+
+    def consume(self, lines: DataFrame, trigger_no: int) -> None:
+        with cached(self.new_records(lines)) as records:
+            self.learn(self.recipe.batches(records, STREAM_KEY, self.vocabularies.n_classes))
+
+    def is_learned(self) -> str:
+        """The SQL condition that holds for the batches in the newest snapshot."""
+        return "false" if self._saved is None else f"batch_id <= {self._saved.version}"
 
     def new_records(self, lines: DataFrame) -> DataFrame:
-        """The checked records of the batches that come after the newest snapshot."""
-        versions = self.store.versions()
-        if versions:
-            lines = lines.where(f"batch_id > {versions[-1]}")
-        records = read_records(lines.drop("received_at"), LABELLED)
-        return featurize(records, self.vocabularies, LABELLED)
+        """The usable records of the batches that come after the newest snapshot."""
+        new_lines = lines.where(f"NOT {self.is_learned()}").drop("received_at")
+        return usable(featurize_lines(new_lines, self.vocabularies, LABELLED))
 
-    def learn(self, batches: Batches) -> Iterator[tuple[Batch, dict[str, Model | None]]]:
-        """Each batch, with the models as they stand after it."""
+    def learn(self, batches: Batches) -> None:
+        """Learn the batches in order. Each is concluded while the next one is being learned."""
         models = self.models()
-        for batch in batches:
-            models = learn_batch(self._learners, models, batch)
-            yield batch, models
+        for group in batches.groups():
+            with background(self.folder.spark) as start:
+                for batch in group:
+                    models = learn_batch(self._learners, models, batch)
+                    start(self.conclude, batch, models)
+
+    def conclude(self, batch: Batch, models: Mapping[str, Model | None]) -> None:
+        """Do what is left once ``models`` have learned ``batch``."""
+        self.publish(batch.batch_id, models)
 
     def publish(self, batch_id: int, models: Mapping[str, Model | None]) -> None:
-        self.store.publish(Snapshot(batch_id, self.vocabularies, models, asdict(self.recipe)))
+        snapshot = Snapshot(batch_id, self.vocabularies, models, asdict(self.recipe))
+        if not self.store.publish(snapshot):
+            raise BlotterflowError(f"another trainer has already saved version {batch_id}")
+        self._saved = snapshot
 
 
 class StreamTrainer(StreamLearner):
     """Trains all four models, testing them after each batch on a part of it that they never learn.
 
     Lines are parsed once, into ``records``: the features of usable records and the reasons for the
-    others. Beside that and the models it keeps ``history`` (a line of accuracies per batch),
-    ``reports`` (each model's class report) and ``previews``. A batch without usable records leaves
-    only its rejects. The snapshot is committed last: if the trainer dies before that, it learns
-    the batch again with the same result and finds the rest already written.
+    others, among them records that come after their batch was learned. Beside that and the models
+    it keeps ``history`` (a line of accuracies per batch), ``reports`` (each model's class report)
+    and ``previews``. A batch without usable records leaves only its rejects.
+
+    The snapshot is committed last: if the trainer dies before that, it learns the batch again with
+    the same result and finds the rest already written.
     """
 
     def __init__(
@@ -113,34 +120,28 @@ class StreamTrainer(StreamLearner):
         self.records = BatchTable(folder / "records")
 
     def first_trigger_no(self) -> int:
-        return max(self.store.versions() + self.records.batch_ids(), default=-1) + 1
+        return max(super().first_trigger_no(), max(self.records.batch_ids(), default=-1) + 1)
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
-        batch_ids = self.records.append(self.new_records(lines), trigger_no)
-        if not batch_ids:
-            return
-        records = self.records.read_batches(RECORDS_DDL, batch_ids)
+        records = read_records(lines.drop("received_at"), LABELLED)
+        checked = featurize(records, self.vocabularies, LABELLED, late_for_batch=self.is_learned())
+        batch_ids = self.records.append(checked, trigger_no)
+        if batch_ids:
+            stored = self.records.read_batches(RECORDS_DDL, batch_ids)
+            self.train(stored.where(f"NOT {self.is_learned()}"))
+
+    def train(self, records: DataFrame) -> None:
+        """Preview, split, learn, test and save whole batches of usable records."""
         batches, _ = in_parallel(
-            lines.sparkSession, lambda: self.split(records), lambda: self.previews.take(records)
+            records.sparkSession, lambda: self._split(records), lambda: self.previews.take(records)
         )
-        for batch, models in self.learn(batches):
-            self.conclude(batch, models)
-
-    def split(self, records: DataFrame) -> Batches:
-        """The batches of usable records, each with its holdout set aside."""
-        recipe = self.recipe
-        marked = mark_exact_holdout(records, STREAM_KEY, recipe.seed, recipe.holdout_percent)
-        return recipe.batches(marked, STREAM_KEY, self.vocabularies.n_classes)
+        self.learn(batches)
 
     def conclude(self, batch: Batch, models: Mapping[str, Model | None]) -> None:
         """Test the updated models on the batch's holdout, log the results and save the models."""
-        tallies = {
-            name: ConfusionTally(scorer, batch.n_classes)
-            for name, scorer in as_classifiers(models).items()
-            if scorer is not None
-        }
+        matrices = confusion_matrices(batch.holdout, as_classifiers(models), batch.n_classes)
         accuracies, lines = dict.fromkeys(MODELS), []
-        for name, (confusion,) in batch.holdout.tally(tallies).items():
+        for name, confusion in matrices.items():
             accuracies[name] = int(confusion.trace()) / batch.n_holdout
             lines += [(name, *line) for line in report_lines(confusion, self.vocabularies)]
 
@@ -149,3 +150,8 @@ class StreamTrainer(StreamLearner):
         self.history.append(batch.batch_id, [(*sides, *accuracies.values())])
         self.publish(batch.batch_id, models)
         _log.info("batch %d: learned %d, held out %d, %s", batch.batch_id, *sides, accuracies)
+
+    def _split(self, records: DataFrame) -> Batches:
+        recipe = self.recipe
+        marked = mark_exact_holdout(records, STREAM_KEY, recipe.seed, recipe.holdout_percent)
+        return recipe.batches(marked, STREAM_KEY, self.vocabularies.n_classes)

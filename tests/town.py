@@ -102,6 +102,7 @@ def odd_lines(layout: Layout) -> list[dict]:
         return envelope([report(random, label) for _ in range(count)], layout)
 
     good, resent = on_the_wire(report(random), layout), some(20)
+    misnamed = '{"Feature0": true, "n": [{}]}'
     damaged = [report(random, **damage) for damage in [*_DAMAGE, {"x": "10.5"}, {"id": 12}]]
     return lines(
         {
@@ -110,7 +111,7 @@ def odd_lines(layout: Layout) -> list[dict]:
             2: [some(40), envelope(damaged, layout), resent[:-9], "", "[]", "null", "still there?"],
             4: ["{}", '{"0": 17}', some(1) + " and more"],
             7: [resent, f"  {resent}\t", f'{{"0": {good}, "0": {good}, "1": [1], "2": null}}'],
-            8: [some(25, 3), f'{{"0": {json.dumps(good)}, "1": {{"Feature0": true, "n": [{{}}]}}}}'],
+            8: [some(25, 3), f'{{"0": {json.dumps(good)}, "1": {misnamed}}}'],
         }
     )
 
