@@ -44,16 +44,17 @@ def pack_partition(
             yield pa.record_batch(key_values | {"block": [pickle.dumps(block)]})
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], least_rows: int) -> Iterator[pa.Table]:
-    waiting, n_rows = [], 0
+def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``n_rows``, whatever the session's Arrow batch size is."""
+    waiting = None
     for batch in batches:
-        waiting.append(batch)
-        n_rows += batch.num_rows
-        if n_rows >= least_rows:
-            yield pa.Table.from_batches(waiting)
-            waiting, n_rows = [], 0
-    if n_rows:
-        yield pa.Table.from_batches(waiting)
+        table = pa.Table.from_batches([batch])
+        waiting = table if waiting is None else pa.concat_tables([waiting, table])
+        while len(waiting) >= n_rows:
+            yield waiting[:n_rows]
+            waiting = waiting[n_rows:]
+    if waiting:
+        yield waiting
 
 
 def _split(table: pa.Table, keys: Sequence[str]) -> Iterator[pa.Table]:

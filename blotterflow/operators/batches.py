@@ -15,8 +15,8 @@ from blotterflow.schema import FEATURES
 
 BATCHES_PER_SHUFFLE = 32
 
-_LEAST_ROWS_PER_TASK = 6_000
-_MOST_ROWS_PER_TASK = 2_000_000
+LEAST_ROWS_PER_TASK = 6_000
+MOST_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -82,8 +82,8 @@ class Batches:
         sizes = [summary.moments.n_rows + summary.n_holdout for summary in group]
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(
-            min(n_cores, ceil(max(sizes) / _LEAST_ROWS_PER_TASK)),
-            ceil(sum(sizes) / _MOST_ROWS_PER_TASK),
+            min(n_cores, ceil(max(sizes) / LEAST_ROWS_PER_TASK)),
+            ceil(sum(sizes) / MOST_ROWS_PER_TASK),
         )
         return (
             rows.selectExpr("*", f"pmod(row_key, map({n_shards})[batch_id]) AS shard")

@@ -9,14 +9,22 @@ from tests import town
 
 pytest.register_assert_rewrite("tests.compare")
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    """One session for all tests, in a zone with summer time to show that no job depends on it."""
+    """One session for all tests, in a zone with summer time to show that no job depends on it.
+
+    The jobs are many and tiny, so the JVM is set up for quick starts rather than peak speed.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.enabled", "false")
@@ -53,3 +61,17 @@ def data_dir(request) -> str:
 @pytest.fixture
 def folder(spark, tmp_path) -> SharedPath:
     return SharedPath(spark, tmp_path)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change settings of the session for the length of one test."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        spark.conf.set(name, value)
+        changed.append(name)
+
+    yield change
+    for name in reversed(changed):
+        spark.conf.unset(name)

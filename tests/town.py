@@ -190,15 +190,28 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema((c, _ARROW_TYPES[kind]) for c, kind in columns))
 
 
-def write_tables(folder: Path, **rows_by_table: list[dict]) -> str:
-    """Write all tables. Those not given are empty, but for the code lists and saved models."""
+def _fixed_tables() -> dict[str, list[dict]]:
     codes = [
         {"vocabulary": field, "term": term, "code": code}
         for field in CODED_FIELDS
         for code, term in enumerate(VOCABULARIES.terms(field))
     ]
-    tables = {"vocabularies": codes} | saved_models() | rows_by_table
+    return dict.fromkeys(TABLE_SCHEMAS, []) | {"vocabularies": codes} | saved_models()
+
+
+def write_tables(folder: Path, **rows_by_table: list[dict]) -> str:
+    """Write all tables. Those not given are empty, but for the code lists and saved models."""
     folder.mkdir(exist_ok=True)
-    for name in TABLE_SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    for name, rows in (_fixed_tables() | rows_by_table).items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def extend_tables(folder: Path, **rows_by_table: list[dict]) -> str:
+    """Like :func:`write_tables`, but every call adds a file to each of the given tables."""
+    for name, rows in (_fixed_tables() | rows_by_table).items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        number = len(list(table.iterdir())) if name in rows_by_table else 0
+        pq.write_table(arrow_table(name, rows), table / f"part-{number}.parquet")
     return str(folder)
