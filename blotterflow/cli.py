@@ -8,11 +8,11 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from blotterflow.errors import BlotterflowError
+from blotterflow.errors import BadSetting, BlotterflowError
 from blotterflow.models.default_codes import DEFAULT_VOCABULARIES
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.learners import Recipe
-from blotterflow.plans.catalog import JOBS, purpose, stores_output
+from blotterflow.plans.catalog import JOBS, purpose, takes
 from blotterflow.session import get_session
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import SharedPath
@@ -83,6 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="see the command 'jobs'")
     run.add_argument("--data", required=True, help="folder of the stored tables")
     run.add_argument("--output", help="folder for what the job stores")
+    run.add_argument("--models", help="model folder to use instead of the stored models")
     run.add_argument("--save", help="new folder in which to save the whole result as Parquet")
 
     add(_jobs)
@@ -160,7 +161,11 @@ def _receive(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a job on stored tables, and show the first rows of its result or save all of them."""
-    settings = {"output_dir": options.output} if stores_output(options.job) else {}
+    given = {"output_dir": options.output, "model_dir": options.models}
+    settings = {parameter: folder for parameter, folder in given.items() if folder}
+    for parameter in settings:
+        if not takes(options.job, parameter):
+            raise BadSetting(f"{options.job} takes no {parameter.removesuffix('_dir')} folder")
     result = JOBS[options.job](get_session(), options.data, **settings)
     if options.save:
         result.write.parquet(options.save)

@@ -5,6 +5,10 @@ class BlotterflowError(RuntimeError):
     """Base class of this library's errors."""
 
 
+class BadSetting(BlotterflowError, ValueError):
+    """An option or a code list makes no sense."""
+
+
 class NoSavedModels(BlotterflowError):
     """A job needs a committed snapshot and there is none."""
 
@@ -15,3 +19,7 @@ class IncompleteSnapshot(BlotterflowError):
 
 class TooManyRows(BlotterflowError):
     """A table that must be about as small as a model is not."""
+
+
+class VersionTaken(BlotterflowError):
+    """Two jobs are writing to the same model folder."""

@@ -1,20 +1,23 @@
-"""DataFrame helpers. Rows leave the cluster only through the size checks in this module."""
+"""DataFrame helpers, among them the size checks behind every collect and every broadcast."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotterflow.errors import TooManyRows
+from blotterflow.functions.codes import constant
 
 SMALL_ROWS = 20_000
+INLINE_ROWS = 32
+
+_LEAST_SPREAD, _MOST_SPREAD = 4, 8
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
@@ -32,18 +35,17 @@ def collect_small(frame: DataFrame, what: str) -> list[Row]:
     return rows
 
 
-def local_if_small(frame: DataFrame) -> DataFrame | None:
-    """Return a local copy of ``frame`` if it has at most ``SMALL_ROWS`` rows, else None."""
-    head = frame.limit(SMALL_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_ROWS:
-        return None
-    return frame.sparkSession.createDataFrame(head, frame.schema)
-
+def collect_grid(totals: DataFrame, sizes: Mapping[str, int]) -> np.ndarray:
+    """Collect an aggregate as an array with an axis per key and a last axis for the other columns.
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast once its size is proven; leave a large one to be shuffled."""
-    local = local_if_small(frame)
-    return frame if local is None else F.broadcast(local)
+    ``sizes`` names the keys, each of which counts from 0 to below its size. They come from the
+    shape of a model, which thus bounds the rows. Cells without a row are 0.
+    """
+    table = totals.toArrow()
+    amounts = [column.to_numpy() for column in table.drop_columns(list(sizes)).columns]
+    grid = np.zeros((*sizes.values(), len(amounts)))
+    grid[tuple(table[key].to_numpy() for key in sizes)] = np.column_stack(amounts)
+    return grid
 
 
 class OrderedRows:
@@ -62,16 +64,75 @@ class OrderedRows:
         return self._ordered.toLocalIterator()
 
 
+def local_if_small(frame: DataFrame) -> DataFrame | None:
+    """Return a local copy of ``frame`` if it has at most ``SMALL_ROWS`` rows, else None."""
+    table = _fetch_if_small(frame)
+    return None if table is None else frame.sparkSession.createDataFrame(table, frame.schema)
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast once its size is proven; leave a large one to be shuffled."""
+    local = local_if_small(frame)
+    return frame if local is None else F.broadcast(local)
+
+
+def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Add the columns of ``summary``, which has at most one row per ``key``; null without one.
+
+    A handful of rows travel inside the plan, where filters on them can still move down to the
+    scan. A small table is broadcast, and a large one is shuffled.
+    """
+    table = _fetch_if_small(summary)
+    if table is None:
+        return rows.join(summary, key, "left")
+    if len(table) > INLINE_ROWS:
+        local = rows.sparkSession.createDataFrame(table, summary.schema)
+        return rows.join(F.broadcast(local), key, "left")
+    entries = constant(table.to_pylist(), f"array<{summary.schema.simpleString()}>")
+    place = (F.array_position(entries[key], F.col(key)) - 1).cast("int")
+    added = (name for name in summary.columns if name != key)
+    return rows.withColumns({name: F.get(entries[name], place) for name in added})
+
+
+def _fetch_if_small(frame: DataFrame) -> pa.Table | None:
+    head = frame.limit(SMALL_ROWS + 1).toArrow()
+    return head if len(head) <= SMALL_ROWS else None
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_by_source(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the frames, with each frame's name in a first column ``source``."""
+    return union_all(rows.select(F.lit(name).alias("source"), "*") for name, rows in frames.items())
+
+
+def spread(scan: DataFrame, *order: str) -> DataFrame:
+    """Split up a scan that would leave most cores idle during the costly work that follows it.
+
+    A large table has enough partitions of its own and is not shuffled. With an ``order``,
+    neighbouring rows stay together, so that writing them by batch makes few files.
+    """
+    n_partitions = max(scan.rdd.getNumPartitions(), 1)
+    pieces = min(scan.sparkSession.sparkContext.defaultParallelism // n_partitions, _MOST_SPREAD)
+    if pieces < _LEAST_SPREAD:
+        return scan
+    n_tasks = pieces * n_partitions
+    return scan.repartitionByRange(n_tasks, *order) if order else scan.repartition(n_tasks)
+
+
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for a block. Its lineage is kept, so lost partitions are recomputed."""
+def cached(frame: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Cache ``frame`` for a block. Its lineage is kept, so lost partitions are recomputed.
+
+    ``eager`` fills the cache first, so that actions which start together don't each compute it.
+    """
     frame.persist()
     try:
+        if eager:
+            frame.count()
         yield frame
     finally:
         frame.unpersist()
@@ -85,33 +146,3 @@ def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
     """
     together = F.struct(*(column.alias(name) for name, column in columns.items()))
     return frame.select("*", F.inline(F.array(together)))
-
-
-def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at once, in the caller's job group, and list the results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
-@contextmanager
-def background(spark: SparkSession) -> Iterator[Callable[..., None]]:
-    """Yield ``start(action, *arguments)``, which runs an action while the caller goes on.
-
-    ``start`` first waits for the action before, so they keep their order and none follows a
-    failure. The block ends when the last one has.
-    """
-    running: list[Future] = []
-
-    def finish() -> None:
-        if running:
-            running.pop().result()
-
-    with ThreadPoolExecutor(1) as pool:
-
-        def start(action: Callable, *arguments: object) -> None:
-            finish()
-            running.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
-
-        yield start
-        finish()

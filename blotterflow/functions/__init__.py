@@ -1 +1 @@
-"""Column expressions made of Spark's built-in functions. Each takes the names of its inputs."""
+"""Column expressions made of Spark's built-in functions."""

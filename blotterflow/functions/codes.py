@@ -12,13 +12,13 @@ def constant(value: object, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl)
 
 
-def encode(term: str, terms: Sequence[str]) -> Column:
-    """The place of a value in ``terms``, matched exactly; null for any other value."""
-    codes = {known: code for code, known in enumerate(terms)}
-    return F.try_element_at(constant(codes, "map<string, int>"), term)
+def encode(column: str, terms: Sequence[str]) -> Column:
+    """The place of a column's value in ``terms``, matched exactly; null for any other value."""
+    codes = {term: code for code, term in enumerate(terms)}
+    return F.try_element_at(constant(codes, "map<string, int>"), column)
 
 
-def decode(code: str, terms: Sequence[str]) -> Column:
-    """The term with that code. A code without a term stays as its digits."""
-    term = F.get(constant(list(terms), "array<string>"), code)
-    return F.coalesce(term, F.expr(f"string({code})"))
+def decode(column: str, terms: Sequence[str]) -> Column:
+    """The term for a column's code. A code without a term stays as its digits."""
+    term = F.get(constant(list(terms), "array<string>"), column)
+    return F.coalesce(term, F.col(column).cast("string"))

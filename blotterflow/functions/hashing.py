@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 def seeded_draw(key: Sequence[str], seed: int, purpose: str) -> Column:
     """A uniform 64-bit number per key. Draws for different purposes are independent."""
-    return F.expr(f"xxhash64('{purpose}:{seed}', {', '.join(key)})")
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
 
 
 def percent_bucket(key: str, seed: int) -> Column:
     """A bucket from 0 to 99 that any system with MD5 can work out from the key alone."""
-    digest = f"md5(concat('{seed}:', cast({key} AS string)))"
-    return F.expr(f"int(bigint(conv(left({digest}, 8), 16, 10)) % 100)")
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    leading_digits = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return (leading_digits % 100).cast("int")

@@ -1,84 +1,53 @@
-"""Strict reading of JSON text, built on Spark's more forgiving ``from_json``.
+"""Strict reading of JSON text, built on Spark's more forgiving ``from_json``."""
 
-The functions take and return SQL text, so that they can be nested inside lambda expressions.
-"""
+from collections.abc import Callable, Mapping
 
-from collections.abc import Mapping
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STRICT = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'misfit'
-)"""
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 # from_json hands back an object's members as text, and loses two distinctions on the way: a
 # string that holds JSON looks like an object, and a number beyond the range of a double turns
 # into the string "Infinity". A Unicode noncharacter after the sender's own spelling keeps them.
 _MARK = "\ufdd0"
-_LOOKALIKES = ('"{', "Infinity")
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_SCALAR = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")|-?(\d)[\d.eE+-]*+'
 
 
-def _parse(text: str, kind: str, result: str = "found.value") -> str:
-    """``result``, in which ``found.value`` is ``text`` read as ``kind``; null after any error.
-
-    ``from_json`` skips over errors and reports them only for an object at the top level, hence
-    the wrapper. The one-element ``transform`` names the outcome, so that it is parsed once.
-    """
-    wrapped = f"""concat('{{"value":', {text}, '}}')"""
-    parsed = f"from_json({wrapped}, 'value {kind}, misfit string', {_STRICT})"
-    return f"transform(array({parsed}), found -> if(found.misfit IS NULL, {result}, NULL))[0]"
-
-
-def _members(text: str, kind: str, seal: str) -> str:
-    """Parse ``text`` as the middle one of three objects, between two whose key is ``seal``.
-
-    ``from_json`` stops at the end of the first value and ignores whatever follows. Both seals are
-    found in their places only if ``text`` is one object and nothing else.
-    """
-    guard = f"""concat('{{"', {seal}, '":null}}')"""
-    is_whole = " AND ".join(f"map_contains_key(get(found.value, {end}), {seal})" for end in (0, 2))
-    return _parse(
-        f"concat('[', {guard}, ',', {text}, ',', {guard}, ']')",
-        f"array<map<string, {kind}>>",
-        f"if({is_whole}, found.value[1], NULL)",
-    )
-
-
-def typed_members(text: str, types: Mapping[str, str]) -> str:
+def typed_members(text: Column, types: Mapping[str, str]) -> Column:
     """The members in written order, repeated keys too, as structs with fields of these ``types``.
 
     Null unless ``text`` is exactly one JSON object and all of its values fit.
     """
-    return _members(text, _struct(types), f"string(xxhash64({text}))")
+    return _members(text, _struct(types), seal=F.xxhash64(text))
 
 
-def raw_members(text: str) -> str:
+def raw_members(text: Column) -> Column:
     """Like :func:`typed_members` for values of any type. See :func:`member_text`."""
-    marked = text
-    for lookalike in _LOOKALIKES:
-        marked = f"replace({marked}, '{lookalike}', '{lookalike}{_MARK}')"
-    is_ambiguous = " OR ".join(f"contains({text}, '{lookalike}')" for lookalike in _LOOKALIKES)
-    return _members(f"if({is_ambiguous}, {marked}, {text})", "string", f"string(xxhash64({text}))")
+    marked = _replaced(text, {'"{': '"{' + _MARK, "Infinity": "Infinity" + _MARK})
+    is_ambiguous = text.contains('"{') | text.contains("Infinity")
+    return _members(F.when(is_ambiguous, marked).otherwise(text), "string", seal=F.xxhash64(text))
 
 
-def is_object(member: str) -> str:
+def is_object(member: Column) -> Column:
     """Whether a value from :func:`raw_members` was a JSON object."""
-    return f"((startswith({member}, '{{') AND NOT startswith({member}, '{{{_MARK}')) IS TRUE)"
+    return F.isnotnull(member) & member.startswith("{") & ~member.startswith("{" + _MARK)
 
 
-def member_text(member: str) -> str:
+def member_text(member: Column) -> Column:
     """A key or value from :func:`raw_members`, with the meaning that its sender gave it."""
-    restored = f"""regexp_replace({member}, '"(-?)Infinity"', '$11e999')"""
-    for ending in ("{", "Infinity"):
-        restored = f"replace({restored}, '{ending}{_MARK}', '{ending}')"
-    is_altered = f"contains({member}, 'Infinity') OR contains({member}, '{_MARK}')"
-    return f"if({is_altered}, {restored}, {member})"
+    with_numbers = F.regexp_replace(member, '"(-?)Infinity"', "$11e999")
+    restored = _replaced(with_numbers, {"{" + _MARK: "{", "Infinity" + _MARK: "Infinity"})
+    return F.when(member.contains("Infinity") | member.contains(_MARK), restored).otherwise(member)
 
 
-def member_record(member: str, types: Mapping[str, str]) -> str:
+def member_record(member: Column, types: Mapping[str, str]) -> Column:
     """A value from :func:`raw_members` as a struct of ``string`` and ``double`` fields.
 
     Null unless it is an object whose doubles are numbers, null or absent. ``from_json`` flags a
@@ -86,46 +55,90 @@ def member_record(member: str, types: Mapping[str, str]) -> str:
     again with variants, which show the type of the value that counts.
     """
     text, numbers = member_text(member), [name for name in types if types[name] == "double"]
-    fits = " AND ".join(_is_number_or_null(f"found.value.{name}") for name in numbers)
-    second_look = _parse(
-        text,
-        _struct({**types, **dict.fromkeys(numbers, "variant")}),
-        f"if({fits}, cast(found.value AS {_struct(types)}), NULL)",
-    )
-    return f"if({is_object(member)}, coalesce({_parse(text, _struct(types))}, {second_look}), NULL)"
-
-
-def _struct(types: Mapping[str, str]) -> str:
-    return f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
 
+    def if_numbers_fit(record: Column) -> Column:
+        fits = F.forall(F.array(*(record[name] for name in numbers)), _is_number_or_null)
+        return F.when(fits, record.cast(_struct(types)))
 
-def _is_number_or_null(variant: str) -> str:
-    kind = f"substring_index(schema_of_variant({variant}), '(', 1)"
-    return f"(({kind} IN ('DECIMAL', 'BIGINT', 'DOUBLE', 'VOID')) IS NOT FALSE)"
+    with_variants = _struct({**types, **dict.fromkeys(numbers, "variant")})
+    parsed = F.coalesce(_parse(text, _struct(types)), _parse(text, with_variants, if_numbers_fit))
+    return F.when(is_object(member), parsed)
 
 
-def shape(record: str) -> str:
+def shape(record: Column | str) -> Column:
     """A JSON object with its strings emptied and its numbers cut to one digit.
 
     Records have few distinct shapes, so questions about names and types are cheap to answer
     after grouping by shape.
     """
-    return f"regexp_replace({record}, r'{_NAME_OR_SCALAR}', '$1$2$3$4')"
+    return F.regexp_replace(record, _NAME_OR_SCALAR, "$1$2$3$4")
 
 
-def field_types(shape_text: str) -> str:
+def field_types(record_shape: Column | str) -> Column:
     """The ``(field_name, json_type)`` pairs of a :func:`shape`; of a repeated name, the last."""
-    return f"""flatten(transform(
-        array(reverse(map_entries(from_json({shape_text}, 'map<string, string>')))),
-        last_first -> transform(
-            filter(last_first, (f, i) -> array_position(last_first.key, f.key) = i + 1),
-            f -> named_struct('field_name', f.key, 'json_type', CASE
-                WHEN f.value IS NULL THEN 'null'
-                WHEN f.value = '' THEN 'string'
-                WHEN f.value IN ('true', 'false') THEN 'boolean'
-                WHEN startswith(f.value, '[') THEN 'array'
-                WHEN startswith(f.value, '{{') THEN 'object'
-                ELSE 'number'
-            END)
+
+    def first_of_each_name(fields: Column) -> Column:
+        return F.filter(fields, lambda field, i: F.array_position(fields.key, field.key) == i + 1)
+
+    def describe(field: Column) -> Column:
+        value = field.value
+        json_type = (
+            F.when(value.isNull(), "null")
+            .when(value == "", "string")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.startswith("["), "array")
+            .when(value.startswith("{"), "object")
+            .otherwise("number")
         )
-    ))"""
+        return F.struct(field.key.alias("field_name"), json_type.alias("json_type"))
+
+    last_first = F.reverse(F.map_entries(F.from_json(record_shape, "map<string, string>")))
+    return F.transform(_once(last_first, first_of_each_name), describe)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _parse(
+    text: Column, kind: str, use: Callable[[Column], Column] = lambda value: value
+) -> Column:
+    """Read ``text`` as ``kind`` and ``use`` the value; null after any error.
+
+    ``from_json`` skips over errors and reports them only for an object at the top level, so the
+    text is wrapped in one.
+    """
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    parsed = F.from_json(wrapped, f"value {kind}, misfit string", _STRICT)
+    return _once(parsed, lambda found: F.when(F.isnull(found.misfit), use(found.value)))
+
+
+def _members(text: Column, kind: str, seal: Column) -> Column:
+    """Parse ``text`` as the middle one of three objects, between two whose key is ``seal``.
+
+    ``from_json`` stops at the end of the first value and ignores whatever follows. Both seals are
+    found in their places only if ``text`` is one object and nothing else.
+    """
+    key = seal.cast("string")
+
+    def if_sealed(objects: Column) -> Column:
+        before, after = (F.map_contains_key(F.get(objects, place), key) for place in (0, 2))
+        return F.when(before & after, F.get(objects, 1))
+
+    sealed = F.concat(*map(F.lit, ('[{"', key, '":null},', text, ',{"', key, '":null}]')))
+    return _parse(sealed, f"array<map<string, {kind}>>", if_sealed)
+
+
+def _replaced(text: Column, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _struct(types: Mapping[str, str]) -> str:
+    return f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
+
+
+def _is_number_or_null(variant: Column) -> Column:
+    return F.isnull(variant) | F.schema_of_variant(variant).rlike("^(DECIMAL|BIGINT|DOUBLE|VOID)")

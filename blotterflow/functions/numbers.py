@@ -1,13 +1,19 @@
-"""Checks and ratios on numbers, as SQL text for use inside larger expressions."""
+"""Checks and ratios on numbers."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
-def is_finite(number: str) -> str:
-    """True unless the number is infinite or NaN; null for null."""
-    return f"({number} > double('-inf') AND {number} < double('inf'))"
+def is_finite(column: str) -> Column:
+    """True unless the number is infinite or NaN; null for null. Parquet can test this itself."""
+    number = F.col(column)
+    return (number > -math.inf) & (number < math.inf)
 
 
-def ratio_or_zero(part: str, whole: str) -> str:
+def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, or 0 where ``whole`` is 0."""
-    return f"coalesce(try_divide({part}, {whole}), 0D)"
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

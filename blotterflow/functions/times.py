@@ -3,20 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CALENDAR_PARTS = ("hour", "month", "year")
+CALENDAR_PARTS = {"hour": F.hour, "month": F.month, "year": F.year}
 
-_READABLE_TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)? *\z"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME_OF_DAY = r"\d\d:\d\d(?::\d\d(?:\.\d{1,6}+)?+)?+"
+_READABLE_TIME = rf"^ *+{_DATE}(?:[ T]{_TIME_OF_DAY})?+ *+\z"
 
 
-def wall_clock(text: str) -> Column:
+def wall_clock(column: str) -> Column:
     """Read ``yyyy-MM-dd[ HH:mm[:ss[.SSSSSS]]]`` as a ``timestamp_ntz``; anything else is null.
 
     The pattern turns away the looser spellings that a cast accepts, such as a bare year or a
     zone suffix, and the cast turns away dates and times that do not exist.
     """
-    return F.expr(f"if({text} RLIKE r'{_READABLE_TIME}', try_cast({text} AS timestamp_ntz), NULL)")
+    text = F.col(column)
+    return F.when(text.rlike(_READABLE_TIME), text.try_cast("timestamp_ntz"))
 
 
-def calendar_parts(timestamp: str) -> dict[str, Column]:
+def calendar_parts(column: str) -> dict[str, Column]:
     """The hour (0 to 23), month (1 to 12) and year of a timestamp, by name."""
-    return {part: F.expr(f"{part}({timestamp})") for part in CALENDAR_PARTS}
+    return {name: extract(column) for name, extract in CALENDAR_PARTS.items()}

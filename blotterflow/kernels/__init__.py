@@ -1,7 +1,8 @@
 """The NumPy arithmetic that tasks run on their share of the rows.
 
-This package is pickled by value, so executors need NumPy and PyArrow but no copy of the library.
-For that to hold, its modules may import nothing but constants from the other packages.
+Spark partitions the rows beforehand and aggregates the results afterwards. The package is pickled
+by value, so executors need NumPy and PyArrow but no copy of the library. For that to hold, its
+modules may import nothing but constants from the other packages.
 """
 
 import sys

@@ -1,26 +1,23 @@
-"""Rows packed into blocks of NumPy arrays, and the totals that a task keeps over its blocks."""
+"""Conversions between Arrow batches, blocks of rows and NumPy arrays."""
 
-import pickle
-from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
-from functools import reduce
-from typing import Protocol
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 
 from blotterflow.schema import FEATURES
 
-PARTIAL_DDL = "task bigint, totals binary"
-
 # Rows times classes in one matrix of scores: small enough to stay in a processor's cache.
 _SLICE_CELLS = 1 << 16
 
 # The features as the matrix "points", and every other column under its own name.
 Block = Mapping[str, np.ndarray]
 
+# The columns of some result rows, in order. A single value stands for a constant column.
+Columns = Sequence[np.ndarray | int]
+
 
-def as_points(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+def as_points(columns: Iterable[pa.Array]) -> np.ndarray:
     """One row per record and one column per feature. Nulls become NaN."""
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns]).T
 
@@ -31,17 +28,28 @@ def slices(n_rows: int, n_classes: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
-def pack_partition(
+def pack(
     keys: Sequence[str], block_rows: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack rows, in their order, into rows of ``keys`` and a ``block`` of the rows with them."""
+    """Turn up to ``block_rows`` rows with equal ``keys`` into one row of lists, in their order."""
     for table in _gathered(batches, block_rows):
         for rows in _split(table, keys):
-            others = rows.drop_columns([*FEATURES, *keys])
-            block = {name: others[name].to_numpy() for name in others.column_names}
-            block["points"] = as_points(rows[feature] for feature in FEATURES)
-            key_values = {key: pa.array([rows[key][0]]) for key in keys}
-            yield pa.record_batch(key_values | {"block": [pickle.dumps(block)]})
+            columns = {name: rows[name].combine_chunks() for name in rows.column_names}
+            lists = {name: _as_one_list(values) for name, values in columns.items()}
+            yield pa.record_batch(lists | {key: columns[key][:1] for key in keys})
+
+
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The lists in the rows that :func:`pack` made, as arrays."""
+    for batch in batches:
+        for place in range(len(batch)):
+            lists = {name: batch[name][place].values for name in batch.column_names}
+            points = as_points(lists.pop(feature) for feature in FEATURES)
+            yield {name: values.to_numpy() for name, values in lists.items()} | {"points": points}
+
+
+def _as_one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
 
 def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
@@ -64,63 +72,3 @@ def _split(table: pa.Table, keys: Sequence[str]) -> Iterator[pa.Table]:
     values = table[keys[0]].to_numpy()
     for value in np.unique(values):
         yield from _split(table.filter(values == value), keys[1:])
-
-
-class Tally(Protocol):
-    """A model-sized total over rows, which tasks build apart and which can then be merged."""
-
-    def add(self, block: Block) -> None:
-        """Take the next block of this task's rows into account."""
-
-    def total(self) -> tuple:
-        """The total of the blocks added so far."""
-
-    def merge(self, left: tuple, right: tuple) -> tuple:
-        """The total of two sets of rows, from the total of each."""
-
-
-class SummedTally:
-    """A tally whose total is a tuple of arrays that add up."""
-
-    def __init__(self, *zeros: np.ndarray):
-        self._sums = zeros
-
-    def include(self, *parts: np.ndarray) -> None:
-        self._sums = self.merge(self._sums, parts)
-
-    def total(self) -> tuple:
-        return self._sums
-
-    def merge(self, left: tuple, right: tuple) -> tuple:
-        return tuple(one + other for one, other in zip(left, right, strict=True))
-
-
-def tally_partition(
-    tallies: Mapping[Hashable, Tally], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Feed a partition's blocks to every tally, and emit a single row of totals."""
-    for batch in batches:
-        for packed in batch["block"]:
-            block = pickle.loads(packed.as_buffer())
-            for tally in tallies.values():
-                tally.add(block)
-    totals = {name: tally.total() for name, tally in tallies.items()}
-    yield from _partial(TaskContext.get().partitionId(), totals).to_batches()
-
-
-def merge_partials(tallies: Mapping[Hashable, Tally], partials: pa.Table) -> dict:
-    """Merge rows of totals in task order, so that reruns add the same numbers the same way."""
-    totals = [pickle.loads(row) for row in partials.sort_by("task")["totals"].to_pylist()]
-    return {
-        name: reduce(tally.merge, (total[name] for total in totals), tally.total())
-        for name, tally in tallies.items()
-    }
-
-
-def merge_neighbours(tallies: Mapping[Hashable, Tally], fan_in: int, group: pa.Table) -> pa.Table:
-    """Merge the totals of up to ``fan_in`` neighbouring tasks into one row of the next level."""
-    return _partial(group["task"][0].as_py() // fan_in, merge_partials(tallies, group))
-
-
-def _partial(task: int, totals: dict) -> pa.Table:
-    return pa.table({"task": [task], "totals": [pickle.dumps(totals)]})

@@ -4,11 +4,12 @@ Weights are held as a matrix with one row per feature, a last row of intercepts,
 per class.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from blotterflow.kernels.blocks import Block
+from blotterflow.kernels.blocks import Block, Columns
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class ShardSweep:
 
         n_rows = earlier + lengths
         closed = over_steps if self._averaged else np.tensordot(n_rows[:-1], weights[:-1], 1)
-        self._sum, self._longest = self.merge(self.total(), (closed, int(n_rows.max())))
+        self._sum, self._longest = self.total()[0] + closed, max(self._longest, int(n_rows.max()))
         self._open_shard, self._open_weights, self._open_rows = shards[-1], weights[-1], n_rows[-1]
 
     def total(self) -> tuple[np.ndarray, int]:
@@ -89,9 +90,6 @@ class ShardSweep:
             return self._sum, self._longest
         return self._sum + self._open_rows * self._open_weights, self._longest
 
-    def merge(self, left: tuple, right: tuple) -> tuple[np.ndarray, int]:
-        return left[0] + right[0], max(left[1], right[1])
-
     def _advance(
         self,
         block: Block,
@@ -121,3 +119,14 @@ class ShardSweep:
             if self._averaged:
                 over_steps += active.sum(axis=0)
         return weights, over_steps
+
+
+def swept_weights(sweeps: Sequence[ShardSweep], blocks: Iterable[Block]) -> Iterator[Columns]:
+    """Rows of sweep number, class, longest shard, and row-weighted sums of the class's weights."""
+    for block in blocks:
+        for sweep in sweeps:
+            sweep.add(block)
+    for model_no, sweep in enumerate(sweeps):
+        weighted_sums, longest_shard = sweep.total()
+        if longest_shard:
+            yield model_no, np.arange(weighted_sums.shape[1]), longest_shard, *weighted_sums

@@ -9,15 +9,12 @@ from blotterflow.kernels.scores import DistanceScorer, Scorer
 
 
 class Assignment(NamedTuple):
-    """Per centre, the rows nearest to it: counts by label, feature sums, squared distances."""
+    """Per centre, its rows' count, squared distances, feature sums and, if asked, label counts."""
 
-    votes: np.ndarray
-    sums: np.ndarray
+    counts: np.ndarray
     inertia: np.ndarray
-
-    @property
-    def counts(self) -> np.ndarray:
-        return self.votes.sum(axis=1)
+    sums: np.ndarray
+    votes: np.ndarray | None
 
 
 @dataclass(frozen=True)
@@ -49,6 +46,8 @@ class Clusters:
         """Predicts the number of the nearest centre; its score is minus the squared distance."""
         return DistanceScorer(self.codes, self.centres)
 
-    def majority_scorer(self) -> Scorer:
-        """Predicts the commonest label among the rows that the nearest centre has learned."""
+    def majority_scorer(self) -> Scorer | None:
+        """Predicts the commonest label that the nearest centre has met; None without labels."""
+        if self.votes is None:
+            return None
         return DistanceScorer(self.votes.argmax(axis=1), self.centres)

@@ -45,6 +45,13 @@ class LinearModel:
         intercepts = self.intercepts - (weights * shift).sum(axis=1)
         return replace(self, weights=weights, intercepts=intercepts, scaled_by=None)
 
+    def rescaled(self, moments: Moments) -> "LinearModel":
+        """The classifier that scores the rows behind ``moments`` alike, once they are scaled."""
+        raw, pooled = self.unscaled(), moments.pooled()
+        weights = raw.weights * np.sqrt(pooled.variances[0])
+        intercepts = raw.intercepts + raw.weights @ pooled.means[0]
+        return replace(self, weights=weights, intercepts=intercepts, scaled_by=pooled)
+
     def scorer(self) -> Scorer:
         raw = self.unscaled()
         return LinearScorer(raw.codes, raw.weights, raw.intercepts)

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Hashable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 
@@ -24,13 +24,15 @@ _KINDS = {kind.__name__: kind for kind in (GaussianBayes, LinearModel, Clusters,
 class Snapshot:
     """One version of the models, with the code lists and settings that they were trained with.
 
-    A model that has not met enough rows to start is present as None.
+    A model that has not met enough rows to start is present as None. ``last_batch_id`` is the last
+    batch of the labelled stream that the models have learned, if they learned from it.
     """
 
     version: int
     vocabularies: Vocabularies
     models: Mapping[str, Model | None]
     notes: Mapping[str, object] = field(default_factory=dict)
+    last_batch_id: int | None = None
 
     def require(self, names: Iterable[str]) -> None:
         """Fail unless all of the named models were saved."""
@@ -38,6 +40,10 @@ class Snapshot:
         if missing:
             raise IncompleteSnapshot(f"version {self.version} lacks {', '.join(missing)}")
 
+    def only(self, names: Iterable[str]) -> "Snapshot":
+        """This version without its other models."""
+        return replace(self, models={name: self.models[name] for name in names})
+
     def scorers(self, names: Iterable[str] | None = None) -> dict[str, Scorer | None]:
         """Each model's scorer. A clusterer predicts the number of the nearest cluster."""
         models = {name: self.models.get(name) for name in names or self.models}
@@ -51,17 +57,19 @@ class Snapshot:
             "vocabularies": asdict(self.vocabularies),
             "models": {name: _to_plain(model) for name, model in self.models.items()},
             "notes": self.notes,
+            "last_batch_id": self.last_batch_id,
         }
         return json.dumps(document)
 
     @classmethod
     def from_json(cls, text: str) -> "Snapshot":
         document = json.loads(text)
-        if tuple(document["features"]) != FEATURES:
-            raise BlotterflowError(f"the snapshot has other features: {document['features']}")
+        features = tuple(document.pop("features"))
+        if features != FEATURES:
+            raise BlotterflowError(f"the snapshot has other features: {', '.join(features)}")
         lists = {name: tuple(terms) for name, terms in document["vocabularies"].items()}
         models = {name: _from_plain(model) for name, model in document["models"].items()}
-        return cls(document["version"], Vocabularies(**lists), models, document["notes"])
+        return cls(**document | {"vocabularies": Vocabularies(**lists), "models": models})
 
 
 def as_classifiers(models: Mapping[Hashable, Model | None]) -> dict[Hashable, Scorer | None]:

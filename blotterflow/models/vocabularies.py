@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from blotterflow.errors import BadSetting
 from blotterflow.frames import collect_small
 from blotterflow.schema import CODED_FIELDS
 
@@ -16,6 +17,12 @@ class Vocabularies:
     weekday: tuple[str, ...]
     district: tuple[str, ...]
 
+    def __post_init__(self) -> None:
+        for field in CODED_FIELDS:
+            terms = self.terms(field)
+            if not terms or len(set(terms)) < len(terms):
+                raise BadSetting(f"the {field} list must have terms, and none of them twice")
+
     @classmethod
     def from_table(cls, code_table: DataFrame) -> "Vocabularies":
         """Read rows of ``vocabulary``, ``term`` and ``code``."""
@@ -24,7 +31,7 @@ class Vocabularies:
         for field in CODED_FIELDS:
             entries = sorted((code, term) for name, code, term in rows if name == field)
             if [code for code, _ in entries] != list(range(len(entries))):
-                raise ValueError(f"the {field} codes must count from 0 without gaps or repeats")
+                raise BadSetting(f"the {field} codes must count from 0 without gaps or repeats")
             lists[field] = tuple(term for _, term in entries)
         return cls(**lists)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, chain
 from math import ceil
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotterflow.models.moments import Moments
-from blotterflow.operators.passes import PackedRows, packed
+from blotterflow.operators.blocks import cached_blocks
 from blotterflow.operators.statistics import BatchSummaries, BatchSummary
 from blotterflow.schema import FEATURES
 
@@ -21,20 +22,20 @@ MOST_ROWS_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class Batch:
-    """One batch: its training rows with their moments by class, and its held-out rows."""
+    """One batch: blocks of training rows with their moments by class, and of held-out rows."""
 
     batch_id: int
     moments: Moments
     n_holdout: int
-    _among: PackedRows
+    _blocks: DataFrame
 
-    @property
-    def training(self) -> PackedRows:
-        return self._among.where(f"batch_id = {self.batch_id} AND NOT is_holdout")
+    @cached_property
+    def training(self) -> DataFrame:
+        return self._blocks.where(f"batch_id = {self.batch_id} AND NOT is_holdout")
 
-    @property
-    def holdout(self) -> PackedRows:
-        return self._among.where(f"batch_id = {self.batch_id} AND is_holdout")
+    @cached_property
+    def holdout(self) -> DataFrame:
+        return self._blocks.where(f"batch_id = {self.batch_id} AND is_holdout")
 
     @property
     def n_classes(self) -> int:
@@ -55,9 +56,10 @@ class Batches:
         self, rows: DataFrame, n_classes: int, row_key: Column, rows_per_shard: int | None = None
     ):
         self.summaries = BatchSummaries(rows, n_classes)
-        is_holdout = "is_holdout" if "is_holdout" in rows.columns else "false AS is_holdout"
-        self._rows = rows.withColumn("row_key", row_key).selectExpr(
-            "batch_id", is_holdout, "row_key", "label", *FEATURES
+        if "is_holdout" not in rows.columns:
+            rows = rows.withColumn("is_holdout", F.lit(False))
+        self._rows = rows.select(
+            "batch_id", "is_holdout", row_key.alias("row_key"), "label", *FEATURES
         )
         self._rows_per_shard = rows_per_shard
 
@@ -68,25 +70,26 @@ class Batches:
         """The batches in runs that share a shuffle. A run is cached until the next is taken."""
         for group in batched(self.summaries, BATCHES_PER_SHUFFLE):
             first, last = group[0].batch_id, group[-1].batch_id
-            rows = self._rows.where(f"batch_id BETWEEN {first} AND {last}")
+            rows = self._rows.where(F.col("batch_id").between(first, last))
             if self._rows_per_shard is not None:
                 rows = self._sharded(rows, group)
-            with packed(rows, "batch_id", "is_holdout") as shared:
-                yield [Batch(*summary, shared) for summary in group]
+            with cached_blocks(rows, "batch_id", "is_holdout") as blocks:
+                yield [Batch(*summary, blocks) for summary in group]
 
     def _sharded(self, rows: DataFrame, group: Sequence[BatchSummary]) -> DataFrame:
-        n_shards = ", ".join(
-            f"{batch_id}L, {max(1, ceil(moments.n_rows / self._rows_per_shard))}L"
-            for batch_id, moments, _ in group
-        )
-        sizes = [summary.moments.n_rows + summary.n_holdout for summary in group]
-        n_cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(
-            min(n_cores, ceil(max(sizes) / LEAST_ROWS_PER_TASK)),
-            ceil(sum(sizes) / MOST_ROWS_PER_TASK),
-        )
+        counts = [max(1, ceil(batch.moments.n_rows / self._rows_per_shard)) for batch in group]
+        n_shards = F.map_from_arrays(F.lit([batch.batch_id for batch in group]), F.lit(counts))
+        n_tasks = _task_count(group, rows.sparkSession.sparkContext.defaultParallelism)
+        task = F.pmod(F.col("shard") + F.hash("batch_id"), n_tasks).cast("int")
         return (
-            rows.selectExpr("*", f"pmod(row_key, map({n_shards})[batch_id]) AS shard")
-            .repartitionById(n_tasks, F.expr(f"int(pmod(shard + hash(batch_id), {n_tasks}))"))
+            rows.withColumn("shard", F.pmod("row_key", F.try_element_at(n_shards, "batch_id")))
+            .repartitionById(n_tasks, task)
             .sortWithinPartitions("batch_id", "is_holdout", "shard", "row_key")
         )
+
+
+def _task_count(group: Sequence[BatchSummary], n_cores: int) -> int:
+    """Enough tasks to hold all rows, and one per core if the largest batch has work for each."""
+    sizes = [batch.moments.n_rows + batch.n_holdout for batch in group]
+    n_busy = min(n_cores, ceil(max(sizes) / LEAST_ROWS_PER_TASK))
+    return max(n_busy, ceil(sum(sizes) / MOST_ROWS_PER_TASK))

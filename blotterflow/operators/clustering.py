@@ -1,17 +1,20 @@
 """Seeding, refining and judging k-means centres over all rows."""
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotterflow.frames import local_frame, union_all
-from blotterflow.kernels.tallies import ClusterTally, WeightedDraw
+from blotterflow.frames import collect_grid, local_frame, union_all
+from blotterflow.kernels.scores import Scorer
+from blotterflow.kernels.totals import cluster_cells, earliest_points
 from blotterflow.models.clusters import Assignment, Clusters
-from blotterflow.operators.passes import PackedRows
+from blotterflow.operators.blocks import map_blocks
 from blotterflow.operators.scoring import predict
+from blotterflow.schema import FEATURES, FEATURES_DDL
 
 _CANDIDATES_PER_CENTRE = 4
 _MOST_DRAWS = 8
@@ -19,33 +22,61 @@ _GREEDY_TRIALS = 16
 
 
 def seed_centres(
-    rows: PackedRows, cluster_counts: Sequence[int], n_classes: int, seed: int = 0
+    blocks: DataFrame, cluster_counts: Sequence[int], seed: int = 0
 ) -> dict[int, np.ndarray]:
     """For each cluster count, that many well-spread rows; all distinct rows if there are fewer.
 
     This is k-means|| (Bahmani et al., 2012). Each pass over the rows draws candidates in
     proportion to their squared distance from the earlier ones, until a draw no longer halves the
     cost, which shows that no far-off group is left out. k-means++ then chooses among the
-    candidates, weighted by the rows that they stand for. ``rows`` needs a unique ``row_key``.
+    candidates, weighted by the rows that they stand for. The rows need a unique ``row_key``.
     """
     size = _CANDIDATES_PER_CENTRE * max(cluster_counts)
-    salts = np.random.default_rng(seed).integers(2**63, size=1 + _MOST_DRAWS).tolist()
-    _, candidates = rows.tally({"drawn": WeightedDraw(size, salts.pop())})["drawn"]
+    first_salt, *salts = np.random.default_rng(seed).integers(2**63, size=1 + _MOST_DRAWS)
+    candidates = _draw_points(blocks, size, first_salt)
     if len(candidates) <= min(cluster_counts):
         return dict.fromkeys(cluster_counts, candidates)
 
-    cost_before = np.inf
-    while True:
-        draw = WeightedDraw(size, salts.pop(), candidates)
-        totals = rows.tally({"near": ClusterTally(candidates, n_classes), "drawn": draw})
-        near, (_, drawn) = Assignment(*totals["near"]), totals["drawn"]
-        cost = near.inertia.sum()
-        if cost > cost_before / 2 or not len(drawn) or not salts:
+    for salt in salts:
+        nearness = Clusters.starting_at(candidates).scorer()
+        drawn = _draw_points(blocks, size, salt, nearness)
+        candidates = np.vstack([candidates, drawn])
+        if len(drawn) < size or _share_of_cost_left(drawn, nearness) > 0.5:
             break
-        candidates, cost_before = np.vstack([candidates, drawn]), cost
+    [near] = assign(blocks, [Clusters.starting_at(candidates)])
     return {k: _choose_spread(candidates, near.counts, k, seed) for k in cluster_counts}
 
 
+def _draw_points(
+    blocks: DataFrame, size: int, salt: int, nearness: Scorer | None = None
+) -> np.ndarray:
+    """Up to ``size`` distinct points. Copies of a point add to its chances but take one place."""
+    earliest = (
+        map_blocks(
+            blocks.select("row_key", *FEATURES),
+            partial(earliest_points, size, salt, nearness),
+            f"wait double, {FEATURES_DDL}",
+        )
+        .groupBy(*FEATURES)
+        .agg(F.min("wait").alias("wait"))
+        .orderBy("wait", *FEATURES)
+        .take(size)
+    )
+    return np.array([point[:-1] for point in earliest]).reshape(-1, len(FEATURES))
+
+
+def _share_of_cost_left(drawn: np.ndarray, nearness: Scorer) -> float:
+    """Estimate, without another pass, how much of the cost remains once ``drawn`` are candidates.
+
+    They were drawn in proportion to their cost, so each stands for an equal part of it. Of that
+    part, as much remains as the other drawn points leave of its own squared distance.
+    """
+    before = -nearness.score_of(drawn, nearness.best(drawn))
+    between = -Clusters.starting_at(drawn).scorer().scores(drawn, slice(None))
+    np.fill_diagonal(between, before)
+    return float((between.min(axis=1) / before).mean())
+
+
 def _choose_spread(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on a model-sized set of weighted points."""
     if len(candidates) <= k:
@@ -63,38 +94,50 @@ def _choose_spread(candidates: np.ndarray, weights: np.ndarray, k: int, seed: in
 
 
 def assign(
-    rows: PackedRows, models: Mapping[Hashable, Clusters], n_classes: int
-) -> dict[Hashable, Assignment]:
-    """Total the rows by nearest centre, for any number of models in one pass."""
-    tallies = {name: ClusterTally(model.centres, n_classes) for name, model in models.items()}
-    return {name: Assignment(*total) for name, total in rows.tally(tallies).items()}
+    blocks: DataFrame, models: Sequence[Clusters], n_classes: int | None = None
+) -> list[Assignment]:
+    """Total the rows by nearest centre, for any number of models in one pass.
+
+    With ``n_classes``, each centre's rows are also counted by label.
+    """
+    if not models:
+        return []
+    cells = map_blocks(
+        blocks.select("label", *FEATURES) if n_classes else blocks.select(*FEATURES),
+        partial(cluster_cells, [model.scorer() for model in models], n_classes or 1),
+        f"model_no int, centre_no int, label int, n_rows bigint, inertia double, {FEATURES_DDL}",
+    )
+    n_centres = [len(model.centres) for model in models]
+    sizes = {"model_no": len(models), "centre_no": max(n_centres), "label": n_classes or 1}
+    totals = collect_grid(cells.groupBy(*sizes).sum("n_rows", "inertia", *FEATURES), sizes)
+
+    def as_assignment(by_label: np.ndarray) -> Assignment:
+        votes, sums = by_label[..., 0].astype(np.int64), by_label.sum(axis=1)
+        return Assignment(votes.sum(axis=1), sums[:, 1], sums[:, 2:], votes if n_classes else None)
+
+    return [as_assignment(found[:k]) for found, k in zip(totals, n_centres, strict=True)]
 
 
 def refine(
-    rows: PackedRows,
-    models: Mapping[Hashable, Clusters],
-    n_classes: int,
+    blocks: DataFrame,
+    models: Sequence[Clusters],
     n_steps: int,
     least_gain: float | None = None,
-) -> dict[Hashable, tuple[Clusters, Assignment]]:
+) -> list[tuple[Clusters, Assignment]]:
     """Take up to ``n_steps`` steps of Lloyd's algorithm, for all models in the same passes.
 
     With ``least_gain``, stop once a step takes less than that share off every model's inertia.
     Returns each final model with the rows that are nearest to its final centres.
     """
-    found = assign(rows, models, n_classes)
+    fits = list(zip(models, assign(blocks, models), strict=True))
     for _ in range(n_steps):
-        models = {name: model.recentre(found[name]) for name, model in models.items()}
-        before, found = found, assign(rows, models, n_classes)
-        if least_gain is not None and all(
-            found[name].inertia.sum() >= (1 - least_gain) * before[name].inertia.sum()
-            for name in models
-        ):
+        before = np.array([rows.inertia.sum() for _, rows in fits])
+        models = [model.recentre(rows) for model, rows in fits]
+        fits = list(zip(models, assign(blocks, models), strict=True))
+        after = np.array([rows.inertia.sum() for _, rows in fits])
+        if least_gain is not None and (after >= (1 - least_gain) * before).all():
             break
-    return {
-        name: (replace(model, counts=found[name].counts, votes=found[name].votes), found[name])
-        for name, model in models.items()
-    }
+    return [(replace(model, counts=rows.counts), rows) for model, rows in fits]
 
 
 def profile_clusters(rows: DataFrame, model: Clusters) -> DataFrame:
@@ -102,17 +145,17 @@ def profile_clusters(rows: DataFrame, model: Clusters) -> DataFrame:
     cells = (
         predict(rows, {"cluster_no": model.scorer()}, with_scores=True)
         .groupBy("cluster_no", "label")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(abs(cluster_no_score)) AS squares"))
+        .agg(F.count("*").alias("n"), F.sum(F.abs("cluster_no_score")).alias("squares"))
     )
     every_cluster = local_frame(rows.sparkSession, zip(model.codes), "cluster_no int")
     return (
         union_all([cells, every_cluster.selectExpr("*", "0L AS n", "0D AS squares")])
         .groupBy("cluster_no")
         .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr("sum(squares) AS inertia"),
-            F.expr("int(count(label)) AS n_categories"),
-            F.expr("min(struct(-n, label)).label AS top_label"),
-            F.expr("try_divide(max(n), sum(n)) AS purity"),
+            F.sum("n").alias("n_rows"),
+            F.sum("squares").alias("inertia"),
+            F.count("label").cast("int").alias("n_categories"),
+            F.min_by("label", F.struct(F.negative("n"), "label")).alias("top_label"),
+            F.try_divide(F.max("n"), F.sum("n")).alias("purity"),
         )
     )

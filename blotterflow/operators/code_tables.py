@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotterflow.frames import broadcast_if_small
+from blotterflow.frames import broadcast_if_small, with_summary
 from blotterflow.operators.ordering import number_summary
 from blotterflow.schema import CODED_FIELDS
 
@@ -17,20 +17,17 @@ def encode_terms(
 
     Unknown values pass through unchanged, and null stays null without being counted.
     """
-    codes = broadcast_if_small(code_table)
-    encoded = records
+    codes, encoded = broadcast_if_small(code_table), records
     for field in fields:
-        lookup = codes.where(f"vocabulary = '{field}'")
-        encoded = encoded.join(
-            lookup.selectExpr(f"term AS {field}", f"code AS _{field}"), field, "left"
+        lookup = codes.where(F.col("vocabulary") == field).select(
+            F.col("term").alias(field), F.col("code").cast("string").alias(f"_{field}")
         )
-    n_unknown = " + ".join(f"int({field} IS NOT NULL AND _{field} IS NULL)" for field in fields)
-    return encoded.selectExpr(
-        *(
-            f"coalesce(string(_{column}), {column}) AS {column}" if column in fields else column
-            for column in records.columns
-        ),
-        f"{n_unknown} AS n_unknown",
+        encoded = encoded.join(lookup, field, "left")
+    n_unknown = sum((F.isnotnull(field) & F.isnull(f"_{field}")).cast("int") for field in fields)
+    return (
+        encoded.withColumn("n_unknown", n_unknown)
+        .withColumns({field: F.coalesce(f"_{field}", field) for field in fields})
+        .select(*records.columns, "n_unknown")
     )
 
 
@@ -42,9 +39,9 @@ def term_counts(records: DataFrame) -> DataFrame:
         .where("term IS NOT NULL")
         .groupBy("vocabulary", "term")
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("min(batch_id) AS first_batch_id"),
-            F.expr("max(batch_id) AS last_batch_id"),
+            F.count("*").alias("n_rows"),
+            F.min("batch_id").alias("first_batch_id"),
+            F.max("batch_id").alias("last_batch_id"),
         )
     )
 
@@ -63,10 +60,9 @@ def fit_codes(records: DataFrame) -> DataFrame:
 def new_codes(records: DataFrame, code_table: DataFrame) -> DataFrame:
     """Give the values that ``code_table`` lacks the next free codes, by first batch and term."""
     missing = missing_terms(term_counts(records), code_table)
-    next_free = code_table.groupBy("vocabulary").agg(F.expr("max(code) + 1 AS next_free"))
-    return (
-        number_summary(missing, "vocabulary", ["first_batch_id", "term"])
-        .join(broadcast_if_small(next_free), "vocabulary", "left")
-        .withColumn("code", F.expr("int(coalesce(next_free, 0) + row_index)"))
-        .selectExpr("vocabulary", "term", "code", "first_batch_id")
+    numbered = number_summary(missing, "vocabulary", ["first_batch_id", "term"])
+    next_free = code_table.groupBy("vocabulary").agg((F.max("code") + 1).alias("next_free"))
+    code = F.coalesce("next_free", F.lit(0)) + F.col("row_index")
+    return with_summary(numbered, next_free, "vocabulary").select(
+        "vocabulary", "term", code.cast("int").alias("code"), "first_batch_id"
     )

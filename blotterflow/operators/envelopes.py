@@ -2,11 +2,13 @@
 
 A line's ``payload`` is meant to be an envelope: one JSON object whose members are records. All
 other columns of the lines are carried to each of their records. Unpacking never shuffles, so the
-same code serves tables and streams. The payload is dropped before a line is exploded, so a long
-line is not copied to each of its records.
+same code serves tables and streams. The payload is not carried, so a long line is not copied to
+each of its records.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotterflow.functions import json_text
@@ -17,44 +19,20 @@ BROKEN_LINE = "broken_line"
 EMPTY_LINE = "empty_line"
 MALFORMED_RECORD = "malformed_record"
 
-
-def _carried(lines: DataFrame) -> list[str]:
-    return [column for column in lines.columns if column != "payload"]
+_JSON_TYPES = {"string": "string", "double": "number"}
 
 
 def explode_envelopes(lines: DataFrame) -> DataFrame:
     """One row per member: ``record_no``, ``member_key``, ``is_object`` and ``record_json``."""
-    members = lines.selectExpr(
-        *_carried(lines),
-        f"posexplode({json_text.raw_members('payload')}) AS (record_no, _key, _value)",
-    )
-    is_object = json_text.is_object("_value")
-    return members.selectExpr(
-        "* EXCEPT (_key, _value)",
-        f"{json_text.member_text('_key')} AS member_key",
-        f"{is_object} AS is_object",
-        f"if({is_object}, {json_text.member_text('_value')}, NULL) AS record_json",
-    )
-
-
-def _parse_lines(lines: DataFrame, layout: Layout, verbatim: bool) -> DataFrame:
-    """Give each line its ``_members``, as pairs of ``record`` and ``text``, or mark it ``_broken``.
-
-    Most lines are parsed in one go. Only if that fails is a line taken apart into the texts of
-    its members and each parsed on its own, so that a bad one spares its siblings.
-    """
-    in_one_go = f"map_values({json_text.typed_members('payload', layout.wire_types)})"
-    texts = f"map_values({json_text.raw_members('payload')})"
-    one_by_one = f"transform(text, one -> {json_text.member_record('one', layout.wire_types)})"
-    return (
-        lines.selectExpr("*", f"{in_one_go} AS _parsed")
-        .selectExpr("*", f"if(_parsed IS NULL OR {verbatim}, {texts}, array()) AS text")
-        .selectExpr("*", f"coalesce(_parsed, {one_by_one}) AS record")
-        .selectExpr(
-            *_carried(lines),
-            "arrays_zip(record, text) AS _members",
-            "if(record IS NULL, payload, NULL) AS _broken",
-        )
+    carried, key, value = lines.drop("payload").columns, F.col("_key"), F.col("_value")
+    members = F.posexplode(json_text.raw_members(F.col("payload")))
+    is_object = json_text.is_object(value)
+    return lines.select(*carried, members.alias("record_no", "_key", "_value")).select(
+        *carried,
+        "record_no",
+        json_text.member_text(key).alias("member_key"),
+        is_object.alias("is_object"),
+        F.when(is_object, json_text.member_text(value)).alias("record_json"),
     )
 
 
@@ -68,57 +46,77 @@ def read_records(
     ``keep_empty_lines`` is set. A record's ``raw_text`` may leave out null fields and those that
     the layout doesn't know, unless ``verbatim`` is set, which costs a second parse.
     """
-    members = _parse_lines(lines, layout, verbatim).selectExpr(
-        "* EXCEPT (_members)", "posexplode_outer(_members) AS (record_no, _member)"
+    carried = lines.drop("payload").columns
+    explode = F.posexplode_outer if keep_empty_lines else F.posexplode
+    entries = lines.select(*carried, explode(_entries(layout, verbatim)).alias("_place", "_entry"))
+    return entries.select(*carried, *_record_columns(layout))
+
+
+@cache
+def _entries(layout: Layout, verbatim: bool) -> Column:
+    """A line's members as a list of ``record`` and ``text``, or one entry that ``is_broken``.
+
+    Most lines are parsed in one go. Only if that fails is a line taken apart into the texts of
+    its members and each parsed on its own, so that a bad one spares its siblings.
+    """
+
+    def entry(record: Column | None, text: Column | None, is_broken: bool = False) -> Column:
+        parts = ("record", record, "text", text, "is_broken", is_broken)
+        return F.named_struct(*map(F.lit, parts))
+
+    payload, types = F.col("payload"), layout.wire_types
+    records = F.map_values(json_text.typed_members(payload, types))
+    texts = F.map_values(json_text.raw_members(payload))
+    return F.coalesce(
+        F.zip_with(records, texts if verbatim else F.array(), lambda one, text: entry(one, text)),
+        F.transform(texts, lambda text: entry(json_text.member_record(text, types), text)),
+        F.array(entry(None, payload, is_broken=True)),
     )
-    if not keep_empty_lines:
-        members = members.where("record_no IS NOT NULL OR _broken IS NOT NULL")
-
-    text = json_text.member_text("_member.text")
-    return members.selectExpr(
-        *_carried(lines),
-        "coalesce(record_no, -1) AS record_no",
-        *(f"_member.record.{name} AS {field}" for field, name in layout.wire_names.items()),
-        f"""CASE
-            WHEN _broken IS NOT NULL THEN '{BROKEN_LINE}'
-            WHEN record_no IS NULL THEN '{EMPTY_LINE}'
-            WHEN _member.record IS NULL THEN '{MALFORMED_RECORD}'
-        END AS reason""",
-        f"coalesce(_broken, {text}, to_json(_member.record), 'null') AS raw_text",
+
+
+@cache
+def _record_columns(layout: Layout) -> tuple[Column, ...]:
+    record, text, is_broken = (F.col(f"_entry.{part}") for part in ("record", "text", "is_broken"))
+    reason = (
+        F.when(is_broken, BROKEN_LINE)
+        .when(F.isnull("_place"), EMPTY_LINE)
+        .when(F.isnull(record), MALFORMED_RECORD)
+    )
+    member_text = F.coalesce(json_text.member_text(text), F.to_json(record), F.lit("null"))
+    return (
+        F.when(~is_broken, F.col("_place")).otherwise(-1).alias("record_no"),
+        *(record[name].alias(field) for field, name in layout.wire_names.items()),
+        reason.alias("reason"),
+        F.when(is_broken, text).otherwise(member_text).alias("raw_text"),
     )
 
 
 def count_lines(lines: DataFrame, *keys: str) -> DataFrame:
     """Per group, the lines, the broken ones among them, and the records in the others."""
-    n_members = f"array_size(map_keys({json_text.raw_members('payload')})) AS n_members"
+    n_members = F.array_size(F.map_keys(json_text.raw_members(F.col("payload"))))
     return (
-        lines.selectExpr(*keys, n_members)
+        lines.select(*keys, n_members.alias("n_members"))
         .groupBy(*keys)
         .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("count_if(n_members IS NULL) AS n_broken"),
-            F.expr("coalesce(sum(n_members), 0) AS n_records"),
+            F.count("*").alias("n_lines"),
+            F.count_if(F.isnull("n_members")).alias("n_broken"),
+            F.coalesce(F.sum("n_members"), F.lit(0)).alias("n_records"),
         )
     )
 
 
 def field_usage(lines: DataFrame, layout: Layout) -> DataFrame:
     """Count records by field name and JSON type, and say whether the layout expects that pair."""
-    json_types = {"string": "string", "double": "number"}
-    expected = {name: json_types[kind] for name, kind in layout.wire_types.items()}
+    declared = {name: [_JSON_TYPES[kind], "null"] for name, kind in layout.wire_types.items()}
+    allowed = F.try_element_at(constant(declared, "map<string, array<string>>"), "field_name")
+    fits_schema = F.coalesce(F.array_contains(allowed, F.col("json_type")), F.lit(False))
     return (
         explode_envelopes(lines)
         .where("is_object")
-        .groupBy(F.expr(f"{json_text.shape('record_json')} AS shape"))
+        .groupBy(json_text.shape("record_json").alias("shape"))
         .count()
-        .selectExpr("count", f"inline({json_text.field_types('shape')})")
+        .select("count", F.inline(json_text.field_types("shape")))
         .groupBy("field_name", "json_type")
-        .agg(F.expr("sum(count) AS n_records"))
-        .withColumn(
-            "expected", F.try_element_at(constant(expected, "map<string, string>"), "field_name")
-        )
-        .selectExpr(
-            "* EXCEPT (expected)",
-            "expected IS NOT NULL AND json_type IN (expected, 'null') AS fits_schema",
-        )
+        .agg(F.sum("count").alias("n_records"))
+        .withColumn("fits_schema", fits_schema)
     )

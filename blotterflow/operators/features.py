@@ -1,19 +1,17 @@
 """From records to the seven numeric features and the label."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotterflow.frames import with_costly_columns
 from blotterflow.functions.codes import encode
 from blotterflow.functions.numbers import is_finite
-from blotterflow.functions.times import CALENDAR_PARTS, calendar_parts, wall_clock
+from blotterflow.functions.times import calendar_parts, wall_clock
 from blotterflow.models.moments import Moments
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.envelopes import read_records
 from blotterflow.schema import COORDINATES, FEATURES, Layout
 
-_HAS_POSITION = " AND ".join(map(is_finite, COORDINATES))
-
 
 def with_calendar_parts(records: DataFrame) -> DataFrame:
     """Add ``occurred_ts`` and its ``hour``, ``month`` and ``year``; null if it can't be read."""
@@ -22,14 +20,14 @@ def with_calendar_parts(records: DataFrame) -> DataFrame:
 
 
 def featurize(
-    records: DataFrame, vocabularies: Vocabularies, layout: Layout, **further_faults: str
+    records: DataFrame, vocabularies: Vocabularies, layout: Layout, **further_faults: Column
 ) -> DataFrame:
     """Replace the layout's fields by the features and, for labelled records, the ``label``.
 
     Every row is kept, with its ``id`` and any columns outside the layout. A row that can't reach
     the models has the first ``reason`` that applies, and its ``raw_text``; a usable row has
     neither. A ``reason`` and ``raw_text`` that the records already have take precedence, and
-    ``further_faults`` adds reasons of the caller's own, each with its SQL condition.
+    ``further_faults`` adds reasons of the caller's own, each with its condition.
     """
     fields = layout.coded_fields
     parsed = with_costly_columns(
@@ -37,32 +35,32 @@ def featurize(
         _time=wall_clock("occurred_at"),
         **{f"_{field}": encode(field, vocabularies.terms(field)) for field in fields},
     )
-    faults = {f"bad_{part}": f"_{part} IS NULL" for part in ("time", *fields)}
-    faults |= {"bad_coordinates": f"({_HAS_POSITION}) IS NOT TRUE", **further_faults}
-    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
-    reason = f"CASE {cases} END"
-    raw_text = f"to_json(struct(occurred_at, {', '.join(fields)}, x, y))"
-    if "reason" in records.columns:
-        reason, raw_text = f"coalesce(reason, {reason})", "raw_text"
 
-    replaced = {*layout.fields, "reason", "raw_text"} - {"id"}
-    return parsed.selectExpr(
+    faults = {f"bad_{part}": F.isnull(f"_{part}") for part in ("time", *fields)}
+    faults["bad_coordinates"] = F.coalesce(~_has_position(), F.lit(True))
+    reasons = [F.when(applies, name) for name, applies in (faults | further_faults).items()]
+    if "reason" in records.columns:
+        reason, raw_text = F.coalesce("reason", *reasons), F.col("raw_text")
+    else:
+        reason = F.coalesce(*reasons)
+        raw_text = F.to_json(F.struct("occurred_at", *fields, *COORDINATES))
+
+    whole_numbers = {field: F.col(f"_{field}") for field in ("weekday", "district")}
+    whole_numbers |= calendar_parts("_time")
+    features = {name: number.cast("double").alias(name) for name, number in whole_numbers.items()}
+    replaced = {*layout.sent, "reason", "raw_text"} - {"id"}
+    return parsed.select(
         *(column for column in records.columns if column not in replaced),
-        *(["_category AS label"] if "category" in fields else []),
-        "double(_weekday) AS weekday",
-        "double(_district) AS district",
-        *COORDINATES,
-        *(f"double({part}(_time)) AS {part}" for part in CALENDAR_PARTS),
-        f"{reason} AS reason",
-        f"if({reason} IS NULL, NULL, {raw_text}) AS raw_text",
+        *([F.col("_category").alias("label")] if "category" in fields else []),
+        *(features.get(name, name) for name in FEATURES),
+        reason.alias("reason"),
+        F.when(F.isnotnull(reason), raw_text).alias("raw_text"),
     )
 
 
-def featurize_lines(
-    lines: DataFrame, vocabularies: Vocabularies, layout: Layout, **options: bool
-) -> DataFrame:
-    """:func:`featurize` the records in lines of JSON. ``options`` go to :func:`read_records`."""
-    return featurize(read_records(lines, layout, **options), vocabularies, layout)
+def featurize_lines(lines: DataFrame, vocabularies: Vocabularies, layout: Layout) -> DataFrame:
+    """:func:`featurize` the records in lines of JSON."""
+    return featurize(read_records(lines, layout), vocabularies, layout)
 
 
 def usable(checked: DataFrame) -> DataFrame:
@@ -77,15 +75,20 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def usable_features(records: DataFrame, vocabularies: Vocabularies, layout: Layout) -> DataFrame:
     """The features of the usable records alone. The check on x and y is pushed to the scan."""
-    return usable(featurize(records.where(_HAS_POSITION), vocabularies, layout))
+    return usable(featurize(records.where(_has_position()), vocabularies, layout))
+
+
+def usable_in_lines(lines: DataFrame, vocabularies: Vocabularies, layout: Layout) -> DataFrame:
+    """The features of the usable records in lines of JSON. Free text is skipped while parsing."""
+    return usable(featurize_lines(lines, vocabularies, layout.without_free_text()))
 
 
 def standardize(rows: DataFrame, moments: Moments) -> DataFrame:
     """Scale the features to the mean and deviation in ``moments``. A constant one becomes 0."""
     shifts, factors = (numbers.tolist() for numbers in moments.scaling())
-    return rows.withColumns(
-        {
-            feature: F.expr(f"({feature} - double('{shift}')) * double('{factor}')")
-            for feature, shift, factor in zip(FEATURES, shifts, factors, strict=True)
-        }
-    )
+    scales = zip(FEATURES, shifts, factors, strict=True)
+    return rows.withColumns({name: (F.col(name) - shift) * by for name, shift, by in scales})
+
+
+def _has_position() -> Column:
+    return is_finite("x") & is_finite("y")

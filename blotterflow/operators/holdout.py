@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotterflow.frames import broadcast_if_small
+from blotterflow.errors import BadSetting
+from blotterflow.frames import with_summary
 from blotterflow.functions.hashing import percent_bucket, seeded_draw
 
 HOLDOUT_PERCENT = 20
@@ -13,23 +14,19 @@ HOLDOUT_PERCENT = 20
 _BANDS_PER_E_FOLD = 32
 
 
-def _draw_at(part: int, whole: int) -> int:
-    """The 64-bit draw that ``part / whole`` of all draws fall below."""
-    return 2**64 * part // whole - 2**63
-
-
 def mark_keyed_holdout(
     rows: DataFrame, key: str = "record_id", seed: int = 0, percent: int = HOLDOUT_PERCENT
 ) -> DataFrame:
     """Add ``bucket`` and ``is_holdout``, decided by each row's key alone. Nothing is shuffled."""
-    bucketed = rows.withColumn("bucket", percent_bucket(key, seed))
-    return bucketed.selectExpr("*", f"bucket < {percent} AS is_holdout")
+    bucket = percent_bucket(key, seed)
+    return rows.withColumns({"bucket": bucket, "is_holdout": bucket < percent})
 
 
 def keyed_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training rows and the held-out rows of the holdout that all experiments share."""
     marked = mark_keyed_holdout(rows).drop("bucket")
-    return tuple(marked.where(side).drop("is_holdout") for side in ("NOT is_holdout", "is_holdout"))
+    training, holdout = marked.where("NOT is_holdout"), marked.where("is_holdout")
+    return training.drop("is_holdout"), holdout.drop("is_holdout")
 
 
 def mark_exact_holdout(
@@ -37,39 +34,45 @@ def mark_exact_holdout(
 ) -> DataFrame:
     """Add ``is_holdout``, true for exactly ``percent`` of each batch (rounded up), at random.
 
-    The rows with the lowest draws are held out, and the last of them is found without sorting a
-    batch. Draws are counted in bands that narrow geometrically towards the place where the cut is
-    expected. That gives a batch under 3,000 bands, of which the one with the cut holds about a
-    hundredth of the square root of its rows, and only those rows are shuffled and sorted.
-
-    ``rows`` is read three times, so cache it if it is costly to compute.
+    Every row has a ticket: a draw, and its ``key`` to break ties. The lowest tickets of a batch
+    are held out. Finding the last of them takes two scans of ``rows``, and no batch is sorted.
     """
     if not 0 < percent < 100:
-        raise ValueError("the holdout must be between 1 and 99 percent")
-    gap = f"(double(_ticket.draw) - {_draw_at(percent, 100)}D)"
+        raise BadSetting("the holdout must be between 1 and 99 percent")
     ticket = F.struct(seeded_draw(key, seed, "holdout").alias("draw"), *key)
-    drawn = rows.withColumn("_ticket", ticket)
-    banded = drawn.selectExpr(
-        "batch_id", "_ticket", f"int(sign({gap}) * log1p(abs({gap})) * {_BANDS_PER_E_FOLD}) AS band"
-    )
+    cuts = _last_tickets(rows.select("batch_id", ticket.alias("ticket")), percent)
+    marked = with_summary(rows, cuts, "batch_id")
+    return marked.select(*rows.columns, (ticket <= F.col("last_ticket")).alias("is_holdout"))
+
+
+def _last_tickets(tickets: DataFrame, percent: int) -> DataFrame:
+    """Per batch, the ``last_ticket`` among its lowest ``percent``.
+
+    Draws are counted in bands that narrow geometrically towards the place where the cut is
+    expected. That gives a batch under 3,000 bands, of which the one with the cut holds about a
+    hundredth of the square root of its rows, and only those rows are shuffled and sorted.
+    """
+    gap = F.col("ticket.draw") - float(_draw_at(percent, 100))
+    band = F.signum(gap) * F.log1p(F.abs(gap)) * _BANDS_PER_E_FOLD
+    banded = tickets.withColumn("band", band.cast("int"))
+
+    batch, in_band = Window.partitionBy("batch_id"), F.col("count")
+    wanted = F.ceil(F.sum(in_band).over(batch) * percent / 100)
+    still_wanted = wanted - F.sum(in_band).over(batch.orderBy("band")) + in_band
     cut_bands = (
         banded.groupBy("batch_id", "band")
         .count()
-        .selectExpr(
-            "*",
-            f"""(sum(count) OVER (PARTITION BY batch_id) * {percent} + 99) DIV 100
-                - sum(count) OVER (PARTITION BY batch_id ORDER BY band) + count AS still_wanted""",
-        )
+        .withColumn("still_wanted", still_wanted)
         .where("still_wanted BETWEEN 1 AND count")
+        .selectExpr("batch_id", "band AS cut_band", "still_wanted")
     )
-    cuts = (
-        banded.join(broadcast_if_small(cut_bands), ["batch_id", "band"])
-        .selectExpr("*", "row_number() OVER (PARTITION BY batch_id ORDER BY _ticket) AS place")
+    return (
+        with_summary(banded, cut_bands, "batch_id")
+        .where("band = cut_band")
+        .withColumn("place", F.row_number().over(batch.orderBy("ticket")))
         .where("place = still_wanted")
-        .selectExpr("batch_id", "_ticket AS _cut")
+        .selectExpr("batch_id", "ticket AS last_ticket")
     )
-    marked = drawn.join(broadcast_if_small(cuts), "batch_id")
-    return marked.selectExpr(*rows.columns, "_ticket <= _cut AS is_holdout")
 
 
 def sample_about(
@@ -79,3 +82,8 @@ def sample_about(
     if n_rows <= size:
         return rows
     return rows.where(seeded_draw(key, seed, "sample") < _draw_at(size, n_rows))
+
+
+def _draw_at(part: int, whole: int) -> int:
+    """The 64-bit draw that ``part / whole`` of all draws fall below."""
+    return 2**64 * part // whole - 2**63

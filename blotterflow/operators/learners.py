@@ -1,41 +1,21 @@
-"""The incremental learners. Each takes a model and a batch to the next model.
+"""The incremental learners, which take a model and a batch to the next model."""
 
-The linear rules are sequential by nature. They are distributed by iterative parameter mixing
-(McDonald, Hall and Mann, 2010): every shard of a batch is swept from the current weights, and the
-new weights are the row-weighted mean of the results.
-"""
+from collections.abc import Hashable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple, Protocol
-
-import numpy as np
 from pyspark.sql import DataFrame
 
+from blotterflow.errors import BadSetting
 from blotterflow.functions.hashing import seeded_draw
-from blotterflow.kernels.blocks import Tally
-from blotterflow.kernels.sweeps import HingeSGD, PassiveAggressive, Rule, ShardSweep
-from blotterflow.kernels.tallies import ClusterTally
+from blotterflow.kernels.sweeps import HingeSGD, PassiveAggressive, Rule
 from blotterflow.models.bayes import SMOOTHING_SHARE, GaussianBayes
-from blotterflow.models.clusters import Assignment, Clusters
-from blotterflow.models.linear import LinearModel
-from blotterflow.models.moments import Moments
+from blotterflow.models.clusters import Clusters
 from blotterflow.models.snapshot import Model
 from blotterflow.operators.batches import Batch, Batches
-from blotterflow.operators.clustering import seed_centres
+from blotterflow.operators.clustering import assign, seed_centres
 from blotterflow.operators.holdout import HOLDOUT_PERCENT
-
-
-class Update(NamedTuple):
-    """What a learner needs from a pass over the batch, and how that gives its next model."""
-
-    tally: Tally
-    finish: Callable[..., Model]
-
-
-class Learner(Protocol):
-    def learn(self, model: Model | None, batch: Batch) -> Model | Update | None:
-        """The next model, or an :class:`Update` if that takes a pass over the rows."""
+from blotterflow.operators.mixing import LinearLearner, sweep_batch
+from blotterflow.threads import in_parallel
 
 
 @dataclass(frozen=True)
@@ -49,35 +29,6 @@ class BayesLearner:
         return GaussianBayes.fit(moments, self.smoothing_share)
 
 
-@dataclass(frozen=True)
-class LinearLearner:
-    """Sweeps each batch once with ``rule``, starting from zero weights.
-
-    With ``standardize``, features are scaled by all rows so far, this batch included: a stream's
-    first batch may span a single year, so its deviations alone would be a poor scale for later
-    ones. ``fixed_scaling`` uses the given moments throughout instead.
-    """
-
-    rule: Rule
-    standardize: bool = True
-    averaged: bool = True
-    fixed_scaling: Moments | None = None
-
-    def learn(self, model: LinearModel | None, batch: Batch) -> Update:
-        model = model or LinearModel.zero(batch.n_classes, self.fixed_scaling)
-        if self.standardize and self.fixed_scaling is None:
-            so_far = (model.scaled_by or Moments.empty()) + batch.moments.pooled()
-            model = replace(model, scaled_by=so_far)
-
-        def mix(weighted_sum: np.ndarray, longest_shard: int) -> LinearModel:
-            mean, steps = weighted_sum / batch.moments.n_rows, model.steps + longest_shard
-            return replace(model, weights=mean[:-1].T.copy(), intercepts=mean[-1], steps=steps)
-
-        start = np.vstack([model.weights.T, model.intercepts])
-        sweep = ShardSweep(self.rule, start, model.steps, model.scaling(), self.averaged)
-        return Update(sweep, mix)
-
-
 @dataclass(frozen=True)
 class ClusterLearner:
     """Mini-batch k-means, by default with one cluster per class.
@@ -88,29 +39,37 @@ class ClusterLearner:
     n_clusters: int | None = None
     seed: int = 0
 
-    def learn(self, model: Clusters | None, batch: Batch) -> Update | None:
+    def learn(self, model: Clusters | None, batch: Batch) -> Clusters | None:
         if model is None:
             k = self.n_clusters or batch.n_classes
             if batch.moments.n_rows < k:
                 return None
-            centres = seed_centres(batch.training, [k], batch.n_classes, self.seed)[k]
+            centres = seed_centres(batch.training, [k], self.seed)[k]
             if len(centres) < k:
                 return None
             model = Clusters.starting_at(centres)
-        tally = ClusterTally(model.centres, batch.n_classes)
-        return Update(tally, lambda *total: model.absorb(Assignment(*total)))
+        [nearest] = assign(batch.training, [model], batch.n_classes)
+        return model.absorb(nearest)
+
+
+Learner = BayesLearner | LinearLearner | ClusterLearner
 
 
 def learn_batch(
     learners: Mapping[Hashable, Learner], models: Mapping[Hashable, Model | None], batch: Batch
 ) -> dict[Hashable, Model | None]:
-    """Update all models in one shared pass over the batch's training rows."""
+    """Update all models. The linear ones share a pass, which runs beside those of the others."""
+    models = {name: models.get(name) for name in learners}
     if not batch.moments.n_rows:
-        return {name: models.get(name) for name in learners}
-    learned = {name: learner.learn(models.get(name), batch) for name, learner in learners.items()}
-    updates = {name: step for name, step in learned.items() if isinstance(step, Update)}
-    totals = batch.training.tally({name: update.tally for name, update in updates.items()})
-    return learned | {name: update.finish(*totals[name]) for name, update in updates.items()}
+        return models
+    linear = {name: one for name, one in learners.items() if isinstance(one, LinearLearner)}
+    others = {name: one for name, one in learners.items() if name not in linear}
+    swept, learned = in_parallel(
+        batch.training.sparkSession,
+        lambda: sweep_batch(linear, models, batch),
+        lambda: {name: learner.learn(models[name], batch) for name, learner in others.items()},
+    )
+    return models | swept | learned
 
 
 def learn_batches(
@@ -139,6 +98,18 @@ class Recipe:
     averaged: bool = True
     rows_per_shard: int = 250
 
+    def __post_init__(self) -> None:
+        if not 0 < self.holdout_percent < 100:
+            raise BadSetting("holdout_percent must be between 1 and 99")
+        if not 0 < self.sgd_penalty <= 1:
+            raise BadSetting("sgd_penalty must be above 0 and at most 1")
+        if self.seed < 0 or self.smoothing_share < 0:
+            raise BadSetting("seed and smoothing_share must not be negative")
+        for name in ("pac_limit", "n_clusters", "rows_per_shard"):
+            value = getattr(self, name)
+            if value is not None and value <= 0:
+                raise BadSetting(f"{name} must be positive")
+
     def linear_learner(self, rule: Rule) -> LinearLearner:
         return LinearLearner(rule, self.standardize, self.averaged)
 

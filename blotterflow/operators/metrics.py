@@ -1,85 +1,32 @@
-"""Accuracy, confusion counts and class reports over rows with a ``label``."""
+"""Accuracy, confusion counts and class reports over scored rows with a ``label``."""
 
-from collections.abc import Hashable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotterflow.frames import collect_small
 from blotterflow.functions.codes import constant
 from blotterflow.functions.numbers import ratio_or_zero
-from blotterflow.kernels.scores import Scorer
-from blotterflow.kernels.tallies import ConfusionTally
 from blotterflow.models.vocabularies import Vocabularies
-from blotterflow.operators.passes import PackedRows
-from blotterflow.operators.scoring import predict
 
 MEASURES = ("precision", "recall", "f1")
-REPORT_LINE_DDL = (
-    "class_code int, name string, support bigint, n_predicted bigint,"
-    " precision double, recall double, f1 double"
-)
 
 
-@dataclass(frozen=True)
-class Hits:
-    """For every label that occurs: its rows, and how many of them each scorer got right.
-
-    A model that has learned nothing has no scorer, and None instead of its counts.
-    """
-
-    support: np.ndarray
-    correct: dict[Hashable, np.ndarray | None]
-
-    @property
-    def n_rows(self) -> int:
-        return int(self.support.sum())
-
-    def n_correct(self, name: Hashable) -> int:
-        return int(self.correct[name].sum()) if self._is_tested(name) else 0
-
-    def accuracy(self, name: Hashable) -> float | None:
-        return self.n_correct(name) / self.n_rows if self._is_tested(name) else None
-
-    def mean_recall(self, name: Hashable) -> float | None:
-        """The accuracy if all labels that occur were equally common."""
-        return float((self.correct[name] / self.support).mean()) if self._is_tested(name) else None
-
-    def place(self, name: Hashable) -> int:
-        """One more than the number of scorers that did better."""
-        return 1 + sum(self.n_correct(other) > self.n_correct(name) for other in self.correct)
-
-    def best(self, names: Iterable[Hashable]) -> Hashable:
-        """The most accurate of these scorers; of several, the first."""
-        return max(names, key=self.n_correct)
-
-    def _is_tested(self, name: Hashable) -> bool:
-        return self.n_rows > 0 and self.correct[name] is not None
-
-
-def count_hits(rows: DataFrame, scorers: Mapping[Hashable, Scorer | None]) -> Hits:
-    """Test any number of scorers in one pass."""
-    guesses = {f"_guess{place}": scorer for place, scorer in enumerate(scorers.values())}
-    counts = ", ".join(["count(*)", *(f"count_if({guess} = label)" for guess in guesses)])
-    by_label = predict(rows, guesses).groupBy("label").agg(F.expr(f"array({counts}) AS counts"))
-    found = [row.counts for row in collect_small(by_label.orderBy("label"), "the list of classes")]
-    support, *correct = np.array(found, dtype=np.int64).reshape(-1, 1 + len(scorers)).T
-    pairs = zip(scorers.items(), correct, strict=True)
-    return Hits(support, {name: None if scorer is None else n for (name, scorer), n in pairs})
+def is_correct(model: str) -> Column:
+    """Whether the prediction in a model's column equals the label."""
+    return F.col(model) == F.col("label")
 
 
 def accuracies(scored: DataFrame, models: Sequence[str], *keys: str) -> DataFrame:
     """Per group, ``n_rows`` and the share that each of the ``models`` columns got right."""
-    shares = (F.expr(f"avg(int({model} = label)) AS {model}") for model in models)
-    return scored.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), *shares)
+    shares = (F.avg(is_correct(model).cast("int")).alias(model) for model in models)
+    return scored.groupBy(*keys).agg(F.count("*").alias("n_rows"), *shares)
 
 
 def confusion_counts(scored: DataFrame, models: Sequence[str], *keys: str) -> DataFrame:
     """``n_rows`` per group, ``model_name``, ``label`` and ``prediction``."""
     guesses = scored.unpivot([*keys, "label"], list(models), "model_name", "prediction")
-    return guesses.groupBy(*guesses.columns).agg(F.expr("count(*) AS n_rows"))
+    return guesses.groupBy(*guesses.columns).agg(F.count("*").alias("n_rows"))
 
 
 def with_every_class(
@@ -90,20 +37,17 @@ def with_every_class(
     A group has at most one row per class, so it folds into a model-sized map, which is then
     looked up for every declared class.
     """
-    measures = [column for column in counts.columns if column not in (*keys, "class_code")]
-    entry = f"struct(class_code, struct({', '.join(measures)}))"
+    measures = counts.drop(*keys, "class_code").columns
+    by_class = F.map_from_entries(F.collect_list(F.struct("class_code", F.struct(*measures))))
     categories = constant(vocabularies.category, "array<string>")
+    found = F.try_element_at("by_class", "class_code")
     return (
         counts.where("class_code IS NOT NULL")
         .groupBy(*keys)
-        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS found"))
+        .agg(by_class.alias("by_class"))
         .select("*", F.posexplode(categories).alias("class_code", "category"))
-        .selectExpr(
-            *keys,
-            "class_code",
-            "category",
-            *(f"coalesce(try_element_at(found, class_code).{m}, 0) AS {m}" for m in measures),
-        )
+        .withColumns({measure: F.coalesce(found[measure], F.lit(0)) for measure in measures})
+        .drop("by_class")
     )
 
 
@@ -111,65 +55,41 @@ def class_report(
     confusion: DataFrame, vocabularies: Vocabularies, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Support, precision, recall and F1 of every declared class, from :func:`confusion_counts`."""
+    code, n_rows = F.col("class_code"), F.col("n_rows")
+    counted = {
+        "support": F.col("label") == code,
+        "n_predicted": F.col("prediction") == code,
+        "n_correct": is_correct("prediction"),
+    }
+    classes_involved = F.array_distinct(F.array("label", "prediction"))
     margins = (
-        confusion.selectExpr(
-            *keys,
-            """stack(2,
-                label, n_rows, 0L, if(label = prediction, n_rows, 0L),
-                prediction, 0L, n_rows, 0L
-            ) AS (class_code, support, n_predicted, n_correct)""",
-        )
+        confusion.withColumn("class_code", F.explode(classes_involved))
         .groupBy(*keys, "class_code")
-        .agg(*(F.expr(f"sum({n}) AS {n}") for n in ("support", "n_predicted", "n_correct")))
-    )
-    return with_every_class(margins, vocabularies, keys).selectExpr(
-        "* EXCEPT (n_correct)",
-        f"{ratio_or_zero('n_correct', 'n_predicted')} AS precision",
-        f"{ratio_or_zero('n_correct', 'support')} AS recall",
-        f"{ratio_or_zero('2 * n_correct', 'n_predicted + support')} AS f1",
+        .agg(*(F.sum(F.when(holds, n_rows)).alias(name) for name, holds in counted.items()))
     )
+    support, n_predicted, n_correct = map(F.col, counted)
+    measures = {
+        "precision": ratio_or_zero(n_correct, n_predicted),
+        "recall": ratio_or_zero(n_correct, support),
+        "f1": ratio_or_zero(2 * n_correct, n_predicted + support),
+    }
+    return with_every_class(margins, vocabularies, keys).withColumns(measures).drop("n_correct")
 
 
 def report_averages(report: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The micro, macro and support-weighted averages of a :func:`class_report`."""
-    weighted = {m: ratio_or_zero(f"sum({m} * support)", "sum(support)") for m in MEASURES}
-    averages = {
-        "micro": [weighted["recall"]] * len(MEASURES),
-        "macro": [f"avg({measure})" for measure in MEASURES],
-        "weighted": weighted.values(),
-    }
-    rows = ", ".join(f"'{name}', {', '.join(values)}" for name, values in averages.items())
-    return report.groupBy(*keys).agg(
-        F.expr(f"stack({len(averages)}, {rows}) AS (average, {', '.join(MEASURES)})"),
-        F.expr("sum(support) AS support"),
-    )
-
-
-def confusion_matrices(
-    rows: PackedRows, scorers: Mapping[str, Scorer | None], n_classes: int
-) -> dict[str, np.ndarray]:
-    """Counts by label and prediction, from one pass, for each scorer that is not None."""
-    tallies = {name: ConfusionTally(one, n_classes) for name, one in scorers.items() if one}
-    return {name: matrix for name, (matrix,) in rows.tally(tallies).items()}
 
+    def weighted(measure: str) -> Column:
+        return ratio_or_zero(F.sum(F.col(measure) * F.col("support")), F.sum("support"))
 
-def report_lines(confusion: np.ndarray, vocabularies: Vocabularies) -> list[tuple]:
-    """The class report and its averages for one non-empty matrix of counts, label by prediction.
-
-    This is :func:`class_report` and :func:`report_averages` for counts that are already at hand,
-    where three more Spark jobs would take longer than the batch itself.
-    """
-    correct, support, predicted = confusion.diagonal(), confusion.sum(axis=1), confusion.sum(axis=0)
-    wholes = np.stack([predicted, support, (predicted + support) / 2], axis=1)
-    measures = correct[:, None] / np.where(wholes > 0, wholes, 1)
-    n_rows = int(support.sum())
-    averages = {
-        "micro": np.full(len(MEASURES), correct.sum() / n_rows),
-        "macro": measures.mean(axis=0),
-        "weighted": support @ measures / n_rows,
-    }
-    lines = [
-        (code, category, int(support[code]), int(predicted[code]), *measures[code].tolist())
-        for code, category in enumerate(vocabularies.category)
-    ]
-    return lines + [(None, name, n_rows, n_rows, *row.tolist()) for name, row in averages.items()]
+    # With one prediction per row, every micro average is the accuracy: the weighted recall.
+    averages = {"micro": lambda _: weighted("recall"), "macro": F.avg, "weighted": weighted}
+    rows = (
+        F.struct(F.lit(name).alias("average"), *(average(m).alias(m) for m in MEASURES))
+        for name, average in averages.items()
+    )
+    return (
+        report.groupBy(*keys)
+        .agg(F.array(*rows).alias("averages"), F.sum("support").alias("support"))
+        .select(*keys, F.inline("averages"), "support")
+    )

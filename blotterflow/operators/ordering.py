@@ -2,62 +2,60 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotterflow.frames import broadcast_if_small, local_if_small
 from blotterflow.session import checkpoint
 
 
-def _row_number(group: str, order: Sequence[str]) -> str:
-    return f"row_number() OVER (PARTITION BY {group} ORDER BY {', '.join(order)})"
-
-
 def first_rows(rows: DataFrame, count: int, group: str, order: Sequence[str]) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``row_no``.
 
     Spark applies the limit on the map side too, so a task ships at most ``count`` rows per group.
     """
-    numbered = rows.selectExpr("*", f"{_row_number(group, order)} AS row_no")
-    return numbered.where(f"row_no <= {count}")
+    return rows.withColumn("row_no", _row_number(group, order)).where(F.col("row_no") <= count)
 
 
-def number_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """Add ``row_index``, which counts each group's rows from 0 in a unique ``order``.
+def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``row_index``, which counts each group's rows, or all rows, from 0 in a unique ``order``.
 
     A window would sort a whole group in one task. The rows are sorted in ranges instead, and each
     range starts from the count of the ranges before it. The ranges are drawn by sampling, so they
     are checkpointed: a recomputed one could hold other rows than were counted.
     """
+    group = F.struct(*groups) if groups else F.lit(0)
     ranges = checkpoint(
-        rows.repartitionByRange(group, *order)
-        .sortWithinPartitions(group, *order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _seat")
+        rows.repartitionByRange(*groups, *order)
+        .sortWithinPartitions(*groups, *order)
+        .withColumn("_group", group)
+        .withColumns({"_range": F.spark_partition_id(), "_seat": F.monotonically_increasing_id()})
     )
+    n_before = F.sum("n").over(Window.partitionBy("_group").orderBy("_range")) - F.col("n")
     offsets = (
-        ranges.groupBy(group, "_range")
-        .agg(F.expr("count(*) AS n"), F.expr("min(_seat) AS first_seat"))
-        .selectExpr(
-            group,
-            "_range",
-            f"sum(n) OVER (PARTITION BY {group} ORDER BY _range) - n - first_seat AS _offset",
-        )
+        ranges.groupBy("_group", "_range")
+        .agg(F.count("*").alias("n"), F.min("_seat").alias("first_seat"))
+        .select("_group", "_range", (n_before - F.col("first_seat")).alias("_offset"))
     )
-    numbered = ranges.join(broadcast_if_small(offsets), [group, "_range"])
-    return numbered.selectExpr(*rows.columns, "_seat + _offset AS row_index")
+    numbered = ranges.join(broadcast_if_small(offsets), ["_group", "_range"])
+    return numbered.select(*rows.columns, (F.col("_seat") + F.col("_offset")).alias("row_index"))
 
 
 def number_summary(summary: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """:func:`number_rows` for an aggregate, which takes a plain window if it proves to be short."""
     few = local_if_small(summary)
     if few is None:
-        return number_rows(summary, group, order)
-    return few.selectExpr("*", f"{_row_number(group, order)} - 1L AS row_index")
+        return number_rows(summary, [group], order)
+    return few.withColumn("row_index", _row_number(group, order).cast("bigint") - 1)
 
 
 def batch_cuts(rows: DataFrame, n_runs: int) -> list[int]:
     """The ids after which to cut the batches into at most ``n_runs`` runs of about equal length."""
-    shares = ", ".join(f"{place / n_runs}D" for place in range(1, n_runs))
+    shares = [place / n_runs for place in range(1, n_runs)]
     batches = rows.select("batch_id").distinct()
-    [(cuts,)] = batches.selectExpr(f"percentile_approx(batch_id, array({shares}))").collect()
+    [cuts] = batches.agg(F.percentile_approx("batch_id", shares)).first()
     return sorted(set(cuts or ()))
+
+
+def _row_number(group: str, order: Sequence[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(group).orderBy(*order))

@@ -18,18 +18,6 @@ from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.schema import FEATURES, MODELS
 
 
-def _on_features(function: Callable, ddl: str, *leading: str) -> Column:
-    @F.arrow_udf(ddl)
-    def score(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
-
-    return score(*map(F.expr, (*leading, *FEATURES)))
-
-
-def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    return rows.withColumn("_scored", struct).selectExpr("* EXCEPT (_scored)", "_scored.*")
-
-
 def predict(
     rows: DataFrame, scorers: Mapping[str, Scorer | None], with_scores: bool = False
 ) -> DataFrame:
@@ -72,4 +60,16 @@ def rank_classes(rows: DataFrame, scorer: Scorer | None, n_places: int) -> DataF
     else:
         ranking = _on_features(partial(likeliest, scorer, n_places), ddl)
     ranked = rows.select("*", F.posexplode(ranking).alias("_index", "_entry"))
-    return ranked.selectExpr(*rows.columns, "_index + 1 AS place", "_entry.*")
+    return ranked.select(*rows.columns, (F.col("_index") + 1).alias("place"), "_entry.*")
+
+
+def _on_features(function: Callable, ddl: str, *leading: str) -> Column:
+    @F.arrow_udf(ddl)
+    def score(*columns: pa.Array) -> pa.Array:
+        return function(*columns)
+
+    return score(*leading, *FEATURES)
+
+
+def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    return rows.withColumn("_scored", struct).select(*rows.columns, "_scored.*")

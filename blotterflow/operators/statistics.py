@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotterflow.frames import OrderedRows, collect_small
@@ -15,22 +15,20 @@ from blotterflow.schema import FEATURES
 _QUANTILE_ACCURACY = 4_000
 
 
-def _per_feature(template: str, name: str) -> Column:
-    elements = ", ".join(template.format(f=feature) for feature in FEATURES)
-    return F.expr(f"array({elements}) AS {name}")
-
-
 def feature_summary(rows: DataFrame, *keys: str) -> DataFrame:
     """Per group, ``n_rows`` and the lists ``means``, ``variances``, ``minima`` and ``maxima``.
 
     A feature that is constant in a group has exactly that mean and a variance of exactly 0.
     """
+    minima, maxima = [F.min(name) for name in FEATURES], [F.max(name) for name in FEATURES]
+    means, variances = [], []
+    for feature, lowest, highest in zip(FEATURES, minima, maxima, strict=True):
+        is_constant = lowest == highest
+        means.append(F.coalesce(F.when(is_constant, lowest), F.avg(feature)))
+        variances.append(F.coalesce(F.when(is_constant, 0.0), F.var_pop(feature)))
+    lists = {"means": means, "variances": variances, "minima": minima, "maxima": maxima}
     return rows.groupBy(*keys).agg(
-        F.expr("count(*) AS n_rows"),
-        _per_feature("if(min({f}) = max({f}), min({f}), avg({f}))", "means"),
-        _per_feature("if(min({f}) = max({f}), 0D, var_pop({f}))", "variances"),
-        _per_feature("min({f})", "minima"),
-        _per_feature("max({f})", "maxima"),
+        F.count("*").alias("n_rows"), *(F.array(parts).alias(name) for name, parts in lists.items())
     )
 
 
@@ -63,7 +61,7 @@ class BatchSummaries:
 
     def __init__(self, rows: DataFrame, n_classes: int):
         if "is_holdout" in rows.columns:
-            rows = rows.withColumn("label", F.expr("if(is_holdout, NULL, label)"))
+            rows = rows.withColumn("label", F.when(~F.col("is_holdout"), F.col("label")))
         summary = feature_summary(rows, "batch_id", "label").drop("minima", "maxima")
         self._summaries, self._n_classes = OrderedRows(summary, "batch_id"), n_classes
 
@@ -79,23 +77,19 @@ class BatchSummaries:
 
 def feature_quantiles(rows: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Per ``key`` and feature: the exact count and range, and a column per sketched quantile."""
-    wanted = f"array({', '.join(f'{share}D' for share in quantiles.values())})"
-    sketches = ", ".join(
-        f"""named_struct('feature', '{feature}', 'minimum', min({feature}),
-            'maximum', max({feature}),
-            'found', percentile_approx({feature}, {wanted}, {_QUANTILE_ACCURACY}))"""
+    sketches = (
+        F.struct(
+            F.lit(feature).alias("feature"),
+            F.min(feature).alias("minimum"),
+            F.percentile_approx(feature, list(quantiles.values()), _QUANTILE_ACCURACY).alias("at"),
+            F.max(feature).alias("maximum"),
+        )
         for feature in FEATURES
     )
+    estimates = (F.get("at", place).alias(name) for place, name in enumerate(quantiles))
     return (
         rows.groupBy(key)
-        .agg(F.expr("count(*) AS n_rows"), F.expr(f"array({sketches}) AS sketches"))
-        .selectExpr(key, "n_rows", "inline(sketches)")
-        .selectExpr(
-            key,
-            "feature",
-            "n_rows",
-            "minimum",
-            *(f"found[{place}] AS {name}" for place, name in enumerate(quantiles)),
-            "maximum",
-        )
+        .agg(F.count("*").alias("n_rows"), F.array(*sketches).alias("sketches"))
+        .select(key, "n_rows", F.inline("sketches"))
+        .select(key, "feature", "n_rows", "minimum", *estimates, "maximum")
     )

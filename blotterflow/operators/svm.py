@@ -6,16 +6,18 @@ same totals give a feasible point of the dual problem, and so a floor under the
 """
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from blotterflow.frames import collect_grid, spread
 from blotterflow.kernels.sweeps import HingeSGD
-from blotterflow.kernels.tallies import HingeTally
+from blotterflow.kernels.totals import hinge_cells
 from blotterflow.models.linear import LinearModel
+from blotterflow.operators.blocks import cached_blocks, map_blocks
 from blotterflow.operators.features import standardize
-from blotterflow.operators.passes import packed
 from blotterflow.operators.statistics import class_moments
 from blotterflow.schema import FEATURES
 
@@ -57,7 +59,7 @@ class _NewtonSearch:
         other_pull: np.ndarray,
         hessians: np.ndarray,
     ) -> None:
-        """Take in the row means of a :class:`HingeTally` at ``trial``, and choose the next one."""
+        """Take in the :func:`_mean_terms` at ``trial``, and choose the next one."""
         cost = (self._penalties * self.trial**2).sum(axis=1) / 2
         is_best = hinge + cost < self.objectives
         self.best[is_best], self.objectives[is_best] = self.trial[is_best], (hinge + cost)[is_best]
@@ -97,6 +99,22 @@ def _constant_guess(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return weights, 2 * np.minimum(shares, 1 - shares)
 
 
+def _mean_terms(
+    blocks: DataFrame, n_rows: int, codes: np.ndarray, search: _NewtonSearch
+) -> tuple[np.ndarray, ...]:
+    """Per class, the two losses, the two pulls and the Hessian, averaged over all rows."""
+    n_inputs = len(FEATURES) + 1
+    cells = map_blocks(
+        blocks,
+        partial(hinge_cells, codes, search.trial, search.widths),
+        "problem int, term int, amount double",
+    )
+    sizes = {"problem": len(codes), "term": 2 + (2 + n_inputs) * n_inputs}
+    means = collect_grid(cells.groupBy(*sizes).sum("amount"), sizes)[..., 0] / n_rows
+    vectors = means[:, 2:].reshape(len(codes), -1, n_inputs)
+    return means[:, 0], means[:, 1], vectors[:, 0], vectors[:, 1], vectors[:, 2:]
+
+
 def fit_svm(
     rows: DataFrame, n_classes: int, penalty: float = HingeSGD.penalty, tolerance: float = 0.05
 ) -> FittedSVM:
@@ -112,10 +130,9 @@ def fit_svm(
 
     if len(contested):
         search = _NewtonSearch(shares[contested], penalty)
-        with packed(standardize(rows.select("label", *FEATURES), moments)) as inputs:
+        with cached_blocks(standardize(spread(rows.select("label", *FEATURES)), moments)) as blocks:
             for _ in range(_MOST_PASSES):
-                tally = HingeTally(contested, search.trial, search.widths)
-                search.step(*(total / moments.n_rows for total in inputs.tally({0: tally})[0]))
+                search.step(*_mean_terms(blocks, moments.n_rows, contested, search))
                 if search.objectives.sum() <= (1 + tolerance) * search.floors.sum():
                     break
             else:

@@ -1,6 +1,10 @@
 """Ready-made jobs over a folder of stored tables.
 
-Every job is a function ``(spark, data_dir) -> DataFrame``. Jobs that store something also take an
-``output_dir``; without one they use a new folder inside ``spark.checkpoint.dir``. Running a
-streaming job again with the same ``output_dir`` resumes it.
+Every job is a function ``(spark, data_dir) -> DataFrame``.
+
+Jobs that store something also take an ``output_dir``; without one they use a new folder inside
+``spark.checkpoint.dir``. Running a streaming job again with the same ``output_dir`` resumes it.
+
+Jobs that use saved models read them from the stored tables, or from the ``model_dir`` in which a
+training job has saved its own. Jobs that revise a model commit the new version to that folder.
 """

@@ -28,18 +28,17 @@ def gaussian_nb_fit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def gaussian_nb_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Merge the stored labelled records into the newest saved naive Bayes, as a new version.
 
     The saved moments stand in for the records that the model has already learned.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     saved = data.snapshot("nb")
     added = class_moments(data.labelled(), data.vocabularies.n_classes)
     model = GaussianBayes.fit(saved.models["nb"].moments + added)
-    store = ModelStore(output_folder(spark, output_dir) / "models", ["nb"])
-    store.publish_revision(saved, nb=model)
+    data.save_revision(saved, output_dir, nb=model)
     return bayes_frame(spark, model)
 
 

@@ -46,6 +46,6 @@ def purpose(name: str) -> str:
     return inspect.getdoc(JOBS[name]).partition("\n")[0]
 
 
-def stores_output(name: str) -> bool:
-    """Whether a job takes an ``output_dir``."""
-    return "output_dir" in inspect.signature(JOBS[name]).parameters
+def takes(name: str, parameter: str) -> bool:
+    """Whether a job has a parameter such as ``output_dir`` or ``model_dir``."""
+    return parameter in inspect.signature(JOBS[name]).parameters

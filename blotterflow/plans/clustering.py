@@ -6,17 +6,15 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotterflow.frames import broadcast_if_small, local_frame
+from blotterflow.frames import local_frame, spread, with_summary
 from blotterflow.models.clusters import Assignment, Clusters
-from blotterflow.models.snapshot import Snapshot
 from blotterflow.operators.batches import Batches
+from blotterflow.operators.blocks import cached_blocks
 from blotterflow.operators.clustering import profile_clusters, refine, seed_centres
 from blotterflow.operators.learners import ClusterLearner, learn_batches
-from blotterflow.operators.passes import PackedRows, packed
 from blotterflow.operators.scoring import decode_categories, predict
 from blotterflow.plans.model_frames import clusters_frame, rows_of
 from blotterflow.schema import FEATURES, FEATURES_DDL, LABELLED
-from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import output_folder
 from blotterflow.sinks.tables import VersionedTable
 from blotterflow.sources.dataset import Dataset
@@ -28,13 +26,8 @@ _LEAST_GAIN_PER_STEP = 0.01
 _FIT_DDL = f"cluster_no int, n_rows bigint, inertia double, {FEATURES_DDL}"
 
 
-def _packed_points(data: Dataset) -> AbstractContextManager[PackedRows]:
-    return packed(data.labelled().selectExpr("record_id AS row_key", "label", *FEATURES))
-
-
-def _save_revision(data: Dataset, saved: Snapshot, model: Clusters, output_dir: str | None) -> None:
-    store = ModelStore(output_folder(data.spark, output_dir) / "models", ["mbk"])
-    store.publish_revision(saved, mbk=model)
+def _point_blocks(data: Dataset) -> AbstractContextManager[DataFrame]:
+    return cached_blocks(spread(data.labelled().selectExpr("record_id AS row_key", *FEATURES)))
 
 
 def _fit_rows(model: Clusters, fit: Assignment) -> Iterator[tuple]:
@@ -45,20 +38,20 @@ def kmeans_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose one well-spread starting centre per category from all labelled records."""
     data = Dataset(spark, data_dir)
     k = data.vocabularies.n_classes
-    with _packed_points(data) as rows:
-        centres = seed_centres(rows, [k], n_classes=k)[k]
+    with _point_blocks(data) as blocks:
+        centres = seed_centres(blocks, [k])[k]
     return clusters_frame(spark, Clusters.starting_at(centres)).drop("n_rows")
 
 
 def minibatch_kmeans_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Continue the newest saved k-means model with the stored batches, as a new version."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     saved = data.snapshot("mbk")
     batches = Batches(data.labelled(), data.vocabularies.n_classes, F.col("record_id"))
     model = learn_batches({"mbk": ClusterLearner()}, batches, saved.models)["mbk"]
-    _save_revision(data, saved, model, output_dir)
+    data.save_revision(saved, output_dir, mbk=model)
     return clusters_frame(spark, model)
 
 
@@ -75,13 +68,15 @@ def stream_minibatch_kmeans(
     return clusters_frame(spark, learner.models()["mbk"])
 
 
-def kmeans_refine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def kmeans_refine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Undo the effect of batch order on the saved centres in ten full passes, as a new version."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     saved = data.snapshot("mbk")
-    with _packed_points(data) as rows:
-        model, fit = refine(rows, saved.models, data.vocabularies.n_classes, _LLOYD_STEPS)["mbk"]
-    _save_revision(data, saved, model, output_dir)
+    with _point_blocks(data) as blocks:
+        [(model, fit)] = refine(blocks, [saved.models["mbk"]], _LLOYD_STEPS)
+    data.save_revision(saved, output_dir, mbk=model)
     return local_frame(spark, _fit_rows(model, fit), _FIT_DDL)
 
 
@@ -90,41 +85,39 @@ def cluster_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A count above the number of distinct points is left out.
     """
-    data = Dataset(spark, data_dir)
-    n_classes = data.vocabularies.n_classes
-    with _packed_points(data) as rows:
-        seeds = seed_centres(rows, _CLUSTER_COUNTS, n_classes)
-        starts = {k: Clusters.starting_at(found) for k, found in seeds.items() if len(found) == k}
-        fits = refine(rows, starts, n_classes, _LLOYD_STEPS, _LEAST_GAIN_PER_STEP)
-    results = ((k, *row) for k, fitted in fits.items() for row in _fit_rows(*fitted))
+    with _point_blocks(Dataset(spark, data_dir)) as blocks:
+        seeds = seed_centres(blocks, _CLUSTER_COUNTS)
+        starts = [Clusters.starting_at(found) for k, found in seeds.items() if len(found) == k]
+        fits = refine(blocks, starts, _LLOYD_STEPS, _LEAST_GAIN_PER_STEP)
+    results = ((len(model.codes), *row) for model, fit in fits for row in _fit_rows(model, fit))
     return local_frame(spark, results, f"k int, {_FIT_DDL}")
 
 
-def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_assign(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every usable unlabelled record its nearest saved cluster and the distance to it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     nearest = predict(data.unlabelled(), data.snapshot("mbk").scorers(), with_scores=True)
     return nearest.selectExpr(
         "id", "batch_id", "mbk AS cluster_no", "sqrt(abs(mbk_score)) AS distance"
     )
 
 
-def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_profile(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Judge each saved cluster on labelled records: size, tightness, commonest category, purity."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     profile = profile_clusters(data.labelled(), data.snapshot("mbk").models["mbk"])
     named = decode_categories(profile, data.vocabularies, "top_label")
     return named.withColumnRenamed("top_label", "top_category")
 
 
 def cluster_majority_predict(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Classify unlabelled records by the commonest labelled category of their cluster.
 
     The map from clusters to categories is saved. A cluster without labelled rows predicts null.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     model = data.snapshot("mbk").models["mbk"]
     majorities = profile_clusters(data.labelled(), model).selectExpr(
         "cluster_no", "top_label AS category"
@@ -133,5 +126,5 @@ def cluster_majority_predict(
         decode_categories(majorities, data.vocabularies, "category")
     )
     nearest = predict(data.unlabelled(), {"cluster_no": model.scorer()})
-    named = nearest.join(broadcast_if_small(names), "cluster_no", "left")
+    named = with_summary(nearest, names, "cluster_no")
     return named.select("id", "batch_id", "cluster_no", "category")

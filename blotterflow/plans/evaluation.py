@@ -2,14 +2,14 @@
 
 from itertools import batched, combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotterflow.frames import local_frame, union_all
 from blotterflow.functions.codes import decode
-from blotterflow.functions.numbers import ratio_or_zero
 from blotterflow.operators import metrics
 from blotterflow.operators.holdout import sample_about
+from blotterflow.operators.scorecards import count_hits
 from blotterflow.operators.scoring import predict
 from blotterflow.schema import CLASSIFIERS, LABELLED, MODELS, TABLE_KEY
 from blotterflow.sinks.paths import output_folder
@@ -21,54 +21,64 @@ _REPORT_KEYS = ("batch_id", "model_name")
 _SEGMENTS = ("district", "weekday", "hour", "month", "year")
 
 
-def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Report precision, recall, F1 and support of every category, per batch and saved model."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     scored = predict(data.labelled(), data.snapshot().scorers())
     confusion = metrics.confusion_counts(scored, MODELS, "batch_id")
     return metrics.class_report(confusion, data.vocabularies, _REPORT_KEYS)
 
 
-def class_report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_report_averages(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Sum each batch's class report up as micro, macro and support-weighted averages."""
-    return metrics.report_averages(class_report(spark, data_dir), _REPORT_KEYS)
+    return metrics.report_averages(class_report(spark, data_dir, model_dir=model_dir), _REPORT_KEYS)
 
 
-def accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_by_segment(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Break the classifiers' accuracy down by place and time, beside the best constant guess."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     by_label = (
         predict(data.labelled(), data.snapshot(*CLASSIFIERS).scorers())
         .unpivot(["label", *CLASSIFIERS], list(_SEGMENTS), "feature", "value")
-        .groupBy("feature", F.expr("int(value) AS value"), "label")
+        .groupBy("feature", F.col("value").cast("int").alias("value"), "label")
         .agg(
-            F.expr("count(*) AS n"),
-            *(F.expr(f"count_if({name} = label) AS {name}") for name in CLASSIFIERS),
+            F.count("*").alias("n"),
+            *(F.count_if(metrics.is_correct(name)).alias(name) for name in CLASSIFIERS),
         )
     )
     segment = (
-        F.when(F.expr("feature = 'district'"), decode("value", data.vocabularies.district))
-        .when(F.expr("feature = 'weekday'"), decode("value", data.vocabularies.weekday))
-        .otherwise(F.expr("string(value)"))
+        F.when(F.col("feature") == "district", decode("value", data.vocabularies.district))
+        .when(F.col("feature") == "weekday", decode("value", data.vocabularies.weekday))
+        .otherwise(F.col("value").cast("string"))
     )
+    n_rows = F.sum("n")
     return by_label.groupBy("feature", segment.alias("segment")).agg(
-        F.expr("sum(n) AS n_rows"),
-        *(F.expr(f"sum({name}) / sum(n) AS {name}") for name in CLASSIFIERS),
-        F.expr("max(n) / sum(n) AS baseline"),
+        n_rows.alias("n_rows"),
+        *((F.sum(name) / n_rows).alias(name) for name in CLASSIFIERS),
+        (F.max("n") / n_rows).alias("baseline"),
     )
 
 
-def snapshot_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the classifiers of every committed version on the same labelled records."""
-    data = Dataset(spark, data_dir)
+def snapshot_backtest(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Rank the classifiers of every committed version on the same labelled records.
+
+    One scan tests many versions. Of equally good models, the newer ranks higher.
+    """
+    data = Dataset(spark, data_dir, model_dir)
     saved, rows, results = data.saved_models(*CLASSIFIERS), data.labelled(), []
-    for snapshots in batched(saved.load(list(saved.versions())), VERSIONS_AT_ONCE):
+    for snapshots in batched(saved.load_all(saved.versions()), VERSIONS_AT_ONCE):
         scorers = {
             (snapshot.version, name): scorer
             for snapshot in snapshots
             for name, scorer in snapshot.scorers(CLASSIFIERS).items()
         }
-        hits = metrics.count_hits(rows, scorers)
+        hits = count_hits(rows, scorers)
         results += [(*key, hits.n_rows, hits.n_correct(key), hits.accuracy(key)) for key in scorers]
 
     def best_first(result: tuple) -> tuple:
@@ -83,12 +93,14 @@ def snapshot_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sampled_accuracy(spark: SparkSession, data_dir: str, sample_size: int = 50_000) -> DataFrame:
+def sampled_accuracy(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, sample_size: int = 50_000
+) -> DataFrame:
     """Estimate the classifiers' accuracy by scoring only a uniform sample of one batch's size."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     scorers, rows = data.snapshot(*CLASSIFIERS).scorers(), data.labelled()
     n_rows = rows.count()
-    hits = metrics.count_hits(sample_about(rows, TABLE_KEY, sample_size, n_rows), scorers)
+    hits = count_hits(sample_about(rows, TABLE_KEY, sample_size, n_rows), scorers)
     return local_frame(
         spark,
         ((name, n_rows, hits.n_rows, hits.accuracy(name)) for name in CLASSIFIERS),
@@ -96,30 +108,33 @@ def sampled_accuracy(spark: SparkSession, data_dir: str, sample_size: int = 50_0
     )
 
 
-def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_agreement(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Count per batch how often the classifiers agree on unlabelled records."""
-    data = Dataset(spark, data_dir)
-    pairs = {f"n_{one}_{other}": f"{one} = {other}" for one, other in combinations(CLASSIFIERS, 2)}
-    counts = {
-        "n_rows": "true",
-        **pairs,
-        "n_all": " AND ".join(pairs.values()),
-        "n_none": f"NOT ({' OR '.join(pairs.values())})",
-    }
+    data = Dataset(spark, data_dir, model_dir)
+    pairs = {f"n_{a}_{b}": F.col(a) == F.col(b) for a, b in combinations(CLASSIFIERS, 2)}
+    n_agreeing = sum(agrees.cast("int") for agrees in pairs.values())
+    counted = {**pairs, "n_all": n_agreeing == len(pairs), "n_none": n_agreeing == 0}
     return (
         predict(data.unlabelled(), data.snapshot(*CLASSIFIERS).scorers())
         .groupBy("batch_id")
-        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()))
+        .agg(
+            F.count("*").alias("n_rows"),
+            *(F.count_if(holds).alias(name) for name, holds in counted.items()),
+        )
     )
 
 
-def prediction_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_class_mix(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Compare each classifier's mix of predicted categories with the labelled mix.
 
     A model that has collapsed onto the commonest classes stands out without needing labels.
     """
-    data = Dataset(spark, data_dir)
-    mixes = ("labelled", *CLASSIFIERS)
+    data = Dataset(spark, data_dir, model_dir)
+    mixes = ["labelled", *CLASSIFIERS]
     scored = predict(data.unlabelled(), data.snapshot(*CLASSIFIERS).scorers())
     codes = union_all(
         [
@@ -127,32 +142,33 @@ def prediction_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             scored.unpivot([], list(CLASSIFIERS), "mix", "class_code"),
         ]
     )
-    share = ratio_or_zero("count", "sum(count) OVER (PARTITION BY mix)")
     shares = (
         codes.groupBy("mix", "class_code")
         .count()
-        .selectExpr("*", f"{share} AS share")
+        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("mix")))
         .groupBy("class_code")
-        .agg(*(F.expr(f"sum(share) FILTER (WHERE mix = '{mix}') AS {mix}_share") for mix in mixes))
+        .pivot("mix", mixes)
+        .sum("share")
+        .withColumnsRenamed({mix: f"{mix}_share" for mix in mixes})
     )
     return metrics.with_every_class(shares, data.vocabularies)
 
 
 def stream_accuracy_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Watch the saved models on the labelled stream, logging their accuracies once per batch."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     monitor = AccuracyMonitor(output_folder(spark, output_dir), data.snapshot())
     monitor.run(data.line_source(LABELLED))
     return monitor.history.read()
 
 
 def stream_confusion_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Keep running counts of which categories the classifiers take for which."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     monitor = ConfusionMonitor(output_folder(spark, output_dir), data.snapshot(*CLASSIFIERS))
     monitor.run(monitor.source(data.stream("labelled_records", in_slices=True)))
     return monitor.matrix()

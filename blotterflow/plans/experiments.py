@@ -7,8 +7,9 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotterflow.frames import cached, in_parallel, local_frame
+from blotterflow.frames import cached, local_frame, spread
 from blotterflow.kernels.sweeps import HingeSGD, PassiveAggressive
 from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.linear import LinearModel
@@ -16,11 +17,12 @@ from blotterflow.models.moments import Moments
 from blotterflow.models.snapshot import as_classifiers
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.batches import Batches
-from blotterflow.operators.features import featurize_lines, standardize, usable, usable_features
+from blotterflow.operators.features import standardize, usable_features, usable_in_lines
 from blotterflow.operators.holdout import keyed_split
-from blotterflow.operators.learners import LinearLearner, Recipe, learn_batches
-from blotterflow.operators.metrics import count_hits
+from blotterflow.operators.learners import Recipe, learn_batches
+from blotterflow.operators.mixing import LinearLearner
 from blotterflow.operators.ordering import number_rows
+from blotterflow.operators.scorecards import count_hits
 from blotterflow.operators.statistics import class_moments
 from blotterflow.schema import CLASSIFIERS, LABELLED, STREAM_KEY, TABLE_KEY
 from blotterflow.sinks.model_store import ModelStore
@@ -28,6 +30,7 @@ from blotterflow.sinks.paths import output_folder
 from blotterflow.sources.dataset import Dataset
 from blotterflow.streaming.runner import LIVE_TRAINING
 from blotterflow.streaming.trainer import StreamTrainer
+from blotterflow.threads import in_parallel
 
 _RECIPE = Recipe()
 _RULES = {"sgd": HingeSGD, "pac": PassiveAggressive}
@@ -109,7 +112,7 @@ def encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = in_parallel(spark, *(partial(result, encoding) for encoding in encodings))
     counts = local_frame(spark, rows, "encoding string, n_holdout bigint, n_correct bigint")
-    return counts.selectExpr("*", "try_divide(n_correct, n_holdout) AS accuracy")
+    return counts.withColumn("accuracy", F.try_divide("n_correct", "n_holdout"))
 
 
 def nb_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +167,7 @@ def linear_hyperparameter_search(
 
 def _in_sequence(rows: DataFrame, *order: str) -> DataFrame:
     """Number all rows in ``row_index``, so that they can be cut into batches of any size."""
-    return number_rows(rows.selectExpr("*", "0 AS _all"), "_all", order).drop("_all", "batch_id")
+    return number_rows(rows, [], order).drop("batch_id")
 
 
 def _cut(sequence: DataFrame, batch_size: int) -> DataFrame:
@@ -208,8 +211,8 @@ def batch_size_timing(
     is the slowest kind of batch, since it also seeds k-means. The others follow as a backlog.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, None)
-    checked = featurize_lines(data.lines(LABELLED), data.vocabularies, LABELLED)
-    with cached(usable(checked).drop("received_at")) as records:
+    lines = spread(data.lines(LABELLED).drop("received_at"))
+    with cached(usable_in_lines(lines, data.vocabularies, LABELLED)) as records:
         started = time.perf_counter()
         n_records = records.count()
         parsing = time.perf_counter() - started

@@ -1,11 +1,13 @@
 """Jobs that land raw text as typed tables and account for what doesn't fit."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotterflow.frames import union_all
+from blotterflow.frames import spread, union_by_source
 from blotterflow.operators.envelopes import explode_envelopes, field_usage, read_records
-from blotterflow.operators.features import featurize_lines, rejected
+from blotterflow.operators.features import featurize, rejected
 from blotterflow.schema import LABELLED, MODELS, STREAM_KEY, UNLABELLED, Layout
 from blotterflow.sinks.paths import output_folder
 from blotterflow.sinks.tables import ACCEPTED, AppendTable, VersionedTable, with_outcome
@@ -14,12 +16,9 @@ from blotterflow.sources.archive import read_archive
 from blotterflow.sources.dataset import Dataset
 from blotterflow.streaming.monitors import IntervalAudit
 from blotterflow.streaming.runner import write_stream
+from blotterflow.threads import in_parallel
 
-_LAYOUTS = (LABELLED, UNLABELLED)
-
-
-def _with_source(rows: DataFrame, layout: Layout) -> DataFrame:
-    return rows.selectExpr(f"'{layout.source}' AS source", "*")
+_LAYOUTS = {layout.source: layout for layout in (LABELLED, UNLABELLED)}
 
 
 def _line_stream(data: Dataset, layout: Layout) -> DataFrame:
@@ -29,20 +28,21 @@ def _line_stream(data: Dataset, layout: Layout) -> DataFrame:
 def envelope_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the envelopes of both streams into one raw row per member, with no schema applied."""
     data = Dataset(spark, data_dir)
-    return union_all(
-        _with_source(explode_envelopes(data.lines(layout).select("line_id", "payload")), layout)
-        for layout in _LAYOUTS
-    )
+
+    def members_of(layout: Layout) -> DataFrame:
+        return explode_envelopes(spread(data.lines(layout).select("line_id", "payload")))
+
+    return union_by_source({source: members_of(layout) for source, layout in _LAYOUTS.items()})
 
 
 def _land_records(data: Dataset, layout: Layout, output_dir: str | None) -> DataFrame:
     columns = (*STREAM_KEY, "batch_id", *layout.fields)
-    records = read_records(_line_stream(data, layout), layout).selectExpr(
-        *columns, "reason", "if(reason IS NULL, NULL, raw_text) AS raw_text"
+    records = read_records(_line_stream(data, layout), layout).select(
+        *columns, "reason", F.when(F.isnotnull("reason"), F.col("raw_text")).alias("raw_text")
     )
     folder = output_folder(data.spark, output_dir)
     stored = write_stream(with_outcome(records), folder, "outcome", "batch_id")
-    return stored.where(ACCEPTED).selectExpr(*columns)
+    return stored.where(ACCEPTED).select(*columns)
 
 
 def labelled_record_scan(
@@ -73,12 +73,11 @@ def stream_quarantine(
     data = Dataset(spark, data_dir)
 
     def rejects_of(layout: Layout) -> DataFrame:
-        lines = _line_stream(data, layout)
-        checked = featurize_lines(lines, data.vocabularies, layout, verbatim=True)
-        kept = rejected(checked).selectExpr(*STREAM_KEY, "batch_id", "reason", "raw_text")
-        return _with_source(kept, layout)
+        lines, needed = _line_stream(data, layout), layout.without_free_text()
+        checked = featurize(read_records(lines, needed, verbatim=True), data.vocabularies, needed)
+        return rejected(checked).select(*STREAM_KEY, "batch_id", "reason", "raw_text")
 
-    rejects = union_all(map(rejects_of, _LAYOUTS))
+    rejects = union_by_source({source: rejects_of(layout) for source, layout in _LAYOUTS.items()})
     return write_stream(rejects, output_folder(spark, output_dir), "source").drop("raw_text")
 
 
@@ -86,18 +85,25 @@ def micro_batch_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count both streams' lines and records per 3-second interval, and flag the skipped ones."""
-    data = Dataset(spark, data_dir)
-    audit = IntervalAudit(output_folder(spark, output_dir), data.vocabularies)
-    audit.run(audit.source((layout, _line_stream(data, layout)) for layout in _LAYOUTS))
-    return audit.totals()
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+
+    def totals_of(layout: Layout) -> tuple[str, DataFrame]:
+        audit = IntervalAudit(folder / layout.source, data.vocabularies, layout)
+        audit.run(data.line_source(layout, in_slices=True))
+        return layout.source, audit.totals()
+
+    audits = (partial(totals_of, layout) for layout in _LAYOUTS.values())
+    return union_by_source(dict(in_parallel(spark, *audits)))
 
 
 def wire_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the field names and JSON types that senders really use, and which fit the schemas."""
     data = Dataset(spark, data_dir)
-    return union_all(
-        _with_source(field_usage(data.lines(layout), layout), layout) for layout in _LAYOUTS
-    )
+
+    def usage_of(layout: Layout) -> DataFrame:
+        return field_usage(spread(data.lines(layout).select("payload")), layout)
+
+    return union_by_source({source: usage_of(layout) for source, layout in _LAYOUTS.items()})
 
 
 def csv_archive_load(
@@ -116,7 +122,7 @@ def accuracy_log_load(
     """Add the accuracy files of past runs to a typed history table, skipping lines that it has."""
     history = AppendTable(output_folder(spark, output_dir) / "accuracy_history", LOG_DDL)
     lines = read_accuracy_lines(Dataset(spark, data_dir).read("accuracy_lines"))
-    history.append(lines.join(history.read(), list(LOG_KEY), "left_anti"))
+    history.append(lines.join(history.read(), list(LOG_KEY), "left_anti"), history.next_part())
     return history.read()
 
 
@@ -129,16 +135,16 @@ def accuracy_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot([*LOG_KEY, "batch_size"], list(MODELS), "model_name", "accuracy")
         .groupBy("batch_size", "model_name", "run_id")
         .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("sum(accuracy) AS total"),
-            F.expr("max(accuracy) AS best"),
-            F.expr("max_by(accuracy, line_no) AS final"),
+            F.count("*").alias("n_lines"),
+            F.sum("accuracy").alias("total"),
+            F.max("accuracy").alias("best"),
+            F.max_by("accuracy", "line_no").alias("final"),
         )
     )
     return runs.groupBy("batch_size", "model_name").agg(
-        F.expr("count(*) AS n_runs"),
-        F.expr("sum(n_lines) AS n_lines"),
-        F.expr("sum(total) / sum(n_lines) AS mean_accuracy"),
-        F.expr("max(best) AS best_accuracy"),
-        F.expr("avg(final) AS mean_final"),
+        F.count("*").alias("n_runs"),
+        F.sum("n_lines").alias("n_lines"),
+        (F.sum("total") / F.sum("n_lines")).alias("mean_accuracy"),
+        F.max("best").alias("best_accuracy"),
+        F.avg("final").alias("mean_final"),
     )

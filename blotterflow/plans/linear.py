@@ -9,10 +9,11 @@ from blotterflow.frames import local_frame
 from blotterflow.kernels.sweeps import HingeSGD, PassiveAggressive, Rule
 from blotterflow.models.linear import LinearModel
 from blotterflow.operators.batches import Batches
-from blotterflow.operators.learners import LinearLearner, learn_batches
+from blotterflow.operators.learners import learn_batches
+from blotterflow.operators.mixing import LinearLearner
 from blotterflow.operators.svm import fit_svm
-from blotterflow.plans.model_frames import WEIGHTS_DDL, linear_frame, rows_of
-from blotterflow.schema import LABELLED
+from blotterflow.plans.model_frames import linear_frame, rows_of
+from blotterflow.schema import LABELLED, WEIGHTS_DDL
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import output_folder
 from blotterflow.sources.dataset import Dataset

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotterflow.frames import in_parallel, union_all
+from blotterflow.frames import union_by_source
 from blotterflow.schema import LABELLED, UNLABELLED, Layout
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import output_folder
@@ -21,6 +21,7 @@ from blotterflow.streaming.runner import (
 )
 from blotterflow.streaming.scorer import BacklogScorer, with_newest_models
 from blotterflow.streaming.trainer import StreamTrainer
+from blotterflow.threads import in_parallel
 
 
 def concurrent_train_and_score(
@@ -56,7 +57,7 @@ def socket_micro_batch_run(
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
 
-    def receive(layout: Layout, schedule: Schedule) -> DataFrame:
+    def receive(layout: Layout, schedule: Schedule) -> tuple[str, DataFrame]:
         receiver = LineReceiver(folder / layout.source)
         if senders and layout.source in senders:
             receiver.run(socket_lines(spark, *senders[layout.source]), schedule)
@@ -64,7 +65,7 @@ def socket_micro_batch_run(
             stored = bare_lines(data.line_source(layout).stream.selectExpr("payload AS value"))
             with receiver.running(stored, schedule) as query:
                 await_condition(query, lambda: query.lastProgress is not None)
-        return receiver.summary().selectExpr(f"'{layout.source}' AS source", "*")
+        return layout.source, receiver.summary()
 
-    streams = ((LABELLED, LIVE_TRAINING), (UNLABELLED, LIVE_SCORING))
-    return union_all(in_parallel(spark, *(partial(receive, *stream) for stream in streams)))
+    both = (partial(receive, LABELLED, LIVE_TRAINING), partial(receive, UNLABELLED, LIVE_SCORING))
+    return union_by_source(dict(in_parallel(spark, *both)))

@@ -10,9 +10,7 @@ from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.clusters import Clusters
 from blotterflow.models.linear import LinearModel
 from blotterflow.models.snapshot import Model, Snapshot
-from blotterflow.schema import FEATURES, FEATURES_DDL
-
-WEIGHTS_DDL = ", ".join(f"w_{feature} double" for feature in FEATURES) + ", intercept double"
+from blotterflow.schema import FEATURES, FEATURES_DDL, WEIGHTS_DDL
 
 
 def rows_of(*columns: np.ndarray) -> Iterator[tuple]:

@@ -1,9 +1,9 @@
 """Jobs that turn stored records into features, code lists and holdouts, and describe them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotterflow.frames import local_frame, union_all
+from blotterflow.frames import local_frame, union_by_source
 from blotterflow.functions.times import CALENDAR_PARTS
 from blotterflow.operators import code_tables, statistics
 from blotterflow.operators.features import featurize, standardize, with_calendar_parts
@@ -39,7 +39,7 @@ def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     firsts = first_rows(data.read("labelled_records"), PREVIEW_ROWS, "batch_id", TABLE_KEY)
     encoded = code_tables.encode_terms(with_calendar_parts(firsts), data.read("vocabularies"))
-    return encoded.selectExpr(
+    return encoded.select(
         "batch_id", "row_no", "record_id", *CODED_FIELDS, *COORDINATES, *CALENDAR_PARTS
     )
 
@@ -67,12 +67,9 @@ def unlabelled_features(
 def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that the code lists miss, with the rows and batches that each one costs."""
     data = Dataset(spark, data_dir)
-    counts = union_all(
-        code_tables.term_counts(data.read(f"{source}_records")).withColumn("source", F.lit(source))
-        for source in ("labelled", "unlabelled")
-    )
-    missing = code_tables.missing_terms(counts, data.read("vocabularies"))
-    return missing.selectExpr("source", "* EXCEPT (source)")
+    tables = {source: data.read(f"{source}_records") for source in ("labelled", "unlabelled")}
+    counts = union_by_source({name: code_tables.term_counts(rows) for name, rows in tables.items()})
+    return code_tables.missing_terms(counts, data.read("vocabularies")).select(*counts.columns)
 
 
 def fit_vocabularies(
@@ -120,10 +117,7 @@ def stream_feature_scaler(
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch each feature's quantiles in both tables, for scales that outliers don't distort."""
     data = Dataset(spark, data_dir)
-    rows = union_all(
-        features.selectExpr(f"'{source}' AS source", *FEATURES)
-        for source, features in (("labelled", data.labelled()), ("unlabelled", data.unlabelled()))
-    )
+    rows = union_by_source({"labelled": data.labelled(), "unlabelled": data.unlabelled()})
     return statistics.feature_quantiles(rows, "source", _QUANTILES)
 
 
@@ -132,14 +126,13 @@ def class_balance_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     counts = (
         data.labelled()
-        .groupBy("batch_id", F.expr("label AS class_code"))
-        .agg(F.expr("count(*) AS n_rows"))
-    )
-    return with_every_class(counts, data.vocabularies, ["batch_id"]).selectExpr(
-        "*",
-        "n_rows / sum(n_rows) OVER (PARTITION BY batch_id) AS share",
-        "sum(n_rows) OVER (PARTITION BY class_code ORDER BY batch_id) AS n_so_far",
+        .groupBy("batch_id", F.col("label").alias("class_code"))
+        .agg(F.count("*").alias("n_rows"))
     )
+    in_batch = F.sum("n_rows").over(Window.partitionBy("batch_id"))
+    so_far = F.sum("n_rows").over(Window.partitionBy("class_code").orderBy("batch_id"))
+    complete = with_every_class(counts, data.vocabularies, ["batch_id"])
+    return complete.withColumns({"share": F.col("n_rows") / in_batch, "n_so_far": so_far})
 
 
 def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

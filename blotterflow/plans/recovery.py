@@ -5,14 +5,13 @@ second run is handed all of its lines again, those of the finished batches inclu
 """
 
 from bisect import bisect_right
-from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterflow.frames import OrderedRows, local_frame
-from blotterflow.models.snapshot import Model, Snapshot
+from blotterflow.models.snapshot import Snapshot
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.ordering import batch_cuts
 from blotterflow.schema import LABELLED, MODELS, UNLABELLED
@@ -34,11 +33,11 @@ class DyingTrainer(StreamTrainer):
         super().__init__(folder, vocabularies)
         self._last_batch_id = last_batch_id
 
-    def publish(self, batch_id: int, models: Mapping[str, Model | None]) -> None:
-        if batch_id > self._last_batch_id:
-            self.store.save_unfinished(Snapshot(batch_id, self.vocabularies, {"nb": models["nb"]}))
-            raise PlannedFailure(f"the drill stops the trainer while it saves batch {batch_id}")
-        super().publish(batch_id, models)
+    def publish(self, snapshot: Snapshot) -> None:
+        if snapshot.last_batch_id > self._last_batch_id:
+            self.store.save_unfinished(snapshot.only(["nb"]))
+            raise PlannedFailure(f"the drill stops the trainer in version {snapshot.version}")
+        super().publish(snapshot)
 
 
 class DyingScorer(StreamScorer):
@@ -49,7 +48,7 @@ class DyingScorer(StreamScorer):
         self._last_batch_id = last_batch_id
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
-        super().consume(lines.where(f"batch_id <= {self._last_batch_id}"), trigger_no)
+        super().consume(lines.where(F.col("batch_id") <= self._last_batch_id), trigger_no)
         raise PlannedFailure(f"the drill stops the scorer after batch {self._last_batch_id}")
 
 
@@ -78,20 +77,21 @@ def stream_train_restart(
 def _audit_snapshots(store: ModelStore, history: DataFrame) -> DataFrame:
     logged = [row.batch_id for row in OrderedRows(history.select("batch_id"), "batch_id")]
     rows = []
-    for version in store.versions():
-        bayes, clusters = (store.load(version).models[name] for name in ("nb", "mbk"))
+    for snapshot in store.load_all(store.versions()):
+        bayes, clusters = snapshot.models["nb"], snapshot.models["mbk"]
         nb_rows = bayes.moments.n_rows if bayes else 0
         mbk_rows = clusters.counts.sum() if clusters else 0
-        rows.append((version, nb_rows, mbk_rows, bisect_right(logged, version)))
+        batch_id = snapshot.last_batch_id
+        rows.append((batch_id, nb_rows, mbk_rows, bisect_right(logged, batch_id)))
     ddl = "batch_id bigint, nb_rows bigint, mbk_rows bigint, history_lines bigint"
     return local_frame(history.sparkSession, rows, ddl)
 
 
 def stream_score_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Kill the scorer halfway, restart it, and count the stored predictions by batch and model."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    data, folder = Dataset(spark, data_dir, model_dir), output_folder(spark, output_dir)
     source, middle = data.line_source(UNLABELLED), _middle_batch(data.lines(UNLABELLED))
     score = with_newest_models(data.saved_models())
     with suppress(PlannedFailure):
@@ -100,4 +100,4 @@ def stream_score_restart(
     restarted = StreamScorer(folder, score, preview=False)
     restarted.run(source)
     categories = restarted.predictions().unpivot("batch_id", list(MODELS), "model_name", "category")
-    return categories.groupBy(*categories.columns).agg(F.expr("count(*) AS n_records"))
+    return categories.groupBy(*categories.columns).agg(F.count("*").alias("n_records"))

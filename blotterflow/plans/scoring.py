@@ -26,26 +26,30 @@ from blotterflow.streaming.scorer import (
 _TOP_PLACES = 3
 
 
-def gaussian_nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def gaussian_nb_predict(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Predict each record's category with the saved naive Bayes, with its joint log-likelihood."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     scored = predict(data.unlabelled(), data.snapshot("nb").scorers(), with_scores=True).selectExpr(
         "id", "batch_id", "nb AS class_code", "nb AS category", "nb_score AS score"
     )
     return decode_categories(scored, data.vocabularies, "category")
 
 
-def gaussian_nb_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def gaussian_nb_top_categories(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Give each record its three likeliest categories under naive Bayes, with their posteriors."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     ranked = rank_classes(data.unlabelled(), data.snapshot("nb").scorers()["nb"], _TOP_PLACES)
     coded = ranked.selectExpr("id", "batch_id", "place", "class_code AS category", "probability")
     return decode_categories(coded, data.vocabularies, "category")
 
 
-def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict each record's code with both saved linear models, and give the winning scores."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     scored = predict(data.unlabelled(), data.snapshot("sgd", "pac").scorers(), with_scores=True)
     return scored.selectExpr(
         "id", "batch_id", "sgd AS sgd_code", "sgd_score", "pac AS pac_code", "pac_score"
@@ -53,27 +57,27 @@ def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Write the four models' categories for all stored unlabelled records; a rerun replaces them.
 
     Unusable records go to the table's ``outcome=rejected`` part with a reason.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     checked = featurize(data.read("unlabelled_records"), data.vocabularies, UNLABELLED)
     predicted = predict_categories(checked, data.snapshot()).drop(*FEATURES)
     table = VersionedTable(output_folder(spark, output_dir) / "predictions")
     return table.replace_checked(predicted)
 
 
-def rescore_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_changes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List the predictions that differ between the two newest committed snapshots.
 
     Both versions score a record on its own row, so nothing is joined on the unreliable ids.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     saved = data.saved_models()
-    snapshots = list(saved.load(saved.committed()[-2:]))
+    snapshots = list(saved.load_all(saved.committed()[-2:]))
     scorers = {
         f"{age}_{name}": scorer
         for age, snapshot in (("old", snapshots[0]), ("new", snapshots[-1]))
@@ -92,12 +96,14 @@ def rescore_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_categories(changes, data.vocabularies, "old_category", "new_category")
 
 
-def stream_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score the unlabelled stream with the newest saved models into a table of categories.
 
     ``python -m blotterflow score`` runs the same scorer on a live socket or folder.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     scorer = StreamScorer(output_folder(spark, output_dir), with_newest_models(data.saved_models()))
     scorer.run(data.line_source(UNLABELLED, in_slices=True))
     return scorer.predictions().select("batch_id", "id", *MODELS)
@@ -108,17 +114,17 @@ def stream_score_newest_model(
 ) -> DataFrame:
     """Score each batch of the stream with the newest version that was committed by its arrival."""
     data = Dataset(spark, data_dir)
-    score = with_models_of_the_time(data.saved_models())
+    score = with_models_of_the_time(data.model_tables())
     scorer = StreamScorer(output_folder(spark, output_dir), score, preview=False)
     scorer.run(data.line_source(UNLABELLED))
     return scorer.predictions().drop("batch_id")
 
 
 def prediction_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Keep one current set of predictions per id while records are resent or corrected."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, model_dir)
     upserter = PredictionUpserter(output_folder(spark, output_dir), data.saved_models())
     upserter.run(Source(data.stream("unlabelled_records", in_slices=True).drop("address")))
     return upserter.predictions()
@@ -131,10 +137,10 @@ def model_snapshot_store(
 
     Versions that were never finished stay drafts, which scorers don't see.
     """
-    saved = Dataset(spark, data_dir).saved_models()
+    saved = Dataset(spark, data_dir).model_tables()
     folder = output_folder(spark, output_dir) / "models"
-    store, committed = ModelStore(folder), saved.versions()
-    for snapshot in saved.load(sorted(committed | saved.versions(committed=False))):
+    store, committed = ModelStore(folder), saved.saved_at()
+    for snapshot in saved.load_all(sorted(committed | saved.saved_at(committed=False))):
         if snapshot.version in committed:
             store.publish(snapshot)
         else:

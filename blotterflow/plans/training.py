@@ -4,7 +4,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotterflow.frames import cached, in_parallel
+from blotterflow.frames import cached
 from blotterflow.models.snapshot import as_classifiers
 from blotterflow.operators.features import featurize, rejected, usable
 from blotterflow.operators.holdout import mark_exact_holdout
@@ -17,6 +17,7 @@ from blotterflow.sinks.tables import VersionedTable
 from blotterflow.sources.dataset import Dataset
 from blotterflow.streaming.scorer import StreamScorer, with_newest_models
 from blotterflow.streaming.trainer import StreamTrainer
+from blotterflow.threads import in_parallel
 
 
 def stream_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,11 +32,25 @@ def stream_train(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return trainer.history.read()
 
 
+def stream_train_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show each model's class report and averages on the holdout of every batch that it learned.
+
+    The reports are those that ``stream_train`` writes. Given the ``output_dir`` of such a run,
+    only batches that are new since then are learned.
+    """
+    data = Dataset(spark, data_dir)
+    trainer = StreamTrainer(output_folder(spark, output_dir), data.vocabularies)
+    trainer.run(data.line_source(LABELLED))
+    return trainer.reports.read()
+
+
 def table_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the four models from stored records, save them, and predict the held-out rows."""
     data, folder, recipe = Dataset(spark, data_dir), output_folder(spark, output_dir), Recipe()
     records = data.read("labelled_records")
-    with cached(featurize(records, data.vocabularies, LABELLED)) as checked:
+    with cached(featurize(records, data.vocabularies, LABELLED), eager=True) as checked:
         marked, _ = in_parallel(
             spark,
             lambda: mark_exact_holdout(usable(checked), TABLE_KEY),
@@ -45,7 +60,7 @@ def table_train(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         models = learn_batches(recipe.learners(), batches)
     ModelStore(folder / "models").publish_next(data.vocabularies, models, **asdict(recipe))
     predicted = predict(marked.where("is_holdout"), as_classifiers(models))
-    return predicted.selectExpr("record_id", "batch_id", "label", *MODELS)
+    return predicted.select("record_id", "batch_id", "label", *MODELS)
 
 
 def train_then_score(
@@ -62,4 +77,4 @@ def train_then_score(
 
     scorer = StreamScorer(folder / "scorer", with_newest_models(ModelStore(folder / "models")))
     scorer.run(data.line_source(UNLABELLED, in_slices=True))
-    return scorer.predictions().selectExpr(*STREAM_KEY, "id", *MODELS)
+    return scorer.predictions().select(*STREAM_KEY, "id", *MODELS)

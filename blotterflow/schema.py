@@ -1,11 +1,15 @@
 """The names that every job shares: features, models and the two record layouts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 FEATURES = ("weekday", "district", "x", "y", "hour", "month", "year")
 FEATURES_DDL = ", ".join(f"{feature} double" for feature in FEATURES)
+WEIGHTS = (*(f"w_{feature}" for feature in FEATURES), "intercept")
+WEIGHTS_DDL = ", ".join(f"{weight} double" for weight in WEIGHTS)
+
 COORDINATES = ("x", "y")
 CODED_FIELDS = ("category", "weekday", "district")
+FREE_TEXT_FIELDS = ("description", "resolution", "address")
 
 # Gaussian naive Bayes, hinge SGD and passive-aggressive, then mini-batch k-means.
 CLASSIFIERS = ("nb", "sgd", "pac")
@@ -18,34 +22,43 @@ STREAM_KEY = ("line_id", "record_no")
 
 @dataclass(frozen=True)
 class Layout:
-    """The fields of one kind of record, in the order in which senders number them.
+    """One kind of record: the fields that are ``sent``, in order, and those that a reader skips.
 
     On the wire the fields are called ``feature0``, ``feature1`` and so on, so one wire name
     means different things in the two streams.
     """
 
     source: str
-    fields: tuple[str, ...]
+    sent: tuple[str, ...]
+    skipped: tuple[str, ...] = ()
 
     @property
-    def wire_names(self) -> dict[str, str]:
-        return {field: f"feature{place}" for place, field in enumerate(self.fields)}
+    def fields(self) -> tuple[str, ...]:
+        return tuple(field for field in self.sent if field not in self.skipped)
 
     @property
-    def types(self) -> dict[str, str]:
-        return {field: "double" if field in COORDINATES else "string" for field in self.fields}
+    def coded_fields(self) -> tuple[str, ...]:
+        return tuple(field for field in CODED_FIELDS if field in self.fields)
 
     @property
-    def wire_types(self) -> dict[str, str]:
-        return {self.wire_names[field]: kind for field, kind in self.types.items()}
+    def types(self) -> dict[str, str]:
+        return {field: "double" if field in COORDINATES else "string" for field in self.fields}
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field} {kind}" for field, kind in self.types.items())
 
     @property
-    def coded_fields(self) -> tuple[str, ...]:
-        return tuple(field for field in CODED_FIELDS if field in self.fields)
+    def wire_names(self) -> dict[str, str]:
+        return {field: f"feature{self.sent.index(field)}" for field in self.fields}
+
+    @property
+    def wire_types(self) -> dict[str, str]:
+        return {self.wire_names[field]: kind for field, kind in self.types.items()}
+
+    def without_free_text(self) -> "Layout":
+        """The layout for a reader that needs only what the models use."""
+        return replace(self, skipped=FREE_TEXT_FIELDS)
 
 
 LABELLED = Layout(

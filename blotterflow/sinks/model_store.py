@@ -1,15 +1,17 @@
 """The model folder: the only link between a trainer and its scorers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 
-from blotterflow.errors import NoSavedModels
+from blotterflow.errors import VersionTaken
 from blotterflow.models.snapshot import Model, Snapshot
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.schema import MODELS
 from blotterflow.sinks.paths import SharedPath
+from blotterflow.sources.saved_models import ModelSource
 
 
-class ModelStore:
+class ModelStore(ModelSource):
     """Versioned snapshots of the ``required`` models, for one writer and any number of readers.
 
     A snapshot is a single file, committed by renaming its draft. A reader thus sees all models
@@ -17,61 +19,55 @@ class ModelStore:
     """
 
     def __init__(self, folder: SharedPath, required: Sequence[str] = MODELS):
-        self._folder, self._required = folder, required
-        self._last_used: Snapshot | None = None
+        super().__init__(str(folder), required)
+        self._folder = folder
 
     def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
         return self._folder.numbers("version-", ".json")
 
+    def load_all(self, versions: Sequence[int]) -> Iterator[Snapshot]:
+        for version in versions:
+            yield Snapshot.from_json((self._folder / _file_name(version)).read_text())
+
     def publish(self, snapshot: Snapshot) -> bool:
         """Save and commit a snapshot. False, with nothing changed, if its version exists."""
         snapshot.require(self._required)
-        is_new = self._folder.publish_text(self._name(snapshot.version), snapshot.to_json())
+        is_new = self._folder.publish_text(_file_name(snapshot.version), snapshot.to_json())
         if is_new:
             self._last_used = snapshot
         return is_new
 
+    def publish_new(self, snapshot: Snapshot) -> Snapshot:
+        """Like :meth:`publish`, but it is an error if another writer has taken the version."""
+        if not self.publish(snapshot):
+            raise VersionTaken(f"another job has saved version {snapshot.version} in {self._place}")
+        return snapshot
+
     def publish_next(
-        self, vocabularies: Vocabularies, models: dict[str, Model | None], **notes: object
+        self, vocabularies: Vocabularies, models: Mapping[str, Model | None], **notes: object
     ) -> Snapshot:
-        """Commit ``models`` as the version after the newest one."""
-        snapshot = Snapshot(max(self.versions(), default=0) + 1, vocabularies, models, notes)
-        self.publish(snapshot)
-        return snapshot
+        """Commit newly trained ``models`` as the version after the newest one."""
+        return self.publish_new(Snapshot(self._next_version(), vocabularies, models, notes))
 
     def publish_revision(self, base: Snapshot, **revised: Model) -> Snapshot:
         """Commit a new version in which some models of ``base`` are replaced.
 
         ``base`` is committed first if this folder lacks it. Otherwise the stored copy counts, so
-        models that the caller did not load are carried over too.
+        models that the caller did not load are carried over too, as is a trainer's progress.
         """
         self.publish(base)
-        models = {**self.load(base.version).models, **revised}
-        return self.publish_next(base.vocabularies, models, based_on=base.version)
+        stored = self.load(base.version)
+        models, notes = {**stored.models, **revised}, {**stored.notes, "based_on": base.version}
+        revision = replace(stored, version=self._next_version(), models=models, notes=notes)
+        return self.publish_new(revision)
 
     def save_unfinished(self, snapshot: Snapshot) -> None:
         """Write a draft without committing it, which is what an interrupted save leaves behind."""
         self._folder.new_draft().write_text(snapshot.to_json())
 
-    def load(self, version: int) -> Snapshot:
-        """A committed version. Asking for the same one again does not read it again."""
-        if self._last_used is None or self._last_used.version != version:
-            snapshot = Snapshot.from_json((self._folder / self._name(version)).read_text())
-            snapshot.require(self._required)
-            self._last_used = snapshot
-        return self._last_used
-
-    def newest_or_none(self) -> Snapshot | None:
-        versions = self.versions()
-        return self.load(versions[-1]) if versions else None
+    def _next_version(self) -> int:
+        return max(self.versions(), default=0) + 1
 
-    def newest(self) -> Snapshot:
-        snapshot = self.newest_or_none()
-        if snapshot is None:
-            raise NoSavedModels(f"no committed models in {self._folder}; train before scoring")
-        return snapshot
 
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"version-{version:010d}.json"
+def _file_name(version: int) -> str:
+    return f"version-{version:010d}.json"

@@ -17,7 +17,8 @@ def with_outcome(checked: DataFrame) -> DataFrame:
 
     One pass then writes both the result and its rejects, and readers of either skip the other.
     """
-    return checked.selectExpr("*", "if(reason IS NULL, 'accepted', 'rejected') AS outcome")
+    outcome = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
+    return checked.withColumn("outcome", outcome)
 
 
 class VersionedTable:
@@ -52,10 +53,11 @@ class AppendTable:
     def parts(self) -> list[int]:
         return self._folder.numbers("part=")
 
-    def append(self, rows: DataFrame, part: int | None = None) -> None:
-        """Add ``rows`` as the given part unless it is there, or else as the next part."""
-        if part is None:
-            part = max(self.parts(), default=-1) + 1
+    def next_part(self) -> int:
+        return max(self.parts(), default=-1) + 1
+
+    def append(self, rows: DataFrame, part: int) -> None:
+        """Add ``rows`` as the given part, unless that part is there already."""
         self._folder.publish_parquet(f"part={part}", rows)
 
     def read(self, parts: str = "true") -> DataFrame:
@@ -109,9 +111,9 @@ class UpsertTable:
         return copy.unionByName(self._changes.read(f"part > {last_copy}")) if changes else copy
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        others = [column for column in rows.columns if column not in (self._key, *self._precedence)]
-        greatest = F.expr(f"max(struct({', '.join([*self._precedence, *others])})) AS winner")
-        return rows.groupBy(self._key).agg(greatest).selectExpr(self._key, "winner.*")
+        others = rows.drop(self._key, *self._precedence).columns
+        greatest = F.max(F.struct(*self._precedence, *others)).alias("winner")
+        return rows.groupBy(self._key).agg(greatest).select(self._key, "winner.*")
 
 
 class BatchTable:
@@ -138,7 +140,7 @@ class BatchTable:
             finished = self._folder.numbers("batch_id=", f"/trigger={trigger_no}")
             self._is_resuming = False
         if finished:
-            rows = rows.where(f"batch_id NOT IN ({', '.join(map(str, finished))})")
+            rows = rows.where(~F.col("batch_id").isin(finished))
 
         with self._folder.scratch() as draft:
             rows.write.partitionBy("batch_id", "outcome").parquet(str(draft))

@@ -11,19 +11,22 @@ ACCURACIES_DDL = ", ".join(f"{model} double" for model in MODELS)
 LOG_DDL = f"run_id bigint, line_no int, batch_size int, is_valid boolean, {ACCURACIES_DDL}"
 LOG_KEY = ("run_id", "line_no")
 
-_LINE = ",".join([rf"[ \t\r]*+{DECIMAL_NUMBER}[ \t\r]*+"] * len(MODELS))
+_PADDING = " \t\r"
+_LINE = ",".join([rf"[{_PADDING}]*+{DECIMAL_NUMBER}[{_PADDING}]*+"] * len(MODELS))
 
 
 def read_accuracy_lines(lines: DataFrame) -> DataFrame:
     """One typed row per run and line. A line that isn't four numbers from 0 to 1 has none."""
-    numbers = rf"if(payload RLIKE r'^{_LINE}\z', translate(payload, ' \t\r', ''), NULL)"
-    parsed = with_costly_columns(lines, _found=F.from_csv(F.expr(numbers), ACCURACIES_DDL))
-    in_range = " AND ".join(f"_found.{model} BETWEEN 0 AND 1" for model in MODELS)
+    numbers = F.when(F.col("payload").rlike(rf"^{_LINE}\z"), F.translate("payload", _PADDING, ""))
+    found = {model: F.col(f"_found.{model}") for model in MODELS}
+    in_range = (F.least(*found.values()) >= 0) & (F.greatest(*found.values()) <= 1)
     return (
-        parsed.selectExpr(*LOG_KEY, "batch_size", f"({in_range}) IS TRUE AS is_valid", "_found")
-        .selectExpr(
-            "* EXCEPT (_found)",
-            *(f"if(is_valid, _found.{model}, NULL) AS {model}" for model in MODELS),
+        with_costly_columns(lines, _found=F.from_csv(numbers, ACCURACIES_DDL))
+        .select(
+            *LOG_KEY,
+            "batch_size",
+            F.coalesce(in_range, F.lit(False)).alias("is_valid"),
+            *(F.when(in_range, accuracy).alias(model) for model, accuracy in found.items()),
         )
         .distinct()
     )

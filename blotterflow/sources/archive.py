@@ -22,24 +22,19 @@ def read_archive(lines: DataFrame) -> DataFrame:
     A line that doesn't fit has null fields, a ``reason`` and its ``raw_text``. Patterns decide
     that, because the CSV reader forgives unclosed quotes and takes ``NaN`` or ``1d`` for numbers.
     """
-    fits = rf"payload RLIKE r'{_TEXT_FIELDS}{_COORDINATE},{_COORDINATE}\z'"
-    has_all_fields = rf"payload RLIKE r'{_TEXT_FIELDS}{_FIELD},{_FIELD}\z'"
-    finite = " AND ".join(f"{is_finite(f'_record.{field}')} IS NOT FALSE" for field in COORDINATES)
+    payload = F.col("payload")
+    fits = payload.rlike(rf"{_TEXT_FIELDS}{_COORDINATE},{_COORDINATE}\z")
+    has_all_fields = payload.rlike(rf"{_TEXT_FIELDS}{_FIELD},{_FIELD}\z")
     parsed = with_costly_columns(
-        lines.where(f"payload NOT IN ('', '{HEADER}')"),
-        _record=F.from_csv(F.expr(f"if({fits}, payload, NULL)"), LABELLED.ddl, _CSV_OPTIONS),
+        lines.where(~payload.isin("", HEADER)),
+        _record=F.from_csv(F.when(fits, payload), LABELLED.ddl, _CSV_OPTIONS),
     )
-    judged = parsed.selectExpr(
-        "*",
-        f"""CASE
-            WHEN _record IS NOT NULL AND {finite} THEN NULL
-            WHEN {has_all_fields} THEN 'bad_coordinates'
-            ELSE 'bad_fields'
-        END AS reason""",
-    )
-    return judged.selectExpr(
-        "* EXCEPT (payload, _record, reason)",
-        *(f"if(reason IS NULL, _record.{field}, NULL) AS {field}" for field in LABELLED.fields),
-        "reason",
-        "if(reason IS NULL, NULL, payload) AS raw_text",
+    finite_or_empty = F.coalesce(is_finite("_record.x") & is_finite("_record.y"), F.lit(True))
+    is_valid = F.isnotnull("_record") & finite_or_empty
+    reason = F.when(has_all_fields, "bad_coordinates").otherwise("bad_fields")
+    return parsed.select(
+        *lines.drop("payload").columns,
+        *(F.when(is_valid, F.col(f"_record.{field}")).alias(field) for field in LABELLED.fields),
+        F.when(~is_valid, reason).alias("reason"),
+        F.when(~is_valid, payload).alias("raw_text"),
     )

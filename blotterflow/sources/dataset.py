@@ -4,12 +4,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotterflow.models.snapshot import Snapshot
+from blotterflow.models.snapshot import Model, Snapshot
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.features import usable_features
 from blotterflow.schema import LABELLED, MODELS, UNLABELLED, Layout
-from blotterflow.sources.lines import LINES_DDL, Source
-from blotterflow.sources.saved_models import SavedModels
+from blotterflow.sinks.model_store import ModelStore
+from blotterflow.sinks.paths import SharedPath, output_folder
+from blotterflow.sources.lines import LINES_DDL, Source, file_stream, numbered_lines
+from blotterflow.sources.saved_models import ModelSource, ModelTables
 
 SLICE_BYTES = 512 * 2**30
 
@@ -35,11 +37,16 @@ TABLE_SCHEMAS = {
 
 
 class Dataset:
-    """Reads the tables under ``data_dir`` with their declared schemas."""
+    """Reads the tables under ``data_dir`` with their declared schemas.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Saved models and code lists come from those tables too, unless ``model_dir`` names a folder in
+    which a training job has saved its own.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, model_dir: str | None = None):
         self.spark = spark
         self._data_dir = data_dir
+        self._model_folder = None if model_dir is None else SharedPath(spark, model_dir)
 
     def read(self, table: str) -> DataFrame:
         reader = self.spark.read.schema(TABLE_SCHEMAS[table])
@@ -51,7 +58,7 @@ class Dataset:
         A trigger takes all new files, so that batches stay whole. A job that doesn't need that
         asks for the backlog ``in_slices``, and loses one slice of work at most if it fails.
         """
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
+        reader = file_stream(self.spark).schema(TABLE_SCHEMAS[table])
         if in_slices:
             reader = reader.option("maxBytesPerTrigger", SLICE_BYTES)
         # The braces make a pattern, which a file stream accepts for a single file too.
@@ -61,11 +68,13 @@ class Dataset:
         return self.read(f"{layout.source}_lines")
 
     def line_source(self, layout: Layout, in_slices: bool = False) -> Source:
-        return Source(self.stream(f"{layout.source}_lines", in_slices))
+        return numbered_lines(self.stream(f"{layout.source}_lines", in_slices))
 
     @cached_property
     def vocabularies(self) -> Vocabularies:
-        return Vocabularies.from_table(self.read("vocabularies"))
+        if self._model_folder is None:
+            return Vocabularies.from_table(self.read("vocabularies"))
+        return ModelStore(self._model_folder, required=()).newest().vocabularies
 
     def labelled(self) -> DataFrame:
         """``record_id``, ``batch_id``, ``label`` and features of the usable labelled records."""
@@ -75,10 +84,24 @@ class Dataset:
         """``id``, ``batch_id`` and features of the usable unlabelled records."""
         return usable_features(self.read("unlabelled_records"), self.vocabularies, UNLABELLED)
 
-    def saved_models(self, *names: str) -> SavedModels:
-        """The stored versions of the named models, or of all four."""
-        return SavedModels(self.read, self.vocabularies, names or MODELS)
+    def model_tables(self, *names: str) -> ModelTables:
+        """The versions of the named models, or of all four, that are among the stored tables."""
+        return ModelTables(self.read, self.vocabularies, names or MODELS)
+
+    def saved_models(self, *names: str) -> ModelSource:
+        """The versions of the named models, or of all four, from wherever they are kept."""
+        if self._model_folder is None:
+            return self.model_tables(*names)
+        return ModelStore(self._model_folder, names or MODELS)
 
     def snapshot(self, *names: str) -> Snapshot:
         """The newest committed version of the named models, or of all four."""
-        return self.saved_models(*names).newest()
+        return self.saved_models(*names).newest().only(names or MODELS)
+
+    def save_revision(self, base: Snapshot, output_dir: str | None, **revised: Model) -> Snapshot:
+        """Commit a new version of ``base`` to its model folder, or else to the job's output.
+
+        The stored tables are never written to.
+        """
+        folder = self._model_folder or output_folder(self.spark, output_dir) / "models"
+        return ModelStore(folder, list(revised)).publish_revision(base, **revised)

@@ -4,8 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from blotterflow.frames import spread
 
 LINES_DDL = "line_id bigint, batch_id bigint, received_at timestamp_ntz, payload string"
+LINE_ORDER = ("batch_id", "line_id")
 
 DEFAULT_HOST = "localhost"
 DEFAULT_PORT = 6100
@@ -24,13 +29,26 @@ class Source:
     can_replay: bool = True
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated over a week ago."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def numbered_lines(lines: DataFrame) -> Source:
+    """A stream of stored lines, which have their ids and batches already.
+
+    They are compressed, so a single file split can hold seconds of parsing.
+    """
+    return Source(lines, lambda rows, _trigger_no: spread(rows, *LINE_ORDER))
+
+
 def _number_text(text: DataFrame, trigger_no: int) -> DataFrame:
     """Make one batch of a trigger's bare lines. Their ids are unique within that batch."""
-    return text.selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        f"{trigger_no}L AS batch_id",
+    return text.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(trigger_no).cast("bigint").alias("batch_id"),
         "received_at",
-        "value AS payload",
+        F.col("value").alias("payload"),
     )
 
 
@@ -52,7 +70,7 @@ def socket_lines(spark: SparkSession, host: str = DEFAULT_HOST, port: int = DEFA
 
 def folder_lines(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> Source:
     """Lines from the text files that are moved into ``folder``, one batch per trigger."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = file_stream(spark).option("recursiveFileLookup", True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return bare_lines(reader.text(folder))

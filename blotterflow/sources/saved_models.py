@@ -1,5 +1,6 @@
-"""Snapshots that are kept as rows of the tables ``model_versions`` and ``saved_*``."""
+"""Where saved models come from, and the source that keeps them as rows of stored tables."""
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
@@ -7,6 +8,7 @@ from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from blotterflow.errors import NoSavedModels
 from blotterflow.frames import OrderedRows, collect_small, union_all
@@ -32,51 +34,76 @@ _SHARED_COLUMNS = {
 }
 
 
-class SavedModels:
-    """Loads versions of the models in ``names``. Every call looks at the tables afresh."""
+class ModelSource(ABC):
+    """Numbered snapshots of the ``required`` models. Every call looks for new versions."""
+
+    def __init__(self, place: str, required: Sequence[str]):
+        self._place, self._required = place, required
+        self._last_used: Snapshot | None = None
+
+    @abstractmethod
+    def versions(self) -> list[int]:
+        """The committed versions, oldest first."""
+
+    @abstractmethod
+    def load_all(self, versions: Sequence[int]) -> Iterator[Snapshot]:
+        """The given versions in the given order."""
+
+    def committed(self) -> list[int]:
+        """Like :meth:`versions`, but there must be at least one."""
+        versions = self.versions()
+        if not versions:
+            raise NoSavedModels(f"no committed models in {self._place}; train before scoring")
+        return versions
+
+    def load(self, version: int) -> Snapshot:
+        """A committed version. Asking for the same one again does not read it again."""
+        if self._last_used is None or self._last_used.version != version:
+            [snapshot] = self.load_all([version])
+            snapshot.require(self._required)
+            self._last_used = snapshot
+        return self._last_used
+
+    def newest(self) -> Snapshot:
+        return self.load(self.committed()[-1])
+
+    def newest_or_none(self) -> Snapshot | None:
+        versions = self.versions()
+        return self.load(versions[-1]) if versions else None
+
+
+class ModelTables(ModelSource):
+    """The snapshots in the tables ``model_versions`` and ``saved_*``."""
 
     def __init__(
         self, read: Callable[[str], DataFrame], vocabularies: Vocabularies, names: Sequence[str]
     ):
-        self._read, self._names = read, names
-        self.vocabularies = vocabularies
-        self._newest: Snapshot | None = None
+        super().__init__("the table model_versions", names)
+        self._read, self.vocabularies = read, vocabularies
 
-    def versions(self, committed: bool = True) -> dict[int, datetime]:
+    def versions(self) -> list[int]:
+        return list(self.saved_at())
+
+    def saved_at(self, committed: bool = True) -> dict[int, datetime]:
         """When each committed version was saved, or each unfinished one; oldest version first."""
-        versions = self._read("model_versions").where(f"is_committed = {committed}")
+        versions = self._read("model_versions").where(F.col("is_committed") == committed)
         return {row.version_id: row.saved_at for row in OrderedRows(versions, "version_id")}
 
-    def load(self, versions: Sequence[int]) -> Iterator[Snapshot]:
+    def load_all(self, versions: Sequence[int]) -> Iterator[Snapshot]:
         """The given versions in the given order. An unfinished one may lack models or classes."""
         for group in batched(versions, VERSIONS_AT_ONCE):
             found = defaultdict(list)
             for row in self._parameters(group):
                 found[row.version_id, row.model_name].append(row)
             for version in group:
-                names = (name for name in self._names if (version, name) in found)
+                names = (name for name in self._required if (version, name) in found)
                 models = {name: _as_model(name, found[version, name]) for name in names}
                 yield Snapshot(version, self.vocabularies, models)
 
-    def committed(self) -> list[int]:
-        """The committed versions, oldest first, of which there must be at least one."""
-        versions = list(self.versions())
-        if not versions:
-            raise NoSavedModels("model_versions has no committed version; train before scoring")
-        return versions
-
-    def newest(self) -> Snapshot:
-        version = self.committed()[-1]
-        if self._newest is None or self._newest.version != version:
-            [snapshot] = self.load([version])
-            snapshot.require(self._names)
-            self._newest = snapshot
-        return self._newest
-
     def _parameters(self, versions: Sequence[int]) -> list[Row]:
-        tables = sorted({_TABLE_OF[name] for name in self._names})
+        tables = sorted({_TABLE_OF[name] for name in self._required})
         parts = (self._read(table).selectExpr("*", *_SHARED_COLUMNS[table]) for table in tables)
-        wanted = union_all(parts).where(f"version_id IN ({', '.join(map(str, versions))})")
+        wanted = union_all(parts).where(F.col("version_id").isin(*versions))
         return collect_small(wanted.orderBy("code"), "the saved models")
 
 

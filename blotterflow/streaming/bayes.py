@@ -6,7 +6,7 @@ from blotterflow.frames import cached
 from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.moments import Moments
 from blotterflow.models.vocabularies import Vocabularies
-from blotterflow.operators.features import featurize_lines, usable
+from blotterflow.operators.features import usable_in_lines
 from blotterflow.operators.learning_curve import bayes_curve
 from blotterflow.operators.statistics import BatchSummaries
 from blotterflow.schema import LABELLED, STREAM_KEY
@@ -39,7 +39,7 @@ class BayesKeeper(Consumer):
         return self._reached()[0] + 1
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
-        records = usable(featurize_lines(lines, self._vocabularies, LABELLED))
+        records = usable_in_lines(lines, self._vocabularies, LABELLED)
         model, reached = self.model(), self._reached()
         for batch in BatchSummaries(records, self._vocabularies.n_classes):
             position = (trigger_no, batch.batch_id)
@@ -67,4 +67,4 @@ class PrequentialBayes(StreamLearner):
             for point in bayes_curve(BatchSummaries(rows, n_classes), rows, start, test_first=True):
                 line = (point.n_learned, point.n_tested, point.accuracy)
                 self.history.append(point.batch_id, [line])
-                self.publish(point.batch_id, {"nb": point.model_after})
+                self.publish(self.next_snapshot(point.batch_id, {"nb": point.model_after}))

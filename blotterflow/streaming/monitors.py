@@ -1,18 +1,16 @@
 """Consumers that watch a stream without training on it."""
 
-from collections.abc import Iterable
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotterflow.frames import OrderedRows, collect_small, union_all
+from blotterflow.frames import OrderedRows, collect_small
 from blotterflow.models.moments import Moments
 from blotterflow.models.snapshot import Snapshot
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.code_tables import new_codes
-from blotterflow.operators.envelopes import BROKEN_LINE
-from blotterflow.operators.features import featurize_lines, usable, usable_features
+from blotterflow.operators.envelopes import BROKEN_LINE, read_records
+from blotterflow.operators.features import featurize, usable_features, usable_in_lines
 from blotterflow.operators.metrics import accuracies, confusion_counts
 from blotterflow.operators.scoring import decode_categories, predict
 from blotterflow.operators.statistics import feature_summary
@@ -37,7 +35,7 @@ class AccuracyMonitor(Consumer):
         return max(self.history.batch_ids(), default=-1) + 1
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
-        records = usable(featurize_lines(lines, self._snapshot.vocabularies, LABELLED))
+        records = usable_in_lines(lines, self._snapshot.vocabularies, LABELLED)
         scored = predict(records, self._snapshot.scorers(MODELS))
         for batch_id, *line in OrderedRows(accuracies(scored, MODELS, "batch_id"), "batch_id"):
             self.history.append(batch_id, [line])
@@ -65,7 +63,7 @@ class FeatureMonitor(Consumer):
             moments, minima, maxima = self._state_after(logged[-1])
             lines = lines.where(f"batch_id > {logged[-1]}")
 
-        records = usable(featurize_lines(lines, self._vocabularies, LABELLED))
+        records = usable_in_lines(lines, self._vocabularies, LABELLED)
         for batch in OrderedRows(feature_summary(records, "batch_id"), "batch_id"):
             moments += Moments.of_one_group(batch.n_rows, batch.means, batch.variances)
             minima, maxima = np.minimum(minima, batch.minima), np.maximum(maxima, batch.maxima)
@@ -106,12 +104,9 @@ class ConfusionMonitor(Consumer):
         return Source(confusion_counts(scored, CLASSIFIERS))
 
     def consume(self, counts: DataFrame, trigger_no: int) -> None:
-        shares = counts.selectExpr(
-            "model_name",
-            "label AS actual",
-            "prediction AS predicted",
-            "n_rows",
-            "n_rows / sum(n_rows) OVER (PARTITION BY model_name, label) AS share",
+        n_actual = F.sum("n_rows").over(Window.partitionBy("model_name", "label"))
+        shares = counts.withColumn("share", F.col("n_rows") / n_actual).withColumnsRenamed(
+            {"label": "actual", "prediction": "predicted"}
         )
         named = decode_categories(shares, self._snapshot.vocabularies, "actual", "predicted")
         self._table.replace(named)
@@ -123,12 +118,13 @@ class ConfusionMonitor(Consumer):
 
 
 class IntervalAudit(Consumer):
-    """Counts lines and records by the interval in which they arrived.
+    """Counts a stream's lines and records by the interval in which they arrived.
 
     Every trigger stores its own counts and readers add them up. No watermark is needed, so a line
     is counted in its interval however late it is read, and no state grows.
     """
 
+    # Every line gives exactly one row whose record_no is 0 or -1.
     _COUNTS = {
         "n_lines": "record_no <= 0",
         "n_broken": f"reason = '{BROKEN_LINE}'",
@@ -136,38 +132,37 @@ class IntervalAudit(Consumer):
         "n_usable": "reason IS NULL",
     }
 
-    def __init__(self, folder: SharedPath, vocabularies: Vocabularies, interval_seconds: int = 3):
+    def __init__(
+        self,
+        folder: SharedPath,
+        vocabularies: Vocabularies,
+        layout: Layout,
+        interval: str = "3 seconds",
+    ):
         super().__init__(folder)
-        self._vocabularies, self._interval = vocabularies, f"{interval_seconds} seconds"
+        self._vocabularies, self._layout = vocabularies, layout.without_free_text()
+        self._interval = interval
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self._table = AppendTable(
-            folder / "counts", f"source string, interval_start timestamp_ntz, {counts}"
-        )
-
-    def source(self, streams: Iterable[tuple[Layout, DataFrame]]) -> Source:
-        """One stream with the outcome of every record, and of every line that has none."""
-        outcomes = (
-            featurize_lines(lines, self._vocabularies, layout, keep_empty_lines=True).selectExpr(
-                f"'{layout.source}' AS source", "received_at", "record_no", "reason"
-            )
-            for layout, lines in streams
-        )
-        return Source(union_all(outcomes))
+        self._table = AppendTable(folder / "counts", f"interval_start timestamp_ntz, {counts}")
 
     def first_trigger_no(self) -> int:
-        return max(self._table.parts(), default=-1) + 1
+        return self._table.next_part()
 
-    def consume(self, outcomes: DataFrame, trigger_no: int) -> None:
-        counts = outcomes.groupBy("source", F.window("received_at", self._interval)).agg(
-            *(F.expr(f"count_if({holds}) AS {name}") for name, holds in self._COUNTS.items())
+    def consume(self, lines: DataFrame, trigger_no: int) -> None:
+        records = read_records(lines, self._layout, keep_empty_lines=True)
+        counts = (
+            featurize(records, self._vocabularies, self._layout)
+            .groupBy(F.window("received_at", self._interval))
+            .agg(*(F.count_if(F.expr(holds)).alias(name) for name, holds in self._COUNTS.items()))
+            .selectExpr("window.start AS interval_start", *self._COUNTS)
         )
-        rows = counts.selectExpr("source", "window.start AS interval_start", *self._COUNTS)
-        self._table.append(rows, trigger_no)
+        self._table.append(counts, trigger_no)
 
     def totals(self) -> DataFrame:
-        sums = (F.expr(f"sum({name}) AS {name}") for name in self._COUNTS)
-        totals = self._table.read().groupBy("source", "interval_start").agg(*sums)
-        return totals.selectExpr("*", "n_usable = 0 AS is_skipped")
+        """The counts per interval. One without usable records ``is_skipped`` by the models."""
+        sums = (F.sum(name).alias(name) for name in self._COUNTS)
+        totals = self._table.read().groupBy("interval_start").agg(*sums)
+        return totals.withColumn("is_skipped", F.col("n_usable") == 0)
 
 
 class VocabularyKeeper(Consumer):
@@ -186,7 +181,7 @@ class VocabularyKeeper(Consumer):
         )
 
     def first_trigger_no(self) -> int:
-        return self.table.parts()[-1] + 1
+        return self.table.next_part()
 
     def consume(self, records: DataFrame, trigger_no: int) -> None:
         self.table.append(new_codes(records, self.table.read()), trigger_no)

@@ -17,14 +17,11 @@ class LineReceiver(Consumer):
         self.table = AppendTable(folder / "lines", LINES_DDL)
 
     def first_trigger_no(self) -> int:
-        return max(self.table.parts(), default=-1) + 1
+        return self.table.next_part()
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
         self.table.append(lines, trigger_no)
 
-    def n_batches(self) -> int:
-        return len(self.table.parts())
-
     def summary(self) -> DataFrame:
         """Lines, broken lines and records per batch."""
         return count_lines(self.table.read(), "batch_id")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotterflow.sinks.paths import SharedPath
@@ -99,8 +100,8 @@ def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     Every streaming query has a private copy of the session, with its own Python workers to start
     and keep. A union belongs to the session of its first side, which the optimizer then drops.
     """
-    columns = (f"cast(NULL AS {kind}) AS {column}" for column, kind in rows.dtypes)
-    return spark.range(1).where("false").selectExpr(*columns).union(rows)
+    columns = (F.lit(None).cast(kind).alias(column) for column, kind in rows.dtypes)
+    return spark.range(1).where("false").select(*columns).union(rows)
 
 
 def write_stream(

@@ -2,23 +2,22 @@
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotterflow.frames import cached, collect_small, in_parallel, local_if_small
+from blotterflow.frames import cached, collect_small, local_if_small, with_summary
 from blotterflow.functions.codes import constant
-from blotterflow.models.snapshot import Snapshot
 from blotterflow.operators.features import featurize, featurize_lines, rejected, usable
 from blotterflow.operators.ordering import batch_cuts
 from blotterflow.operators.scoring import decode_categories, predict_by_key, predict_categories
 from blotterflow.schema import FEATURES, FEATURES_DDL, MODELS, UNLABELLED
 from blotterflow.sinks.paths import SharedPath
 from blotterflow.sinks.tables import AppendTable, BatchTable, UpsertTable
-from blotterflow.sources.saved_models import SavedModels
+from blotterflow.sources.saved_models import ModelSource, ModelTables
 from blotterflow.streaming.previews import Previews
 from blotterflow.streaming.runner import Consumer
+from blotterflow.threads import in_parallel
 
 _CATEGORIES_DDL = ", ".join(f"{model} string" for model in MODELS)
 PREDICTIONS_DDL = (
@@ -29,11 +28,6 @@ PREDICTIONS_DDL = (
 LineScoring = Callable[[DataFrame], DataFrame]
 
 
-class ModelSource(Protocol):
-    def newest(self) -> Snapshot:
-        """The newest committed snapshot. Raises ``NoSavedModels`` if there is none."""
-
-
 def with_newest_models(models: ModelSource) -> LineScoring:
     """Score lines with whichever version is the newest when they are consumed.
 
@@ -43,14 +37,14 @@ def with_newest_models(models: ModelSource) -> LineScoring:
 
     def score(lines: DataFrame) -> DataFrame:
         snapshot = models.newest()
-        versioned = lines.selectExpr("* EXCEPT (received_at)", f"{snapshot.version}L AS version_id")
-        checked = featurize_lines(versioned, snapshot.vocabularies, UNLABELLED)
-        return predict_categories(checked, snapshot).drop(*FEATURES)
+        checked = featurize_lines(lines.drop("received_at"), snapshot.vocabularies, UNLABELLED)
+        versioned = checked.withColumn("version_id", F.lit(snapshot.version).cast("bigint"))
+        return predict_categories(versioned, snapshot).drop(*FEATURES)
 
     return score
 
 
-def with_models_of_the_time(models: SavedModels) -> LineScoring:
+def with_models_of_the_time(models: ModelTables) -> LineScoring:
     """Score each batch with the highest version that was committed when its last line arrived.
 
     A backlog thus gets the predictions that a live scorer would have made. A batch from before the
@@ -58,18 +52,17 @@ def with_models_of_the_time(models: SavedModels) -> LineScoring:
     """
 
     def score(lines: DataFrame) -> DataFrame:
-        chosen = _versions_by_batch(lines, models.versions())
-        few = local_if_small(chosen)
-        in_use = (chosen if few is None else few).select("version_id").dropna().distinct()
-        versions = [row.version_id for row in collect_small(in_use, "the versions in use")]
-        snapshots = list(models.load(versions))
+        chosen = _versions_by_batch(lines, models.saved_at())
+        chosen = local_if_small(chosen) or chosen
+        in_use = collect_small(chosen.select("version_id").dropna().distinct(), "the versions used")
+        snapshots = list(models.load_all([row.version_id for row in in_use]))
         scorers = {
             name: {snapshot.version: snapshot.models[name].scorer() for snapshot in snapshots}
             for name in MODELS
         }
 
         checked = featurize_lines(lines.drop("received_at"), models.vocabularies, UNLABELLED)
-        versioned = checked.join(chosen if few is None else F.broadcast(few), "batch_id")
+        versioned = with_summary(checked, chosen, "batch_id")
         predicted = predict_by_key(versioned, "version_id", scorers).drop(*FEATURES)
         return decode_categories(predicted, models.vocabularies, *MODELS)
 
@@ -77,13 +70,15 @@ def with_models_of_the_time(models: SavedModels) -> LineScoring:
 
 
 def _versions_by_batch(lines: DataFrame, saved_at: Mapping[int, datetime]) -> DataFrame:
-    saves = [{"id": version, "at": at.isoformat()} for version, at in saved_at.items()]
-    newest_by_then = "array_max(filter(saves, save -> save.at <= closed_at).id)"
+    saves = constant(
+        [{"id": version, "at": at.isoformat()} for version, at in saved_at.items()],
+        "array<struct<id: bigint, at: timestamp_ntz>>",
+    )
+    saved_by_then = F.filter(saves, lambda save: save["at"] <= F.col("closed_at"))
     return (
         lines.groupBy("batch_id")
-        .agg(F.expr("max(received_at) AS closed_at"))
-        .withColumn("saves", constant(saves, "array<struct<id: bigint, at: timestamp_ntz>>"))
-        .selectExpr("batch_id", f"{newest_by_then} AS version_id")
+        .agg(F.max("received_at").alias("closed_at"))
+        .select("batch_id", F.array_max(saved_by_then["id"]).alias("version_id"))
     )
 
 
@@ -118,8 +113,8 @@ class BacklogScorer(StreamScorer):
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
         for last_batch_id in batch_cuts(lines, self.N_RUNS):
-            super().consume(lines.where(f"batch_id <= {last_batch_id}"), trigger_no)
-            lines = lines.where(f"batch_id > {last_batch_id}")
+            super().consume(lines.where(F.col("batch_id") <= last_batch_id), trigger_no)
+            lines = lines.where(F.col("batch_id") > last_batch_id)
         super().consume(lines, trigger_no)
 
 
@@ -146,12 +141,12 @@ class PredictionUpserter(Consumer):
         )
 
     def first_trigger_no(self) -> int:
-        return max(self.rejects.parts(), default=-1) + 1
+        return self.rejects.next_part()
 
     def consume(self, records: DataFrame, trigger_no: int) -> None:
         snapshot = self._models.newest()
-        checked = featurize(records, snapshot.vocabularies, UNLABELLED, missing_id="id IS NULL")
-        with cached(checked):
+        checked = featurize(records, snapshot.vocabularies, UNLABELLED, missing_id=F.isnull("id"))
+        with cached(checked, eager=True):
             predicted = predict_categories(usable(checked), snapshot)
             in_parallel(
                 records.sparkSession,

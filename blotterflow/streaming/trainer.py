@@ -4,18 +4,19 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from blotterflow.errors import BlotterflowError
-from blotterflow.frames import background, cached, in_parallel
+from blotterflow.errors import BadSetting
+from blotterflow.frames import cached
 from blotterflow.models.snapshot import Model, Snapshot, as_classifiers
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.batches import Batch, Batches
 from blotterflow.operators.envelopes import read_records
-from blotterflow.operators.features import featurize, featurize_lines, usable
+from blotterflow.operators.features import featurize, usable_in_lines
 from blotterflow.operators.holdout import mark_exact_holdout
 from blotterflow.operators.learners import Recipe, learn_batch
-from blotterflow.operators.metrics import REPORT_LINE_DDL, confusion_matrices, report_lines
+from blotterflow.operators.scorecards import REPORT_LINE_DDL, confusion_matrices, report_lines
 from blotterflow.schema import FEATURES_DDL, LABELLED, MODELS, STREAM_KEY
 from blotterflow.sinks.batch_log import BatchLog
 from blotterflow.sinks.model_store import ModelStore
@@ -24,6 +25,7 @@ from blotterflow.sinks.tables import BatchTable
 from blotterflow.sources.accuracy_logs import ACCURACIES_DDL
 from blotterflow.streaming.previews import Previews
 from blotterflow.streaming.runner import Consumer
+from blotterflow.threads import background, in_parallel
 
 RECORDS_DDL = f"batch_id bigint, line_id bigint, record_no int, label int, {FEATURES_DDL}"
 
@@ -31,10 +33,10 @@ _log = logging.getLogger(__name__)
 
 
 class StreamLearner(Consumer):
-    """Learns every usable record with the models in ``names``.
+    """Learns every usable record with the models in ``names``, continuing the newest snapshot.
 
-    A snapshot's version is the id of the last batch in it, so the model folder itself says where
-    to resume and which batches are repeats.
+    A snapshot names the last batch in it, so the model folder itself says where to resume and
+    which batches are repeats.
     """
 
     def __init__(
@@ -49,29 +51,31 @@ class StreamLearner(Consumer):
         self.vocabularies, self.recipe = vocabularies, recipe or Recipe()
         self.store = ModelStore(model_folder or folder / "models", names)
         self._learners = self.recipe.learners(*names)
-        self._saved = self.store.newest_or_none()
-        if self._saved is not None and self._saved.vocabularies != vocabularies:
-            raise BlotterflowError("the saved models were trained with other code lists")
+        self._saved = self.store.newest_or_none() or Snapshot(0, vocabularies, dict.fromkeys(names))
+        if self._saved.vocabularies != vocabularies:
+            raise BadSetting("the saved models were trained with other code lists")
 
     def first_trigger_no(self) -> int:
-        return 0 if self._saved is None else self._saved.version + 1
+        last = self._saved.last_batch_id
+        return 0 if last is None else last + 1
 
     def models(self) -> Mapping[str, Model | None]:
         """The models as last saved. Each is None until it has learned something."""
-        return dict.fromkeys(self._learners) if self._saved is None else self._saved.models
+        return self._saved.models
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
         with cached(self.new_records(lines)) as records:
             self.learn(self.recipe.batches(records, STREAM_KEY, self.vocabularies.n_classes))
 
-    def is_learned(self) -> str:
-        """The SQL condition that holds for the batches in the newest snapshot."""
-        return "false" if self._saved is None else f"batch_id <= {self._saved.version}"
+    def is_learned(self) -> Column:
+        """Whether a row's batch is in the newest snapshot."""
+        last = self._saved.last_batch_id
+        return F.lit(False) if last is None else F.col("batch_id") <= last
 
     def new_records(self, lines: DataFrame) -> DataFrame:
         """The usable records of the batches that come after the newest snapshot."""
-        new_lines = lines.where(f"NOT {self.is_learned()}").drop("received_at")
-        return usable(featurize_lines(new_lines, self.vocabularies, LABELLED))
+        new_lines = lines.where(~self.is_learned()).drop("received_at")
+        return usable_in_lines(new_lines, self.vocabularies, LABELLED)
 
     def learn(self, batches: Batches) -> None:
         """Learn the batches in order. Each is concluded while the next one is being learned."""
@@ -84,13 +88,15 @@ class StreamLearner(Consumer):
 
     def conclude(self, batch: Batch, models: Mapping[str, Model | None]) -> None:
         """Do what is left once ``models`` have learned ``batch``."""
-        self.publish(batch.batch_id, models)
+        self.publish(self.next_snapshot(batch.batch_id, models))
 
-    def publish(self, batch_id: int, models: Mapping[str, Model | None]) -> None:
-        snapshot = Snapshot(batch_id, self.vocabularies, models, asdict(self.recipe))
-        if not self.store.publish(snapshot):
-            raise BlotterflowError(f"another trainer has already saved version {batch_id}")
-        self._saved = snapshot
+    def next_snapshot(self, batch_id: int, models: Mapping[str, Model | None]) -> Snapshot:
+        """The version after the newest. Models that this learner doesn't train are carried over."""
+        version, all_models = self._saved.version + 1, {**self._saved.models, **models}
+        return Snapshot(version, self.vocabularies, all_models, asdict(self.recipe), batch_id)
+
+    def publish(self, snapshot: Snapshot) -> None:
+        self._saved = self.store.publish_new(snapshot)
 
 
 class StreamTrainer(StreamLearner):
@@ -127,8 +133,7 @@ class StreamTrainer(StreamLearner):
         checked = featurize(records, self.vocabularies, LABELLED, late_for_batch=self.is_learned())
         batch_ids = self.records.append(checked, trigger_no)
         if batch_ids:
-            stored = self.records.read_batches(RECORDS_DDL, batch_ids)
-            self.train(stored.where(f"NOT {self.is_learned()}"))
+            self.train(self.records.read_batches(RECORDS_DDL, batch_ids).where(~self.is_learned()))
 
     def train(self, records: DataFrame) -> None:
         """Preview, split, learn, test and save whole batches of usable records."""
@@ -148,7 +153,7 @@ class StreamTrainer(StreamLearner):
         sides = (batch.moments.n_rows, batch.n_holdout)
         self.reports.append(batch.batch_id, lines)
         self.history.append(batch.batch_id, [(*sides, *accuracies.values())])
-        self.publish(batch.batch_id, models)
+        super().conclude(batch, models)
         _log.info("batch %d: learned %d, held out %d, %s", batch.batch_id, *sides, accuracies)
 
     def _split(self, records: DataFrame) -> Batches:

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sources.dataset import TABLE_SCHEMAS
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -15,6 +16,11 @@ def _sort_key(row: Sequence) -> list[str]:
     return [f"{value + 0.0:.5e}" if isinstance(value, float) else repr(value) for value in row]
 
 
+def _approximately(value: object) -> object:
+    is_float = isinstance(value, float)
+    return pytest.approx(value, rel=1e-9, abs=1e-10, nan_ok=True) if is_float else value
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows, as often, with floats equal to nine digits."""
     actual = actual.collect() if isinstance(actual, DataFrame) else actual
@@ -22,7 +28,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected, strict=True):
         if found != wanted:
-            assert found == pytest.approx(wanted, rel=1e-9, abs=1e-10, nan_ok=True)
+            assert found == tuple(map(_approximately, wanted))
 
 
 def assert_matches_sql(actual: DataFrame, query: str, data_dir: str) -> None:
@@ -34,3 +40,10 @@ def assert_matches_sql(actual: DataFrame, query: str, data_dir: str) -> None:
         types = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types)
         assert actual.dtypes == list(zip(result.columns, types, strict=True))
         assert_same_rows(actual, result.fetchall())
+
+
+def saved_batches(store: ModelStore) -> list[int]:
+    """The batch after which each version was saved. The versions must count from 1 without gaps."""
+    versions = store.versions()
+    assert versions == list(range(1, len(versions) + 1))
+    return [snapshot.last_batch_id for snapshot in store.load_all(versions)]

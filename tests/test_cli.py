@@ -112,3 +112,8 @@ def test_jobs_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     result = str(tmp_path / "result")
     assert main(["run", "unknown_terms", "--data", odd_dir, "--save", result]) == 0
     assert_same_rows(spark.read.parquet(result), JOBS["unknown_terms"](spark, odd_dir).collect())
+
+
+def test_a_folder_that_a_job_would_ignore_is_refused(odd_dir, capsys):
+    assert main(["run", "calendar_parts", "--data", odd_dir, "--models", "models"]) == 1
+    assert "takes no model folder" in capsys.readouterr().err

@@ -76,6 +76,13 @@ def test_seeding_finds_lone_points_far_from_all_others(spark, tmp_path):
     assert {1e4, 1e7} <= set(by_cluster(clustering.kmeans_seed(spark, data_dir)).x)
 
 
+def test_seeding_finds_a_lone_point_behind_a_large_and_farther_group(spark, tmp_path):
+    random = np.random.default_rng(0)
+    far_off = [town.report(random, x=x) for x in [1e9] * 30 + [1e5]]
+    data_dir = write_reports(tmp_path, [town.report(random) for _ in range(6_000)] + far_off)
+    assert {1e5, 1e9} <= set(by_cluster(clustering.kmeans_seed(spark, data_dir)).x)
+
+
 def test_with_few_distinct_points_all_are_seeds_and_no_count_is_tried(spark, tmp_path):
     random = np.random.default_rng(0)
     reports = [town.report(random) for _ in range(3)]

@@ -23,6 +23,7 @@ N_ROWS = {
     "socket_micro_batch_run": 0,
     "stream_minibatch_kmeans": 0,
     "stream_sgd_hinge": 5,
+    "stream_train_reports": 0,
     "stream_train_restart": 0,
     "table_train": 0,
 }

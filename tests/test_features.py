@@ -71,6 +71,12 @@ def test_code_lists_with_a_gap_are_refused(spark):
         Vocabularies.from_table(code_table)
 
 
+@pytest.mark.parametrize("districts", [(), ("WEST", "WEST")])
+def test_an_empty_or_ambiguous_code_list_is_refused(districts):
+    with pytest.raises(ValueError, match="district list"):
+        Vocabularies(category=("LOST KITE",), weekday=("Monday",), district=districts)
+
+
 def test_a_record_gets_the_first_reason_that_applies(spark):
     faults = [("occurred_at", "?"), ("category", "?"), ("weekday", "?"), ("district", "?")]
     changes = [dict(faults[first:], x=None) for first in range(5)]

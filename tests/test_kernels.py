@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from blotterflow.kernels.scores import DistanceScorer, LinearScorer, likeliest, predictions
 from blotterflow.kernels.sweeps import HingeSGD, PassiveAggressive, ShardSweep
-from blotterflow.kernels.tallies import WeightedDraw
+from blotterflow.kernels.totals import earliest_points
 from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.linear import LinearModel
 from blotterflow.models.moments import Moments
@@ -96,6 +96,15 @@ def test_folding_the_scaling_into_the_weights_keeps_the_predictions():
     assert (model.scorer().predict(brute_force.points(rows)) == scores.argmax(axis=1)).all()
 
 
+def test_scaling_a_raw_model_keeps_its_predictions():
+    rows, random = some_rows(200).assign(year=2020.0), np.random.default_rng(4)
+    weights = random.normal(size=(4, len(FEATURES)))
+    raw = LinearModel(np.arange(4), weights, -2020 * weights[:, -1])
+    scaled, points = raw.rescaled(moments_of(rows)), brute_force.points(rows)
+    assert set(raw.scorer().predict(points)) == {0, 1, 2, 3}
+    assert (scaled.scorer().predict(points) == raw.scorer().predict(points)).all()
+
+
 def test_posteriors_stay_finite_however_low_the_scores_are():
     scorer = GaussianBayes.fit(moments_of(some_rows(50))).scorer()
     for ranking in likeliest(scorer, 5, *[pa.array([0.0, 1e9, 1e200])] * len(FEATURES)).to_pylist():
@@ -111,11 +120,9 @@ def test_missing_features_and_missing_models_predict_null():
 
 def test_draws_follow_squared_distance_and_copies_add_up():
     points = np.outer([0, 1, 1, 1, 1, 2, 4], np.eye(len(FEATURES))[0])
-    firsts = []
+    block, firsts = {"points": points, "row_key": np.arange(len(points))}, []
     for salt in np.random.default_rng(0).integers(2**63, size=1_000):
-        draw = WeightedDraw(5, salt, chosen=points[:1])
-        draw.add({"points": points, "row_key": np.arange(len(points))})
-        drawn = draw.total()[1][:, 0]
+        [(_, drawn, *_)] = earliest_points(5, salt, DistanceScorer([0], points[:1]), [block])
         assert sorted(drawn) == [1, 2, 4]
         firsts.append(drawn[0])
     shares = np.unique(firsts, return_counts=True)[1] / len(firsts)

@@ -6,6 +6,7 @@ import pytest
 from blotterflow.plans import linear
 from blotterflow.sinks.model_store import ModelStore
 from tests import brute_force, town
+from tests.compare import saved_batches
 
 BY_FIXED_RULE = {"sgd": linear.sgd_hinge_update, "pac": linear.passive_aggressive_update}
 FROM_STREAM = {"sgd": linear.stream_sgd_hinge, "pac": linear.stream_passive_aggressive}
@@ -43,8 +44,7 @@ def test_weights_do_not_depend_on_how_the_work_is_divided(spark, tmp_path, monke
     data_dir = town.write_tables(tmp_path, labelled_records=records)
     monkeypatch.setattr("blotterflow.operators.batches.BATCHES_PER_SHUFFLE", 2)
     monkeypatch.setattr("blotterflow.operators.batches.MOST_ROWS_PER_TASK", 1_000)
-    monkeypatch.setattr("blotterflow.operators.passes.BLOCK_ROWS", 300)
-    monkeypatch.setattr("blotterflow.operators.passes.FAN_IN", 2)
+    monkeypatch.setattr("blotterflow.operators.blocks.BLOCK_ROWS", 300)
 
     expected = brute_force.mixed_by_record_id("sgd", brute_force.usable(data_dir), 5)
     weights = as_matrix(linear.sgd_hinge_update(spark, data_dir))
@@ -59,7 +59,7 @@ def test_one_pass_over_the_stream_beats_guessing(spark, data_dir, folder, name):
     assert len(weights) == brute_force.n_classes(data_dir)
     accuracy = np.mean((with_ones(rows) @ weights.T).argmax(axis=1) == rows.label)
     assert accuracy >= 1.5 * brute_force.commonest_share(rows)
-    assert ModelStore(folder / "models", [name]).versions() == sorted(set(rows.batch_id))
+    assert saved_batches(ModelStore(folder / "models", [name])) == sorted(set(rows.batch_id))
 
 
 def test_the_converged_svm_is_as_good_as_long_gradient_descent(spark, data_dir, folder):

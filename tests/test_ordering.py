@@ -2,18 +2,16 @@
 
 import pytest
 
-from blotterflow.errors import TooManyRows
-from blotterflow.frames import OrderedRows, collect_small
 from blotterflow.operators.ordering import batch_cuts, number_rows
 from blotterflow.plans.catalog import JOBS
 from blotterflow.plans.sql import definitions
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql
 
 
 def test_a_large_group_is_numbered_by_several_tasks(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(30_000).selectExpr("if(id < 100, 'small', 'large') AS side", "-id AS rank")
-    numbered = number_rows(rows, "side", ["rank"])
+    numbered = number_rows(rows, ["side"], ["rank"])
 
     assert numbered.where("row_index != rank + if(side = 'small', 99, 29999)").count() == 0
     tasks = numbered.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()
@@ -29,15 +27,6 @@ def test_code_tables_too_long_to_collect_give_the_same_result(spark, odd_dir, mo
     assert_matches_sql(JOBS[name](spark, odd_dir), definitions()[name], odd_dir)
 
 
-def test_a_long_summary_is_streamed_whole_and_never_collected(spark, monkeypatch):
-    monkeypatch.setattr("blotterflow.frames.SMALL_ROWS", 5)
-    summary = spark.range(20).selectExpr("19 - id AS n")
-    assert [row.n for row in OrderedRows(summary, "n")] == list(range(20))
-    with pytest.raises(TooManyRows, match="the summary"):
-        collect_small(summary, "the summary")
-    assert_same_rows(collect_small(summary.where("n < 5"), "the summary"), zip(range(5)))
-
-
 def test_batches_are_cut_into_runs_whatever_their_sizes(spark):
     rows = spark.range(1_000).selectExpr("10 * least(id, 5) AS batch_id")
     assert batch_cuts(rows, n_runs=2) == [20]

@@ -6,7 +6,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from blotterflow.frames import background, local_frame
+from blotterflow.frames import local_frame
 from blotterflow.plans.catalog import JOBS
 from blotterflow.plans.model_frames import snapshot_frame
 from blotterflow.plans.recovery import DyingTrainer, PlannedFailure, stream_train_restart
@@ -19,6 +19,7 @@ from blotterflow.streaming.bayes import BayesKeeper, PrequentialBayes
 from blotterflow.streaming.monitors import AccuracyMonitor, FeatureMonitor
 from blotterflow.streaming.scorer import StreamScorer, with_newest_models
 from blotterflow.streaming.trainer import StreamLearner, StreamTrainer
+from blotterflow.threads import background
 from tests import brute_force, town
 from tests.compare import assert_same_rows
 
@@ -84,7 +85,7 @@ def test_the_drill_really_dies_in_a_save(spark, odd_dir, folder, tmp_path):
     with pytest.raises(PlannedFailure):
         trainer.run(Dataset(spark, odd_dir).line_source(LABELLED))
     assert len(list(tmp_path.glob("models/_draft-*"))) == 1
-    assert ModelStore(folder / "models").newest().version == 2
+    assert ModelStore(folder / "models").newest().last_batch_id == 2
 
 
 @pytest.mark.parametrize(
@@ -135,3 +136,14 @@ def test_no_background_action_follows_a_failed_one(spark):
         for divisor in (1, 2, 0, 4):
             start(lambda number: done.append(1 / number), divisor)
     assert done == [1, 0.5]
+
+
+def test_training_survives_the_loss_of_its_cached_rows(spark, odd_dir, folder):
+    class ForgetfulTrainer(StreamTrainer):
+        def conclude(self, batch, models):
+            spark.catalog.clearCache()
+            super().conclude(batch, models)
+
+    trainer = ForgetfulTrainer(folder, town.VOCABULARIES)
+    trainer.run(Dataset(spark, odd_dir).line_source(LABELLED))
+    assert_same_rows(trainer.history.read(), stream_train(spark, odd_dir).collect())

@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from blotterflow.errors import BlotterflowError
+from blotterflow.errors import BadSetting
 from blotterflow.models.default_codes import DEFAULT_VOCABULARIES
+from blotterflow.operators.learners import Recipe
 from blotterflow.plans import live, training
 from blotterflow.schema import MODELS, STREAM_KEY
 from blotterflow.sinks.model_store import ModelStore
@@ -14,7 +15,7 @@ from blotterflow.sinks.tables import REJECTED
 from blotterflow.sources.dataset import Dataset
 from blotterflow.streaming.trainer import StreamTrainer
 from tests import brute_force
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, saved_batches
 
 
 def with_features(predictions, data_dir):
@@ -48,12 +49,12 @@ def test_every_batch_is_split_tested_reported_and_saved(spark, data_dir, folder)
         assert len(rows) < 5_000 or pooled >= 1.5 * brute_force.commonest_share(rows)
 
     trainer = StreamTrainer(folder, Dataset(spark, data_dir).vocabularies)
-    assert trainer.store.versions() == history.batch_id.tolist()
+    assert saved_batches(trainer.store) == history.batch_id.tolist()
     assert trainer.models()["nb"].moments.n_rows == history.n_train.sum()
     previewed = trainer.previews.read().groupBy("batch_id").count()
     assert_same_rows(previewed, sizes.clip(upper=20).items())
 
-    reports = trainer.reports.read().toPandas()
+    reports = training.stream_train_reports(spark, data_dir, str(folder)).toPandas()
     n_lines = reports.groupby(["batch_id", "model_name"]).size()
     assert set(n_lines) == {brute_force.n_classes(data_dir) + 3}
     micro = reports[reports.name == "micro"][["batch_id", "model_name", "f1"]]
@@ -106,13 +107,23 @@ def test_a_scorer_beside_a_trainer_uses_whole_and_ever_newer_snapshots(spark, da
     predictions = live.concurrent_train_and_score(spark, data_dir, str(folder)).drop("batch_id")
     rows, store = with_features(predictions, data_dir), ModelStore(folder / "models")
 
-    assert store.versions() == sorted(set(brute_force.usable(data_dir, "train_lines").batch_id))
+    assert saved_batches(store) == sorted(set(brute_force.usable(data_dir, "train_lines").batch_id))
     assert rows.sort_values("batch_id").version_id.is_monotonic_increasing
     for version, scored in rows.groupby("version_id"):
         assert_predicted_by(store.load(version), scored)
 
 
+@pytest.mark.parametrize(
+    "setting",
+    [{"holdout_percent": 0}, {"sgd_penalty": 0}, {"seed": -1}, {"n_clusters": 0}],
+    ids=str,
+)
+def test_a_senseless_setting_is_refused_before_any_work(setting):
+    with pytest.raises(BadSetting, match=next(iter(setting))):
+        Recipe(**setting)
+
+
 def test_models_cannot_be_continued_with_other_code_lists(spark, odd_dir, folder):
     ModelStore(folder / "models").publish(Dataset(spark, odd_dir).snapshot())
-    with pytest.raises(BlotterflowError, match="other code lists"):
+    with pytest.raises(BadSetting, match="other code lists"):
         StreamTrainer(folder, DEFAULT_VOCABULARIES)
