@@ -1,4 +1,9 @@
-"""From records to the seven numeric features and the label."""
+"""From records to the seven numeric features and the label.
+
+A live job needs the same expressions for every trigger, so they are built once and kept.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,30 +34,16 @@ def featurize(
     neither. A ``reason`` and ``raw_text`` that the records already have take precedence, and
     ``further_faults`` adds reasons of the caller's own, each with its condition.
     """
-    fields = layout.coded_fields
-    parsed = with_costly_columns(
-        records,
-        _time=wall_clock("occurred_at"),
-        **{f"_{field}": encode(field, vocabularies.terms(field)) for field in fields},
-    )
-
-    faults = {f"bad_{part}": F.isnull(f"_{part}") for part in ("time", *fields)}
-    faults["bad_coordinates"] = F.coalesce(~_has_position(), F.lit(True))
-    reasons = [F.when(applies, name) for name, applies in (faults | further_faults).items()]
+    reason, raw_text = _first_fault(layout), _checked_text(layout)
     if "reason" in records.columns:
-        reason, raw_text = F.coalesce("reason", *reasons), F.col("raw_text")
-    else:
-        reason = F.coalesce(*reasons)
-        raw_text = F.to_json(F.struct("occurred_at", *fields, *COORDINATES))
-
-    whole_numbers = {field: F.col(f"_{field}") for field in ("weekday", "district")}
-    whole_numbers |= calendar_parts("_time")
-    features = {name: number.cast("double").alias(name) for name, number in whole_numbers.items()}
+        reason, raw_text = F.coalesce("reason", reason), F.col("raw_text")
+    for name, applies in further_faults.items():
+        reason = F.coalesce(reason, F.when(applies, name))
+
     replaced = {*layout.sent, "reason", "raw_text"} - {"id"}
-    return parsed.select(
+    return with_costly_columns(records, **_parsed_fields(vocabularies, layout)).select(
         *(column for column in records.columns if column not in replaced),
-        *([F.col("_category").alias("label")] if "category" in fields else []),
-        *(features.get(name, name) for name in FEATURES),
+        *_label_and_features(layout),
         reason.alias("reason"),
         F.when(F.isnotnull(reason), raw_text).alias("raw_text"),
     )
@@ -90,5 +81,36 @@ def standardize(rows: DataFrame, moments: Moments) -> DataFrame:
     return rows.withColumns({name: (F.col(name) - shift) * by for name, shift, by in scales})
 
 
+@cache
+def _parsed_fields(vocabularies: Vocabularies, layout: Layout) -> dict[str, Column]:
+    """The time and the codes, each null where it can't be had. Their names start with ``_``."""
+    codes = {f"_{field}": encode(field, vocabularies.terms(field)) for field in layout.coded_fields}
+    return {"_time": wall_clock("occurred_at"), **codes}
+
+
+@cache
+def _label_and_features(layout: Layout) -> tuple[Column, ...]:
+    numbers = {
+        **{field: F.col(f"_{field}") for field in layout.coded_fields},
+        **{field: F.col(field) for field in COORDINATES},
+        **calendar_parts("_time"),
+    }
+    label = [numbers["category"].alias("label")] if "category" in numbers else []
+    return *label, *(numbers[feature].cast("double").alias(feature) for feature in FEATURES)
+
+
+@cache
+def _first_fault(layout: Layout) -> Column:
+    parts = ("time", *layout.coded_fields)
+    unknown = (F.when(F.isnull(f"_{part}"), f"bad_{part}") for part in parts)
+    return F.coalesce(*unknown, F.when(_has_position(), None).otherwise("bad_coordinates"))
+
+
+@cache
+def _checked_text(layout: Layout) -> Column:
+    return F.to_json(F.struct("occurred_at", *layout.coded_fields, *COORDINATES))
+
+
+@cache
 def _has_position() -> Column:
     return is_finite("x") & is_finite("y")

@@ -1,10 +1,11 @@
 """Aggregates of the features. All combine on the map side, so a huge group costs no more."""
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotterflow.frames import OrderedRows, collect_small
@@ -20,6 +21,11 @@ def feature_summary(rows: DataFrame, *keys: str) -> DataFrame:
 
     A feature that is constant in a group has exactly that mean and a variance of exactly 0.
     """
+    return rows.groupBy(*keys).agg(*_summary_columns())
+
+
+@cache
+def _summary_columns() -> tuple[Column, ...]:
     minima, maxima = [F.min(name) for name in FEATURES], [F.max(name) for name in FEATURES]
     means, variances = [], []
     for feature, lowest, highest in zip(FEATURES, minima, maxima, strict=True):
@@ -27,9 +33,8 @@ def feature_summary(rows: DataFrame, *keys: str) -> DataFrame:
         means.append(F.coalesce(F.when(is_constant, lowest), F.avg(feature)))
         variances.append(F.coalesce(F.when(is_constant, 0.0), F.var_pop(feature)))
     lists = {"means": means, "variances": variances, "minima": minima, "maxima": maxima}
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"), *(F.array(parts).alias(name) for name, parts in lists.items())
-    )
+    columns = (F.array(numbers).alias(name) for name, numbers in lists.items())
+    return F.count("*").alias("n_rows"), *columns
 
 
 def _as_moments(summaries: Iterable[Row], n_classes: int) -> Moments:

@@ -8,10 +8,23 @@ from blotterflow.errors import BlotterflowError
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A live job runs the same dozen short queries on every trigger. These keep their compiled code
+# between triggers, and skip bookkeeping that would take longer than the queries do.
+LIVE_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.enabled": "false",
+}
+
 
 def get_session(app_name: str = "blotterflow") -> SparkSession:
     """The running session or a new one. Master and sizes are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    running = SparkSession.getActiveSession()
+    if running is not None:
+        return running
+    return SparkSession.builder.appName(app_name).config(map=LIVE_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

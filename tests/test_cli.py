@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -117,3 +118,8 @@ def test_jobs_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
 def test_a_folder_that_a_job_would_ignore_is_refused(odd_dir, capsys):
     assert main(["run", "calendar_parts", "--data", odd_dir, "--models", "models"]) == 1
     assert "takes no model folder" in capsys.readouterr().err
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
