@@ -109,18 +109,20 @@ def union_by_source(frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("source"), "*") for name, rows in frames.items())
 
 
-def spread(scan: DataFrame, *order: str) -> DataFrame:
+def spread(scan: DataFrame, run_no: Column | None = None) -> DataFrame:
     """Split up a scan that would leave most cores idle during the costly work that follows it.
 
-    A large table has enough partitions of its own and is not shuffled. With an ``order``,
-    neighbouring rows stay together, so that writing them by batch makes few files.
+    A large table has enough partitions of its own and is not shuffled. Rows are dealt out one by
+    one, or in the runs that share a ``run_no``.
     """
     n_partitions = max(scan.rdd.getNumPartitions(), 1)
     pieces = min(scan.sparkSession.sparkContext.defaultParallelism // n_partitions, _MOST_SPREAD)
     if pieces < _LEAST_SPREAD:
         return scan
     n_tasks = pieces * n_partitions
-    return scan.repartitionByRange(n_tasks, *order) if order else scan.repartition(n_tasks)
+    if run_no is None:
+        return scan.repartition(n_tasks)
+    return scan.repartitionById(n_tasks, F.pmod(run_no, n_tasks).cast("int"))
 
 
 @contextmanager

@@ -1,9 +1,9 @@
 """Lay labelled rows out for learning them one batch after another."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import batched, chain
+from itertools import accumulate, batched, chain
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -27,20 +27,33 @@ class Batch:
     batch_id: int
     moments: Moments
     n_holdout: int
-    _blocks: DataFrame
+    _shared_blocks: DataFrame
+    _first_id: int
+
+    @classmethod
+    def joining(cls, run: Sequence["Batch"]) -> "Batch":
+        """Consecutive batches of one group as a single batch, with the id of the last."""
+        first, last = run[0], run[-1]
+        moments = sum((batch.moments for batch in run[1:]), first.moments)
+        n_holdout = sum(batch.n_holdout for batch in run)
+        return replace(first, batch_id=last.batch_id, moments=moments, n_holdout=n_holdout)
 
     @cached_property
     def training(self) -> DataFrame:
-        return self._blocks.where(f"batch_id = {self.batch_id} AND NOT is_holdout")
+        return self._side("NOT is_holdout")
 
     @cached_property
     def holdout(self) -> DataFrame:
-        return self._blocks.where(f"batch_id = {self.batch_id} AND is_holdout")
+        return self._side("is_holdout")
 
     @property
     def n_classes(self) -> int:
         return len(self.moments.counts)
 
+    def _side(self, condition: str) -> DataFrame:
+        in_batch = f"batch_id BETWEEN {self._first_id} AND {self.batch_id}"
+        return self._shared_blocks.where(f"{in_batch} AND {condition}")
+
 
 class Batches:
     """The batches of ``rows`` by ascending ``batch_id``, without or with an ``is_holdout`` mark.
@@ -66,25 +79,30 @@ class Batches:
     def __iter__(self) -> Iterator[Batch]:
         return chain.from_iterable(self.groups())
 
-    def groups(self) -> Iterator[list[Batch]]:
+    def groups(self, size: int | None = None) -> Iterator[list[Batch]]:
         """The batches in runs that share a shuffle. A run is cached until the next is taken."""
-        for group in batched(self.summaries, BATCHES_PER_SHUFFLE):
+        for group in batched(self.summaries, size or BATCHES_PER_SHUFFLE):
             first, last = group[0].batch_id, group[-1].batch_id
             rows = self._rows.where(F.col("batch_id").between(first, last))
             if self._rows_per_shard is not None:
                 rows = self._sharded(rows, group)
             with cached_blocks(rows, "batch_id", "is_holdout") as blocks:
-                yield [Batch(*summary, blocks) for summary in group]
+                yield [Batch(*summary, blocks, summary.batch_id) for summary in group]
 
     def _sharded(self, rows: DataFrame, group: Sequence[BatchSummary]) -> DataFrame:
+        """The rows with a ``shard``, numbered on from batch to batch and dealt out to the tasks."""
+        batch_ids = F.lit([batch.batch_id for batch in group])
+
+        def by_batch(numbers: list[int]) -> Column:
+            return F.try_element_at(F.map_from_arrays(batch_ids, F.lit(numbers)), "batch_id")
+
         counts = [max(1, ceil(batch.moments.n_rows / self._rows_per_shard)) for batch in group]
-        n_shards = F.map_from_arrays(F.lit([batch.batch_id for batch in group]), F.lit(counts))
+        shard = by_batch([0, *accumulate(counts[:-1])]) + F.pmod("row_key", by_batch(counts))
         n_tasks = _task_count(group, rows.sparkSession.sparkContext.defaultParallelism)
-        task = F.pmod(F.col("shard") + F.hash("batch_id"), n_tasks).cast("int")
         return (
-            rows.withColumn("shard", F.pmod("row_key", F.try_element_at(n_shards, "batch_id")))
-            .repartitionById(n_tasks, task)
-            .sortWithinPartitions("batch_id", "is_holdout", "shard", "row_key")
+            rows.withColumn("shard", shard)
+            .repartitionById(n_tasks, F.pmod("shard", n_tasks).cast("int"))
+            .sortWithinPartitions("shard", "row_key")
         )
 
 

@@ -20,6 +20,9 @@ _CANDIDATES_PER_CENTRE = 4
 _MOST_DRAWS = 8
 _GREEDY_TRIALS = 16
 
+# Squared distances count up to this much, so that sums stay finite for absurd coordinates too.
+_FARTHEST = 1e250
+
 
 def seed_centres(
     blocks: DataFrame, cluster_counts: Sequence[int], seed: int = 0
@@ -71,7 +74,7 @@ def _share_of_cost_left(drawn: np.ndarray, nearness: Scorer) -> float:
     They were drawn in proportion to their cost, so each stands for an equal part of it. Of that
     part, as much remains as the other drawn points leave of its own squared distance.
     """
-    before = -nearness.score_of(drawn, nearness.best(drawn))
+    before = np.minimum(-nearness.score_of(drawn, nearness.best(drawn)), _FARTHEST)
     between = -Clusters.starting_at(drawn).scorer().scores(drawn, slice(None))
     np.fill_diagonal(between, before)
     return float((between.min(axis=1) / before).mean())
@@ -81,11 +84,11 @@ def _choose_spread(candidates: np.ndarray, weights: np.ndarray, k: int, seed: in
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on a model-sized set of weighted points."""
     if len(candidates) <= k:
         return candidates
-    random = np.random.default_rng(seed)
-    chosen, distances, chances = [], np.full(len(candidates), np.inf), weights
+    random, nearness = np.random.default_rng(seed), Clusters.starting_at(candidates).scorer()
+    chosen, distances, chances = [], np.full(len(candidates), _FARTHEST), weights
     while len(chosen) < k:
         trials = random.choice(len(candidates), _GREEDY_TRIALS, p=chances / chances.sum())
-        after = np.minimum(distances, ((candidates[trials, None] - candidates) ** 2).sum(axis=2))
+        after = np.minimum(distances, -nearness.scores(candidates[trials], slice(None)))
         best = (after @ weights).argmin()
         chosen.append(trials[best])
         distances = after[best]

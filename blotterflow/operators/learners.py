@@ -123,6 +123,12 @@ class Recipe:
         }
         return {name: learners[name] for name in names or learners}
 
-    def batches(self, rows: DataFrame, key: Sequence[str], n_classes: int) -> Batches:
-        """The batches of ``rows``, dealt into shards and ordered at random by their ``key``."""
-        return Batches(rows, n_classes, seeded_draw(key, self.seed, "order"), self.rows_per_shard)
+    def batches(
+        self, rows: DataFrame, key: Sequence[str], n_classes: int, sharded: bool = True
+    ) -> Batches:
+        """The batches of ``rows``, dealt into shards and ordered at random by their ``key``.
+
+        Only the linear models need shards, and the shuffle that they take.
+        """
+        row_key = seeded_draw(key, self.seed, "order")
+        return Batches(rows, n_classes, row_key, self.rows_per_shard if sharded else None)

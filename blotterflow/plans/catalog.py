@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from blotterflow.plans import (
+    batch_sizes,
     bayes,
     clustering,
     evaluation,
@@ -29,6 +30,7 @@ _MODULES = (
     scoring,
     evaluation,
     experiments,
+    batch_sizes,
     live,
     recovery,
 )

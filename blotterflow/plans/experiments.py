@@ -1,15 +1,12 @@
 """Jobs that compare models and settings on the holdout that all experiments share."""
 
-import math
-import time
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotterflow.frames import cached, local_frame, spread
+from blotterflow.frames import local_frame
 from blotterflow.kernels.sweeps import HingeSGD, PassiveAggressive
 from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.linear import LinearModel
@@ -17,28 +14,22 @@ from blotterflow.models.moments import Moments
 from blotterflow.models.snapshot import as_classifiers
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.batches import Batches
-from blotterflow.operators.features import standardize, usable_features, usable_in_lines
+from blotterflow.operators.features import standardize, usable_features
 from blotterflow.operators.holdout import keyed_split
 from blotterflow.operators.learners import Recipe, learn_batches
 from blotterflow.operators.mixing import LinearLearner
-from blotterflow.operators.ordering import number_rows
 from blotterflow.operators.scorecards import count_hits
 from blotterflow.operators.statistics import class_moments
-from blotterflow.schema import CLASSIFIERS, LABELLED, STREAM_KEY, TABLE_KEY
+from blotterflow.schema import CLASSIFIERS, CLASSIFIERS_DDL, LABELLED, TABLE_KEY
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import output_folder
 from blotterflow.sources.dataset import Dataset
-from blotterflow.streaming.runner import LIVE_TRAINING
-from blotterflow.streaming.trainer import StreamTrainer
 from blotterflow.threads import in_parallel
 
 _RECIPE = Recipe()
 _RULES = {"sgd": HingeSGD, "pac": PassiveAggressive}
 _LINEAR_EXPONENTS = {"sgd": (-5, -4, -3), "pac": (-2, -1, 0)}
 _SMOOTHING_EXPONENTS = (-9, -6, -4, -2)
-_CUT_COUNTS = (1, 4, 16)
-_TIMED_BATCH_SIZES = (25_000, 50_000, 100_000)
-_CLASSIFIERS_DDL = ", ".join(f"{name} double" for name in CLASSIFIERS)
 
 
 class _Trial:
@@ -95,7 +86,7 @@ def scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         (scaling, hits.n_rows, *(hits.accuracy((scaling, name)) for name in CLASSIFIERS))
         for scaling in ("raw", "standard")
     )
-    return local_frame(spark, rows, f"scaling string, n_holdout bigint, {_CLASSIFIERS_DDL}")
+    return local_frame(spark, rows, f"scaling string, n_holdout bigint, {CLASSIFIERS_DDL}")
 
 
 def encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,75 +154,3 @@ def linear_hyperparameter_search(
     rows = ((*key, hits.n_rows, hits.accuracy(key), key in best.items()) for key in learners)
     ddl = "model_name string, exponent int, n_holdout bigint, accuracy double, is_best boolean"
     return local_frame(spark, rows, ddl)
-
-
-def _in_sequence(rows: DataFrame, *order: str) -> DataFrame:
-    """Number all rows in ``row_index``, so that they can be cut into batches of any size."""
-    return number_rows(rows, [], order).drop("batch_id")
-
-
-def _cut(sequence: DataFrame, batch_size: int) -> DataFrame:
-    return sequence.selectExpr("*", f"row_index DIV {max(batch_size, 1)} AS batch_id")
-
-
-def batch_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the classifiers' final accuracy when the same rows come in 1, 4 or 16 batches."""
-    trial = _Trial(Dataset(spark, data_dir))
-    sequence = _in_sequence(trial.training, "record_id")
-    n_rows, n_classes = sequence.count(), trial.vocabularies.n_classes
-    sizes = {n_cuts: math.ceil(n_rows / n_cuts) for n_cuts in _CUT_COUNTS}
-
-    def learn(batch_size: int) -> dict:
-        batches = _RECIPE.batches(_cut(sequence, batch_size), TABLE_KEY, n_classes)
-        return learn_batches(_RECIPE.learners(*CLASSIFIERS), batches)
-
-    learned = in_parallel(spark, *(partial(learn, size) for size in sizes.values()))
-    models = {
-        (n_cuts, name): model
-        for n_cuts, by_name in zip(sizes, learned, strict=True)
-        for name, model in by_name.items()
-    }
-    hits = count_hits(trial.holdout, as_classifiers(models))
-    rows = (
-        (n_cuts, size, hits.n_rows, *(hits.accuracy((n_cuts, name)) for name in CLASSIFIERS))
-        for n_cuts, size in sizes.items()
-    )
-    ddl = f"n_cuts int, batch_size bigint, n_holdout bigint, {_CLASSIFIERS_DDL}"
-    return local_frame(spark, rows, ddl)
-
-
-def batch_size_timing(
-    spark: SparkSession, data_dir: str, batch_sizes: Sequence[int] = _TIMED_BATCH_SIZES
-) -> DataFrame:
-    """Time the trainer at batch sizes around 50,000 records, against the live interval and limit.
-
-    The labelled stream is parsed once, and that time is charged to the records evenly. For each
-    size a new trainer then splits, learns, tests and saves all of them. It gets the first batch on
-    its own, as from a live trigger, and ``keeps_up`` says whether that fitted in the interval. It
-    is the slowest kind of batch, since it also seeds k-means. The others follow as a backlog.
-    """
-    data, folder = Dataset(spark, data_dir), output_folder(spark, None)
-    lines = spread(data.lines(LABELLED).drop("received_at"))
-    with cached(usable_in_lines(lines, data.vocabularies, LABELLED)) as records:
-        started = time.perf_counter()
-        n_records = records.count()
-        parsing = time.perf_counter() - started
-        sequence = _in_sequence(records, "batch_id", *STREAM_KEY)
-
-    def timing(size: int) -> tuple:
-        trainer = StreamTrainer(folder / f"batch_size={size}", data.vocabularies)
-        batches, started = _cut(sequence, size), time.perf_counter()
-        trainer.train(batches.where("batch_id = 0"))
-        first = time.perf_counter() - started + parsing * size / max(n_records, size)
-        if n_records > size:
-            trainer.train(batches.where("batch_id > 0"))
-        total = time.perf_counter() - started + parsing
-        return size, math.ceil(n_records / size), n_records, first, total
-
-    ddl = "batch_size int, n_batches bigint, n_records bigint, first_batch_seconds double"
-    return local_frame(spark, map(timing, batch_sizes), f"{ddl}, seconds double").selectExpr(
-        "*",
-        "n_records / seconds AS records_per_second",
-        f"first_batch_seconds <= {LIVE_TRAINING.interval} AS keeps_up",
-        f"seconds <= {LIVE_TRAINING.time_limit} AS within_limit",
-    )

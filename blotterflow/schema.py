@@ -14,6 +14,7 @@ FREE_TEXT_FIELDS = ("description", "resolution", "address")
 # Gaussian naive Bayes, hinge SGD and passive-aggressive, then mini-batch k-means.
 CLASSIFIERS = ("nb", "sgd", "pac")
 MODELS = (*CLASSIFIERS, "mbk")
+CLASSIFIERS_DDL = ", ".join(f"{name} double" for name in CLASSIFIERS)
 
 # The columns that identify a record in a stored table and in a stream of lines.
 TABLE_KEY = ("record_id",)

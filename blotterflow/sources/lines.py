@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamReader
 from blotterflow.frames import spread
 
 LINES_DDL = "line_id bigint, batch_id bigint, received_at timestamp_ntz, payload string"
-LINE_ORDER = ("batch_id", "line_id")
 
 DEFAULT_HOST = "localhost"
 DEFAULT_PORT = 6100
 
+_LINES_PER_RUN = 256
+
 
 @dataclass(frozen=True)
 class Source:
@@ -37,9 +38,11 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 def numbered_lines(lines: DataFrame) -> Source:
     """A stream of stored lines, which have their ids and batches already.
 
-    They are compressed, so a single file split can hold seconds of parsing.
+    They are compressed, so a single file split can hold seconds of parsing. A small trigger is
+    therefore spread out, in runs of neighbouring lines so that writing by batch makes few files.
     """
-    return Source(lines, lambda rows, _trigger_no: spread(rows, *LINE_ORDER))
+    run_no = F.expr(f"line_id DIV {_LINES_PER_RUN}")
+    return Source(lines, lambda rows, _trigger_no: spread(rows, run_no))
 
 
 def _number_text(text: DataFrame, trigger_no: int) -> DataFrame:

@@ -16,6 +16,7 @@ from blotterflow.operators.envelopes import read_records
 from blotterflow.operators.features import featurize, usable_in_lines
 from blotterflow.operators.holdout import mark_exact_holdout
 from blotterflow.operators.learners import Recipe, learn_batch
+from blotterflow.operators.mixing import LinearLearner
 from blotterflow.operators.scorecards import REPORT_LINE_DDL, confusion_matrices, report_lines
 from blotterflow.schema import FEATURES_DDL, LABELLED, MODELS, STREAM_KEY
 from blotterflow.sinks.batch_log import BatchLog
@@ -64,8 +65,10 @@ class StreamLearner(Consumer):
         return self._saved.models
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
+        n_classes = self.vocabularies.n_classes
+        sharded = any(isinstance(learner, LinearLearner) for learner in self._learners.values())
         with cached(self.new_records(lines)) as records:
-            self.learn(self.recipe.batches(records, STREAM_KEY, self.vocabularies.n_classes))
+            self.learn(self.recipe.batches(records, STREAM_KEY, n_classes, sharded))
 
     def is_learned(self) -> Column:
         """Whether a row's batch is in the newest snapshot."""

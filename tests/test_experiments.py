@@ -4,8 +4,9 @@ import math
 
 import pytest
 
-from blotterflow.plans import experiments
+from blotterflow.plans import batch_sizes, experiments
 from blotterflow.sinks.model_store import ModelStore
+from blotterflow.streaming.runner import Schedule
 from tests import brute_force
 
 
@@ -44,7 +45,7 @@ def test_raw_and_standardised_features_are_compared(spark, data_dir, sides, good
 
 def test_batch_size_changes_nothing_for_naive_bayes(spark, data_dir, sides, good_accuracy):
     training, holdout = sides
-    found = sorted(experiments.batch_size_comparison(spark, data_dir).collect())
+    found = sorted(batch_sizes.batch_size_comparison(spark, data_dir).collect())
     accuracy = brute_force.bayes_accuracy(training, holdout)
 
     assert [row[:4] for row in found] == [
@@ -70,12 +71,17 @@ def test_the_best_linear_models_are_saved(spark, data_dir, folder, sides, good_a
 
 def test_every_batch_size_is_timed_on_all_records(spark, odd_dir):
     n_records = len(brute_force.usable(odd_dir, "train_lines"))
-    found = experiments.batch_size_timing(spark, odd_dir, batch_sizes=(50, 1_000)).collect()
+    found = batch_sizes.batch_size_timing(spark, odd_dir, batch_sizes=(50, 1_000)).collect()
 
-    assert [row[:3] for row in found] == [
-        (size, math.ceil(n_records / size), n_records) for size in (50, 1_000)
+    assert [row[:4] for row in found] == [
+        (size, math.ceil(n_records / size), n_records, n_records) for size in (50, 1_000)
     ]
     for row in found:
         assert 0 < row.first_batch_seconds <= row.seconds
         assert row.records_per_second == pytest.approx(n_records / row.seconds)
         assert row.keeps_up == (row.first_batch_seconds <= 3)
+
+
+def test_a_timed_trainer_stops_at_the_limit_and_says_how_far_it_got(spark, odd_dir):
+    [row] = batch_sizes.batch_size_timing(spark, odd_dir, (50,), Schedule(3, 0.001)).collect()
+    assert (row.n_done, row.within_limit) == (50, False)

@@ -1,6 +1,7 @@
 """The size checks choose another route for a larger table, and every route gives the same rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotterflow.errors import TooManyRows
 from blotterflow.frames import OrderedRows, collect_grid, collect_small, spread, with_summary
@@ -44,8 +45,6 @@ def test_cells_without_a_row_are_zero(spark):
 def test_only_a_scan_with_few_partitions_is_spread(spark, monkeypatch):
     monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
     wide, narrow = (spark.range(0, 1_000, numPartitions=count) for count in (8, 1))
-    assert spread(wide, "id") is wide
-    pieces = spread(narrow, "id").selectExpr("id", "spark_partition_id() AS piece").toPandas()
-    assert sorted(pieces.id) == list(range(1_000))
-    assert pieces.piece.nunique() == 8
-    assert pieces.sort_values("id").piece.is_monotonic_increasing
+    assert spread(wide) is wide
+    dealt = spread(narrow, F.expr("id DIV 10")).select("id", F.spark_partition_id())
+    assert_same_rows(dealt, [(n, n // 10 % 8) for n in range(1_000)])

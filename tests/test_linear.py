@@ -82,3 +82,8 @@ def test_the_converged_svm_is_as_good_as_long_gradient_descent(spark, data_dir,
     assert result[:, -1] == pytest.approx(objectives(result[:, :-1]), abs=1e-9)
     floor = ModelStore(folder / "models", ["sgd"]).newest().notes["floor"]
     assert result[:, -1].sum() / 1.05 <= floor <= objectives(rival).sum()
+
+
+def test_a_rerun_over_the_stream_gives_the_very_same_weights(spark, sample_dir):
+    first, second = (as_matrix(linear.stream_sgd_hinge(spark, sample_dir)) for _ in range(2))
+    assert (first == second).all()

@@ -14,7 +14,7 @@ from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.tables import REJECTED
 from blotterflow.sources.dataset import Dataset
 from blotterflow.streaming.trainer import StreamTrainer
-from tests import brute_force
+from tests import brute_force, town
 from tests.compare import assert_same_rows, saved_batches
 
 
@@ -71,6 +71,16 @@ def test_models_wait_for_enough_training_rows(spark, odd_dir):
     assert all(None not in row for row in others)
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_absurd_but_finite_coordinates_do_not_stop_the_trainer(spark, tmp_path):
+    random = np.random.default_rng(0)
+    absurd = [town.report(random, x=x) for x in (1e200, 1.7e308, -1.7e308) * 3]
+    usual = town.envelope([town.report(random) for _ in range(91)])
+    lines = town.lines({0: [usual, town.envelope(absurd)], 1: [usual]})
+    history = training.stream_train(spark, town.write_tables(tmp_path, train_lines=lines))
+    assert_same_rows(history.select("batch_id", "n_train"), [(0, 80), (1, 72)])
+
+
 def test_a_backfill_learns_exactly_the_rows_that_it_does_not_return(spark, data_dir, folder):
     rows = brute_force.usable(data_dir)
     found = training.table_train(spark, data_dir, str(folder)).toPandas()
