@@ -43,8 +43,8 @@ def read_records(
 
     ``reason`` is null for a well-formed record: an object whose coordinates are numbers, null or
     absent. A broken line gives one row with ``record_no`` -1, as does an empty envelope if
-    ``keep_empty_lines`` is set. A record's ``raw_text`` may leave out null fields and those that
-    the layout doesn't know, unless ``verbatim`` is set, which costs a second parse.
+    ``keep_empty_lines`` is set. Broken lines and malformed records always have their
+    ``raw_text``. With ``verbatim`` all records do, which costs a second parse.
     """
     carried = lines.drop("payload").columns
     explode = F.posexplode_outer if keep_empty_lines else F.posexplode
@@ -82,7 +82,7 @@ def _record_columns(layout: Layout) -> tuple[Column, ...]:
         .when(F.isnull("_place"), EMPTY_LINE)
         .when(F.isnull(record), MALFORMED_RECORD)
     )
-    member_text = F.coalesce(json_text.member_text(text), F.to_json(record), F.lit("null"))
+    member_text = F.coalesce(json_text.member_text(text), F.when(F.isnull(record), "null"))
     return (
         F.when(~is_broken, F.col("_place")).otherwise(-1).alias("record_no"),
         *(record[name].alias(field) for field, name in layout.wire_names.items()),

@@ -30,13 +30,13 @@ def featurize(
     """Replace the layout's fields by the features and, for labelled records, the ``label``.
 
     Every row is kept, with its ``id`` and any columns outside the layout. A row that can't reach
-    the models has the first ``reason`` that applies, and its ``raw_text``; a usable row has
-    neither. A ``reason`` and ``raw_text`` that the records already have take precedence, and
-    ``further_faults`` adds reasons of the caller's own, each with its condition.
+    the models has the first ``reason`` that applies, and its fields as JSON in ``raw_text``; a
+    usable row has neither. A ``reason`` and ``raw_text`` that the records already have take
+    precedence, and ``further_faults`` adds reasons of the caller's own, each with its condition.
     """
-    reason, raw_text = _first_fault(layout), _checked_text(layout)
+    reason, raw_text = _first_fault(layout), _fields_as_json(layout)
     if "reason" in records.columns:
-        reason, raw_text = F.coalesce("reason", reason), F.col("raw_text")
+        reason, raw_text = F.coalesce("reason", reason), F.coalesce("raw_text", raw_text)
     for name, applies in further_faults.items():
         reason = F.coalesce(reason, F.when(applies, name))
 
@@ -107,8 +107,8 @@ def _first_fault(layout: Layout) -> Column:
 
 
 @cache
-def _checked_text(layout: Layout) -> Column:
-    return F.to_json(F.struct("occurred_at", *layout.coded_fields, *COORDINATES))
+def _fields_as_json(layout: Layout) -> Column:
+    return F.to_json(F.struct(*layout.fields))
 
 
 @cache

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotterflow.frames import local_frame, union_by_source
 from blotterflow.functions.times import CALENDAR_PARTS
 from blotterflow.operators import code_tables, statistics
-from blotterflow.operators.features import featurize, standardize, with_calendar_parts
+from blotterflow.operators.features import standardize, with_calendar_parts
 from blotterflow.operators.holdout import mark_exact_holdout, mark_keyed_holdout
 from blotterflow.operators.metrics import with_every_class
 from blotterflow.operators.ordering import first_rows
@@ -48,8 +48,7 @@ def labelled_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the training table of labels and features by batch, with unusable rows set aside."""
-    data = Dataset(spark, data_dir)
-    checked = featurize(data.read("labelled_records"), data.vocabularies, LABELLED)
+    checked = Dataset(spark, data_dir).checked(LABELLED)
     table = VersionedTable(output_folder(spark, output_dir) / "labelled_features")
     return table.replace_checked(checked, "batch_id")
 
@@ -58,8 +57,7 @@ def unlabelled_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the scoring table of ids and features by batch, with unusable rows set aside."""
-    data = Dataset(spark, data_dir)
-    checked = featurize(data.read("unlabelled_records"), data.vocabularies, UNLABELLED)
+    checked = Dataset(spark, data_dir).checked(UNLABELLED)
     table = VersionedTable(output_folder(spark, output_dir) / "unlabelled_features")
     return table.replace_checked(checked, "batch_id")
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotterflow.operators.features import featurize
 from blotterflow.operators.scoring import (
     decode_categories,
     predict,
@@ -64,8 +63,7 @@ def prediction_table(
     Unusable records go to the table's ``outcome=rejected`` part with a reason.
     """
     data = Dataset(spark, data_dir, model_dir)
-    checked = featurize(data.read("unlabelled_records"), data.vocabularies, UNLABELLED)
-    predicted = predict_categories(checked, data.snapshot()).drop(*FEATURES)
+    predicted = predict_categories(data.checked(UNLABELLED), data.snapshot()).drop(*FEATURES)
     table = VersionedTable(output_folder(spark, output_dir) / "predictions")
     return table.replace_checked(predicted)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotterflow.frames import cached
 from blotterflow.models.snapshot import as_classifiers
-from blotterflow.operators.features import featurize, rejected, usable
+from blotterflow.operators.features import rejected, usable
 from blotterflow.operators.holdout import mark_exact_holdout
 from blotterflow.operators.learners import Recipe, learn_batches
 from blotterflow.operators.scoring import predict
@@ -49,8 +49,7 @@ def stream_train_reports(
 def table_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the four models from stored records, save them, and predict the held-out rows."""
     data, folder, recipe = Dataset(spark, data_dir), output_folder(spark, output_dir), Recipe()
-    records = data.read("labelled_records")
-    with cached(featurize(records, data.vocabularies, LABELLED), eager=True) as checked:
+    with cached(data.checked(LABELLED), eager=True) as checked:
         marked, _ = in_parallel(
             spark,
             lambda: mark_exact_holdout(usable(checked), TABLE_KEY),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotterflow.models.snapshot import Model, Snapshot
 from blotterflow.models.vocabularies import Vocabularies
-from blotterflow.operators.features import usable_features
+from blotterflow.operators.features import featurize, usable_features
 from blotterflow.schema import LABELLED, MODELS, UNLABELLED, Layout
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import SharedPath, output_folder
@@ -34,6 +34,7 @@ TABLE_SCHEMAS = {
     ),
     "saved_centres": "version_id bigint, cluster_no int, centre array<double>, n_rows bigint",
 }
+_RECORD_TABLES = {LABELLED.source: "labelled_records", UNLABELLED.source: "unlabelled_records"}
 
 
 class Dataset:
@@ -76,13 +77,20 @@ class Dataset:
             return Vocabularies.from_table(self.read("vocabularies"))
         return ModelStore(self._model_folder, required=()).newest().vocabularies
 
+    def records(self, layout: Layout) -> DataFrame:
+        return self.read(_RECORD_TABLES[layout.source])
+
+    def checked(self, layout: Layout) -> DataFrame:
+        """Every stored record, with its features or the reason why it has none."""
+        return featurize(self.records(layout), self.vocabularies, layout.without_free_text())
+
     def labelled(self) -> DataFrame:
         """``record_id``, ``batch_id``, ``label`` and features of the usable labelled records."""
-        return usable_features(self.read("labelled_records"), self.vocabularies, LABELLED)
+        return usable_features(self.records(LABELLED), self.vocabularies, LABELLED)
 
     def unlabelled(self) -> DataFrame:
         """``id``, ``batch_id`` and features of the usable unlabelled records."""
-        return usable_features(self.read("unlabelled_records"), self.vocabularies, UNLABELLED)
+        return usable_features(self.records(UNLABELLED), self.vocabularies, UNLABELLED)
 
     def model_tables(self, *names: str) -> ModelTables:
         """The versions of the named models, or of all four, that are among the stored tables."""

@@ -144,8 +144,8 @@ class PredictionUpserter(Consumer):
         return self.rejects.next_part()
 
     def consume(self, records: DataFrame, trigger_no: int) -> None:
-        snapshot = self._models.newest()
-        checked = featurize(records, snapshot.vocabularies, UNLABELLED, missing_id=F.isnull("id"))
+        snapshot, layout = self._models.newest(), UNLABELLED.without_free_text()
+        checked = featurize(records, snapshot.vocabularies, layout, missing_id=F.isnull("id"))
         with cached(checked, eager=True):
             predicted = predict_categories(usable(checked), snapshot)
             in_parallel(

@@ -12,9 +12,10 @@ from blotterflow.operators.envelopes import (
     field_usage,
     read_records,
 )
+from blotterflow.operators.features import featurize_lines, rejected
 from blotterflow.plans.ingest import envelope_explode, labelled_record_scan, stream_quarantine
 from blotterflow.schema import UNLABELLED
-from tests import brute_force
+from tests import brute_force, town
 from tests.compare import assert_same_rows
 
 GOOD = '{"feature0": "7", "feature1": "2020-01-02", "feature5": 1.25, "feature6": -3}'
@@ -107,12 +108,21 @@ def test_members_of_both_streams(spark, data_dir):
     assert with_parsed_json(envelope_explode(spark, data_dir)) == sorted(expected)
 
 
+@pytest.mark.parametrize("verbatim", [False, True])
 @pytest.mark.parametrize("last", [GOOD, "17"])
-def test_a_line_of_fifty_thousand_records(spark, last):
+def test_a_line_of_fifty_thousand_records(spark, last, verbatim):
     line = "{" + "".join(f'"{n}": {GOOD}, ' for n in range(49_999)) + f'"last": {last}}}'
-    records = read_records(as_lines(spark, [line]).repartition(2), UNLABELLED)
-    counts = records.selectExpr("count(raw_text)", "max(record_no)", "count(reason)")
-    assert_same_rows(counts, [(50_000, 49_999, int(last != GOOD))])
+    records = read_records(as_lines(spark, [line]).repartition(2), UNLABELLED, verbatim=verbatim)
+    counts = records.selectExpr("count(*)", "count(raw_text)", "max(record_no)", "count(reason)")
+    n_texts = 50_000 if verbatim or last != GOOD else 0
+    assert_same_rows(counts, [(50_000, n_texts, 49_999, int(last != GOOD))])
+
+
+def test_every_reject_has_its_text(spark):
+    rejects = rejected(featurize_lines(as_lines(spark, PAYLOADS), town.VOCABULARIES, UNLABELLED))
+    texts = {row.raw_text for row in rejects.collect()}
+    assert None not in texts
+    assert {"null", "17", '{"id":"7","occurred_at":"2020-01-02","x":1.25,"y":-3.0}'} <= texts
 
 
 def test_lines_are_counted_whether_or_not_they_hold_records(spark):
