@@ -16,6 +16,8 @@ from blotterflow.plans.catalog import JOBS, purpose, takes
 from blotterflow.session import get_session
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import SharedPath
+from blotterflow.sinks.tables import VersionedTable
+from blotterflow.sources.dataset import TABLE_SCHEMAS
 from blotterflow.sources.lines import DEFAULT_HOST, DEFAULT_PORT, Source, folder_lines, socket_lines
 from blotterflow.streaming.receiver import LineReceiver
 from blotterflow.streaming.runner import CATCH_UP, LIVE_SCORING, LIVE_TRAINING, Schedule
@@ -126,11 +128,15 @@ def stream_settings(spark: SparkSession, options: argparse.Namespace) -> tuple[S
     return socket_lines(spark, *options.socket), schedule
 
 
-def _read_vocabularies(spark: SparkSession, path: str | None) -> Vocabularies:
+def read_vocabularies(spark: SparkSession, path: str | None) -> Vocabularies:
+    """The code lists in a CSV file, in a Parquet table or as last saved by a job."""
     if path is None:
         return DEFAULT_VOCABULARIES
     if path.endswith(".csv"):
         return Vocabularies.from_table(spark.read.csv(path, header=True, escape='"'))
+    fitted = VersionedTable(SharedPath(spark, path))
+    if fitted.version():
+        return Vocabularies.from_table(fitted.read(TABLE_SCHEMAS["vocabularies"]))
     return Vocabularies.from_table(spark.read.parquet(path))
 
 
@@ -139,7 +145,7 @@ def _train(options: argparse.Namespace) -> None:
     spark = get_session()
     trainer = StreamTrainer(
         SharedPath(spark, options.output),
-        _read_vocabularies(spark, options.vocabularies),
+        read_vocabularies(spark, options.vocabularies),
         Recipe(**{name: getattr(options, name) for name in _RECIPE_OPTIONS}),
         SharedPath(spark, options.models),
     )

@@ -46,8 +46,15 @@ class ModelStore(ModelSource):
     def publish_next(
         self, vocabularies: Vocabularies, models: Mapping[str, Model | None], **notes: object
     ) -> Snapshot:
-        """Commit newly trained ``models`` as the version after the newest one."""
-        return self.publish_new(Snapshot(self._next_version(), vocabularies, models, notes))
+        """Commit newly trained ``models`` as the version after the newest one.
+
+        If that one has the same code lists, its other models are carried over, so that training
+        one model does not take the others away from a scorer.
+        """
+        saved = list(self.load_all(self.versions()[-1:]))
+        if saved and saved[0].vocabularies == vocabularies:
+            return self._publish_after(saved[0], models, notes)
+        return self._publish_after(Snapshot(0, vocabularies, {}), models, notes)
 
     def publish_revision(self, base: Snapshot, **revised: Model) -> Snapshot:
         """Commit a new version in which some models of ``base`` are replaced.
@@ -57,16 +64,17 @@ class ModelStore(ModelSource):
         """
         self.publish(base)
         stored = self.load(base.version)
-        models, notes = {**stored.models, **revised}, {**stored.notes, "based_on": base.version}
-        revision = replace(stored, version=self._next_version(), models=models, notes=notes)
-        return self.publish_new(revision)
+        return self._publish_after(stored, revised, {**stored.notes, "based_on": base.version})
 
     def save_unfinished(self, snapshot: Snapshot) -> None:
         """Write a draft without committing it, which is what an interrupted save leaves behind."""
         self._folder.new_draft().write_text(snapshot.to_json())
 
-    def _next_version(self) -> int:
-        return max(self.versions(), default=0) + 1
+    def _publish_after(
+        self, base: Snapshot, models: Mapping[str, Model | None], notes: Mapping[str, object]
+    ) -> Snapshot:
+        version, all_models = max(self.versions(), default=0) + 1, {**base.models, **models}
+        return self.publish_new(replace(base, version=version, models=all_models, notes=notes))
 
 
 def _file_name(version: int) -> str:

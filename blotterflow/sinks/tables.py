@@ -29,7 +29,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back from storage."""
-        self._folder.publish_parquet(f"version={self._current() + 1}", rows, *partition_by)
+        self._folder.publish_parquet(f"version={self.version() + 1}", rows, *partition_by)
         return self.read(rows.schema)
 
     def replace_checked(self, checked: DataFrame, *partition_by: str) -> DataFrame:
@@ -38,9 +38,10 @@ class VersionedTable:
         return stored.where(ACCEPTED).drop("outcome", "reason", "raw_text")
 
     def read(self, schema: StructType | str) -> DataFrame:
-        return (self._folder / f"version={self._current()}").read_parquet(schema)
+        return (self._folder / f"version={self.version()}").read_parquet(schema)
 
-    def _current(self) -> int:
+    def version(self) -> int:
+        """The number of the current content; 0 before there is any."""
         return max(self._folder.numbers("version="), default=0)
 
 
@@ -162,11 +163,18 @@ class BatchTable:
 
     @staticmethod
     def _merge(draft: SharedPath, batch: SharedPath, schema: StructType, trigger_no: int) -> None:
+        """Add a trigger's share of a batch, without the lines that other triggers have stored."""
+        name = f"trigger={trigger_no}"
         earlier_triggers = batch.numbers("trigger=") if batch.exists() else []
-        if not earlier_triggers:
-            draft.move_to(batch / f"trigger={trigger_no}")
-        elif trigger_no not in earlier_triggers:
-            known_lines = batch.read_parquet("line_id bigint").distinct()
-            fresh = draft.read_parquet(schema).join(known_lines, "line_id", "left_anti")
-            if not fresh.isEmpty():
-                batch.publish_parquet(f"trigger={trigger_no}", fresh, "outcome")
+        if trigger_no in earlier_triggers:
+            return
+        if earlier_triggers:
+            new_lines, old_lines = (path.read_parquet("line_id bigint") for path in (draft, batch))
+            lowest, highest = new_lines.agg(F.min("line_id"), F.max("line_id")).first()
+            rivals = old_lines.where(F.col("line_id").between(lowest, highest))
+            if not rivals.isEmpty():
+                fresh = draft.read_parquet(schema).join(rivals.distinct(), "line_id", "left_anti")
+                if not fresh.isEmpty():
+                    batch.publish_parquet(name, fresh, "outcome")
+                return
+        draft.move_to(batch / name)

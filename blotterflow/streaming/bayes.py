@@ -49,7 +49,8 @@ class BayesKeeper(Consumer):
 
     def _reached(self) -> tuple[int, int]:
         newest = self.store.newest_or_none()
-        return (-1, 0) if newest is None else tuple(newest.notes["reached"])
+        notes = {} if newest is None else newest.notes
+        return tuple(notes.get("reached", (-1, 0)))
 
 
 class PrequentialBayes(StreamLearner):

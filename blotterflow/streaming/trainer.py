@@ -127,6 +127,9 @@ class StreamTrainer(StreamLearner):
         self.reports = BatchLog(folder / "reports", f"model_name string, {REPORT_LINE_DDL}")
         self.previews = Previews(folder / "previews", f"label int, {FEATURES_DDL}")
         self.records = BatchTable(folder / "records")
+        # A socket can't resend the batches that were stored but not learned before a failure.
+        last = self._saved.last_batch_id
+        self._left_over = [one for one in self.records.batch_ids() if last is None or one > last]
 
     def first_trigger_no(self) -> int:
         return max(super().first_trigger_no(), max(self.records.batch_ids(), default=-1) + 1)
@@ -134,7 +137,8 @@ class StreamTrainer(StreamLearner):
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
         records = read_records(lines.drop("received_at"), LABELLED)
         checked = featurize(records, self.vocabularies, LABELLED, late_for_batch=self.is_learned())
-        batch_ids = self.records.append(checked, trigger_no)
+        batch_ids = sorted({*self._left_over, *self.records.append(checked, trigger_no)})
+        self._left_over = []
         if batch_ids:
             self.train(self.records.read_batches(RECORDS_DDL, batch_ids).where(~self.is_learned()))
 

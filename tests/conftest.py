@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from blotterflow.session import LIVE_SETTINGS
 from blotterflow.sinks.paths import SharedPath
 from tests import town
 
@@ -24,9 +25,8 @@ def spark():
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _QUICK_START)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.ui.retainedExecutions", "10")
+        .config(map=LIVE_SETTINGS)
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from blotterflow.cli import build_parser, main, stream_settings
+from blotterflow.cli import build_parser, main, read_vocabularies, stream_settings
 from blotterflow.plans.catalog import JOBS
 from blotterflow.plans.live import socket_micro_batch_run
 from blotterflow.schema import LABELLED, UNLABELLED
@@ -115,6 +115,14 @@ def test_jobs_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(result), JOBS["unknown_terms"](spark, odd_dir).collect())
 
 
+def test_the_trainer_takes_the_code_lists_that_were_fitted_last(spark, odd_dir, tmp_path):
+    record = reports(1)[0] | {"record_id": 1, "batch_id": 0}
+    for data_dir in (odd_dir, town.write_tables(tmp_path / "data", labelled_records=[record])):
+        JOBS["fit_vocabularies"](spark, data_dir, str(tmp_path))
+    fitted = read_vocabularies(spark, str(tmp_path / "vocabularies"))
+    assert (fitted.category, fitted.district) == ((record["category"],), (record["district"],))
+
+
 def test_a_folder_that_a_job_would_ignore_is_refused(odd_dir, capsys):
     assert main(["run", "calendar_parts", "--data", odd_dir, "--models", "models"]) == 1
     assert "takes no model folder" in capsys.readouterr().err

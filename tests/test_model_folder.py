@@ -38,6 +38,14 @@ def test_a_job_takes_models_and_code_lists_from_a_folder(
     assert_matches_sql(result, definitions()[name], odd_dir)
 
 
+def test_models_that_are_trained_one_by_one_end_up_in_one_snapshot(spark, odd_dir, folder):
+    for name in ("sgd_hinge_update", "passive_aggressive_update"):
+        JOBS[name](spark, odd_dir, str(folder))
+    predicted = JOBS["linear_predict"](spark, odd_dir, model_dir=str(folder / "models"))
+    n_records = len(brute_force.usable(odd_dir, "unlabelled_records"))
+    assert predicted.dropna(subset=["sgd_code", "pac_code"]).count() == n_records
+
+
 def test_an_empty_model_folder_fails_clearly(spark, odd_dir, tmp_path):
     with pytest.raises(NoSavedModels, match="train before scoring"):
         JOBS["prediction_table"](spark, odd_dir, model_dir=str(tmp_path))

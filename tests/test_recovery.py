@@ -21,7 +21,7 @@ from blotterflow.streaming.scorer import StreamScorer, with_newest_models
 from blotterflow.streaming.trainer import StreamLearner, StreamTrainer
 from blotterflow.threads import background
 from tests import brute_force, town
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, saved_batches
 
 NEED_BATCHES_IN_ORDER = [
     "stream_accuracy_history",
@@ -130,6 +130,17 @@ def test_records_that_miss_their_batch_are_set_aside_and_not_lost(spark, folder)
     assert_same_rows(rejects, [(1, "late_for_batch")] * 5)
 
 
+def test_a_stored_batch_is_learned_after_a_failure_even_if_it_is_not_sent_again(
+    spark, odd_dir, folder
+):
+    lines = Dataset(spark, odd_dir).lines(LABELLED)
+    with pytest.raises(PlannedFailure):
+        DyingTrainer(folder, town.VOCABULARIES, -1).consume(lines.where("batch_id = 1"), 0)
+    restarted = StreamTrainer(folder, town.VOCABULARIES)
+    restarted.consume(lines.where("batch_id = 4"), restarted.first_trigger_no())
+    assert saved_batches(restarted.store) == [1]
+
+
 def test_no_background_action_follows_a_failed_one(spark):
     done = []
     with pytest.raises(ZeroDivisionError), background(spark) as start:

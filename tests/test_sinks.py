@@ -10,7 +10,7 @@ from blotterflow.plans.catalog import JOBS
 from blotterflow.sinks.batch_log import BatchLog
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import output_folder
-from blotterflow.sinks.tables import UpsertTable, VersionedTable
+from blotterflow.sinks.tables import BatchTable, UpsertTable, VersionedTable
 from blotterflow.sources.dataset import Dataset
 from tests import town
 from tests.compare import assert_same_rows
@@ -88,6 +88,15 @@ def test_upserts_keep_the_greatest_row_across_full_copies(spark, folder):
         assert_same_rows(table.read(), best.values())
 
 
+def test_a_batch_that_comes_in_several_triggers_keeps_each_line_once(spark, folder):
+    table = BatchTable(folder)
+    for trigger_no, line_ids in enumerate([[1, 3], [7, 8], [2, 3]]):
+        rows = [(line_id, 0, None) for line_id in line_ids * 2]
+        checked = local_frame(spark, rows, "line_id bigint, batch_id bigint, reason string")
+        assert table.append(checked, trigger_no) == [0]
+    assert_same_rows(table.read("line_id bigint"), zip([1, 2, 3, 7, 8] * 2))
+
+
 def test_a_log_keeps_each_batch_once_with_awkward_values_intact(folder):
     log = BatchLog(folder, "name string, share double")
     lines = [('a "b", c\nd\\', 0.1 + 0.2), (" padded ", 1e-300), (None, None)]
