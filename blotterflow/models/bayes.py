@@ -6,6 +6,7 @@ import numpy as np
 
 from blotterflow.kernels.scores import DistanceScorer, Scorer
 from blotterflow.models.moments import Moments
+from blotterflow.schema import FEATURES
 
 SMOOTHING_SHARE = 1e-4
 _LEAST_SMOOTHING = 1e-12
@@ -33,12 +34,16 @@ class GaussianBayes:
     def variances(self) -> np.ndarray:
         return self.moments.variances + self.smoothing[:, None]
 
-    def scorer(self, uniform_priors: bool = False) -> Scorer | None:
-        """Joint log-likelihoods of the classes seen so far; None before there are any."""
-        seen = self.moments.counts > 0
+    def scorer(self, uniform_priors: bool = False, ignoring: str | None = None) -> Scorer | None:
+        """Joint log-likelihoods of the classes seen so far; None before there are any.
+
+        The features are independent, so ``ignoring`` one of them needs no new fit.
+        """
+        seen, is_used = self.moments.counts > 0, np.array(FEATURES) != ignoring
         if not seen.any():
             return None
         weights = np.ones(seen.sum()) if uniform_priors else self.moments.counts[seen]
-        variances = self.variances[seen]
-        offsets = np.log(weights / weights.sum()) - np.log(2 * np.pi * variances).sum(axis=1) / 2
-        return DistanceScorer(self.codes[seen], self.moments.means[seen], 0.5 / variances, offsets)
+        means, variances = self.moments.means[seen], self.variances[seen]
+        widths = np.log(2 * np.pi * variances[:, is_used]).sum(axis=1)
+        offsets = np.log(weights / weights.sum()) - widths / 2
+        return DistanceScorer(self.codes[seen], means, is_used * 0.5 / variances, offsets)

@@ -17,7 +17,7 @@ from blotterflow.schema import FEATURES
 BATCHES_PER_SHUFFLE = 32
 
 LEAST_ROWS_PER_TASK = 6_000
-MOST_ROWS_PER_TASK = 2_000_000
+MOST_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ class Batches:
 
 
 def _task_count(group: Sequence[BatchSummary], n_cores: int) -> int:
-    """Enough tasks to hold all rows, and one per core if the largest batch has work for each."""
+    """As many cores as the largest batch has work for, in enough full waves to hold all rows."""
     sizes = [batch.moments.n_rows + batch.n_holdout for batch in group]
     n_busy = min(n_cores, ceil(max(sizes) / LEAST_ROWS_PER_TASK))
-    return max(n_busy, ceil(sum(sizes) / MOST_ROWS_PER_TASK))
+    return n_busy * ceil(sum(sizes) / (n_busy * MOST_ROWS_PER_TASK))

@@ -49,6 +49,13 @@ def number_summary(summary: DataFrame, group: str, order: Sequence[str]) -> Data
     return few.withColumn("row_index", _row_number(group, order).cast("bigint") - 1)
 
 
+def equal_ranges(rows: DataFrame, key: str, n_ranges: int) -> Column:
+    """In which of ``n_ranges`` equally wide ranges, counted from 0, a row's whole ``key`` lies."""
+    lowest, highest = (bound or 0 for bound in rows.agg(F.min(key), F.max(key)).first())
+    width = (highest - lowest) // n_ranges + 1
+    return F.expr(f"({key} - ({lowest})) DIV {width}")
+
+
 def batch_cuts(rows: DataFrame, n_runs: int) -> list[int]:
     """The ids after which to cut the batches into at most ``n_runs`` runs of about equal length."""
     shares = [place / n_runs for place in range(1, n_runs)]

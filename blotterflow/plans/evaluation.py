@@ -10,7 +10,7 @@ from blotterflow.functions.codes import decode
 from blotterflow.operators import metrics
 from blotterflow.operators.holdout import sample_about
 from blotterflow.operators.scorecards import count_hits
-from blotterflow.operators.scoring import predict
+from blotterflow.operators.scoring import predict, rank_classes
 from blotterflow.schema import CLASSIFIERS, LABELLED, MODELS, TABLE_KEY
 from blotterflow.sinks.paths import output_folder
 from blotterflow.sources.dataset import Dataset
@@ -63,6 +63,21 @@ def accuracy_by_segment(
     )
 
 
+def nb_calibration(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Check whether naive Bayes is right as often as it claims, in bands of ten percent.
+
+    Where ``mean_probability`` exceeds ``accuracy``, its posteriors should not be taken literally.
+    """
+    data = Dataset(spark, data_dir, model_dir)
+    best = rank_classes(data.labelled(), data.snapshot("nb").scorers()["nb"], n_places=1)
+    band = F.least(F.floor(10 * F.col("probability")), F.lit(9))
+    return best.groupBy((10 * band).cast("int").alias("from_percent")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(metrics.is_correct("class_code").cast("int")).alias("accuracy"),
+    )
+
+
 def snapshot_backtest(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:

@@ -15,12 +15,14 @@ from blotterflow.models.snapshot import as_classifiers
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.batches import Batches
 from blotterflow.operators.features import standardize, usable_features
-from blotterflow.operators.holdout import keyed_split
-from blotterflow.operators.learners import Recipe, learn_batches
+from blotterflow.operators.holdout import keyed_split, mark_keyed_holdout
+from blotterflow.operators.learners import Recipe, learn_batch, learn_batches
+from blotterflow.operators.metrics import accuracies
 from blotterflow.operators.mixing import LinearLearner
-from blotterflow.operators.scorecards import count_hits
+from blotterflow.operators.scorecards import confusion_matrices, count_hits
+from blotterflow.operators.scoring import predict
 from blotterflow.operators.statistics import class_moments
-from blotterflow.schema import CLASSIFIERS, CLASSIFIERS_DDL, LABELLED, TABLE_KEY
+from blotterflow.schema import CLASSIFIERS, CLASSIFIERS_DDL, FEATURES, LABELLED, MODELS, TABLE_KEY
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import output_folder
 from blotterflow.sources.dataset import Dataset
@@ -63,6 +65,37 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_forgetting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each model on every batch's holdout twice: right after that batch, and after the last.
+
+    A negative ``change`` means that later batches have made the model forget that one.
+    """
+    data = Dataset(spark, data_dir)
+    rows, n_classes = mark_keyed_holdout(data.labelled()), data.vocabularies.n_classes
+    models, first_tests = dict.fromkeys(MODELS), []
+    for batch in _RECIPE.batches(rows, TABLE_KEY, n_classes):
+        models = learn_batch(_RECIPE.learners(), models, batch)
+        tested = confusion_matrices(batch.holdout, as_classifiers(models), n_classes)
+        first_tests += [(batch.batch_id, name, counts.trace()) for name, counts in tested.items()]
+
+    at_first = local_frame(spark, first_tests, "batch_id bigint, model_name string, n_first bigint")
+    scored = predict(rows.where("is_holdout"), as_classifiers(models))
+    first_accuracy = F.col("n_first") / F.col("n_rows")
+    return (
+        accuracies(scored, MODELS, "batch_id")
+        .unpivot(["batch_id", "n_rows"], list(MODELS), "model_name", "final_accuracy")
+        .join(at_first, ["batch_id", "model_name"], "left")
+        .select(
+            "batch_id",
+            "model_name",
+            F.col("n_rows").alias("n_holdout"),
+            first_accuracy.alias("first_accuracy"),
+            "final_accuracy",
+            (F.col("final_accuracy") - first_accuracy).alias("change"),
+        )
+    )
+
+
 def scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether scaling helps, by training the classifiers on raw and standardised features."""
     trial = _Trial(Dataset(spark, data_dir))
@@ -106,6 +139,18 @@ def encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("accuracy", F.try_divide("n_correct", "n_holdout"))
 
 
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each feature is worth, by the accuracy that naive Bayes loses without it."""
+    trial = _Trial(Dataset(spark, data_dir))
+    model = GaussianBayes.fit(trial.moments())
+    scorers = {feature: model.scorer(ignoring=feature) for feature in FEATURES}
+    hits = count_hits(trial.holdout, scorers | {"all": model.scorer()})
+    rows = ((name, hits.n_rows, hits.accuracy("all"), hits.accuracy(name)) for name in FEATURES)
+    ddl = "feature string, n_holdout bigint, accuracy_with double, accuracy_without double"
+    gain = F.col("accuracy_with") - F.col("accuracy_without")
+    return local_frame(spark, rows, ddl).withColumn("gain", gain)
+
+
 def nb_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune naive Bayes over smoothing and priors, on accuracy and on mean recall per category.
 

@@ -10,6 +10,7 @@ from blotterflow.operators.features import standardize, with_calendar_parts
 from blotterflow.operators.holdout import mark_exact_holdout, mark_keyed_holdout
 from blotterflow.operators.metrics import with_every_class
 from blotterflow.operators.ordering import first_rows
+from blotterflow.operators.scoring import decode_categories
 from blotterflow.schema import CODED_FIELDS, COORDINATES, FEATURES, LABELLED, TABLE_KEY, UNLABELLED
 from blotterflow.sinks.paths import output_folder
 from blotterflow.sinks.tables import VersionedTable
@@ -88,6 +89,25 @@ def stream_extend_vocabularies(
     return keeper.table.read()
 
 
+def batch_encoding_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how codes would clash if every batch numbered its own categories alphabetically.
+
+    A rare category that one batch lacks shifts the codes of all that follow it, so a model would
+    learn different categories under one label. That is why the code lists are fixed.
+    """
+    data = Dataset(spark, data_dir)
+    counts = data.labelled().groupBy("batch_id", F.col("label").alias("category")).count()
+    own_code = F.row_number().over(Window.partitionBy("batch_id").orderBy("category")) - 1
+    return (
+        decode_categories(counts, data.vocabularies, "category")
+        .withColumn("code", own_code)
+        .groupBy("category", "code")
+        .agg(F.count("*").alias("n_batches"), F.sum("count").alias("n_rows"))
+        .withColumn("n_codes_of_category", F.count("*").over(Window.partitionBy("category")))
+        .withColumn("n_categories_of_code", F.count("*").over(Window.partitionBy("code")))
+    )
+
+
 def standardize_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

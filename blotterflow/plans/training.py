@@ -3,17 +3,20 @@
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotterflow.frames import cached
 from blotterflow.models.snapshot import as_classifiers
 from blotterflow.operators.features import rejected, usable
 from blotterflow.operators.holdout import mark_exact_holdout
 from blotterflow.operators.learners import Recipe, learn_batches
+from blotterflow.operators.ordering import equal_ranges
 from blotterflow.operators.scoring import predict
 from blotterflow.schema import LABELLED, MODELS, STREAM_KEY, TABLE_KEY, UNLABELLED
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import output_folder
 from blotterflow.sinks.tables import VersionedTable
+from blotterflow.sources.archive import read_archive
 from blotterflow.sources.dataset import Dataset
 from blotterflow.streaming.scorer import StreamScorer, with_newest_models
 from blotterflow.streaming.trainer import StreamTrainer
@@ -62,6 +65,23 @@ def table_train(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return predicted.select("record_id", "batch_id", "label", *MODELS)
 
 
+def archive_train(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 8
+) -> DataFrame:
+    """Run the trainer straight on the labelled CSV archive, with no sender in between.
+
+    The lines are cut into ``n_batches`` equal ranges of ids. Returns the accuracy history. Models
+    that ``output_dir`` already holds are continued, so several archives can follow each other.
+    """
+    data = Dataset(spark, data_dir)
+    trainer = StreamTrainer(output_folder(spark, output_dir), data.vocabularies)
+    lines, first_batch_id = data.read("archive_lines"), trainer.first_trigger_no()
+    batch_id = first_batch_id + equal_ranges(lines, "line_id", n_batches)
+    records = read_archive(lines).withColumns({"batch_id": batch_id, "record_no": F.lit(0)})
+    trainer.consume_records(records, trigger_no=first_batch_id)
+    return trainer.history.read()
+
+
 def train_then_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -135,7 +135,10 @@ class StreamTrainer(StreamLearner):
         return max(super().first_trigger_no(), max(self.records.batch_ids(), default=-1) + 1)
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
-        records = read_records(lines.drop("received_at"), LABELLED)
+        self.consume_records(read_records(lines.drop("received_at"), LABELLED), trigger_no)
+
+    def consume_records(self, records: DataFrame, trigger_no: int) -> None:
+        """Check and store typed records, then train on the batches among them that are new."""
         checked = featurize(records, self.vocabularies, LABELLED, late_for_batch=self.is_learned())
         batch_ids = sorted({*self._left_over, *self.records.append(checked, trigger_no)})
         self._left_over = []

@@ -122,19 +122,20 @@ def commonest_share(rows: pd.DataFrame) -> float:
     return rows.label.value_counts(normalize=True).max()
 
 
-def bayes_predictions(training: pd.DataFrame, tested: pd.DataFrame) -> np.ndarray:
+def bayes_predictions(training: pd.DataFrame, tested: pd.DataFrame, omit: str = "") -> np.ndarray:
     smoothing = max(1e-4 * points(training).var(axis=0).max(), 1e-12)
     labels, scores = [], []
     for label, rows in training.groupby("label"):
         means, variances = points(rows).mean(axis=0), points(rows).var(axis=0) + smoothing
         misfit = np.log(2 * np.pi * variances) + (points(tested) - means) ** 2 / variances
+        misfit = misfit[:, [feature != omit for feature in FEATURES]]
         labels.append(label)
         scores.append(np.log(len(rows) / len(training)) - misfit.sum(axis=1) / 2)
     return np.array(labels)[np.argmax(scores, axis=0)]
 
 
-def bayes_accuracy(training: pd.DataFrame, tested: pd.DataFrame) -> float:
-    return np.mean(bayes_predictions(training, tested) == tested.label)
+def bayes_accuracy(training: pd.DataFrame, tested: pd.DataFrame, omit: str = "") -> float:
+    return np.mean(bayes_predictions(training, tested, omit) == tested.label)
 
 
 def sweep(rule: str, rows: pd.DataFrame, weights: np.ndarray, step: int) -> list[np.ndarray]:

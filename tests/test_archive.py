@@ -1,10 +1,15 @@
 """CSV archives and accuracy logs. The damaged lines are made up for the tests."""
 
 import csv
+import io
 import math
 import re
 
+import numpy as np
+
 from blotterflow.plans.ingest import accuracy_log_load, csv_archive_load
+from blotterflow.plans.training import archive_train
+from blotterflow.schema import LABELLED
 from blotterflow.sources.archive import HEADER
 from tests import brute_force, town
 from tests.compare import assert_same_rows
@@ -64,6 +69,22 @@ def test_tricky_lines_are_loaded_or_set_aside_with_their_text(spark, tmp_path):
     )
 
 
+def test_archives_are_learned_in_ranges_of_lines_one_after_another(spark, tmp_path):
+    random, text = np.random.default_rng(0), io.StringIO()
+    reports = [town.report(random) for _ in range(197)] + [town.report(random, district="?")]
+    csv.writer(text).writerows([report[field] for field in LABELLED.fields] for report in reports)
+    payloads = [HEADER, *text.getvalue().splitlines(), "cut,off"]
+    lines = [{"line_id": n, "payload": payload} for n, payload in enumerate(payloads, -50)]
+    data_dir = town.write_tables(tmp_path / "data", archive_lines=lines)
+
+    archive_train(spark, data_dir, str(tmp_path), n_batches=2)
+    history = archive_train(spark, data_dir, str(tmp_path), n_batches=1).collect()
+    assert_same_rows((row[:3] for row in history), [(0, 79, 20), (1, 78, 20), (2, 157, 40)])
+    assert min(row.nb for row in history) >= 0.9
+    rejects = spark.read.parquet(str(tmp_path / "records")).select("reason").dropna()
+    assert_same_rows(rejects, [("bad_district",), ("bad_fields",)] * 2)
+
+
 def test_loading_the_same_runs_again_adds_no_history(spark, odd_dir, tmp_path):
     first = accuracy_log_load(spark, odd_dir, str(tmp_path)).collect()
     assert first

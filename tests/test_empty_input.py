@@ -6,9 +6,11 @@ from blotterflow.errors import NoSavedModels
 from blotterflow.plans.catalog import JOBS
 
 N_ROWS = {
+    "archive_train": 0,
     "batch_size_comparison": 3,
     "cluster_count_search": 0,
     "csv_archive_load": 0,
+    "feature_ablation": 7,
     "feature_quantiles": 0,
     "holdout_split": 0,
     "kmeans_refine": 6,
@@ -17,6 +19,7 @@ N_ROWS = {
     "linear_svm_converge": 5,
     "minibatch_kmeans_update": 6,
     "model_comparison": 5,
+    "model_forgetting": 0,
     "sampled_accuracy": 3,
     "scaling_comparison": 2,
     "sgd_hinge_update": 5,

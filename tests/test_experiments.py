@@ -5,9 +5,11 @@ import math
 import pytest
 
 from blotterflow.plans import batch_sizes, experiments
+from blotterflow.schema import FEATURES, MODELS
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.streaming.runner import Schedule
 from tests import brute_force
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -33,6 +35,31 @@ def test_models_are_ranked_against_the_commonest_category(spark, data_dir, sides
     assert (found.place == found.accuracy.rank(method="min", ascending=False)).all()
 
 
+def test_every_holdout_is_tested_after_its_batch_and_at_the_end(
+    spark, data_dir, sides, good_accuracy
+):
+    training, holdout = sides
+    found = experiments.model_forgetting(spark, data_dir).toPandas()
+
+    expected = []
+    for batch_id, tested in holdout.groupby("batch_id"):
+        first = brute_force.bayes_accuracy(training[training.batch_id <= batch_id], tested)
+        final = brute_force.bayes_accuracy(training, tested)
+        expected.append((batch_id, "nb", len(tested), first, final, final - first))
+    assert_same_rows(found[found.model_name == "nb"].itertuples(index=False), expected)
+    n_correct = (found.final_accuracy * found.n_holdout).groupby(found.model_name).sum()
+    assert n_correct[list(MODELS)].min() >= good_accuracy * len(holdout)
+
+
+def test_each_feature_is_left_out_in_turn(spark, data_dir, sides):
+    whole = brute_force.bayes_accuracy(*sides)
+    reduced = {feature: brute_force.bayes_accuracy(*sides, omit=feature) for feature in FEATURES}
+    assert_same_rows(
+        experiments.feature_ablation(spark, data_dir),
+        [(feature, len(sides[1]), whole, rest, whole - rest) for feature, rest in reduced.items()],
+    )
+
+
 def test_raw_and_standardised_features_are_compared(spark, data_dir, sides, good_accuracy):
     training, holdout = sides
     raw, standard = sorted(experiments.scaling_comparison(spark, data_dir).collect())
