@@ -101,7 +101,7 @@ class Batches:
         n_tasks = _task_count(group, rows.sparkSession.sparkContext.defaultParallelism)
         return (
             rows.withColumn("shard", shard)
-            .repartitionById(n_tasks, F.pmod("shard", n_tasks).cast("int"))
+            .repartition(n_tasks, "shard")
             .sortWithinPartitions("shard", "row_key")
         )
 

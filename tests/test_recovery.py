@@ -149,12 +149,20 @@ def test_no_background_action_follows_a_failed_one(spark):
     assert done == [1, 0.5]
 
 
-def test_training_survives_the_loss_of_its_cached_rows(spark, odd_dir, folder):
-    class ForgetfulTrainer(StreamTrainer):
+def lose_executor_data(spark) -> None:
+    """Drop all cached blocks and shuffle output, as the loss of the only executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().removeRdd(rdd_id)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+def test_training_survives_the_loss_of_an_executor_after_every_batch(spark, odd_dir, folder):
+    class UnluckyTrainer(StreamTrainer):
         def conclude(self, batch, models):
-            spark.catalog.clearCache()
+            lose_executor_data(spark)
             super().conclude(batch, models)
 
-    trainer = ForgetfulTrainer(folder, town.VOCABULARIES)
+    trainer = UnluckyTrainer(folder, town.VOCABULARIES)
     trainer.run(Dataset(spark, odd_dir).line_source(LABELLED))
     assert_same_rows(trainer.history.read(), stream_train(spark, odd_dir).collect())
