@@ -130,7 +130,16 @@ def await_condition(
 
 
 def _await_pause(query: StreamingQuery) -> None:
-    """Give a trigger in progress the chance to finish, so that stopping does not cut it short."""
-    await_condition(query, lambda: not query.status["isTriggerActive"], _GRACE_SECONDS)
+    """Give the trigger in progress the chance to finish, but not those of a backlog behind it."""
+
+    def last_finished() -> int | None:
+        progress = query.lastProgress
+        return None if progress is None else progress.batchId
+
+    def has_finished() -> bool:
+        return not query.status["isTriggerActive"] or last_finished() != finished_before
+
+    finished_before = last_finished()
+    await_condition(query, has_finished, _GRACE_SECONDS)
     if query.exception() is not None:
         raise query.exception()

@@ -10,21 +10,21 @@ from tests import town
 
 pytest.register_assert_rewrite("tests.compare")
 
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_JVM_OPTIONS = "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark():
     """One session for all tests, in a zone with summer time to show that no job depends on it.
 
-    The jobs are many and tiny, so the JVM is set up for quick starts rather than peak speed.
+    The jobs are many and tiny, so the JVM gets room to keep all the code that they generate.
     """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config(map=LIVE_SETTINGS)
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.ui.enabled", "false")

@@ -1,6 +1,7 @@
 """The commands, run on a watched folder. The socket source is checked as far as its settings."""
 
 import os
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -96,6 +97,32 @@ def test_a_receiver_stops_at_its_time_limit(spark, folder, tmp_path):
     assert_same_rows(LineReceiver(folder).summary(), [(0, 2, 1, 3)])
 
 
+def test_a_backlog_does_not_outlast_the_time_limit_and_is_resumed(spark, folder, tmp_path):
+    class SlowReceiver(LineReceiver):
+        def consume(self, lines, trigger_no):
+            time.sleep(1)
+            super().consume(lines, trigger_no)
+
+    for count in range(6):
+        send(tmp_path / "inbox", town.envelope(reports(count)))
+    source = folder_lines(spark, str(tmp_path / "inbox"), files_per_trigger=1)
+    SlowReceiver(folder).run(source, Schedule(interval=0.1, time_limit=1))
+    assert len(LineReceiver(folder).table.parts()) < 6
+
+    LineReceiver(folder).run(source)
+    assert_same_rows(LineReceiver(folder).summary(), [(n, 1, 0, n) for n in range(6)])
+
+
+def test_a_file_that_is_moved_in_with_an_old_date_is_not_skipped(spark, folder, tmp_path):
+    send(tmp_path / "inbox", "{}")
+    source = folder_lines(spark, str(tmp_path / "inbox"))
+    LineReceiver(folder).run(source)
+    send(tmp_path / "inbox", "{}", "{}")
+    os.utime(tmp_path / "inbox" / "1.jsonl", (1_000_000_000,) * 2)
+    LineReceiver(folder).run(source)
+    assert_same_rows(LineReceiver(folder).summary(), [(0, 1, 0, 0), (1, 2, 0, 0)])
+
+
 def test_every_stored_line_of_both_streams_is_received(spark, data_dir):
     expected = []
     for source in ("train", "score"):

@@ -15,6 +15,7 @@ from blotterflow.schema import FEATURES, LABELLED
 from tests import brute_force, town
 from tests.compare import assert_same_rows
 
+# Eight readable times, then damaged ones. All are made up for the test.
 TIMES = [
     *("2020-02-29", "2020-02-29 23:59", "2020-02-29T00:00:59", "  2020-12-31 01:02:03.4 "),
     *("2021-03-14 02:30:00", "0001-01-01", "1582-10-10", "9999-12-31 23:59:59.999999"),
