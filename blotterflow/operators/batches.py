@@ -86,7 +86,7 @@ class Batches:
             rows = self._rows.where(F.col("batch_id").between(first, last))
             if self._rows_per_shard is not None:
                 rows = self._sharded(rows, group)
-            with cached_blocks(rows, "batch_id", "is_holdout") as blocks:
+            with cached_blocks(rows, "batch_id", "is_holdout", eager=True) as blocks:
                 yield [Batch(*summary, blocks, summary.batch_id) for summary in group]
 
     def _sharded(self, rows: DataFrame, group: Sequence[BatchSummary]) -> DataFrame:

@@ -4,7 +4,7 @@ Handing a row to Python costs far more than the arithmetic on it. A block is a s
 a list per column, so that cost is paid once, and a pass gets each block as ready-made arrays.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
 
@@ -16,11 +16,14 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from blotterflow.frames import cached
 from blotterflow.kernels.blocks import Block, Columns, pack, unpack
+from blotterflow.schema import FEATURES
 
 BLOCK_ROWS = 50_000
 
 
-def cached_blocks(rows: DataFrame, *keys: str) -> AbstractContextManager[DataFrame]:
+def cached_blocks(
+    rows: DataFrame, *keys: str, eager: bool = False
+) -> AbstractContextManager[DataFrame]:
     """Cache ``rows`` in blocks with equal ``keys``, keeping their partitions and their order.
 
     Every pass starts from the same blocks, so lineage does not grow, and Spark rebuilds those of a
@@ -30,13 +33,19 @@ def cached_blocks(rows: DataFrame, *keys: str) -> AbstractContextManager[DataFra
         field if field.name in keys else StructField(field.name, ArrayType(field.dataType, False))
         for field in rows.schema
     ]
-    return cached(rows.mapInArrow(partial(pack, keys, BLOCK_ROWS), StructType(fields)), eager=True)
+    return cached(rows.mapInArrow(partial(pack, keys, BLOCK_ROWS), StructType(fields)), eager)
 
 
 def map_blocks(
-    blocks: DataFrame, summarize: Callable[[Iterable[Block]], Iterable[Columns]], ddl: str
+    blocks: DataFrame,
+    summarize: Callable[[Iterable[Block]], Iterable[Columns]],
+    ddl: str,
+    reads: Sequence[str] = (),
 ) -> DataFrame:
-    """Reduce each partition's blocks to a few rows of partial totals, for Spark to aggregate."""
+    """Reduce each partition's blocks to a few rows of partial totals, for Spark to aggregate.
+
+    ``summarize`` gets the features and the other columns that it ``reads``.
+    """
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
@@ -44,4 +53,4 @@ def map_blocks(
         for columns in summarize(unpack(batches)):
             yield pa.record_batch(list(np.broadcast_arrays(*columns)), arrow_schema)
 
-    return blocks.mapInArrow(partial_totals, schema)
+    return blocks.selectExpr(*reads, *FEATURES).mapInArrow(partial_totals, schema)

@@ -56,9 +56,10 @@ def _draw_points(
     """Up to ``size`` distinct points. Copies of a point add to its chances but take one place."""
     earliest = (
         map_blocks(
-            blocks.select("row_key", *FEATURES),
+            blocks,
             partial(earliest_points, size, salt, nearness),
             f"wait double, {FEATURES_DDL}",
+            reads=["row_key"],
         )
         .groupBy(*FEATURES)
         .agg(F.min("wait").alias("wait"))
@@ -106,9 +107,10 @@ def assign(
     if not models:
         return []
     cells = map_blocks(
-        blocks.select("label", *FEATURES) if n_classes else blocks.select(*FEATURES),
+        blocks,
         partial(cluster_cells, [model.scorer() for model in models], n_classes or 1),
         f"model_no int, centre_no int, label int, n_rows bigint, inertia double, {FEATURES_DDL}",
+        reads=["label"] if n_classes else [],
     )
     n_centres = [len(model.centres) for model in models]
     sizes = {"model_no": len(models), "centre_no": max(n_centres), "label": n_classes or 1}

@@ -18,7 +18,7 @@ from blotterflow.models.linear import LinearModel
 from blotterflow.models.moments import Moments
 from blotterflow.operators.batches import Batch
 from blotterflow.operators.blocks import map_blocks
-from blotterflow.schema import FEATURES, WEIGHTS, WEIGHTS_DDL
+from blotterflow.schema import WEIGHTS, WEIGHTS_DDL
 
 
 @dataclass(frozen=True)
@@ -59,9 +59,10 @@ def sweep_batch(
         return {}
     starts = {name: learners[name].starting_point(models[name], batch) for name in learners}
     partials = map_blocks(
-        batch.training.select("shard", "label", *FEATURES),
+        batch.training,
         partial(swept_weights, [learners[name].sweep(start) for name, start in starts.items()]),
         f"model_no int, class_code int, longest_shard bigint, {WEIGHTS_DDL}",
+        reads=["shard", "label"],
     )
     sizes = {"model_no": len(learners), "class_code": batch.n_classes}
     totals = partials.groupBy(*sizes).agg(F.max("longest_shard"), *map(F.sum, WEIGHTS))

@@ -18,7 +18,6 @@ from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.blocks import map_blocks
 from blotterflow.operators.metrics import MEASURES, is_correct
 from blotterflow.operators.scoring import predict
-from blotterflow.schema import FEATURES
 
 REPORT_LINE_DDL = (
     "class_code int, name string, support bigint, n_predicted bigint,"
@@ -79,9 +78,10 @@ def confusion_matrices(
     """Counts by label and prediction, from one pass, for each scorer that is not None."""
     tested = {name: scorer for name, scorer in scorers.items() if scorer is not None}
     cells = map_blocks(
-        blocks.select("label", *FEATURES),
+        blocks,
         partial(confusion_cells, list(tested.values()), n_classes),
         "model_no int, label int, prediction int, n_rows bigint",
+        reads=["label"],
     )
     sizes = {"model_no": len(tested), "label": n_classes, "prediction": n_classes}
     counts = collect_grid(cells.groupBy(*sizes).sum("n_rows"), sizes)

@@ -108,6 +108,7 @@ def _mean_terms(
         blocks,
         partial(hinge_cells, codes, search.trial, search.widths),
         "problem int, term int, amount double",
+        reads=["label"],
     )
     sizes = {"problem": len(codes), "term": 2 + (2 + n_inputs) * n_inputs}
     means = collect_grid(cells.groupBy(*sizes).sum("amount"), sizes)[..., 0] / n_rows
