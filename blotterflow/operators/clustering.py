@@ -1,4 +1,4 @@
-"""Seeding, refining and judging k-means centres over all rows."""
+"""Seeding, refining and evaluating k-means centres over all rows."""
 
 from collections.abc import Sequence
 from dataclasses import replace

@@ -1,4 +1,4 @@
-"""Jobs that fit, apply and judge the k-means model. All work on unscaled features."""
+"""Jobs that fit, apply and evaluate the k-means model. All work on unscaled features."""
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
@@ -103,7 +103,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
 
 def cluster_profile(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Judge each saved cluster on labelled records: size, tightness, commonest category, purity."""
+    """Evaluate each saved cluster on labelled records: size, tightness, top category and purity."""
     data = Dataset(spark, data_dir, model_dir)
     profile = profile_clusters(data.labelled(), data.snapshot("mbk").models["mbk"])
     named = decode_categories(profile, data.vocabularies, "top_label")
