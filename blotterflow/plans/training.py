@@ -75,6 +75,7 @@ def archive_train(
     """
     data = Dataset(spark, data_dir)
     trainer = StreamTrainer(output_folder(spark, output_dir), data.vocabularies)
+    trainer.require_own_numbering()
     lines, first_batch_id = data.read("archive_lines"), trainer.first_trigger_no()
     batch_id = first_batch_id + equal_ranges(lines, "line_id", n_batches)
     records = read_archive(lines).withColumns({"batch_id": batch_id, "record_no": F.lit(0)})

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blotterflow.errors import BadSetting
 from blotterflow.sinks.paths import SharedPath
 from blotterflow.sources.lines import Source
 
+_CHECKPOINT = "checkpoint"
 _GRACE_SECONDS = 60
 _POLL_SECONDS = 0.1
 
@@ -67,8 +69,7 @@ class Consumer:
     @contextmanager
     def running(self, source: Source, schedule: Schedule) -> Iterator[StreamingQuery]:
         """Consume ``source`` in the background for the length of a block."""
-        name = "checkpoint" if source.can_replay else f"checkpoint-{uuid.uuid4().hex}"
-        checkpoint = self.folder / name
+        checkpoint = self._checkpoint_for(source)
         checkpoint.publish_text("first_trigger_no", str(self.first_trigger_no()))
         first = int((checkpoint / "first_trigger_no").read_text())
         failures = []
@@ -93,6 +94,21 @@ class Consumer:
         finally:
             query.stop()
 
+    def _checkpoint_for(self, source: Source) -> SharedPath:
+        """The folder's lasting checkpoint, or a new one for a source that cannot be resumed."""
+        if source.can_replay:
+            return self.folder / _CHECKPOINT
+        self.require_own_numbering()
+        return self.folder / f"checkpoint-{uuid.uuid4().hex}"
+
+    def require_own_numbering(self) -> None:
+        """Fail if a resumable stream already numbers the triggers in this folder.
+
+        On resuming, it would take output under its next numbers for its own, and skip that input.
+        """
+        if (self.folder / _CHECKPOINT).exists():
+            raise BadSetting(f"{self.folder} belongs to another source; choose a new output folder")
+
 
 def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     """A trigger's rows as a DataFrame of ``spark``.
@@ -110,7 +126,7 @@ def write_stream(
     """Append a stream to a table with Spark's exactly-once file sink, and read the table back."""
     table = folder / "table"
     writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
-    query = schedule.start(writer.option("path", str(table)), folder / "checkpoint")
+    query = schedule.start(writer.option("path", str(table)), folder / _CHECKPOINT)
     try:
         query.awaitTermination(schedule.time_limit)
         _await_pause(query)

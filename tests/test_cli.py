@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from blotterflow.cli import build_parser, main, read_vocabularies, stream_settings
+from blotterflow.errors import BadSetting
 from blotterflow.plans.catalog import JOBS
 from blotterflow.plans.live import socket_micro_batch_run
 from blotterflow.schema import LABELLED, UNLABELLED
@@ -123,6 +124,17 @@ def test_a_file_that_is_moved_in_with_an_old_date_is_not_skipped(spark, folder,
     assert_same_rows(LineReceiver(folder).summary(), [(0, 1, 0, 0), (1, 2, 0, 0)])
 
 
+def test_a_source_that_cannot_resend_never_reuses_a_batch_number(spark, folder, tmp_path):
+    send(tmp_path / "inbox", "{}")
+    resumable = folder_lines(spark, str(tmp_path / "inbox"))
+    like_a_socket = replace(resumable, can_replay=False)
+    for source in (like_a_socket, like_a_socket, resumable):
+        LineReceiver(folder).run(source)
+    assert LineReceiver(folder).table.parts() == [0, 1, 2]
+    with pytest.raises(BadSetting, match="another source"):
+        LineReceiver(folder).run(like_a_socket)
+
+
 def test_every_stored_line_of_both_streams_is_received(spark, data_dir):
     expected = []
     for source in ("train", "score"):
