@@ -26,6 +26,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, for readers and writers that don't go through Hadoop."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
