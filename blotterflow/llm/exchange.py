@@ -113,7 +113,7 @@ def joining_gains(
     in_row, in_column = _x_log_x(bigrams + after) - now, _x_log_x(bigrams + before[:, None]) - now
     within = _x_log_x(bigrams.diagonal() + after + before + to_itself) - now.diagonal()
     across = in_row.sum(axis=1) + in_column.sum(axis=0) - in_row.diagonal() - in_column.diagonal()
-    sizes = bigrams.sum(axis=1)
+    sizes = bigrams.sum(axis=1) + before
     return within + across - 2 * (_x_log_x(sizes + after.sum() + to_itself) - _x_log_x(sizes))
 
 
