@@ -15,12 +15,14 @@ def union_find(links: DataFrame, work: Workspace, forest: DataFrame | None = Non
     halves in two passes, and no task ever holds a component.
     """
     forest = links.limit(0).toDF("node", "root") if forest is None else forest
+    n_links, most_nodes = None, forest.count()
     while True:
-        links, n_links = work.counted_table(_between_roots(links, forest))
+        links, n_links = work.counted_table(_between_roots(links, forest), most_rows=n_links)
         if not n_links:
             return forest
+        most_nodes += n_links
         hooks = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
-        forest = _compress(forest.unionByName(hooks), work)
+        forest = _compress(work.table(forest.unionByName(hooks), most_nodes), most_nodes, work)
 
 
 def with_root(rows: DataFrame, forest: DataFrame, node: str, name: str) -> DataFrame:
@@ -36,11 +38,11 @@ def _between_roots(links: DataFrame, forest: DataFrame) -> DataFrame:
     return roots.where("a != b").select(*ends).distinct()
 
 
-def _compress(forest: DataFrame, work: Workspace) -> DataFrame:
-    """Point every node at its root, halving all paths in each step."""
+def _compress(forest: DataFrame, most_nodes: int, work: Workspace) -> DataFrame:
+    """Point every node at its root, cutting all paths to a third in each step."""
     while True:
-        jumped = with_root(forest, forest, "root", "above")
-        jumped, n_moved = work.counted_table(jumped, F.col("above") != F.col("root"))
+        jumped = with_root(with_root(forest, forest, "root", "root"), forest, "root", "above")
+        jumped, n_moved = work.counted_table(jumped, F.col("above") != F.col("root"), most_nodes)
         forest = jumped.select("node", F.col("above").alias("root"))
         if not n_moved:
             return forest

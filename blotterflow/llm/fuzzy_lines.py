@@ -5,7 +5,6 @@ it share a bucket, and are linked if their exact Jaccard similarity reaches the
 connected component of lines, only the first occurrence stays.
 """
 
-import hashlib
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -20,7 +19,6 @@ from blotterflow.llm.corpus import DOC_KEY, Corpus
 from blotterflow.llm.workspace import Workspace, lasting_table, scratch
 
 _BYTES_PER_CHARACTER = 4
-_LOW_31_BITS = 2**31 - 1
 _SKETCH_WORDS = 16
 _LINES_PER_BLOCK = 512
 
@@ -81,9 +79,14 @@ def line_components(lines: DataFrame, settings: LineSettings, work: Workspace) -
     near copies in linear time. Then the pairs of a bucket that still lie in different components
     are compared, so the components are those that comparing all of its pairs would give.
     """
-    members = _bucket_members(lines, settings, work)
-    suspects = lines.join(members.select("line_id").distinct().hint("shuffle_hash"), "line_id")
-    texts = work.table(suspects.select("line_id", "line").dropDuplicates(["line_id"]))
+    members, n_members = _bucket_members(lines, settings, work)
+    suspects = lines.join(members.select("line_id").hint("shuffle_hash"), "line_id", "left_semi")
+    texts = work.table(
+        suspects.groupBy("line_id").agg(F.first("line").alias("line"), F.count("*").alias("n_copies"))
+    )
+    commonest = F.max(F.struct("n_copies", "line_id"))["line_id"].alias("leader")
+    leaders = work.table(members.join(texts, "line_id").groupBy("bucket").agg(commonest), n_members)
+    members, texts = members.join(leaders, "bucket"), texts.drop("n_copies")
     to_leaders = members.where("line_id != leader").select("line_id", "leader").toDF("a", "b")
     forest = union_find(_verified(to_leaders, texts, settings), work)
     undecided = _pairs_across_components(members, forest, texts, settings, work)
@@ -100,60 +103,57 @@ def _wide(line: str) -> Column:
     return F.encode(line, "UTF-32")
 
 
-def _shingle_starts(wide: str, settings: LineSettings) -> Column:
+def _shingle_starts(wide: Column, settings: LineSettings) -> Column:
     last = F.greatest(F.length(wide) - _BYTES_PER_CHARACTER * settings.shingle_chars + 1, F.lit(1))
     return F.sequence(F.lit(1), last, F.lit(_BYTES_PER_CHARACTER))
 
 
-def _shingle_hash(wide: str, start: Column, settings: LineSettings) -> Column:
+def _shingle_hash(wide: Column, start: Column, settings: LineSettings) -> Column:
     return F.xxhash64(F.substring(wide, start, _BYTES_PER_CHARACTER * settings.shingle_chars))
 
 
-def _shingle_set(wide: str, settings: LineSettings) -> Column:
-    starts = _shingle_starts(wide, settings)
-    return F.array_distinct(F.transform(starts, lambda at: _shingle_hash(wide, at, settings)))
+def _shingles(line: str, settings: LineSettings) -> Column:
+    """The hashes of all shingles of a line, repeats included."""
 
+    def hashes(wide: Column) -> Column:
+        starts = _shingle_starts(wide, settings)
+        return F.transform(starts, lambda start: _shingle_hash(wide, start, settings))
 
-def _multiplier(band: int) -> int:
-    """An odd 31-bit number. Multiplying by it permutes the 31-bit numbers."""
-    return int.from_bytes(hashlib.sha256(f"band {band}".encode()).digest()[:4]) & _LOW_31_BITS | 1
+    # Spark copies a binary column each time it is read, but not the argument of a lambda.
+    return F.transform(F.array(_wide(line)), hashes)[0]
 
 
 def _band_keys(distinct: DataFrame, settings: LineSettings) -> DataFrame:
-    """``line_id``, ``n_copies`` and the ``buckets`` of each line, one per band.
+    """``line_id`` and the ``buckets`` of each line, one per band.
 
-    A shingle's hash assigns it to one row of the bands, where it is permuted once per band. That
-    costs ``n_bands`` minima per shingle instead of ``n_bands * band_rows``. The input is already
-    partitioned by line, so shingles are never shuffled.
+    A shingle's hash assigns it to one row of the bands, and each band permutes the hashes by XOR
+    with a mask of its own. That costs ``n_bands`` minima per shingle instead of one for every row
+    of every band. The input is already partitioned by line, so shingles are never shuffled.
     """
-    bands = range(settings.n_bands)
+    bands, wide = range(settings.n_bands), F.col("wide")
     shingles = (
         distinct.withColumn("wide", _wide("line"))
-        .select("*", F.explode_outer(_shingle_starts("wide", settings)).alias("start"))
-        .select("line_id", "n_copies", _shingle_hash("wide", F.col("start"), settings).alias("hash"))
+        .select("*", F.explode_outer(_shingle_starts(wide, settings)).alias("start"))
+        .select("line_id", _shingle_hash(wide, F.col("start"), settings).alias("hash"))
     )
-    row = F.shiftright(F.col("hash").bitwiseAND(_LOW_31_BITS) * settings.band_rows, 31)
-    value = F.shiftrightunsigned("hash", 33)
-    minima = shingles.groupBy("line_id", "n_copies", row.alias("row")).agg(
-        *(F.min((value * _multiplier(b)).bitwiseAND(_LOW_31_BITS)).alias(f"min_{b}") for b in bands)
+    masks = (2**64 * band // settings.n_bands - 2**63 for band in bands)
+    minima = shingles.groupBy("line_id", F.pmod("hash", settings.band_rows)).agg(
+        *(F.min(F.col("hash").bitwiseXOR(mask)).alias(f"min_{b}") for b, mask in enumerate(masks))
     )
-    buckets = (F.bit_xor(F.xxhash64(F.lit(band), "row", f"min_{band}")) for band in bands)
-    return minima.groupBy("line_id", "n_copies").agg(F.array(*buckets).alias("buckets"))
+    buckets = (F.bit_xor(F.xxhash64(F.lit(band), f"min_{band}")) for band in bands)
+    return minima.groupBy("line_id").agg(F.array(*buckets).alias("buckets"))
 
 
-def _bucket_members(lines: DataFrame, settings: LineSettings, work: Workspace) -> DataFrame:
-    """``bucket``, ``line_id`` and the bucket's ``leader``, for buckets of two lines or more."""
-    distinct = lines.groupBy("line_id").agg(
-        F.first("line").alias("line"), F.count("*").alias("n_copies")
-    )
+def _bucket_members(
+    lines: DataFrame, settings: LineSettings, work: Workspace
+) -> tuple[DataFrame, int]:
+    """Store and count ``bucket`` and ``line_id`` for the buckets of two distinct lines or more."""
+    distinct = lines.select("line_id", "line").dropDuplicates(["line_id"])
     with scratch(lines.sparkSession) as passing:
         signed = passing.table(_band_keys(distinct, settings))
-        entries = signed.select("line_id", "n_copies", F.explode_outer("buckets").alias("bucket"))
+        entries = signed.select("line_id", F.explode_outer("buckets").alias("bucket"))
         shared = passing.table(entries.groupBy("bucket").count().where("count > 1").drop("count"))
-        members = passing.table(entries.join(shared.hint("shuffle_hash"), "bucket"))
-        commonest = F.max(F.struct("n_copies", "line_id"))["line_id"]
-        leaders = passing.table(members.groupBy("bucket").agg(commonest.alias("leader")))
-        return work.table(members.join(leaders, "bucket").drop("n_copies"))
+        return work.counted_table(entries.join(shared.hint("shuffle_hash"), "bucket"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
@@ -161,13 +161,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> Dat
     pairs = pairs.distinct()
     for side in "ab":
         pairs = pairs.join(texts.toDF(side, f"line_{side}"), side)
-    wide = pairs.withColumns({f"wide_{side}": _wide(f"line_{side}") for side in "ab"})
-    sets = with_costly_columns(
-        wide, set_a=_shingle_set("wide_a", settings), set_b=_shingle_set("wide_b", settings)
-    )
-    common = with_costly_columns(sets, n_common=F.size(F.array_intersect("set_a", "set_b")))
-    jaccard = F.col("n_common") / (F.size("set_a") + F.size("set_b") - F.col("n_common"))
-    return common.where(jaccard >= settings.threshold).select("a", "b")
+    sets = {f"set_{side}": _shingles(f"line_{side}", settings) for side in "ab"}
+    jaccard = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
+    return with_costly_columns(pairs, **sets).where(jaccard >= settings.threshold).select("a", "b")
 
 
 def _pairs_across_components(
@@ -179,7 +175,7 @@ def _pairs_across_components(
     cut into blocks, and these outsiders are sent to every block.
     """
     rooted = with_root(members.where("line_id != leader"), forest, "line_id", "root")
-    rooted = work.table(
+    rooted, n_members = work.counted_table(
         with_root(rooted, forest, "leader", "leader_root").select(
             "bucket", "line_id", "root", (F.col("root") != F.col("leader_root")).alias("outside")
         )
@@ -188,7 +184,8 @@ def _pairs_across_components(
         rooted.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.bool_or("outside").alias("is_mixed"))
         .where("is_mixed AND size > 1")
-        .select("bucket", F.ceil(F.col("size") / _LINES_PER_BLOCK).alias("n_blocks"))
+        .select("bucket", F.ceil(F.col("size") / _LINES_PER_BLOCK).alias("n_blocks")),
+        n_members,
     )
     undecided = rooted.join(mixed, "bucket")
     sketches = work.table(_sketches(texts.join(undecided, "line_id", "left_semi"), settings))
@@ -216,9 +213,8 @@ def _sketches(texts: DataFrame, settings: LineSettings) -> DataFrame:
     Two bitmaps differ in no more bits than the lines do in shingles (Sandes et al., 2020), which
     rules out most dissimilar pairs and never a similar one.
     """
-    shingles = texts.withColumn("wide", _wide("line")).select(
-        "line_id", F.explode_outer(_shingle_set("wide", settings)).alias("hash")
-    )
+    distinct = F.array_distinct(_shingles("line", settings))
+    shingles = texts.select("line_id", F.explode_outer(distinct).alias("hash"))
     word = F.pmod(F.shiftright("hash", 6), _SKETCH_WORDS)
     bit = F.expr("shiftleft(1L, int(hash & 63))")
     parities = (

@@ -13,6 +13,7 @@ from blotterflow.session import shared_folder
 from blotterflow.sinks.paths import SharedPath, output_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_PER_FILE = 200_000
 
 
 class Workspace:
@@ -21,9 +22,14 @@ class Workspace:
     def __init__(self, folder: SharedPath):
         self._folder = folder
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and read them back. The shuffle files that made them are released."""
+    def table(self, rows: DataFrame, most_rows: int | None = None) -> DataFrame:
+        """Write ``rows`` and read them back. The shuffle files that made them are released.
+
+        A bound on the number of narrow rows keeps a small table from becoming many tiny files.
+        """
         spark, path = rows.sparkSession, str(self._folder / uuid.uuid4().hex)
+        if most_rows is not None:
+            rows = rows.coalesce(most_rows // _ROWS_PER_FILE + 1)
         before = spark.conf.get(_RELEASE_SHUFFLES)
         spark.conf.set(_RELEASE_SHUFFLES, "true")
         try:
@@ -32,11 +38,13 @@ class Workspace:
             spark.conf.set(_RELEASE_SHUFFLES, before)
         return spark.read.schema(rows.schema).parquet(path)
 
-    def counted_table(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    def counted_table(
+        self, rows: DataFrame, where: Column | None = None, most_rows: int | None = None
+    ) -> tuple[DataFrame, int]:
         """Like ``table``, also counting the rows, or those that meet a condition, on the way."""
         seen = Observation()
         count = F.count("*") if where is None else F.count_if(where)
-        return self.table(rows.observe(seen, count.alias("n"))), seen.get["n"]
+        return self.table(rows.observe(seen, count.alias("n")), most_rows), seen.get["n"]
 
 
 @contextmanager
