@@ -1,6 +1,8 @@
 """Strict reading of JSON text, built on Spark's more forgiving ``from_json``."""
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +16,9 @@ _STRICT = {
 # from_json hands back an object's members as text, and loses two distinctions on the way: a
 # string that holds JSON looks like an object, and a number beyond the range of a double turns
 # into the string "Infinity". A Unicode noncharacter after the sender's own spelling keeps them.
-_MARK = "\ufdd0"
+# Where the sender has used that character, or the escape itself, the escape is put before it.
+_MARK, _ESCAPE = "\ufdd0", "\ufdd1"
+_SENDERS_MARK = rf"((?<!\\)(?:\\\\)*+)([{_MARK}{_ESCAPE}]|\\u(?i:fdd[01]))"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_SCALAR = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")|-?(\d)[\d.eE+-]*+'
@@ -30,8 +34,9 @@ def typed_members(text: Column, types: Mapping[str, str]) -> Column:
 
 def raw_members(text: Column) -> Column:
     """Like :func:`typed_members` for values of any type. See :func:`member_text`."""
-    marked = _replaced(text, {'"{': '"{' + _MARK, "Infinity": "Infinity" + _MARK})
-    is_ambiguous = text.contains('"{') | text.contains("Infinity")
+    escaped = F.regexp_replace(text, _SENDERS_MARK, f"$1{_ESCAPE}$2")
+    marked = _replaced(escaped, {'"{': '"{' + _MARK, "Infinity": "Infinity" + _MARK})
+    is_ambiguous = _contains_any(text, '"{', "Infinity", _MARK, _ESCAPE, r"\uf", r"\uF")
     return _members(F.when(is_ambiguous, marked).otherwise(text), "string", seal=F.xxhash64(text))
 
 
@@ -43,8 +48,8 @@ def is_object(member: Column) -> Column:
 def member_text(member: Column) -> Column:
     """A key or value from :func:`raw_members`, with the meaning that its sender gave it."""
     with_numbers = F.regexp_replace(member, '"(-?)Infinity"', "$11e999")
-    restored = _replaced(with_numbers, {"{" + _MARK: "{", "Infinity" + _MARK: "Infinity"})
-    return F.when(member.contains("Infinity") | member.contains(_MARK), restored).otherwise(member)
+    restored = F.regexp_replace(with_numbers, f"{_ESCAPE}(.)|{_MARK}", "$1")
+    return F.when(_contains_any(member, "Infinity", _MARK, _ESCAPE), restored).otherwise(member)
 
 
 def member_record(member: Column, types: Mapping[str, str]) -> Column:
@@ -130,6 +135,10 @@ def _members(text: Column, kind: str, seal: Column) -> Column:
     return _parse(sealed, f"array<map<string, {kind}>>", if_sealed)
 
 
+def _contains_any(text: Column, *parts: str) -> Column:
+    return reduce(or_, map(text.contains, parts))
+
+
 def _replaced(text: Column, replacements: Mapping[str, str]) -> Column:
     for old, new in replacements.items():
         text = F.replace(text, F.lit(old), F.lit(new))

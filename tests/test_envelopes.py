@@ -27,6 +27,8 @@ RECORDS = [
     r'{"feature0": "\u00e9\ud83d\ude00 \"q\" \\ \n", "feature\u0031": "escaped name"}',
     '{"feature0": "", "feature4": "{not an object", "feature2": "Infinity", "feature5": null}',
     '{"Feature5": "wrong case", "extra": {"feature5": "nested"}, "feature6": 1E2}',
+    '{"feature0": "{\ufdd0", "feature2": "a{\ufdd0\ufdd1 Infinity\ufdd0", "feature3": "\ufdd1"}',
+    r'{"feature0": "\u007b\uFDD0", "feature2": "\\ufdd0 \\\ufdd0\ufdd0", "feature3": "\ufdd1\n"}',
     '{"feature5": 1e999, "feature6": -1e999}',
     '{"feature5": "overruled", "feature5": 2, "feature0": "first", "feature0": null}',
     '{"feature5": 2, "feature5": "overrules"}',
