@@ -23,3 +23,15 @@ class TooManyRows(BlotterflowError):
 
 class VersionTaken(BlotterflowError):
     """Two jobs are writing to the same model folder."""
+
+
+class NotFinite(BlotterflowError):
+    """Huge feature values have driven a model's numbers out of the range of a double."""
+
+
+class NotConverged(BlotterflowError):
+    """A solver has stopped making progress before it could prove its result."""
+
+
+class NothingUsable(BlotterflowError):
+    """Input came, but none of it could reach the models."""

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from blotterflow.errors import NotFinite
 from blotterflow.kernels.scores import DistanceScorer, Scorer
 from blotterflow.models.moments import Moments
 from blotterflow.schema import FEATURES
@@ -25,7 +26,10 @@ class GaussianBayes:
         """Smooth by a share of the largest feature variance over all rows in ``moments``.
 
         As that looks at every row learned so far, the model does not depend on batch cuts.
+        Raises ``NotFinite`` if a variance has overflowed, since no class would have a score.
         """
+        if boundless := ", ".join(np.array(FEATURES)[moments.boundless_features()]):
+            raise NotFinite(f"naive Bayes cannot be fitted: the variance of {boundless} overflows")
         smoothing = max(smoothing_share * moments.pooled().variances.max(), _LEAST_SMOOTHING)
         n_classes = len(moments.counts)
         return cls(np.arange(n_classes), moments, np.full(n_classes, smoothing))

@@ -47,7 +47,7 @@ class LinearModel:
 
     def rescaled(self, moments: Moments) -> "LinearModel":
         """The classifier that scores the rows behind ``moments`` alike, once they are scaled."""
-        raw, pooled = self.unscaled(), moments.pooled()
+        raw, pooled = self.unscaled(), moments.as_scale()
         weights = raw.weights * np.sqrt(pooled.variances[0])
         intercepts = raw.intercepts + raw.weights @ pooled.means[0]
         return replace(self, weights=weights, intercepts=intercepts, scaled_by=pooled)

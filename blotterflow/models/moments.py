@@ -7,6 +7,9 @@ import numpy as np
 
 from blotterflow.schema import FEATURES
 
+# Stands for any variance that is too large to compute with.
+_BOUNDLESS = 1e300
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -29,6 +32,7 @@ class Moments:
     def n_rows(self) -> int:
         return int(self.counts.sum())
 
+    @np.errstate(over="ignore", invalid="ignore")
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1983)."""
         counts = self.counts + other.counts
@@ -38,6 +42,7 @@ class Moments:
         variances = mine * self.variances + theirs * other.variances + mine * theirs * gap * gap
         return Moments(counts, start + theirs * gap, variances)
 
+    @np.errstate(over="ignore", invalid="ignore")
     def pooled(self) -> "Moments":
         """All groups as one. A constant feature comes out with a variance of exactly 0."""
         if not self.n_rows:
@@ -48,14 +53,26 @@ class Moments:
         variance = shares @ (self.variances[seen] + (means - mean) ** 2)
         return Moments.of_one_group(self.n_rows, mean, variance)
 
+    def boundless_features(self) -> np.ndarray:
+        """Whether each feature holds values so large that its variance overflows, or nearly."""
+        return ~(self.pooled().variances[0] < _BOUNDLESS)
+
+    def as_scale(self) -> "Moments":
+        """The pooled moments in finite numbers that give the same :meth:`scaling`."""
+        pooled, boundless = self.pooled(), self.boundless_features()
+        variances = np.where(boundless, _BOUNDLESS, pooled.variances)
+        return Moments(pooled.counts, np.where(boundless, 0, pooled.means), variances)
+
     def scaling(self) -> tuple[np.ndarray, np.ndarray]:
         """The ``shift`` and ``factor`` that standardise these rows: ``(f - shift) * factor``.
 
-        The factor of a constant feature is 0.
+        The factor of a constant feature is 0, and so is that of a boundless one, beside whose
+        outliers all other values are as good as constant.
         """
-        pooled = self.pooled()
-        deviations = np.sqrt(pooled.variances[0])
-        return pooled.means[0], 1 / np.where(deviations > 0, deviations, np.inf)
+        scale = self.as_scale()
+        deviations = np.sqrt(scale.variances[0])
+        varies = (deviations > 0) & ~self.boundless_features()
+        return scale.means[0], 1 / np.where(varies, deviations, np.inf)
 
     def standardized(self) -> "Moments":
         """The moments that the same rows have once they are standardised."""

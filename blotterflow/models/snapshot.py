@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 
-from blotterflow.errors import BlotterflowError, IncompleteSnapshot
+from blotterflow.errors import BlotterflowError, IncompleteSnapshot, NotFinite
 from blotterflow.kernels.scores import Scorer
 from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.clusters import Clusters
@@ -25,7 +25,9 @@ class Snapshot:
     """One version of the models, with the code lists and settings that they were trained with.
 
     A model that has not met enough rows to start is present as None. ``last_batch_id`` is the last
-    batch of the labelled stream that the models have learned, if they learned from it.
+    batch of the labelled stream that the models have learned, if they learned from it, and
+    ``trigger_no`` the last trigger whose records were there by then. ``parent`` is the version
+    that held the models before that batch.
     """
 
     version: int
@@ -33,6 +35,8 @@ class Snapshot:
     models: Mapping[str, Model | None]
     notes: Mapping[str, object] = field(default_factory=dict)
     last_batch_id: int | None = None
+    trigger_no: int = -1
+    parent: int | None = None
 
     def require(self, names: Iterable[str]) -> None:
         """Fail unless all of the named models were saved."""
@@ -58,8 +62,13 @@ class Snapshot:
             "models": {name: _to_plain(model) for name, model in self.models.items()},
             "notes": self.notes,
             "last_batch_id": self.last_batch_id,
+            "trigger_no": self.trigger_no,
+            "parent": self.parent,
         }
-        return json.dumps(document)
+        try:
+            return json.dumps(document, allow_nan=False)
+        except ValueError:
+            raise NotFinite(f"version {self.version} holds a number that is not finite") from None
 
     @classmethod
     def from_json(cls, text: str) -> "Snapshot":

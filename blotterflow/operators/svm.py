@@ -5,13 +5,14 @@ one pass serves all classes. It runs on a softened hinge that is sharpened as th
 same totals give a feasible point of the dual problem, and so a floor under the best objective.
 """
 
-import logging
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from blotterflow.errors import NotConverged
 from blotterflow.frames import collect_grid, spread
 from blotterflow.kernels.sweeps import HingeSGD
 from blotterflow.kernels.totals import hinge_cells
@@ -21,9 +22,8 @@ from blotterflow.operators.features import standardize
 from blotterflow.operators.statistics import class_moments
 from blotterflow.schema import FEATURES
 
-_log = logging.getLogger(__name__)
-
-_MOST_PASSES = 200
+# The search has stalled if so many passes in a row close less than this share of the gap.
+_PATIENCE, _LEAST_PROGRESS = 60, 0.01
 _FIRST_WIDTH = 0.5
 _SHARPENING = 3
 _BACKTRACKING = 0.3
@@ -116,12 +116,25 @@ def _mean_terms(
     return means[:, 0], means[:, 1], vectors[:, 0], vectors[:, 1], vectors[:, 2:]
 
 
+def _converge(search: _NewtonSearch, mean_terms: Callable, tolerance: float) -> None:
+    """Take steps for as long as the gap between the objectives and their floors is closing."""
+    gap_to_beat, n_idle = np.inf, 0
+    while search.objectives.sum() > (1 + tolerance) * search.floors.sum():
+        search.step(*mean_terms(search))
+        gap, n_idle = search.objectives.sum() - search.floors.sum(), n_idle + 1
+        if gap < gap_to_beat:
+            gap_to_beat, n_idle = (1 - _LEAST_PROGRESS) * gap, 0
+        elif n_idle >= _PATIENCE:
+            raise NotConverged(f"the SVM has stalled up to {gap:.3g} above its least objective")
+
+
 def fit_svm(
     rows: DataFrame, n_classes: int, penalty: float = HingeSGD.penalty, tolerance: float = 0.05
 ) -> FittedSVM:
     """Minimise mean hinge loss plus ``penalty / 2 * |w|^2`` per class, on standardised features.
 
-    Stops when the objectives are proven to sum to at most ``1 + tolerance`` times the least sum.
+    Stops when the objectives are proven to sum to at most ``1 + tolerance`` times the least sum,
+    and raises ``NotConverged`` if it stalls before that.
     """
     moments = class_moments(rows, n_classes)
     shares = moments.counts / max(moments.n_rows, 1)
@@ -132,14 +145,9 @@ def fit_svm(
     if len(contested):
         search = _NewtonSearch(shares[contested], penalty)
         with cached_blocks(standardize(spread(rows.select("label", *FEATURES)), moments)) as blocks:
-            for _ in range(_MOST_PASSES):
-                search.step(*_mean_terms(blocks, moments.n_rows, contested, search))
-                if search.objectives.sum() <= (1 + tolerance) * search.floors.sum():
-                    break
-            else:
-                _log.warning("the SVM is not proven to be optimal after %d passes", _MOST_PASSES)
+            _converge(search, partial(_mean_terms, blocks, moments.n_rows, contested), tolerance)
         weights[contested], objectives[contested] = search.best, search.objectives
         floors[contested] = search.floors
 
-    model = LinearModel(np.arange(n_classes), weights[:, :-1], weights[:, -1], moments.pooled())
+    model = LinearModel(np.arange(n_classes), weights[:, :-1], weights[:, -1], moments.as_scale())
     return FittedSVM(model, objectives, floors)

@@ -104,7 +104,7 @@ def scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     learners = {}
     for name, rule in _RULES.items():
         learners["raw", name] = LinearLearner(rule(), standardize=False)
-        learners["standard", name] = LinearLearner(rule(), fixed_scaling=moments.pooled())
+        learners["standard", name] = LinearLearner(rule(), fixed_scaling=moments.as_scale())
     scorers = as_classifiers(learn_batches(learners, batches))
     scorers["raw", "nb"] = GaussianBayes.fit(moments).scorer()
     scaled_bayes = {("standard", "nb"): GaussianBayes.fit(moments.standardized()).scorer()}

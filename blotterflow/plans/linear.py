@@ -25,7 +25,7 @@ _ROWS_PER_ID_SHARD = 1_000
 def _learn_by_record_id(data: Dataset, name: str, rule: Rule, output_dir: str | None) -> DataFrame:
     n_classes = data.vocabularies.n_classes
     batches = Batches(data.labelled(), n_classes, F.col("record_id"), _ROWS_PER_ID_SHARD)
-    overall = batches.summaries.total().pooled()
+    overall = batches.summaries.total().as_scale()
     learner = LinearLearner(rule, averaged=False, fixed_scaling=overall)
     models = learn_batches({name: learner}, batches, {name: LinearModel.zero(n_classes, overall)})
     store = ModelStore(output_folder(data.spark, output_dir) / "models", [name])
