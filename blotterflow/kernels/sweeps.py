@@ -4,7 +4,7 @@ Weights are held as a matrix with one row per feature, a last row of intercepts,
 per class.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,7 +61,7 @@ class ShardSweep:
         self._rule, self._start, self._steps = rule, weights, steps
         self._scaling, self._averaged = scaling, averaged
         self._sum = np.zeros_like(weights)
-        self._longest = 0
+        self._longest, self.n_cells = 0, weights.shape[1]
         self._open_shard, self._open_weights, self._open_rows = None, weights, 0
 
     def add(self, block: Block) -> None:
@@ -90,6 +90,12 @@ class ShardSweep:
             return self._sum, self._longest
         return self._sum + self._open_rows * self._open_weights, self._longest
 
+    def cells(self) -> Iterator[Columns]:
+        """Per class, the length of the longest shard and the row-weighted sums of its weights."""
+        weighted_sums, longest_shard = self.total()
+        if longest_shard:
+            yield np.arange(self.n_cells), longest_shard, *weighted_sums
+
     def _advance(
         self,
         block: Block,
@@ -119,14 +125,3 @@ class ShardSweep:
             if self._averaged:
                 over_steps += active.sum(axis=0)
         return weights, over_steps
-
-
-def swept_weights(sweeps: Sequence[ShardSweep], blocks: Iterable[Block]) -> Iterator[Columns]:
-    """Rows of sweep number, class, longest shard, and row-weighted sums of the class's weights."""
-    for block in blocks:
-        for sweep in sweeps:
-            sweep.add(block)
-    for model_no, sweep in enumerate(sweeps):
-        weighted_sums, longest_shard = sweep.total()
-        if longest_shard:
-            yield model_no, np.arange(weighted_sums.shape[1]), longest_shard, *weighted_sums

@@ -6,6 +6,7 @@ import numpy as np
 
 from blotterflow.kernels.blocks import Block, Columns, slices
 from blotterflow.kernels.scores import Scorer
+from blotterflow.kernels.sweeps import ShardSweep
 
 # Beyond this many widths from the hinge, the smoothed loss equals the hinge in double precision.
 _FAR_FROM_HINGE = 40
@@ -22,23 +23,39 @@ def confusion_cells(
             yield model_no, *np.divmod(found, n_classes), counts[found]
 
 
-def cluster_cells(
-    nearness: Sequence[Scorer], n_classes: int, blocks: Iterable[Block]
-) -> Iterator[Columns]:
-    """Rows of model number, nearest centre, label, count, squared distances and feature sums.
+class CentreTotals:
+    """Totals the rows by nearest centre and label. Rows without labels count as label 0."""
 
-    Rows without labels count as label 0.
-    """
-    for block in blocks:
+    def __init__(self, nearness: Scorer, n_classes: int):
+        self._nearness, self._n_classes = nearness, n_classes
+        self.n_cells = len(nearness.codes) * n_classes
+        self._counts = self._sums = 0
+
+    def add(self, block: Block) -> None:
         points = block["points"]
-        for model_no, scorer in enumerate(nearness):
-            nearest = scorer.best(points)
-            cells = nearest * n_classes + block.get("label", 0)
-            counts = np.bincount(cells)
-            found = np.flatnonzero(counts)
-            amounts = (-scorer.score_of(points, nearest), *points.T)
-            sums = (np.bincount(cells, amount)[found] for amount in amounts)
-            yield model_no, *np.divmod(found, n_classes), counts[found], *sums
+        nearest = self._nearness.best(points)
+        cells = nearest * self._n_classes + block.get("label", 0)
+        amounts = (-self._nearness.score_of(points, nearest), *points.T)
+        self._counts += np.bincount(cells, minlength=self.n_cells)
+        self._sums += np.array([np.bincount(cells, amount, self.n_cells) for amount in amounts])
+
+    def cells(self) -> Iterator[Columns]:
+        """Per centre and label that has rows, their count, squared distances and feature sums."""
+        found = np.flatnonzero(self._counts)
+        if len(found):
+            yield found, self._counts[found], *self._sums[:, found]
+
+
+Accumulator = CentreTotals | ShardSweep
+
+
+def accumulated(accumulators: Sequence[Accumulator], blocks: Iterable[Block]) -> Iterator[Columns]:
+    """Feed every block to all accumulators, and list their cells after the accumulator's number."""
+    for block in blocks:
+        for accumulator in accumulators:
+            accumulator.add(block)
+    for number, accumulator in enumerate(accumulators):
+        yield from ((number, *columns) for columns in accumulator.cells())
 
 
 def earliest_points(

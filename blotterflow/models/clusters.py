@@ -47,7 +47,11 @@ class Clusters:
         return DistanceScorer(self.codes, self.centres)
 
     def majority_scorer(self) -> Scorer | None:
-        """Predicts the commonest label that the nearest centre has met; None without labels."""
+        """Predicts the commonest label that the nearest centre has met; None without labels.
+
+        A centre that has met no rows predicts the commonest label of all.
+        """
         if self.votes is None:
             return None
-        return DistanceScorer(self.votes.argmax(axis=1), self.centres)
+        votes = np.where(self.votes.any(axis=1, keepdims=True), self.votes, self.votes.sum(axis=0))
+        return DistanceScorer(votes.argmax(axis=1), self.centres)

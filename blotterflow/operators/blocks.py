@@ -6,20 +6,34 @@ a list per column, so that cost is paid once, and a pass gets each block as read
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from functools import partial
+from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from blotterflow.frames import cached
+from blotterflow.frames import cached, collect_grid
 from blotterflow.kernels.blocks import Block, Columns, pack, unpack
+from blotterflow.kernels.totals import Accumulator, accumulated
 from blotterflow.schema import FEATURES
 
 BLOCK_ROWS = 50_000
 
+_AMOUNTS = [f"amount_{place}" for place in range(len(FEATURES) + 1)]
+_CELL_DDL = "owner int, cell int, n bigint, " + ", ".join(f"{name} double" for name in _AMOUNTS)
+
+
+class CellTotals(NamedTuple):
+    """Per cell of an accumulator: the tasks' greatest count, their total count and their sums."""
+
+    greatest: np.ndarray
+    counts: np.ndarray
+    sums: np.ndarray
+
 
 def cached_blocks(
     rows: DataFrame, *keys: str, eager: bool = False
@@ -54,3 +68,21 @@ def map_blocks(
             yield pa.record_batch(list(np.broadcast_arrays(*columns)), arrow_schema)
 
     return blocks.selectExpr(*reads, *FEATURES).mapInArrow(partial_totals, schema)
+
+
+def accumulate(
+    blocks: DataFrame, accumulators: Sequence[Accumulator], reads: Sequence[str] = ()
+) -> list[CellTotals]:
+    """Run any number of accumulators in one pass over the blocks, and total their cells."""
+    if not accumulators:
+        return []
+    cells = map_blocks(blocks, partial(accumulated, accumulators), _CELL_DDL, reads)
+    sizes = {"owner": len(accumulators), "cell": max(one.n_cells for one in accumulators)}
+    grid = collect_grid(cells.groupBy(*sizes).agg(*_cell_totals()), sizes)
+    owned = (own[: one.n_cells] for own, one in zip(grid, accumulators, strict=True))
+    return [CellTotals(*own[:, :2].T.astype(np.int64), own[:, 2:]) for own in owned]
+
+
+@cache
+def _cell_totals() -> tuple[Column, ...]:
+    return F.max("n"), *map(F.sum, ["n", *_AMOUNTS])

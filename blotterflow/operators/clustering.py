@@ -8,11 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotterflow.frames import collect_grid, local_frame, union_all
+from blotterflow.frames import local_frame, union_all
 from blotterflow.kernels.scores import Scorer
-from blotterflow.kernels.totals import cluster_cells, earliest_points
+from blotterflow.kernels.totals import CentreTotals, earliest_points
 from blotterflow.models.clusters import Assignment, Clusters
-from blotterflow.operators.blocks import map_blocks
+from blotterflow.operators.blocks import CellTotals, accumulate, map_blocks
 from blotterflow.operators.scoring import predict
 from blotterflow.schema import FEATURES, FEATURES_DDL
 
@@ -104,23 +104,16 @@ def assign(
 
     With ``n_classes``, each centre's rows are also counted by label.
     """
-    if not models:
-        return []
-    cells = map_blocks(
-        blocks,
-        partial(cluster_cells, [model.scorer() for model in models], n_classes or 1),
-        f"model_no int, centre_no int, label int, n_rows bigint, inertia double, {FEATURES_DDL}",
-        reads=["label"] if n_classes else [],
-    )
-    n_centres = [len(model.centres) for model in models]
-    sizes = {"model_no": len(models), "centre_no": max(n_centres), "label": n_classes or 1}
-    totals = collect_grid(cells.groupBy(*sizes).sum("n_rows", "inertia", *FEATURES), sizes)
+    accumulators = [CentreTotals(model.scorer(), n_classes or 1) for model in models]
+    totals = accumulate(blocks, accumulators, reads=["label"] if n_classes else [])
+    return [as_assignment(cells, n_classes) for cells in totals]
 
-    def as_assignment(by_label: np.ndarray) -> Assignment:
-        votes, sums = by_label[..., 0].astype(np.int64), by_label.sum(axis=1)
-        return Assignment(votes.sum(axis=1), sums[:, 1], sums[:, 2:], votes if n_classes else None)
 
-    return [as_assignment(found[:k]) for found, k in zip(totals, n_centres, strict=True)]
+def as_assignment(totals: CellTotals, n_classes: int | None) -> Assignment:
+    """The totals of a ``CentreTotals`` by centre, with the counts by label if it had labels."""
+    votes = totals.counts.reshape(-1, n_classes or 1)
+    sums = totals.sums.reshape(*votes.shape, -1).sum(axis=1)
+    return Assignment(votes.sum(axis=1), sums[:, 0], sums[:, 1:], votes if n_classes else None)
 
 
 def refine(
@@ -128,21 +121,23 @@ def refine(
     models: Sequence[Clusters],
     n_steps: int,
     least_gain: float | None = None,
+    n_classes: int | None = None,
 ) -> list[tuple[Clusters, Assignment]]:
     """Take up to ``n_steps`` steps of Lloyd's algorithm, for all models in the same passes.
 
     With ``least_gain``, stop once a step takes less than that share off every model's inertia.
-    Returns each final model with the rows that are nearest to its final centres.
+    Returns each final model with the rows that are nearest to its final centres. With
+    ``n_classes``, the model also counts the labels of those rows.
     """
-    fits = list(zip(models, assign(blocks, models), strict=True))
+    fits = list(zip(models, assign(blocks, models, n_classes), strict=True))
     for _ in range(n_steps):
         before = np.array([rows.inertia.sum() for _, rows in fits])
         models = [model.recentre(rows) for model, rows in fits]
-        fits = list(zip(models, assign(blocks, models), strict=True))
+        fits = list(zip(models, assign(blocks, models, n_classes), strict=True))
         after = np.array([rows.inertia.sum() for _, rows in fits])
         if least_gain is not None and (after >= (1 - least_gain) * before).all():
             break
-    return [(replace(model, counts=rows.counts), rows) for model, rows in fits]
+    return [(replace(model, counts=rows.counts, votes=rows.votes), rows) for model, rows in fits]
 
 
 def profile_clusters(rows: DataFrame, model: Clusters) -> DataFrame:

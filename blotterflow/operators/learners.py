@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from blotterflow.errors import BadSetting
 from blotterflow.functions.hashing import seeded_draw
 from blotterflow.kernels.sweeps import HingeSGD, PassiveAggressive, Rule
+from blotterflow.kernels.totals import CentreTotals
 from blotterflow.models.bayes import SMOOTHING_SHARE, GaussianBayes
 from blotterflow.models.clusters import Clusters
 from blotterflow.models.snapshot import Model
 from blotterflow.operators.batches import Batch, Batches
-from blotterflow.operators.clustering import assign, seed_centres
+from blotterflow.operators.blocks import CellTotals, accumulate
+from blotterflow.operators.clustering import as_assignment, seed_centres
 from blotterflow.operators.holdout import HOLDOUT_PERCENT
-from blotterflow.operators.mixing import LinearLearner, sweep_batch
-from blotterflow.threads import in_parallel
+from blotterflow.operators.mixing import LinearLearner
 
 
 @dataclass(frozen=True)
@@ -39,17 +40,19 @@ class ClusterLearner:
     n_clusters: int | None = None
     seed: int = 0
 
-    def learn(self, model: Clusters | None, batch: Batch) -> Clusters | None:
-        if model is None:
-            k = self.n_clusters or batch.n_classes
-            if batch.moments.n_rows < k:
-                return None
-            centres = seed_centres(batch.training, [k], self.seed)[k]
-            if len(centres) < k:
-                return None
-            model = Clusters.starting_at(centres)
-        [nearest] = assign(batch.training, [model], batch.n_classes)
-        return model.absorb(nearest)
+    def starting_point(self, model: Clusters | None, batch: Batch) -> Clusters | None:
+        """The model so far, or else centres seeded from ``batch`` if it has enough points."""
+        k = self.n_clusters or batch.n_classes
+        if model is not None or batch.moments.n_rows < k:
+            return model
+        centres = seed_centres(batch.training, [k], self.seed)[k]
+        return Clusters.starting_at(centres) if len(centres) == k else None
+
+    def accumulator(self, start: Clusters, batch: Batch) -> CentreTotals:
+        return CentreTotals(start.scorer(), batch.n_classes)
+
+    def updated(self, start: Clusters, batch: Batch, totals: CellTotals) -> Clusters:
+        return start.absorb(as_assignment(totals, batch.n_classes))
 
 
 Learner = BayesLearner | LinearLearner | ClusterLearner
@@ -58,18 +61,25 @@ Learner = BayesLearner | LinearLearner | ClusterLearner
 def learn_batch(
     learners: Mapping[Hashable, Learner], models: Mapping[Hashable, Model | None], batch: Batch
 ) -> dict[Hashable, Model | None]:
-    """Update all models. The linear ones share a pass, which runs beside those of the others."""
-    models = {name: models.get(name) for name in learners}
+    """Update all models. Naive Bayes needs no pass over the rows, and all others share one."""
+    models, starts = {name: models.get(name) for name in learners}, {}
     if not batch.moments.n_rows:
         return models
-    linear = {name: one for name, one in learners.items() if isinstance(one, LinearLearner)}
-    others = {name: one for name, one in learners.items() if name not in linear}
-    swept, learned = in_parallel(
-        batch.training.sparkSession,
-        lambda: sweep_batch(linear, models, batch),
-        lambda: {name: learner.learn(models[name], batch) for name, learner in others.items()},
-    )
-    return models | swept | learned
+    for name, learner in learners.items():
+        if isinstance(learner, BayesLearner):
+            models[name] = learner.learn(models[name], batch)
+        elif (start := learner.starting_point(models[name], batch)) is not None:
+            starts[name] = start
+    accumulators = [learners[name].accumulator(start, batch) for name, start in starts.items()]
+    reads = ["label", "shard"] if need_shards(learners) else ["label"]
+    for name, totals in zip(starts, accumulate(batch.training, accumulators, reads), strict=True):
+        models[name] = learners[name].updated(starts[name], batch, totals)
+    return models
+
+
+def need_shards(learners: Mapping[Hashable, Learner]) -> bool:
+    """Whether any of the learners visits rows in sequence."""
+    return any(isinstance(learner, LinearLearner) for learner in learners.values())
 
 
 def learn_batches(

@@ -5,20 +5,19 @@ Hall and Mann, 2010): every shard of a batch is swept from the current weights,
 are the row-weighted mean of the results.
 """
 
-from collections.abc import Hashable, Mapping
+import logging
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from blotterflow.frames import collect_grid
-from blotterflow.kernels.sweeps import Rule, ShardSweep, swept_weights
+from blotterflow.kernels.sweeps import Rule, ShardSweep
 from blotterflow.models.linear import LinearModel
 from blotterflow.models.moments import Moments
 from blotterflow.operators.batches import Batch
-from blotterflow.operators.blocks import map_blocks
-from blotterflow.schema import WEIGHTS, WEIGHTS_DDL
+from blotterflow.operators.blocks import CellTotals
+from blotterflow.schema import FEATURES
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -40,35 +39,16 @@ class LinearLearner:
         model = model or LinearModel.zero(batch.n_classes, self.fixed_scaling)
         if not self.standardize or self.fixed_scaling is not None:
             return model
+        for feature in np.array(FEATURES)[batch.moments.boundless_features()]:
+            _log.warning("batch %d: a huge %s scales that feature to 0", batch.batch_id, feature)
         if model.scaled_by is None:
-            return model.rescaled(batch.moments.pooled())
-        return replace(model, scaled_by=model.scaled_by + batch.moments.pooled())
+            return model.rescaled(batch.moments)
+        return replace(model, scaled_by=(model.scaled_by + batch.moments.pooled()).as_scale())
 
-    def sweep(self, start: LinearModel) -> ShardSweep:
+    def accumulator(self, start: LinearModel, batch: Batch) -> ShardSweep:
         weights = np.vstack([start.weights.T, start.intercepts])
         return ShardSweep(self.rule, weights, start.steps, start.scaling(), self.averaged)
 
-
-def sweep_batch(
-    learners: Mapping[Hashable, LinearLearner],
-    models: Mapping[Hashable, LinearModel | None],
-    batch: Batch,
-) -> dict[Hashable, LinearModel]:
-    """Update any number of linear models in one pass over the shards of a batch."""
-    if not learners:
-        return {}
-    starts = {name: learners[name].starting_point(models[name], batch) for name in learners}
-    partials = map_blocks(
-        batch.training,
-        partial(swept_weights, [learners[name].sweep(start) for name, start in starts.items()]),
-        f"model_no int, class_code int, longest_shard bigint, {WEIGHTS_DDL}",
-        reads=["shard", "label"],
-    )
-    sizes = {"model_no": len(learners), "class_code": batch.n_classes}
-    totals = partials.groupBy(*sizes).agg(F.max("longest_shard"), *map(F.sum, WEIGHTS))
-
-    mixed = {}
-    for (name, start), by_class in zip(starts.items(), collect_grid(totals, sizes), strict=True):
-        steps, means = start.steps + int(by_class[0, 0]), by_class[:, 1:] / batch.moments.n_rows
-        mixed[name] = replace(start, weights=means[:, :-1], intercepts=means[:, -1], steps=steps)
-    return mixed
+    def updated(self, start: LinearModel, batch: Batch, totals: CellTotals) -> LinearModel:
+        steps, means = start.steps + int(totals.greatest[0]), totals.sums / batch.moments.n_rows
+        return replace(start, weights=means[:, :-1], intercepts=means[:, -1], steps=steps)

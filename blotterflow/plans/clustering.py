@@ -27,7 +27,8 @@ _FIT_DDL = f"cluster_no int, n_rows bigint, inertia double, {FEATURES_DDL}"
 
 
 def _point_blocks(data: Dataset) -> AbstractContextManager[DataFrame]:
-    return cached_blocks(spread(data.labelled().selectExpr("record_id AS row_key", *FEATURES)))
+    points = data.labelled().selectExpr("record_id AS row_key", "label", *FEATURES)
+    return cached_blocks(spread(points))
 
 
 def _fit_rows(model: Clusters, fit: Assignment) -> Iterator[tuple]:
@@ -73,9 +74,9 @@ def kmeans_refine(
 ) -> DataFrame:
     """Undo the effect of batch order on the saved centres in ten full passes, as a new version."""
     data = Dataset(spark, data_dir, model_dir)
-    saved = data.snapshot("mbk")
+    saved, n_classes = data.snapshot("mbk"), data.vocabularies.n_classes
     with _point_blocks(data) as blocks:
-        [(model, fit)] = refine(blocks, [saved.models["mbk"]], _LLOYD_STEPS)
+        [(model, fit)] = refine(blocks, [saved.models["mbk"]], _LLOYD_STEPS, n_classes=n_classes)
     data.save_revision(saved, output_dir, mbk=model)
     return local_frame(spark, _fit_rows(model, fit), _FIT_DDL)
 
