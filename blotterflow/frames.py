@@ -64,16 +64,12 @@ class OrderedRows:
         return self._ordered.toLocalIterator()
 
 
-def local_if_small(frame: DataFrame) -> DataFrame | None:
-    """Return a local copy of ``frame`` if it has at most ``SMALL_ROWS`` rows, else None."""
-    table = _fetch_if_small(frame)
-    return None if table is None else frame.sparkSession.createDataFrame(table, frame.schema)
-
-
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a join side for broadcast once its size is proven; leave a large one to be shuffled."""
-    local = local_if_small(frame)
-    return frame if local is None else F.broadcast(local)
+    table = _fetch_if_small(frame)
+    if table is None:
+        return frame
+    return F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
 
 
 def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from blotterflow.errors import BadSetting
-from blotterflow.frames import collect_small
+from blotterflow.frames import OrderedRows, local_frame
 from blotterflow.schema import CODED_FIELDS
 
 
@@ -26,7 +26,8 @@ class Vocabularies:
     @classmethod
     def from_table(cls, code_table: DataFrame) -> "Vocabularies":
         """Read rows of ``vocabulary``, ``term`` and ``code``."""
-        rows = collect_small(code_table.selectExpr("vocabulary", "int(code)", "term"), "code lists")
+        typed = code_table.selectExpr("vocabulary", "int(code) AS code", "term")
+        rows = list(OrderedRows(typed, "code"))
         lists = {}
         for field in CODED_FIELDS:
             entries = sorted((code, term) for name, code, term in rows if name == field)
@@ -35,6 +36,10 @@ class Vocabularies:
             lists[field] = tuple(term for _, term in entries)
         return cls(**lists)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        rows = ((field, *entry) for field in CODED_FIELDS for entry in enumerate(self.terms(field)))
+        return local_frame(spark, rows, "vocabulary string, code int, term string")
+
     @property
     def n_classes(self) -> int:
         return len(self.category)

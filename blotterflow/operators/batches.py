@@ -1,9 +1,10 @@
 """Lay labelled rows out for learning them one batch after another."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import accumulate, batched, chain
+from itertools import accumulate, batched, chain, islice
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from blotterflow.models.moments import Moments
 from blotterflow.operators.blocks import cached_blocks
 from blotterflow.operators.statistics import BatchSummaries, BatchSummary
 from blotterflow.schema import FEATURES
+from blotterflow.sinks.paths import scratch_folder
 
 BATCHES_PER_SHUFFLE = 32
 
@@ -81,13 +83,25 @@ class Batches:
 
     def groups(self, size: int | None = None) -> Iterator[list[Batch]]:
         """The batches in runs that share a shuffle. A run is cached until the next is taken."""
-        for group in batched(self.summaries, size or BATCHES_PER_SHUFFLE):
-            first, last = group[0].batch_id, group[-1].batch_id
-            rows = self._rows.where(F.col("batch_id").between(first, last))
-            if self._rows_per_shard is not None:
-                rows = self._sharded(rows, group)
-            with cached_blocks(rows, "batch_id", "is_holdout", eager=True) as blocks:
-                yield [Batch(*summary, blocks, summary.batch_id) for summary in group]
+        size = size or BATCHES_PER_SHUFFLE
+        with self._by_batch(size) as source:
+            for group in batched(self.summaries, size):
+                first, last = group[0].batch_id, group[-1].batch_id
+                rows = source.where(F.col("batch_id").between(first, last))
+                if self._rows_per_shard is not None:
+                    rows = self._sharded(rows, group)
+                with cached_blocks(rows, "batch_id", "is_holdout", eager=True) as blocks:
+                    yield [Batch(*summary, blocks, summary.batch_id) for summary in group]
+
+    @contextmanager
+    def _by_batch(self, run_size: int) -> Iterator[DataFrame]:
+        """The rows, stored by batch if there are several runs, so that each reads only its own."""
+        if next(islice(self.summaries, run_size, None), None) is None:
+            yield self._rows
+            return
+        with scratch_folder(self._rows.sparkSession) as folder:
+            folder.publish_parquet("rows", self._rows, "batch_id")
+            yield (folder / "rows").read_parquet(self._rows.schema)
 
     def _sharded(self, rows: DataFrame, group: Sequence[BatchSummary]) -> DataFrame:
         """The rows with a ``shard``, numbered on from batch to batch and dealt out to the tasks."""

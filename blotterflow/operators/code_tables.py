@@ -1,12 +1,13 @@
 """Work on code tables of any size: rows of ``vocabulary``, ``term`` and ``code``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotterflow.frames import broadcast_if_small, with_summary
-from blotterflow.operators.ordering import number_summary
+from blotterflow.operators.ordering import number_rows
 from blotterflow.schema import CODED_FIELDS
 
 
@@ -51,18 +52,22 @@ def missing_terms(counts: DataFrame, code_table: DataFrame) -> DataFrame:
     return counts.join(code_table, ["vocabulary", "term"], "left_anti")
 
 
-def fit_codes(records: DataFrame) -> DataFrame:
+@contextmanager
+def fit_codes(records: DataFrame) -> Iterator[DataFrame]:
     """Number each field's values from 0 in code point order, whichever batch they came in."""
-    numbered = number_summary(term_counts(records), "vocabulary", ["term"])
-    return numbered.selectExpr("vocabulary", "term", "int(row_index) AS code", "n_rows")
+    with number_rows(term_counts(records), ["vocabulary"], ["term"]) as numbered:
+        yield numbered.selectExpr("vocabulary", "term", "int(row_index) AS code", "n_rows")
 
 
-def new_codes(records: DataFrame, code_table: DataFrame) -> DataFrame:
-    """Give the values that ``code_table`` lacks the next free codes, by first batch and term."""
-    missing = missing_terms(term_counts(records), code_table)
-    numbered = number_summary(missing, "vocabulary", ["first_batch_id", "term"])
+@contextmanager
+def new_codes(counts: DataFrame, code_table: DataFrame) -> Iterator[DataFrame]:
+    """The next free codes, by first batch and term, for what is new in some :func:`term_counts`."""
+    first_batch = F.min("first_batch_id").alias("first_batch_id")
+    terms = counts.groupBy("vocabulary", "term").agg(first_batch)
     next_free = code_table.groupBy("vocabulary").agg((F.max("code") + 1).alias("next_free"))
     code = F.coalesce("next_free", F.lit(0)) + F.col("row_index")
-    return with_summary(numbered, next_free, "vocabulary").select(
-        "vocabulary", "term", code.cast("int").alias("code"), "first_batch_id"
-    )
+    missing = missing_terms(terms, code_table)
+    with number_rows(missing, ["vocabulary"], ["first_batch_id", "term"]) as numbered:
+        yield with_summary(numbered, next_free, "vocabulary").select(
+            "vocabulary", "term", code.cast("int").alias("code"), "first_batch_id"
+        )

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotterflow.frames import with_costly_columns
+from blotterflow.frames import broadcast_if_small, local_frame, with_costly_columns
 from blotterflow.functions.codes import encode
 from blotterflow.functions.numbers import is_finite
 from blotterflow.functions.times import calendar_parts, wall_clock
@@ -17,6 +17,9 @@ from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.envelopes import read_records
 from blotterflow.schema import COORDINATES, FEATURES, Layout
 
+# A list inside the plan is searched term by term, so a longer one is joined instead.
+INLINE_TERMS = 256
+
 
 def with_calendar_parts(records: DataFrame) -> DataFrame:
     """Add ``occurred_ts`` and its ``hour``, ``month`` and ``year``; null if it can't be read."""
@@ -41,7 +44,7 @@ def featurize(
         reason = F.coalesce(reason, F.when(applies, name))
 
     replaced = {*layout.sent, "reason", "raw_text"} - {"id"}
-    return with_costly_columns(records, **_parsed_fields(vocabularies, layout)).select(
+    return _with_parsed_fields(records, vocabularies, layout).select(
         *(column for column in records.columns if column not in replaced),
         *_label_and_features(layout),
         reason.alias("reason"),
@@ -81,10 +84,24 @@ def standardize(rows: DataFrame, moments: Moments) -> DataFrame:
     return rows.withColumns({name: (F.col(name) - shift) * by for name, shift, by in scales})
 
 
+def _with_parsed_fields(
+    records: DataFrame, vocabularies: Vocabularies, layout: Layout
+) -> DataFrame:
+    """Add the time and the codes, each null where it can't be had. Their names start with ``_``."""
+    inline = _inline_fields(vocabularies, layout)
+    parsed = with_costly_columns(records, **inline)
+    for field in (field for field in layout.coded_fields if f"_{field}" not in inline):
+        entries = enumerate(vocabularies.terms(field))
+        codes = local_frame(records.sparkSession, entries, f"_{field} int, {field} string")
+        parsed = parsed.join(broadcast_if_small(codes), field, "left")
+    return parsed
+
+
 @cache
-def _parsed_fields(vocabularies: Vocabularies, layout: Layout) -> dict[str, Column]:
-    """The time and the codes, each null where it can't be had. Their names start with ``_``."""
-    codes = {f"_{field}": encode(field, vocabularies.terms(field)) for field in layout.coded_fields}
+def _inline_fields(vocabularies: Vocabularies, layout: Layout) -> dict[str, Column]:
+    lists = {field: vocabularies.terms(field) for field in layout.coded_fields}
+    short = {field: terms for field, terms in lists.items() if len(terms) <= INLINE_TERMS}
+    codes = {f"_{field}": encode(field, terms) for field, terms in short.items()}
     return {"_time": wall_clock("occurred_at"), **codes}
 
 

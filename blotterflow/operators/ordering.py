@@ -1,12 +1,13 @@
 """Ranks and first rows within groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotterflow.frames import broadcast_if_small, local_if_small
-from blotterflow.session import checkpoint
+from blotterflow.frames import broadcast_if_small
+from blotterflow.sinks.paths import scratch_folder
 
 
 def first_rows(rows: DataFrame, count: int, group: str, order: Sequence[str]) -> DataFrame:
@@ -17,36 +18,34 @@ def first_rows(rows: DataFrame, count: int, group: str, order: Sequence[str]) ->
     return rows.withColumn("row_no", _row_number(group, order)).where(F.col("row_no") <= count)
 
 
-def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+@contextmanager
+def number_rows(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str]
+) -> Iterator[DataFrame]:
     """Add ``row_index``, which counts each group's rows, or all rows, from 0 in a unique ``order``.
 
     A window would sort a whole group in one task. The rows are sorted in ranges instead, and each
     range starts from the count of the ranges before it. The ranges are drawn by sampling, so they
-    are checkpointed: a recomputed one could hold other rows than were counted.
+    are stored until the block ends: a recomputed one could hold other rows than were counted.
     """
     group = F.struct(*groups) if groups else F.lit(0)
-    ranges = checkpoint(
+    ranges = (
         rows.repartitionByRange(*groups, *order)
         .sortWithinPartitions(*groups, *order)
         .withColumn("_group", group)
         .withColumns({"_range": F.spark_partition_id(), "_seat": F.monotonically_increasing_id()})
     )
     n_before = F.sum("n").over(Window.partitionBy("_group").orderBy("_range")) - F.col("n")
-    offsets = (
-        ranges.groupBy("_group", "_range")
-        .agg(F.count("*").alias("n"), F.min("_seat").alias("first_seat"))
-        .select("_group", "_range", (n_before - F.col("first_seat")).alias("_offset"))
-    )
-    numbered = ranges.join(broadcast_if_small(offsets), ["_group", "_range"])
-    return numbered.select(*rows.columns, (F.col("_seat") + F.col("_offset")).alias("row_index"))
-
-
-def number_summary(summary: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """:func:`number_rows` for an aggregate, which takes a plain window if it proves to be short."""
-    few = local_if_small(summary)
-    if few is None:
-        return number_rows(summary, [group], order)
-    return few.withColumn("row_index", _row_number(group, order).cast("bigint") - 1)
+    with scratch_folder(rows.sparkSession) as folder:
+        folder.publish_parquet("ranges", ranges)
+        ranges = (folder / "ranges").read_parquet(ranges.schema)
+        offsets = (
+            ranges.groupBy("_group", "_range")
+            .agg(F.count("*").alias("n"), F.min("_seat").alias("first_seat"))
+            .select("_group", "_range", (n_before - F.col("first_seat")).alias("_offset"))
+        )
+        numbered = ranges.join(broadcast_if_small(offsets), ["_group", "_range"])
+        yield numbered.select(*rows.columns, (F.col("_seat") + F.col("_offset")).alias("row_index"))
 
 
 def equal_ranges(rows: DataFrame, key: str, n_ranges: int) -> Column:

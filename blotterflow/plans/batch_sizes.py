@@ -4,21 +4,23 @@ import math
 import time
 from collections.abc import Sequence
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import groupby
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterflow.frames import cached, local_frame, spread
 from blotterflow.models.snapshot import Model, as_classifiers
-from blotterflow.operators.batches import BATCHES_PER_SHUFFLE, Batch
+from blotterflow.operators.batches import Batch
 from blotterflow.operators.features import usable_in_lines
 from blotterflow.operators.holdout import keyed_split
 from blotterflow.operators.learners import Recipe, learn_batches
 from blotterflow.operators.ordering import number_rows
 from blotterflow.operators.scorecards import count_hits
 from blotterflow.schema import CLASSIFIERS, CLASSIFIERS_DDL, LABELLED, STREAM_KEY, TABLE_KEY
-from blotterflow.sinks.paths import output_folder
+from blotterflow.sinks.paths import scratch_folder
+from blotterflow.sinks.tables import VersionedTable
 from blotterflow.sources.dataset import Dataset
 from blotterflow.streaming.runner import LIVE_TRAINING, Schedule
 from blotterflow.streaming.trainer import StreamTrainer
@@ -37,18 +39,17 @@ def batch_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     training, holdout = keyed_split(data.labelled())
-    sequence, index = number_rows(training, [], TABLE_KEY), F.col("row_index")
-    n_rows = sequence.count()
-    sizes = {n_cuts: math.ceil(n_rows / n_cuts) for n_cuts in _CUT_COUNTS}
-    first_of_piece = F.greatest(*(index - index % max(size, 1) for size in sizes.values()))
-    in_pieces = sequence.withColumn("batch_id", first_of_piece)
-    laid_out = _RECIPE.batches(in_pieces, TABLE_KEY, data.vocabularies.n_classes)
-
-    models = {(n_cuts, name): None for n_cuts in sizes for name in CLASSIFIERS}
-    for pieces in laid_out.groups(size=sum(_CUT_COUNTS)):
-        runs = (partial(_learn_in_batches_of, size, pieces) for size in sizes.values())
-        for n_cuts, learned in zip(sizes, in_parallel(spark, *runs), strict=True):
-            models |= {(n_cuts, name): model for name, model in learned.items()}
+    models = {(n_cuts, name): None for n_cuts in _CUT_COUNTS for name in CLASSIFIERS}
+    with number_rows(training, [], TABLE_KEY) as sequence:
+        n_rows, index = sequence.count(), F.col("row_index")
+        sizes = {n_cuts: math.ceil(n_rows / n_cuts) for n_cuts in _CUT_COUNTS}
+        first_of_piece = F.greatest(*(index - index % max(size, 1) for size in sizes.values()))
+        in_pieces = sequence.withColumn("batch_id", first_of_piece)
+        laid_out = _RECIPE.batches(in_pieces, TABLE_KEY, data.vocabularies.n_classes)
+        for pieces in laid_out.groups(size=sum(_CUT_COUNTS)):
+            runs = (partial(_learn_in_batches_of, size, pieces) for size in sizes.values())
+            for n_cuts, learned in zip(sizes, in_parallel(spark, *runs), strict=True):
+                models |= {(n_cuts, name): model for name, model in learned.items()}
 
     hits = count_hits(holdout, as_classifiers(models))
     rows = (
@@ -75,37 +76,38 @@ def batch_size_timing(
     """Time the trainer at batch sizes around 50,000 records, against the live interval and limit.
 
     The labelled stream is parsed once, and that time is charged to the records evenly. For each
-    size a new trainer then splits, learns, tests and saves them. It gets the first batch on its
-    own, as from a live trigger, and ``keeps_up`` says whether that fitted in the interval. It is
-    the slowest kind of batch, since it also seeds k-means. The others follow as a backlog. Like a
-    live trainer, it starts no trigger after the time limit; ``n_done`` says how far it got.
+    size a new trainer then splits, learns, tests and saves all of them, one batch at a time.
+    ``batch_seconds`` is the mean over the full batches after the first, which also seeds k-means,
+    and ``keeps_up`` says whether that fits in the interval. Both are null without such a batch.
     """
-    data, folder = Dataset(spark, data_dir), output_folder(spark, None)
+    data = Dataset(spark, data_dir)
     lines = spread(data.lines(LABELLED).drop("received_at"))
-    with cached(usable_in_lines(lines, data.vocabularies, LABELLED)) as records:
-        started = time.perf_counter()
-        n_records = records.count()
-        parsing_per_record = (time.perf_counter() - started) / max(n_records, 1)
-        sequence = number_rows(records, [], ["batch_id", *STREAM_KEY])
 
     def timing(size: int) -> tuple:
-        trainer = StreamTrainer(folder / f"batch_size={size}", data.vocabularies)
-        batches = sequence.withColumn("batch_id", F.expr(f"row_index DIV {size}"))
-        n_batches, elapsed, started = math.ceil(n_records / size), [], time.perf_counter()
-        for trigger in chain([(0,)], batched(range(1, n_batches), BATCHES_PER_SHUFFLE)):
-            trainer.train(batches.where(F.col("batch_id").between(trigger[0], trigger[-1])))
-            n_done = min(size * (trigger[-1] + 1), n_records)
-            elapsed.append(time.perf_counter() - started + parsing_per_record * n_done)
-            if elapsed[-1] > schedule.time_limit:
-                break
-        return size, n_batches, n_records, n_done, elapsed[0], elapsed[-1]
-
-    counts = "batch_size int, n_batches bigint, n_records bigint, n_done bigint"
-    times = "first_batch_seconds double, seconds double"
-    return local_frame(spark, map(timing, batch_sizes), f"{counts}, {times}").withColumns(
+        trainer, seconds = StreamTrainer(folder / str(size), data.vocabularies), []
+        for batch_id, first in enumerate(range(0, n_records, size)):
+            started, n_rows = time.perf_counter(), min(size, n_records - first)
+            rows = sequence.where(F.col("row_index").between(first, first + size - 1))
+            trainer.learn(trainer.split(rows.withColumn("batch_id", F.lit(batch_id).cast("long"))))
+            seconds.append(time.perf_counter() - started + parsing_per_record * n_rows)
+        typical = seconds[1 : n_records // size]
+        n_learned = trainer.history.read().agg(F.expr("sum(n_train + n_holdout)")).first()[0]
+        return size, len(seconds), n_learned or 0, fmean(typical) if typical else None, sum(seconds)
+
+    with scratch_folder(spark) as folder:
+        with cached(usable_in_lines(lines, data.vocabularies, LABELLED)) as records:
+            parsing_began = time.perf_counter()
+            n_records = records.count()
+            parsing_per_record = (time.perf_counter() - parsing_began) / max(n_records, 1)
+            with number_rows(records, [], ["batch_id", *STREAM_KEY]) as numbered:
+                sequence = VersionedTable(folder / "sequence").replace(numbered)
+        timings = list(map(timing, batch_sizes))
+
+    ddl = "batch_size int, n_batches bigint, n_records bigint, batch_seconds double, seconds double"
+    return local_frame(spark, timings, ddl).withColumns(
         {
-            "records_per_second": F.col("n_done") / F.col("seconds"),
-            "keeps_up": F.col("first_batch_seconds") <= schedule.interval,
+            "records_per_second": F.try_divide("n_records", "seconds"),
+            "keeps_up": F.col("batch_seconds") <= schedule.interval,
             "within_limit": F.col("seconds") <= schedule.time_limit,
         }
     )

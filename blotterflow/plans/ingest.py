@@ -22,7 +22,7 @@ _LAYOUTS = {layout.source: layout for layout in (LABELLED, UNLABELLED)}
 
 
 def _line_stream(data: Dataset, layout: Layout) -> DataFrame:
-    return data.line_source(layout, in_slices=True).stream
+    return data.line_source(layout).stream
 
 
 def envelope_explode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def micro_batch_audit(
 
     def totals_of(layout: Layout) -> tuple[str, DataFrame]:
         audit = IntervalAudit(folder / layout.source, data.vocabularies, layout)
-        audit.run(data.line_source(layout, in_slices=True))
+        audit.run(data.line_source(layout))
         return layout.source, audit.totals()
 
     audits = (partial(totals_of, layout) for layout in _LAYOUTS.values())

@@ -1,7 +1,9 @@
 """Jobs that run two streams side by side, as a live deployment does."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,19 +12,16 @@ from blotterflow.schema import LABELLED, UNLABELLED, Layout
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import output_folder
 from blotterflow.sources.dataset import Dataset
-from blotterflow.sources.lines import bare_lines, socket_lines
+from blotterflow.sources.lines import Source, bare_lines, folder_lines, socket_lines
 from blotterflow.streaming.receiver import LineReceiver
-from blotterflow.streaming.runner import (
-    CATCH_UP,
-    LIVE_SCORING,
-    LIVE_TRAINING,
-    Schedule,
-    await_condition,
-)
+from blotterflow.streaming.runner import LIVE_SCORING, LIVE_TRAINING, Schedule
 from blotterflow.streaming.scorer import BacklogScorer, with_newest_models
 from blotterflow.streaming.trainer import StreamTrainer
 from blotterflow.threads import in_parallel
 
+_LIVE_SCHEDULES = {LABELLED.source: LIVE_TRAINING, UNLABELLED.source: LIVE_SCORING}
+_POLL_SECONDS = 0.1
+
 
 def concurrent_train_and_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -35,37 +34,52 @@ def concurrent_train_and_score(
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     trainer = StreamTrainer(folder / "trainer", data.vocabularies, model_folder=folder / "models")
     models = ModelStore(folder / "models")
-    with trainer.running(data.line_source(LABELLED), CATCH_UP) as training:
-        await_condition(training, lambda: bool(models.versions()))
+    training_is_over = Event()
+
+    def train() -> None:
+        try:
+            trainer.run(data.line_source(LABELLED))
+        finally:
+            training_is_over.set()
+
+    def score() -> DataFrame:
+        while not models.versions() and not training_is_over.wait(_POLL_SECONDS):
+            continue
         scorer = BacklogScorer(folder / "scorer", with_newest_models(models), preview=False)
         scorer.run(data.line_source(UNLABELLED))
-        training.awaitTermination()
-    return scorer.predictions()
+        return scorer.predictions()
+
+    return in_parallel(spark, train, score)[1]
 
 
 def socket_micro_batch_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    senders: Mapping[str, tuple[str, int]] | None = None,
+    senders: Mapping[str, tuple[str, int] | str] | None = None,
+    schedules: Mapping[str, Schedule] = _LIVE_SCHEDULES,
 ) -> DataFrame:
     """Receive both streams in 3-second batches by the clock, store them, and count what came.
 
-    ``senders`` gives the host and port of the TCP sender of "train", of "score" or of both. Such a
-    stream is received for 110 or 115 seconds. A stream without a sender takes its stored payloads
-    instead, as bare text that has only just arrived, and stops once they are in.
+    ``senders`` says where "train", "score" or both come from: the host and port of a TCP sender,
+    or a folder that text files are moved into. Any other stream takes its stored payloads, as bare
+    text that has only just arrived. Each stops after 110 or 115 seconds, or when it is used up.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
 
-    def receive(layout: Layout, schedule: Schedule) -> tuple[str, DataFrame]:
+    def source_of(layout: Layout) -> Source:
+        match (senders or {}).get(layout.source):
+            case (host, port):
+                return socket_lines(spark, host, port)
+            case str(inbox):
+                return folder_lines(spark, inbox)
+        payloads = data.line_source(layout).stream.selectExpr("payload AS value")
+        return replace(bare_lines(payloads), is_stored=True)
+
+    def receive(layout: Layout) -> tuple[str, DataFrame]:
         receiver = LineReceiver(folder / layout.source)
-        if senders and layout.source in senders:
-            receiver.run(socket_lines(spark, *senders[layout.source]), schedule)
-        else:
-            stored = bare_lines(data.line_source(layout).stream.selectExpr("payload AS value"))
-            with receiver.running(stored, schedule) as query:
-                await_condition(query, lambda: query.lastProgress is not None)
+        receiver.run(source_of(layout), schedules[layout.source])
         return layout.source, receiver.summary()
 
-    both = (partial(receive, LABELLED, LIVE_TRAINING), partial(receive, UNLABELLED, LIVE_SCORING))
+    both = (partial(receive, layout) for layout in (LABELLED, UNLABELLED))
     return union_by_source(dict(in_parallel(spark, *both)))

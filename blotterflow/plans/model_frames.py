@@ -9,7 +9,6 @@ from blotterflow.frames import local_frame
 from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.clusters import Clusters
 from blotterflow.models.linear import LinearModel
-from blotterflow.models.snapshot import Model, Snapshot
 from blotterflow.schema import FEATURES, FEATURES_DDL, WEIGHTS_DDL
 
 
@@ -43,33 +42,3 @@ def clusters_frame(spark: SparkSession, model: Clusters | None) -> DataFrame:
     """One row per centre, with the number of rows that it has learned."""
     rows = [] if model is None else rows_of(model.codes, model.counts, model.centres)
     return local_frame(spark, rows, f"cluster_no int, n_rows bigint, {FEATURES_DDL}")
-
-
-def snapshot_frame(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
-    """One row per number in a snapshot. ``feature`` is "all" for one that isn't per feature."""
-    rows = (
-        (snapshot.version, name, code, parameter, feature, float(amount))
-        for name, model in snapshot.models.items()
-        for parameter, values in _parameters(model).items()
-        for code, *amounts in rows_of(model.codes, values)
-        for feature, amount in zip(FEATURES if values.ndim > 1 else ["all"], amounts, strict=True)
-    )
-    ddl = "version_id bigint, model_name string, code int, parameter string, feature string"
-    return local_frame(spark, rows, f"{ddl}, amount double")
-
-
-def _parameters(model: Model | None) -> dict[str, np.ndarray]:
-    match model:
-        case GaussianBayes(moments=moments, smoothing=smoothing):
-            return {
-                "n_rows": moments.counts,
-                "mean": moments.means,
-                "variance": moments.variances,
-                "smoothing": smoothing,
-            }
-        case LinearModel():
-            raw = model.unscaled()
-            return {"weight": raw.weights, "intercept": raw.intercepts}
-        case Clusters(counts=counts, centres=centres):
-            return {"n_rows": counts, "centre": centres}
-    return {}

@@ -75,8 +75,8 @@ def fit_vocabularies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn and save code lists from all labelled records, so that no code varies by batch."""
-    codes = code_tables.fit_codes(Dataset(spark, data_dir).read("labelled_records"))
-    return VersionedTable(output_folder(spark, output_dir) / "vocabularies").replace(codes)
+    with code_tables.fit_codes(Dataset(spark, data_dir).read("labelled_records")) as codes:
+        return VersionedTable(output_folder(spark, output_dir) / "vocabularies").replace(codes)
 
 
 def stream_extend_vocabularies(
@@ -85,7 +85,8 @@ def stream_extend_vocabularies(
     """Give new terms the next free codes as they appear in the stream; old codes never change."""
     data = Dataset(spark, data_dir)
     keeper = VocabularyKeeper(output_folder(spark, output_dir), data.read("vocabularies"))
-    keeper.run(Source(data.stream("labelled_records").select("batch_id", *CODED_FIELDS)))
+    terms = data.stream("labelled_records").select("batch_id", *CODED_FIELDS)
+    keeper.run(Source(terms, is_stored=True))
     return keeper.table.read()
 
 

@@ -33,6 +33,10 @@ class DyingTrainer(StreamTrainer):
         super().__init__(folder, vocabularies)
         self._last_batch_id = last_batch_id
 
+    def stage(self, lines: DataFrame, trigger_no: int) -> None:
+        super().stage(lines, trigger_no)
+        self.settle()
+
     def publish(self, snapshot: Snapshot) -> None:
         if snapshot.last_batch_id > self._last_batch_id:
             self.store.save_unfinished(snapshot.only(["nb"]))
@@ -77,7 +81,7 @@ def stream_train_restart(
 def _audit_snapshots(store: ModelStore, history: DataFrame) -> DataFrame:
     logged = [row.batch_id for row in OrderedRows(history.select("batch_id"), "batch_id")]
     rows = []
-    for snapshot in store.load_all(store.versions()):
+    for snapshot in store.lineage():
         bayes, clusters = snapshot.models["nb"], snapshot.models["mbk"]
         nb_rows = bayes.moments.n_rows if bayes else 0
         mbk_rows = clusters.counts.sum() if clusters else 0

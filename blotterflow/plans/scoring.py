@@ -8,7 +8,7 @@ from blotterflow.operators.scoring import (
     predict_categories,
     rank_classes,
 )
-from blotterflow.plans.model_frames import snapshot_frame
+from blotterflow.operators.snapshot_documents import parameter_rows, snapshot_documents
 from blotterflow.schema import FEATURES, MODELS, UNLABELLED
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import output_folder
@@ -18,7 +18,7 @@ from blotterflow.sources.lines import Source
 from blotterflow.streaming.scorer import (
     PredictionUpserter,
     StreamScorer,
-    with_models_of_the_time,
+    TimelyScorer,
     with_newest_models,
 )
 
@@ -103,7 +103,7 @@ def stream_score(
     """
     data = Dataset(spark, data_dir, model_dir)
     scorer = StreamScorer(output_folder(spark, output_dir), with_newest_models(data.saved_models()))
-    scorer.run(data.line_source(UNLABELLED, in_slices=True))
+    scorer.run(data.line_source(UNLABELLED))
     return scorer.predictions().select("batch_id", "id", *MODELS)
 
 
@@ -112,8 +112,7 @@ def stream_score_newest_model(
 ) -> DataFrame:
     """Score each batch of the stream with the newest version that was committed by its arrival."""
     data = Dataset(spark, data_dir)
-    score = with_models_of_the_time(data.model_tables())
-    scorer = StreamScorer(output_folder(spark, output_dir), score, preview=False)
+    scorer = TimelyScorer(output_folder(spark, output_dir), data.model_tables())
     scorer.run(data.line_source(UNLABELLED))
     return scorer.predictions().drop("batch_id")
 
@@ -124,7 +123,7 @@ def prediction_upsert(
     """Keep one current set of predictions per id while records are resent or corrected."""
     data = Dataset(spark, data_dir, model_dir)
     upserter = PredictionUpserter(output_folder(spark, output_dir), data.saved_models())
-    upserter.run(Source(data.stream("unlabelled_records", in_slices=True).drop("address")))
+    upserter.run(Source(data.stream("unlabelled_records").drop("address")))
     return upserter.predictions()
 
 
@@ -135,12 +134,6 @@ def model_snapshot_store(
 
     Versions that were never finished stay drafts, which scorers don't see.
     """
-    saved = Dataset(spark, data_dir).model_tables()
-    folder = output_folder(spark, output_dir) / "models"
-    store, committed = ModelStore(folder), saved.saved_at()
-    for snapshot in saved.load_all(sorted(committed | saved.saved_at(committed=False))):
-        if snapshot.version in committed:
-            store.publish(snapshot)
-        else:
-            store.save_unfinished(snapshot)
-    return snapshot_frame(spark, ModelStore(folder).newest())
+    data, store = Dataset(spark, data_dir), ModelStore(output_folder(spark, output_dir) / "models")
+    store.publish_documents(snapshot_documents(data.read, data.vocabularies))
+    return parameter_rows(store.file_of(store.committed()[-1]))

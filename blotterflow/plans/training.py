@@ -5,12 +5,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotterflow.frames import cached
+from blotterflow.frames import local_frame, union_all
 from blotterflow.models.snapshot import as_classifiers
-from blotterflow.operators.features import rejected, usable
-from blotterflow.operators.holdout import mark_exact_holdout
+from blotterflow.operators.holdout import keyed_split, mark_exact_holdout
 from blotterflow.operators.learners import Recipe, learn_batches
 from blotterflow.operators.ordering import equal_ranges
+from blotterflow.operators.scorecards import count_hits
 from blotterflow.operators.scoring import predict
 from blotterflow.schema import LABELLED, MODELS, STREAM_KEY, TABLE_KEY, UNLABELLED
 from blotterflow.sinks.model_store import ModelStore
@@ -18,9 +18,16 @@ from blotterflow.sinks.paths import output_folder
 from blotterflow.sinks.tables import VersionedTable
 from blotterflow.sources.archive import read_archive
 from blotterflow.sources.dataset import Dataset
+from blotterflow.streaming.intake import REJECT_COUNTS
 from blotterflow.streaming.scorer import StreamScorer, with_newest_models
 from blotterflow.streaming.trainer import StreamTrainer
-from blotterflow.threads import in_parallel
+
+
+def _caught_up(spark: SparkSession, data_dir: str, output_dir: str | None) -> StreamTrainer:
+    data = Dataset(spark, data_dir)
+    trainer = StreamTrainer(output_folder(spark, output_dir), data.vocabularies)
+    trainer.run(data.line_source(LABELLED))
+    return trainer
 
 
 def stream_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,10 +36,7 @@ def stream_train(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Returns the accuracy history. ``python -m blotterflow train`` runs the same trainer on a live
     socket or folder.
     """
-    data = Dataset(spark, data_dir)
-    trainer = StreamTrainer(output_folder(spark, output_dir), data.vocabularies)
-    trainer.run(data.line_source(LABELLED))
-    return trainer.history.read()
+    return _caught_up(spark, data_dir, output_dir).history.read()
 
 
 def stream_train_reports(
@@ -43,28 +47,70 @@ def stream_train_reports(
     The reports are those that ``stream_train`` writes. Given the ``output_dir`` of such a run,
     only batches that are new since then are learned.
     """
-    data = Dataset(spark, data_dir)
-    trainer = StreamTrainer(output_folder(spark, output_dir), data.vocabularies)
-    trainer.run(data.line_source(LABELLED))
-    return trainer.reports.read()
+    return _caught_up(spark, data_dir, output_dir).reports.read()
+
+
+def stream_train_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train on the labelled stream, and sum up the log of each batch: rejects, preview and F1.
+
+    Batches without usable records have their row too, so a wrong code list shows at a glance.
+    """
+    trainer = _caught_up(spark, data_dir, output_dir)
+    averages = trainer.reports.read().where("class_code IS NULL AND name = 'weighted'")
+    logs = [trainer.intake.counts, trainer.intake.previews, trainer.history]
+    counts = (*REJECT_COUNTS, "n_train", "n_holdout")
+    f1 = {model: F.when(F.col("model_name") == model, F.col("f1")) for model in MODELS}
+    return (
+        union_all([averages, *(log.read() for log in logs)])
+        .groupBy("batch_id")
+        .agg(
+            *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in counts),
+            F.count("n_unknown").cast("int").alias("n_shown"),
+            F.count_if(F.col("n_unknown") > 0).cast("int").alias("n_shown_unknown"),
+            *(F.max(own).alias(f"{model}_f1") for model, own in f1.items()),
+        )
+    )
 
 
 def table_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Backfill the four models from stored records, save them, and predict the held-out rows."""
+    """Backfill the four models from stored records, save them, and predict the held-out rows.
+
+    The source is parsed once, into ``records``, whose ``outcome=rejected`` part has the rejects.
+    """
     data, folder, recipe = Dataset(spark, data_dir), output_folder(spark, output_dir), Recipe()
-    with cached(data.checked(LABELLED), eager=True) as checked:
-        marked, _ = in_parallel(
-            spark,
-            lambda: mark_exact_holdout(usable(checked), TABLE_KEY),
-            lambda: VersionedTable(folder / "rejects").replace(rejected(checked)),
-        )
-        batches = recipe.batches(marked, TABLE_KEY, data.vocabularies.n_classes)
-        models = learn_batches(recipe.learners(), batches)
+    rows = VersionedTable(folder / "records").replace_checked(data.checked(LABELLED), "batch_id")
+    marked = mark_exact_holdout(rows, TABLE_KEY)
+    batches = recipe.batches(marked, TABLE_KEY, data.vocabularies.n_classes)
+    models = learn_batches(recipe.learners(), batches)
     ModelStore(folder / "models").publish_next(data.vocabularies, models, **asdict(recipe))
     predicted = predict(marked.where("is_holdout"), as_classifiers(models))
     return predicted.select("record_id", "batch_id", "label", *MODELS)
 
 
+def snapshot_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Continue all four saved models as one new version, and test both versions on the holdout."""
+    data, recipe = Dataset(spark, data_dir, model_dir), Recipe()
+    old, (training, holdout) = data.snapshot(), keyed_split(data.labelled())
+    batches = recipe.batches(training, TABLE_KEY, data.vocabularies.n_classes)
+    models = learn_batches(recipe.learners(), batches, old.models)
+    versions = {"old": old, "new": data.save_revision(old, output_dir, **models)}
+    scorers = {
+        (age, name): scorer
+        for age, snapshot in versions.items()
+        for name, scorer in snapshot.scorers(MODELS).items()
+    }
+    hits = count_hits(holdout, scorers)
+    rows = (
+        (name, hits.n_rows, *(hits.accuracy((age, name)) for age in versions)) for name in MODELS
+    )
+    ddl = "model_name string, n_holdout bigint, old_accuracy double, new_accuracy double"
+    return local_frame(spark, rows, ddl)
+
+
 def archive_train(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 8
 ) -> DataFrame:
@@ -79,7 +125,8 @@ def archive_train(
     lines, first_batch_id = data.read("archive_lines"), trainer.first_trigger_no()
     batch_id = first_batch_id + equal_ranges(lines, "line_id", n_batches)
     records = read_archive(lines).withColumns({"batch_id": batch_id, "record_no": F.lit(0)})
-    trainer.consume_records(records, trigger_no=first_batch_id)
+    trainer.stage_records(records, trigger_no=first_batch_id)
+    trainer.settle()
     return trainer.history.read()
 
 
@@ -96,5 +143,5 @@ def train_then_score(
     trainer.run(data.line_source(LABELLED))
 
     scorer = StreamScorer(folder / "scorer", with_newest_models(ModelStore(folder / "models")))
-    scorer.run(data.line_source(UNLABELLED, in_slices=True))
+    scorer.run(data.line_source(UNLABELLED))
     return scorer.predictions().select(*STREAM_KEY, "id", *MODELS)

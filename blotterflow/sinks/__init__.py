@@ -1,5 +1,6 @@
 """Where results go. Everything is written as a hidden draft and then renamed into place.
 
 Readers therefore never see half of a write, a repeated write changes nothing, and nothing that
-was published is ever overwritten or deleted.
+was published is ever overwritten or deleted. What a later write replaces is kept under
+``_superseded``.
 """

@@ -1,7 +1,8 @@
-"""Small per-batch results, such as accuracies and previews, as CSV."""
+"""Small per-batch results, such as accuracies and previews, and the totals behind them."""
 
 import csv
 import io
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from blotterflow.sinks.paths import SharedPath
 
 
 class BatchLog:
-    """A headerless CSV log in which every batch has one file and is entered at most once.
+    """A headerless CSV log in which every batch has one file.
 
     Object stores cannot append to a file, and a line appended by a batch that then fails could
     not be told from its repeat. The first column is always the batch id.
@@ -24,21 +25,52 @@ class BatchLog:
     def batch_ids(self) -> list[int]:
         return self._folder.numbers("batch-", ".csv")
 
-    def append(self, batch_id: int, lines: Iterable[Sequence]) -> str:
-        """Enter a batch's lines, unless it has been entered before, and return their text."""
-        text = io.StringIO()
-        writer = csv.writer(text, lineterminator="\n", quoting=csv.QUOTE_STRINGS)
+    @property
+    def header(self) -> str:
+        return ",".join(self._schema.names)
+
+    def enter(self, batch_id: int, lines: Iterable[Sequence]) -> str:
+        """Make these the lines of a batch, retiring any others, and return their text."""
+        buffer, name = io.StringIO(), self._name(batch_id)
+        writer = csv.writer(buffer, lineterminator="\n", quoting=csv.QUOTE_STRINGS)
         writer.writerows((batch_id, *line) for line in lines)
-        self._folder.publish_text(self._name(batch_id), text.getvalue())
-        return text.getvalue()
+        text = buffer.getvalue()
+        if not self._folder.publish_text(name, text) and (self._folder / name).read_text() != text:
+            self._folder.retire(name)
+            self._folder.publish_text(name, text)
+        return text
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The lines of all batches, or of one."""
         self._folder.make_folder()
         path = self._folder if batch_id is None else self._folder / self._name(batch_id)
         reader = self._folder.spark.read.schema(self._schema)
-        return reader.csv(str(path), escape='"', multiLine=True, mode="FAILFAST")
+        return reader.csv(str(path), escape='"', multiLine=True, lineSep="\n", mode="FAILFAST")
 
     @staticmethod
     def _name(batch_id: int) -> str:
         return f"batch-{batch_id:010d}.csv"
+
+
+class PartialTotals:
+    """What each trigger has counted of each batch. A repeated trigger adds nothing."""
+
+    def __init__(self, folder: SharedPath):
+        self._folder = folder
+
+    def batch_ids(self) -> list[int]:
+        return self._folder.numbers("batch-")
+
+    def next_number(self) -> int:
+        """A number above those of all batches and triggers so far."""
+        trigger_nos = (self._folder / "batch-*").numbers("trigger-", ".json")
+        return max([*self.batch_ids(), *trigger_nos], default=-1) + 1
+
+    def add(self, batch_id: int, trigger_no: int, totals: Sequence) -> None:
+        batch = self._folder / f"batch-{batch_id}"
+        batch.publish_text(f"trigger-{trigger_no}.json", json.dumps(totals))
+
+    def of(self, batch_id: int) -> list[list]:
+        batch = self._folder / f"batch-{batch_id}"
+        names = (f"trigger-{number}.json" for number in batch.numbers("trigger-", ".json"))
+        return [json.loads((batch / name).read_text()) for name in names]

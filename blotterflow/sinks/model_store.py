@@ -2,8 +2,12 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
+from itertools import pairwise
 
-from blotterflow.errors import VersionTaken
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blotterflow.errors import IncompleteSnapshot, VersionTaken
 from blotterflow.models.snapshot import Model, Snapshot
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.schema import MODELS
@@ -20,18 +24,64 @@ class ModelStore(ModelSource):
 
     def __init__(self, folder: SharedPath, required: Sequence[str] = MODELS):
         super().__init__(str(folder), required)
-        self._folder = folder
+        self._folder, self._newest_seen = folder, None
+
+    def newest(self) -> Snapshot:
+        """The newest version. Later calls probe for the next number instead of listing them all."""
+        version = self._newest_seen
+        while version is not None and self.file_of(version + 1).exists():
+            version += 1
+        if version is None or (self._folder / _gap_note(version)).exists():
+            version = self.committed()[-1]
+        self._newest_seen = version
+        return self.load(version)
 
     def versions(self) -> list[int]:
         return self._folder.numbers("version-", ".json")
 
     def load_all(self, versions: Sequence[int]) -> Iterator[Snapshot]:
         for version in versions:
-            yield Snapshot.from_json((self._folder / _file_name(version)).read_text())
+            yield Snapshot.from_json(self.file_of(version).read_text())
+
+    def parent_of(self, snapshot: Snapshot) -> Snapshot | None:
+        """The version from before the snapshot's last batch; None if the models began with it."""
+        return None if snapshot.parent is None else self.load(snapshot.parent)
+
+    def lineage(self) -> Iterator[Snapshot]:
+        """The newest version and its ancestors, which leaves out all that were superseded."""
+        snapshot = self.newest_or_none()
+        while snapshot is not None:
+            yield snapshot
+            snapshot = self.parent_of(snapshot)
+
+    def file_of(self, version: int) -> SharedPath:
+        return self._folder / _file_name(version)
+
+    def publish_documents(self, documents: DataFrame) -> None:
+        """Let Spark write the ``document`` of every ``version_id``, and commit the finished ones.
+
+        A version that is not ``is_committed`` stays a draft, and one that exists is left alone.
+        Nothing is committed if a finished version is not ``is_complete``.
+        """
+        state = F.expr("if(is_committed, if(is_complete, 'whole', 'lacking'), 'unfinished')")
+        rows = documents.select(state.alias("state"), "version_id", "document")
+        with self._folder.scratch() as draft:
+            rows.write.partitionBy("state", "version_id").text(str(draft), compression="none")
+            if lacking := (draft / "state=lacking").numbers("version_id="):
+                raise IncompleteSnapshot(f"version {lacking[0]} is committed but lacks a model")
+            new = sorted({*(draft / "state=whole").numbers("version_id=")} - {*self.versions()})
+            self._note_gaps(new)
+            for version in new:
+                written = (draft / f"state=whole/version_id={version}").only_file()
+                written.move_to(self.file_of(version))
+            if (draft / "state=unfinished").exists():
+                (draft / "state=unfinished").move_to(self._folder.new_draft())
 
     def publish(self, snapshot: Snapshot) -> bool:
         """Save and commit a snapshot. False, with nothing changed, if its version exists."""
         snapshot.require(self._required)
+        if not self.file_of(snapshot.version - 1).exists():
+            self._note_gaps([snapshot.version])
         is_new = self._folder.publish_text(_file_name(snapshot.version), snapshot.to_json())
         if is_new:
             self._last_used = snapshot
@@ -70,6 +120,12 @@ class ModelStore(ModelSource):
         """Write a draft without committing it, which is what an interrupted save leaves behind."""
         self._folder.new_draft().write_text(snapshot.to_json())
 
+    def _note_gaps(self, coming: Sequence[int]) -> None:
+        """Tell probing readers where the coming versions will skip a number."""
+        for version, following in pairwise(sorted({*self.versions()[-1:], *coming})):
+            if following > version + 1:
+                self._folder.publish_text(_gap_note(version), "")
+
     def _publish_after(
         self, base: Snapshot, models: Mapping[str, Model | None], notes: Mapping[str, object]
     ) -> Snapshot:
@@ -79,3 +135,7 @@ class ModelStore(ModelSource):
 
 def _file_name(version: int) -> str:
     return f"version-{version:010d}.json"
+
+
+def _gap_note(version: int) -> str:
+    return f"_gap-after-{version}"

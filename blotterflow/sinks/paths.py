@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,11 @@ class SharedPath:
         pattern = rf"/{re.escape(prefix)}(-?\d+){re.escape(suffix)}[,}}]"
         return sorted(map(int, re.findall(pattern, joined)))
 
+    def only_file(self) -> "SharedPath":
+        """The single file that Spark has written to this folder."""
+        [status] = self._files.globStatus((self / "part-*")._handle)
+        return self / status.getPath().getName()
+
     def read_text(self) -> str:
         stream = self._files.open(self._handle)
         try:
@@ -90,6 +95,10 @@ class SharedPath:
         if target.exists() or not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not publish {self} as {target}")
 
+    def retire(self, name: str) -> None:
+        """Move an entry to the subfolder ``_superseded``, where it is kept but readers skip it."""
+        (self / name).move_to(self / "_superseded" / f"{uuid.uuid4().hex}-{name}")
+
     def publish_text(self, name: str, text: str) -> bool:
         """Add a small file to this folder all at once. False if the name is already taken."""
         if (self / name).exists():
@@ -120,6 +129,11 @@ class SharedPath:
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[SharedPath]:
+    """A new folder inside the cluster's shared folder, which is removed when the block ends."""
+    return SharedPath(spark, shared_folder(spark)).scratch()
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
     """The folder that the caller chose, or else a new one inside the cluster's shared folder."""
     return SharedPath(spark, output_dir or f"{shared_folder(spark)}/blotterflow-{uuid.uuid4().hex}")

@@ -10,6 +10,7 @@ from blotterflow.sinks.paths import SharedPath
 
 ACCEPTED = "outcome = 'accepted'"
 REJECTED = "outcome = 'rejected'"
+ANY_OUTCOME = "true"
 
 
 def with_outcome(checked: DataFrame) -> DataFrame:
@@ -22,7 +23,10 @@ def with_outcome(checked: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table that is replaced as a whole. Its content is the highest ``version=N`` folder."""
+    """A table that is replaced as a whole. Its content is the highest ``version=N`` folder.
+
+    Older versions are retired once a new one is in place, so the folder reads as a plain table.
+    """
 
     def __init__(self, folder: SharedPath):
         self._folder = folder
@@ -30,6 +34,8 @@ class VersionedTable:
     def replace(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back from storage."""
         self._folder.publish_parquet(f"version={self.version() + 1}", rows, *partition_by)
+        for version in self._folder.numbers("version=")[:-1]:
+            self._folder.retire(f"version={version}")
         return self.read(rows.schema)
 
     def replace_checked(self, checked: DataFrame, *partition_by: str) -> DataFrame:
@@ -131,50 +137,79 @@ class BatchTable:
     def batch_ids(self) -> list[int]:
         return self._folder.numbers("batch_id=")
 
+    def trigger_nos(self) -> list[int]:
+        """The triggers that have stored anything."""
+        return sorted(set((self._folder / "batch_id=*").numbers("trigger=")))
+
+    def batches_of(self, trigger_no: int) -> list[int]:
+        """The batches to which a trigger has added lines."""
+        return self._folder.numbers("batch_id=", f"/trigger={trigger_no}")
+
     def append(self, checked: DataFrame, trigger_no: int) -> list[int]:
-        """Store the records of the lines that are new, and list the trigger's batches.
+        """Store the records of the lines that are new, and list the :meth:`batches_of` the trigger.
 
         Batches that an interrupted run has stored for this trigger are not even parsed again.
         """
         rows, finished = with_outcome(checked), []
         if self._is_resuming:
-            finished = self._folder.numbers("batch_id=", f"/trigger={trigger_no}")
+            finished = self.batches_of(trigger_no)
             self._is_resuming = False
         if finished:
             rows = rows.where(~F.col("batch_id").isin(finished))
 
         with self._folder.scratch() as draft:
             rows.write.partitionBy("batch_id", "outcome").parquet(str(draft))
-            written, schema = draft.numbers("batch_id="), rows.drop("batch_id").schema
-            for name in (f"batch_id={batch_id}" for batch_id in written):
-                self._merge(draft / name, self._folder / name, schema, trigger_no)
-        return sorted(finished + written)
+            schema = rows.drop("batch_id").schema
+            for batch_id in draft.numbers("batch_id="):
+                name = f"batch_id={batch_id}"
+                if self._merge(draft / name, self._folder / name, schema, trigger_no):
+                    finished.append(batch_id)
+        return sorted(finished)
 
     def read(self, ddl: str, outcome: str = ACCEPTED) -> DataFrame:
         """The given columns of the accepted rows, or of the rejected ones."""
         return self._folder.read_parquet(f"{ddl}, outcome string").where(outcome).drop("outcome")
 
-    def read_batches(self, ddl: str, batch_ids: list[int]) -> DataFrame:
+    def read_batches(
+        self, ddl: str, batch_ids: Sequence[int], outcome: str = ACCEPTED
+    ) -> DataFrame:
         """Like :meth:`read` for some stored batches, without listing the files of the others."""
         reader = self._folder.spark.read.schema(f"{ddl}, outcome string")
         folders = [f"{self._folder}/batch_id={batch_id}" for batch_id in batch_ids]
         rows = reader.option("basePath", str(self._folder)).parquet(*folders)
-        return rows.where(ACCEPTED).drop("outcome", "trigger")
+        return rows.where(outcome).drop("outcome", "trigger")
 
     @staticmethod
-    def _merge(draft: SharedPath, batch: SharedPath, schema: StructType, trigger_no: int) -> None:
-        """Add a trigger's share of a batch, without the lines that other triggers have stored."""
+    def _merge(draft: SharedPath, batch: SharedPath, schema: StructType, trigger_no: int) -> bool:
+        """Add a trigger's share of a batch. False if other triggers have stored all its lines."""
         name = f"trigger={trigger_no}"
         earlier_triggers = batch.numbers("trigger=") if batch.exists() else []
         if trigger_no in earlier_triggers:
-            return
+            return True
         if earlier_triggers:
             new_lines, old_lines = (path.read_parquet("line_id bigint") for path in (draft, batch))
             lowest, highest = new_lines.agg(F.min("line_id"), F.max("line_id")).first()
             rivals = old_lines.where(F.col("line_id").between(lowest, highest))
             if not rivals.isEmpty():
                 fresh = draft.read_parquet(schema).join(rivals.distinct(), "line_id", "left_anti")
-                if not fresh.isEmpty():
-                    batch.publish_parquet(name, fresh, "outcome")
-                return
+                return not fresh.isEmpty() and batch.publish_parquet(name, fresh, "outcome")
         draft.move_to(batch / name)
+        return True
+
+
+class BatchResults:
+    """A table by batch in which a batch is only ever written whole, replacing what it held."""
+
+    def __init__(self, folder: SharedPath):
+        self._folder = folder
+
+    def replace(self, rows: DataFrame) -> None:
+        with self._folder.scratch() as draft:
+            rows.write.partitionBy("batch_id").parquet(str(draft))
+            for name in (f"batch_id={batch_id}" for batch_id in draft.numbers("batch_id=")):
+                if (self._folder / name).exists():
+                    self._folder.retire(name)
+                (draft / name).move_to(self._folder / name)
+
+    def read(self, ddl: str) -> DataFrame:
+        return self._folder.read_parquet(ddl)

@@ -11,7 +11,7 @@ from blotterflow.schema import LABELLED, MODELS, UNLABELLED, Layout
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import SharedPath, output_folder
 from blotterflow.sources.lines import LINES_DDL, Source, file_stream, numbered_lines
-from blotterflow.sources.saved_models import ModelSource, ModelTables
+from blotterflow.sources.saved_models import TABLE_OF, ModelSource, ModelTables
 
 SLICE_BYTES = 512 * 2**30
 
@@ -53,23 +53,21 @@ class Dataset:
         reader = self.spark.read.schema(TABLE_SCHEMAS[table])
         return reader.parquet(f"{self._data_dir}/{table}.parquet")
 
-    def stream(self, table: str, in_slices: bool = False) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """A table as a file stream: what it holds now, and later any files that are added to it.
 
-        A trigger takes all new files, so that batches stay whole. A job that doesn't need that
-        asks for the backlog ``in_slices``, and loses one slice of work at most if it fails.
+        A backlog comes in slices, so a job that fails loses one slice of work at most.
         """
         reader = file_stream(self.spark).schema(TABLE_SCHEMAS[table])
-        if in_slices:
-            reader = reader.option("maxBytesPerTrigger", SLICE_BYTES)
+        reader = reader.option("maxBytesPerTrigger", SLICE_BYTES)
         # The braces make a pattern, which a file stream accepts for a single file too.
         return reader.parquet(f"{self._data_dir}/{{{table}.parquet}}")
 
     def lines(self, layout: Layout) -> DataFrame:
         return self.read(f"{layout.source}_lines")
 
-    def line_source(self, layout: Layout, in_slices: bool = False) -> Source:
-        return numbered_lines(self.stream(f"{layout.source}_lines", in_slices))
+    def line_source(self, layout: Layout) -> Source:
+        return numbered_lines(self.stream(f"{layout.source}_lines"))
 
     @cached_property
     def vocabularies(self) -> Vocabularies:
@@ -109,7 +107,13 @@ class Dataset:
     def save_revision(self, base: Snapshot, output_dir: str | None, **revised: Model) -> Snapshot:
         """Commit a new version of ``base`` to its model folder, or else to the job's output.
 
-        The stored tables are never written to.
+        The version's other models are carried over from wherever they are kept. The stored tables
+        are never written to. Returns the new version as a scorer loads it.
         """
         folder = self._model_folder or output_folder(self.spark, output_dir) / "models"
-        return ModelStore(folder, list(revised)).publish_revision(base, **revised)
+        if self._model_folder is None and len(base.models) < len(MODELS):
+            tables = SharedPath(self.spark, self._data_dir)
+            stored = (name for name in MODELS if (tables / f"{TABLE_OF[name]}.parquet").exists())
+            [base] = self.model_tables(*stored).load_all([base.version])
+        version = ModelStore(folder, list(revised)).publish_revision(base, **revised).version
+        return ModelStore(folder, list(revised)).load(version)

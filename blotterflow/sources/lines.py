@@ -22,12 +22,14 @@ class Source:
     """A streaming DataFrame, and what a job must know to consume it.
 
     ``on_receipt`` completes the rows of a trigger, given the trigger's number. ``can_replay`` says
-    whether the source can hand out the same rows again after a failure.
+    whether the source can hand out the same rows again after a failure. A source that
+    ``is_stored`` is a table: it comes to an end, and any of its triggers may add to any batch.
     """
 
     stream: DataFrame
     on_receipt: Callable[[DataFrame, int], DataFrame] = lambda rows, _trigger_no: rows
     can_replay: bool = True
+    is_stored: bool = False
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -42,7 +44,7 @@ def numbered_lines(lines: DataFrame) -> Source:
     therefore spread out, in runs of neighbouring lines so that writing by batch makes few files.
     """
     run_no = F.expr(f"line_id DIV {_LINES_PER_RUN}")
-    return Source(lines, lambda rows, _trigger_no: spread(rows, run_no))
+    return Source(lines, lambda rows, _trigger_no: spread(rows, run_no), is_stored=True)
 
 
 def _number_text(text: DataFrame, trigger_no: int) -> DataFrame:

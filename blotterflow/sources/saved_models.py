@@ -3,11 +3,10 @@
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
 from itertools import batched
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from blotterflow.errors import NoSavedModels
@@ -21,7 +20,7 @@ from blotterflow.models.vocabularies import Vocabularies
 
 VERSIONS_AT_ONCE = 16
 
-_TABLE_OF = {
+TABLE_OF = {
     "nb": "saved_bayes",
     "sgd": "saved_linear",
     "pac": "saved_linear",
@@ -82,12 +81,17 @@ class ModelTables(ModelSource):
         self._read, self.vocabularies = read, vocabularies
 
     def versions(self) -> list[int]:
-        return list(self.saved_at())
+        return [row.version_id for row in OrderedRows(self._committed(), "version_id")]
 
-    def saved_at(self, committed: bool = True) -> dict[int, datetime]:
-        """When each committed version was saved, or each unfinished one; oldest version first."""
-        versions = self._read("model_versions").where(F.col("is_committed") == committed)
-        return {row.version_id: row.saved_at for row in OrderedRows(versions, "version_id")}
+    def versions_as_of(self, moments: DataFrame) -> DataFrame:
+        """Add to rows with a time ``at`` the highest ``version_id`` that was committed by then."""
+        saves = self._committed().where("saved_at IS NOT NULL")
+        events = union_all([moments, saves.selectExpr("saved_at AS at", "version_id AS saved")])
+        newest = F.max("saved").over(Window.orderBy("at"))
+        return events.withColumn("version_id", newest).where("saved IS NULL").drop("saved")
+
+    def _committed(self) -> DataFrame:
+        return self._read("model_versions").where("is_committed")
 
     def load_all(self, versions: Sequence[int]) -> Iterator[Snapshot]:
         """The given versions in the given order. An unfinished one may lack models or classes."""
@@ -101,7 +105,7 @@ class ModelTables(ModelSource):
                 yield Snapshot(version, self.vocabularies, models)
 
     def _parameters(self, versions: Sequence[int]) -> list[Row]:
-        tables = sorted({_TABLE_OF[name] for name in self._required})
+        tables = sorted({TABLE_OF[name] for name in self._required})
         parts = (self._read(table).selectExpr("*", *_SHARED_COLUMNS[table]) for table in tables)
         wanted = union_all(parts).where(F.col("version_id").isin(*versions))
         return collect_small(wanted.orderBy("code"), "the saved models")

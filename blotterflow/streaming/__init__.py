@@ -2,6 +2,6 @@
 
 A live source gives one batch per trigger. A consumer that starts behind, as on a stored table,
 finds many batches in one trigger: it parses them together and then learns, logs and saves them one
-by one. Consumers whose results depend on order need whole batches in ascending ``batch_id``, and
-take a batch that is not newer than their last one for a repeat.
+by one. A batch may also come in pieces, in any triggers. Its results are then worked out again and
+supersede the earlier ones, so they never depend on how the stream was cut.
 """

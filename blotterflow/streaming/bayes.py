@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from blotterflow.frames import cached
 from blotterflow.models.bayes import GaussianBayes
 from blotterflow.models.moments import Moments
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.features import usable_in_lines
 from blotterflow.operators.learning_curve import bayes_curve
 from blotterflow.operators.statistics import BatchSummaries
-from blotterflow.schema import LABELLED, STREAM_KEY
+from blotterflow.schema import LABELLED
 from blotterflow.sinks.batch_log import BatchLog
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import SharedPath
 from blotterflow.streaming.runner import Consumer
-from blotterflow.streaming.trainer import StreamLearner
+from blotterflow.streaming.trainer import RECORDS_DDL, StreamLearner
 
 
 class BayesKeeper(Consumer):
@@ -61,11 +60,10 @@ class PrequentialBayes(StreamLearner):
         columns = "n_learned bigint, n_records bigint, accuracy double"
         self.history = BatchLog(folder / "history", columns)
 
-    def consume(self, lines: DataFrame, trigger_no: int) -> None:
+    def learn_stored(self, batch_ids: list[int]) -> None:
         n_classes, saved = self.vocabularies.n_classes, self.models()["nb"]
         start = saved or GaussianBayes.fit(Moments.empty(n_classes))
-        with cached(self.new_records(lines).drop(*STREAM_KEY)) as rows:
-            for point in bayes_curve(BatchSummaries(rows, n_classes), rows, start, test_first=True):
-                line = (point.n_learned, point.n_tested, point.accuracy)
-                self.history.append(point.batch_id, [line])
-                self.publish(self.next_snapshot(point.batch_id, {"nb": point.model_after}))
+        rows = self.records.read_batches(RECORDS_DDL, batch_ids)
+        for point in bayes_curve(BatchSummaries(rows, n_classes), rows, start, test_first=True):
+            self.history.enter(point.batch_id, [(point.n_learned, point.n_tested, point.accuracy)])
+            self.publish(self.next_snapshot(point.batch_id, {"nb": point.model_after}))

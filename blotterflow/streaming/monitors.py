@@ -1,5 +1,7 @@
 """Consumers that watch a stream without training on it."""
 
+from bisect import bisect_left
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,19 +10,19 @@ from blotterflow.frames import OrderedRows, collect_small
 from blotterflow.models.moments import Moments
 from blotterflow.models.snapshot import Snapshot
 from blotterflow.models.vocabularies import Vocabularies
-from blotterflow.operators.code_tables import new_codes
+from blotterflow.operators.code_tables import new_codes, term_counts
 from blotterflow.operators.envelopes import BROKEN_LINE, read_records
 from blotterflow.operators.features import featurize, usable_features, usable_in_lines
-from blotterflow.operators.metrics import accuracies, confusion_counts
+from blotterflow.operators.metrics import confusion_counts, is_correct
 from blotterflow.operators.scoring import decode_categories, predict
 from blotterflow.operators.statistics import feature_summary
 from blotterflow.schema import CLASSIFIERS, FEATURES, LABELLED, MODELS, Layout
-from blotterflow.sinks.batch_log import BatchLog
+from blotterflow.sinks.batch_log import BatchLog, PartialTotals
 from blotterflow.sinks.paths import SharedPath
 from blotterflow.sinks.tables import AppendTable, VersionedTable
 from blotterflow.sources.accuracy_logs import ACCURACIES_DDL
 from blotterflow.sources.lines import Source
-from blotterflow.streaming.runner import Consumer
+from blotterflow.streaming.runner import Consumer, StagingConsumer
 
 
 class AccuracyMonitor(Consumer):
@@ -30,15 +32,19 @@ class AccuracyMonitor(Consumer):
         super().__init__(folder)
         self._snapshot = snapshot
         self.history = BatchLog(folder / "history", f"n_records bigint, {ACCURACIES_DDL}")
+        self._totals = PartialTotals(folder / "totals")
 
     def first_trigger_no(self) -> int:
-        return max(self.history.batch_ids(), default=-1) + 1
+        return self._totals.next_number()
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
         records = usable_in_lines(lines, self._snapshot.vocabularies, LABELLED)
         scored = predict(records, self._snapshot.scorers(MODELS))
-        for batch_id, *line in OrderedRows(accuracies(scored, MODELS, "batch_id"), "batch_id"):
-            self.history.append(batch_id, [line])
+        counts = (F.count("*"), *(F.count_if(is_correct(model)) for model in MODELS))
+        for batch_id, *added in OrderedRows(scored.groupBy("batch_id").agg(*counts), "batch_id"):
+            self._totals.add(batch_id, trigger_no, added)
+            n_records, *n_correct = map(sum, zip(*self._totals.of(batch_id), strict=True))
+            self.history.enter(batch_id, [(n_records, *(n / n_records for n in n_correct))])
 
 
 class FeatureMonitor(Consumer):
@@ -52,24 +58,32 @@ class FeatureMonitor(Consumer):
             "feature string, n_rows bigint, mean double, variance double,"
             " minimum double, maximum double",
         )
+        self._totals = PartialTotals(folder / "totals")
 
     def first_trigger_no(self) -> int:
-        return max(self._log.batch_ids(), default=-1) + 1
+        return self._totals.next_number()
 
     def consume(self, lines: DataFrame, trigger_no: int) -> None:
+        records, first = usable_in_lines(lines, self._vocabularies, LABELLED), np.inf
+        for batch_id, *added in OrderedRows(feature_summary(records, "batch_id"), "batch_id"):
+            self._totals.add(batch_id, trigger_no, added)
+            first = min(first, batch_id)
+        self._log_from(first)
+
+    def _log_from(self, first: float) -> None:
+        """Fold the totals of the batches from ``first`` on into the statistics before them."""
+        batch_ids = self._totals.batch_ids()
+        n_earlier = bisect_left(batch_ids, first)
         moments, minima, maxima = Moments.empty(), np.inf, -np.inf
-        logged = self._log.batch_ids()
-        if logged:
-            moments, minima, maxima = self._state_after(logged[-1])
-            lines = lines.where(f"batch_id > {logged[-1]}")
-
-        records = usable_in_lines(lines, self._vocabularies, LABELLED)
-        for batch in OrderedRows(feature_summary(records, "batch_id"), "batch_id"):
-            moments += Moments.of_one_group(batch.n_rows, batch.means, batch.variances)
-            minima, maxima = np.minimum(minima, batch.minima), np.maximum(maxima, batch.maxima)
+        if n_earlier:
+            moments, minima, maxima = self._state_after(batch_ids[n_earlier - 1])
+        for batch_id in batch_ids[n_earlier:]:
+            for *added, lowest, highest in self._totals.of(batch_id):
+                moments += Moments.of_one_group(*added)
+                minima, maxima = np.minimum(minima, lowest), np.maximum(maxima, highest)
             numbers = np.vstack([moments.means, moments.variances, minima, maxima]).T.tolist()
-            self._log.append(
-                batch.batch_id,
+            self._log.enter(
+                batch_id,
                 [(name, moments.n_rows, *row) for name, row in zip(FEATURES, numbers, strict=True)],
             )
 
@@ -165,8 +179,12 @@ class IntervalAudit(Consumer):
         return totals.withColumn("is_skipped", F.col("n_usable") == 0)
 
 
-class VocabularyKeeper(Consumer):
-    """Extends a stored code table with the new terms in a stream of typed records."""
+class VocabularyKeeper(StagingConsumer):
+    """Extends a stored code table with the new terms in a stream of typed records.
+
+    The terms of a backlog wait until all of it is in, so their codes do not depend on its slices.
+    Published codes never change: terms that join an old batch in a later run get the next ones.
+    """
 
     _ORIGINAL_PART = -1
 
@@ -179,9 +197,18 @@ class VocabularyKeeper(Consumer):
             original.selectExpr("vocabulary", "term", "code", "bigint(NULL) AS first_batch_id"),
             self._ORIGINAL_PART,
         )
+        self._seen = AppendTable(
+            folder / "seen", "vocabulary string, term string, first_batch_id bigint"
+        )
 
     def first_trigger_no(self) -> int:
-        return self.table.next_part()
+        return self._seen.next_part()
+
+    def stage(self, records: DataFrame, trigger_no: int) -> None:
+        self._seen.append(term_counts(records), trigger_no)
 
-    def consume(self, records: DataFrame, trigger_no: int) -> None:
-        self.table.append(new_codes(records, self.table.read()), trigger_no)
+    def settle(self) -> None:
+        first, last = self.table.next_part(), self._seen.next_part() - 1
+        if first <= last:
+            with new_codes(self._seen.read(f"part >= {first}"), self.table.read()) as codes:
+                self.table.append(codes, last)

@@ -29,5 +29,5 @@ class Previews(BatchLog):
         order = ("batch_id", "row_no")
         shown = OrderedRows(firsts.selectExpr(*order, *self._columns), *order)
         for batch_id, rows in groupby(shown, lambda row: row.batch_id):
-            text = self.append(batch_id, (row[2:] for row in rows))
-            _log.info("first records:\n%s\n%s", ",".join(["batch_id", *self._columns]), text)
+            text = self.enter(batch_id, (row[2:] for row in rows))
+            _log.info("batch %d: first records\n%s\n%s", batch_id, self.header, text)

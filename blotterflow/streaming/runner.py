@@ -4,7 +4,7 @@ import math
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -17,9 +17,10 @@ from blotterflow.sinks.paths import SharedPath
 from blotterflow.sources.lines import Source
 
 _CHECKPOINT = "checkpoint"
-_GRACE_SECONDS = 60
 _POLL_SECONDS = 0.1
 
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -62,13 +63,25 @@ class Consumer:
         return 0
 
     def run(self, source: Source, schedule: Schedule = CATCH_UP) -> None:
-        """Consume ``source`` from where the last run in this folder stopped."""
-        with self.running(source, schedule) as query:
-            query.awaitTermination(schedule.time_limit)
+        """Consume ``source`` from where the last run in this folder stopped.
 
-    @contextmanager
-    def running(self, source: Source, schedule: Schedule) -> Iterator[StreamingQuery]:
+        The run ends at the schedule's time limit, or when a stored source is used up.
+        """
+        self._run(source, schedule, self.consume)
+
+    def running(self, source: Source, schedule: Schedule) -> AbstractContextManager[StreamingQuery]:
         """Consume ``source`` in the background for the length of a block."""
+        return self._running(source, schedule, self.consume)
+
+    def _run(self, source: Source, schedule: Schedule, handle: Handler) -> None:
+        with self._running(source, schedule, handle) as query:
+            limit = schedule.time_limit or math.inf
+            await_condition(query, lambda: source.is_stored and _is_idle(query), limit)
+
+    @contextmanager
+    def _running(
+        self, source: Source, schedule: Schedule, handle: Handler
+    ) -> Iterator[StreamingQuery]:
         checkpoint = self._checkpoint_for(source)
         checkpoint.publish_text("first_trigger_no", str(self.first_trigger_no()))
         first = int((checkpoint / "first_trigger_no").read_text())
@@ -77,7 +90,7 @@ class Consumer:
         def on_trigger(rows: DataFrame, epoch: int) -> None:
             try:
                 received = source.on_receipt(_in_session(rows, self.folder.spark), first + epoch)
-                self.consume(received, first + epoch)
+                handle(received, first + epoch)
             except Exception as failure:
                 failures.append(failure)
                 raise
@@ -110,6 +123,36 @@ class Consumer:
             raise BadSetting(f"{self.folder} belongs to another source; choose a new output folder")
 
 
+class StagingConsumer(Consumer):
+    """A consumer whose work depends on whole batches, so that it stores a trigger's rows first.
+
+    When it catches up with a stored table, whose slices may each add to any batch, it stores them
+    all before it does that work once.
+    """
+
+    def stage(self, rows: DataFrame, trigger_no: int) -> None:
+        raise NotImplementedError
+
+    def settle(self) -> None:
+        """Bring the results up to date with all that this run or an earlier one has staged."""
+        raise NotImplementedError
+
+    def consume(self, rows: DataFrame, trigger_no: int) -> None:
+        self.stage(rows, trigger_no)
+        self.settle()
+
+    def run(self, source: Source, schedule: Schedule = CATCH_UP) -> None:
+        is_backlog = source.is_stored and schedule.interval is None
+        self._run(source, schedule, self.stage if is_backlog else self.consume)
+        self.settle()
+
+
+def _is_idle(query: StreamingQuery) -> bool:
+    """Whether the last look at the source found nothing new."""
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]
+
+
 def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     """A trigger's rows as a DataFrame of ``spark``.
 
@@ -146,7 +189,7 @@ def await_condition(
 
 
 def _await_pause(query: StreamingQuery) -> None:
-    """Give the trigger in progress the chance to finish, but not those of a backlog behind it."""
+    """Let the trigger in progress finish, however long it takes, but not a backlog behind it."""
 
     def last_finished() -> int | None:
         progress = query.lastProgress
@@ -156,6 +199,6 @@ def _await_pause(query: StreamingQuery) -> None:
         return not query.status["isTriggerActive"] or last_finished() != finished_before
 
     finished_before = last_finished()
-    await_condition(query, has_finished, _GRACE_SECONDS)
+    await_condition(query, has_finished)
     if query.exception() is not None:
         raise query.exception()

@@ -1,22 +1,23 @@
 """Consumers that score unlabelled records."""
 
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotterflow.frames import cached, collect_small, local_if_small, with_summary
+from blotterflow.frames import OrderedRows, cached
 from blotterflow.functions.codes import constant
+from blotterflow.operators.envelopes import read_records
 from blotterflow.operators.features import featurize, featurize_lines, rejected, usable
 from blotterflow.operators.ordering import batch_cuts
 from blotterflow.operators.scoring import decode_categories, predict_by_key, predict_categories
 from blotterflow.schema import FEATURES, FEATURES_DDL, MODELS, UNLABELLED
 from blotterflow.sinks.paths import SharedPath
-from blotterflow.sinks.tables import AppendTable, BatchTable, UpsertTable
+from blotterflow.sinks.tables import ANY_OUTCOME, AppendTable, BatchResults, BatchTable, UpsertTable
 from blotterflow.sources.saved_models import ModelSource, ModelTables
 from blotterflow.streaming.previews import Previews
-from blotterflow.streaming.runner import Consumer
+from blotterflow.streaming.runner import Consumer, StagingConsumer
 from blotterflow.threads import in_parallel
 
 _CATEGORIES_DDL = ", ".join(f"{model} string" for model in MODELS)
@@ -44,44 +45,6 @@ def with_newest_models(models: ModelSource) -> LineScoring:
     return score
 
 
-def with_models_of_the_time(models: ModelTables) -> LineScoring:
-    """Score each batch with the highest version that was committed when its last line arrived.
-
-    A backlog thus gets the predictions that a live scorer would have made. A batch from before the
-    first version keeps its records, with null predictions.
-    """
-
-    def score(lines: DataFrame) -> DataFrame:
-        chosen = _versions_by_batch(lines, models.saved_at())
-        chosen = local_if_small(chosen) or chosen
-        in_use = collect_small(chosen.select("version_id").dropna().distinct(), "the versions used")
-        snapshots = list(models.load_all([row.version_id for row in in_use]))
-        scorers = {
-            name: {snapshot.version: snapshot.models[name].scorer() for snapshot in snapshots}
-            for name in MODELS
-        }
-
-        checked = featurize_lines(lines.drop("received_at"), models.vocabularies, UNLABELLED)
-        versioned = with_summary(checked, chosen, "batch_id")
-        predicted = predict_by_key(versioned, "version_id", scorers).drop(*FEATURES)
-        return decode_categories(predicted, models.vocabularies, *MODELS)
-
-    return score
-
-
-def _versions_by_batch(lines: DataFrame, saved_at: Mapping[int, datetime]) -> DataFrame:
-    saves = constant(
-        [{"id": version, "at": at.isoformat()} for version, at in saved_at.items()],
-        "array<struct<id: bigint, at: timestamp_ntz>>",
-    )
-    saved_by_then = F.filter(saves, lambda save: save["at"] <= F.col("closed_at"))
-    return (
-        lines.groupBy("batch_id")
-        .agg(F.max("received_at").alias("closed_at"))
-        .select("batch_id", F.array_max(saved_by_then["id"]).alias("version_id"))
-    )
-
-
 class StreamScorer(Consumer):
     """Writes every record's four predictions, or the reason why it has none, exactly once."""
 
@@ -118,6 +81,62 @@ class BacklogScorer(StreamScorer):
         super().consume(lines, trigger_no)
 
 
+class TimelyScorer(StagingConsumer):
+    """Scores each batch with the highest version that was committed when its last line arrived.
+
+    A backlog thus gets the predictions that a live scorer would have made. A batch from before the
+    first version keeps its records, with null predictions, and one that grows is scored again.
+    """
+
+    BATCHES_PER_PASS = 64
+
+    _RECORDS_DDL = f"batch_id bigint, line_id bigint, record_no int, id string, {FEATURES_DDL}"
+
+    def __init__(self, folder: SharedPath, models: ModelTables):
+        super().__init__(folder)
+        self._models, self._progress = models, folder / "progress"
+        self._records = BatchTable(folder / "records")
+        self._table = BatchResults(folder / "predictions")
+
+    def first_trigger_no(self) -> int:
+        return max([*self._records.batch_ids(), *self._records.trigger_nos()], default=-1) + 1
+
+    def stage(self, lines: DataFrame, trigger_no: int) -> None:
+        records = read_records(lines, UNLABELLED, keep_empty_lines=True)
+        self._records.append(featurize(records, self._models.vocabularies, UNLABELLED), trigger_no)
+
+    def settle(self) -> None:
+        scored_to = max(self._progress.numbers("trigger-"), default=-1)
+        triggers = [number for number in self._records.trigger_nos() if number > scored_to]
+        if not triggers:
+            return
+        batch_ids = sorted(set().union(*map(self._records.batches_of, triggers)))
+        arrivals = self._records.read_batches(
+            "batch_id bigint, received_at timestamp_ntz", batch_ids, ANY_OUTCOME
+        )
+        closed = arrivals.groupBy("batch_id").agg(F.max("received_at").alias("at"))
+        chosen = OrderedRows(self._models.versions_as_of(closed), "batch_id")
+        for group in batched(chosen, self.BATCHES_PER_PASS):
+            self._table.replace(self._scored({row.batch_id: row.version_id for row in group}))
+        self._progress.publish_text(f"trigger-{triggers[-1]}", "")
+
+    def predictions(self) -> DataFrame:
+        return self._table.read(PREDICTIONS_DDL)
+
+    def _scored(self, version_of: Mapping[int, int | None]) -> DataFrame:
+        snapshots = list(self._models.load_all(sorted(set(version_of.values()) - {None})))
+        scorers = {
+            name: {snapshot.version: snapshot.models[name].scorer() for snapshot in snapshots}
+            for name in MODELS
+        }
+        sides = (constant(side, "array<bigint>") for side in zip(*version_of.items(), strict=True))
+        by_batch = F.map_from_arrays(*sides)
+        records = self._records.read_batches(self._RECORDS_DDL, list(version_of))
+        versioned = records.withColumn("version_id", F.try_element_at(by_batch, "batch_id"))
+        predicted = predict_by_key(versioned, "version_id", scorers).drop(*FEATURES)
+        return decode_categories(predicted, self._models.vocabularies, *MODELS)
+
+
 class PredictionUpserter(Consumer):
     """Keeps one set of predictions per id from a stream of typed unlabelled records.
 

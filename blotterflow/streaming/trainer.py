@@ -4,19 +4,16 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from blotterflow.errors import BadSetting
-from blotterflow.frames import cached
 from blotterflow.models.snapshot import Model, Snapshot, as_classifiers
 from blotterflow.models.vocabularies import Vocabularies
 from blotterflow.operators.batches import Batch, Batches
 from blotterflow.operators.envelopes import read_records
-from blotterflow.operators.features import featurize, usable_in_lines
+from blotterflow.operators.features import featurize_lines
 from blotterflow.operators.holdout import mark_exact_holdout
-from blotterflow.operators.learners import Recipe, learn_batch
-from blotterflow.operators.mixing import LinearLearner
+from blotterflow.operators.learners import Recipe, learn_batch, need_shards
 from blotterflow.operators.scorecards import REPORT_LINE_DDL, confusion_matrices, report_lines
 from blotterflow.schema import FEATURES_DDL, LABELLED, MODELS, STREAM_KEY
 from blotterflow.sinks.batch_log import BatchLog
@@ -24,8 +21,8 @@ from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.paths import SharedPath
 from blotterflow.sinks.tables import BatchTable
 from blotterflow.sources.accuracy_logs import ACCURACIES_DDL
-from blotterflow.streaming.previews import Previews
-from blotterflow.streaming.runner import Consumer
+from blotterflow.streaming.intake import IntakeLog, check_records
+from blotterflow.streaming.runner import StagingConsumer
 from blotterflow.threads import background, in_parallel
 
 RECORDS_DDL = f"batch_id bigint, line_id bigint, record_no int, label int, {FEATURES_DDL}"
@@ -33,11 +30,12 @@ RECORDS_DDL = f"batch_id bigint, line_id bigint, record_no int, label int, {FEAT
 _log = logging.getLogger(__name__)
 
 
-class StreamLearner(Consumer):
+class StreamLearner(StagingConsumer):
     """Learns every usable record with the models in ``names``, continuing the newest snapshot.
 
-    A snapshot names the last batch in it, so the model folder itself says where to resume and
-    which batches are repeats.
+    Lines are parsed once, into ``records``. A snapshot names its last batch and trigger, so the
+    model folder says which records are still to be learned. If they belong to a batch that was
+    learned already, the learner goes back to the snapshot before it and learns on from there.
     """
 
     def __init__(
@@ -51,34 +49,58 @@ class StreamLearner(Consumer):
         super().__init__(folder)
         self.vocabularies, self.recipe = vocabularies, recipe or Recipe()
         self.store = ModelStore(model_folder or folder / "models", names)
+        self.records = BatchTable(folder / "records")
         self._learners = self.recipe.learners(*names)
-        self._saved = self.store.newest_or_none() or Snapshot(0, vocabularies, dict.fromkeys(names))
-        if self._saved.vocabularies != vocabularies:
+        self._saved = self.store.newest_or_none()
+        if self._saved and self._saved.vocabularies != vocabularies:
             raise BadSetting("the saved models were trained with other code lists")
 
+        self._version = self._saved.version if self._saved else 0
+        learned_to = self._saved.trigger_no if self._saved else -1
+        later_triggers = [number for number in self.records.trigger_nos() if number > learned_to]
+        self._trigger_no = max(later_triggers, default=learned_to)
+        self._waiting = {one for one in self.records.batch_ids() if not self._has_learned(one)}
+        self._waiting.update(*map(self.records.batches_of, later_triggers))
+
     def first_trigger_no(self) -> int:
-        last = self._saved.last_batch_id
-        return 0 if last is None else last + 1
+        taken = [self._trigger_no, *self.records.batch_ids()]
+        if self._saved and self._saved.last_batch_id is not None:
+            taken.append(self._saved.last_batch_id)
+        return max(taken) + 1
 
     def models(self) -> Mapping[str, Model | None]:
         """The models as last saved. Each is None until it has learned something."""
-        return self._saved.models
-
-    def consume(self, lines: DataFrame, trigger_no: int) -> None:
-        n_classes = self.vocabularies.n_classes
-        sharded = any(isinstance(learner, LinearLearner) for learner in self._learners.values())
-        with cached(self.new_records(lines)) as records:
-            self.learn(self.recipe.batches(records, STREAM_KEY, n_classes, sharded))
-
-    def is_learned(self) -> Column:
-        """Whether a row's batch is in the newest snapshot."""
-        last = self._saved.last_batch_id
-        return F.lit(False) if last is None else F.col("batch_id") <= last
-
-    def new_records(self, lines: DataFrame) -> DataFrame:
-        """The usable records of the batches that come after the newest snapshot."""
-        new_lines = lines.where(~self.is_learned()).drop("received_at")
-        return usable_in_lines(new_lines, self.vocabularies, LABELLED)
+        return self._saved.models if self._saved else dict.fromkeys(self._learners)
+
+    def stage(self, lines: DataFrame, trigger_no: int) -> None:
+        needed = LABELLED.without_free_text()
+        checked = featurize_lines(lines.drop("received_at"), self.vocabularies, needed)
+        self.stage_checked(checked, trigger_no)
+
+    def stage_checked(self, checked: DataFrame, trigger_no: int) -> None:
+        """Store featurised records, and note the batches that they leave to be learned."""
+        is_repeat = self._saved is not None and trigger_no <= self._saved.trigger_no
+        grown = self.records.append(checked, trigger_no)
+        self._waiting |= {one for one in grown if not (is_repeat and self._has_learned(one))}
+        self._trigger_no = max(self._trigger_no, trigger_no)
+
+    def settle(self) -> None:
+        if not self._waiting:
+            return
+        first = min(self._waiting)
+        if self._has_learned(first):
+            _log.warning("batch %d has grown, which supersedes all versions from it on", first)
+            self._waiting = {one for one in self.records.batch_ids() if one >= first}
+        while self._has_learned(first):
+            self._saved = self.store.parent_of(self._saved)
+        self.learn_stored(sorted(self._waiting))
+        self._waiting = set()
+
+    def learn_stored(self, batch_ids: list[int]) -> None:
+        """Learn these batches of ``records``."""
+        rows = self.records.read_batches(RECORDS_DDL, batch_ids)
+        n_classes, sharded = self.vocabularies.n_classes, need_shards(self._learners)
+        self.learn(self.recipe.batches(rows, STREAM_KEY, n_classes, sharded))
 
     def learn(self, batches: Batches) -> None:
         """Learn the batches in order. Each is concluded while the next one is being learned."""
@@ -95,20 +117,30 @@ class StreamLearner(Consumer):
 
     def next_snapshot(self, batch_id: int, models: Mapping[str, Model | None]) -> Snapshot:
         """The version after the newest. Models that this learner doesn't train are carried over."""
-        version, all_models = self._saved.version + 1, {**self._saved.models, **models}
-        return Snapshot(version, self.vocabularies, all_models, asdict(self.recipe), batch_id)
+        return Snapshot(
+            self._version + 1,
+            self.vocabularies,
+            {**self.models(), **models},
+            notes=asdict(self.recipe),
+            last_batch_id=batch_id,
+            trigger_no=self._trigger_no,
+            parent=self._saved and self._saved.version,
+        )
 
     def publish(self, snapshot: Snapshot) -> None:
-        self._saved = self.store.publish_new(snapshot)
+        self._saved, self._version = self.store.publish_new(snapshot), snapshot.version
+
+    def _has_learned(self, batch_id: int) -> bool:
+        last = self._saved and self._saved.last_batch_id
+        return last is not None and batch_id <= last
 
 
 class StreamTrainer(StreamLearner):
     """Trains all four models, testing them after each batch on a part of it that they never learn.
 
-    Lines are parsed once, into ``records``: the features of usable records and the reasons for the
-    others, among them records that come after their batch was learned. Beside that and the models
-    it keeps ``history`` (a line of accuracies per batch), ``reports`` (each model's class report)
-    and ``previews``. A batch without usable records leaves only its rejects.
+    Beside the models and ``records``, which has the rejects too, it keeps and logs ``history`` (a
+    line of accuracies per batch), ``reports`` (each model's class report) and ``intake`` (the first
+    records and the rejects by reason). A batch without usable records shows only in the last.
 
     The snapshot is committed last: if the trainer dies before that, it learns the batch again with
     the same result and finds the rest already written.
@@ -125,33 +157,30 @@ class StreamTrainer(StreamLearner):
         sides = "n_train bigint, n_holdout bigint"
         self.history = BatchLog(folder / "history", f"{sides}, {ACCURACIES_DDL}")
         self.reports = BatchLog(folder / "reports", f"model_name string, {REPORT_LINE_DDL}")
-        self.previews = Previews(folder / "previews", f"label int, {FEATURES_DDL}")
-        self.records = BatchTable(folder / "records")
-        # A socket can't resend the batches that were stored but not learned before a failure.
-        last = self._saved.last_batch_id
-        self._left_over = [one for one in self.records.batch_ids() if last is None or one > last]
-
-    def first_trigger_no(self) -> int:
-        return max(super().first_trigger_no(), max(self.records.batch_ids(), default=-1) + 1)
+        self.intake = IntakeLog(folder)
 
-    def consume(self, lines: DataFrame, trigger_no: int) -> None:
-        self.consume_records(read_records(lines.drop("received_at"), LABELLED), trigger_no)
+    def stage(self, lines: DataFrame, trigger_no: int) -> None:
+        records = read_records(lines.drop("received_at"), LABELLED, keep_empty_lines=True)
+        self.stage_records(records, trigger_no)
 
-    def consume_records(self, records: DataFrame, trigger_no: int) -> None:
-        """Check and store typed records, then train on the batches among them that are new."""
-        checked = featurize(records, self.vocabularies, LABELLED, late_for_batch=self.is_learned())
-        batch_ids = sorted({*self._left_over, *self.records.append(checked, trigger_no)})
-        self._left_over = []
-        if batch_ids:
-            self.train(self.records.read_batches(RECORDS_DDL, batch_ids).where(~self.is_learned()))
+    def stage_records(self, records: DataFrame, trigger_no: int) -> None:
+        """Check and store typed records."""
+        self.stage_checked(check_records(records, self.vocabularies), trigger_no)
 
-    def train(self, records: DataFrame) -> None:
-        """Preview, split, learn, test and save whole batches of usable records."""
+    def learn_stored(self, batch_ids: list[int]) -> None:
         batches, _ = in_parallel(
-            records.sparkSession, lambda: self._split(records), lambda: self.previews.take(records)
+            self.folder.spark,
+            lambda: self.split(self.records.read_batches(RECORDS_DDL, batch_ids)),
+            lambda: self.intake.take(self.records, batch_ids),
         )
         self.learn(batches)
 
+    def split(self, records: DataFrame) -> Batches:
+        """Whole batches of usable records, each with its holdout set apart."""
+        recipe = self.recipe
+        marked = mark_exact_holdout(records, STREAM_KEY, recipe.seed, recipe.holdout_percent)
+        return recipe.batches(marked, STREAM_KEY, self.vocabularies.n_classes)
+
     def conclude(self, batch: Batch, models: Mapping[str, Model | None]) -> None:
         """Test the updated models on the batch's holdout, log the results and save the models."""
         matrices = confusion_matrices(batch.holdout, as_classifiers(models), batch.n_classes)
@@ -161,12 +190,8 @@ class StreamTrainer(StreamLearner):
             lines += [(name, *line) for line in report_lines(confusion, self.vocabularies)]
 
         sides = (batch.moments.n_rows, batch.n_holdout)
-        self.reports.append(batch.batch_id, lines)
-        self.history.append(batch.batch_id, [(*sides, *accuracies.values())])
+        report = self.reports.enter(batch.batch_id, lines)
+        self.history.enter(batch.batch_id, [(*sides, *accuracies.values())])
         super().conclude(batch, models)
         _log.info("batch %d: learned %d, held out %d, %s", batch.batch_id, *sides, accuracies)
-
-    def _split(self, records: DataFrame) -> Batches:
-        recipe = self.recipe
-        marked = mark_exact_holdout(records, STREAM_KEY, recipe.seed, recipe.holdout_percent)
-        return recipe.batches(marked, STREAM_KEY, self.vocabularies.n_classes)
+        _log.info("batch %d: class reports\n%s\n%s", batch.batch_id, self.reports.header, report)

@@ -101,6 +101,16 @@ def usable(data_dir: str, name: str = "labelled_records") -> pd.DataFrame:
     return pd.DataFrame(found, columns=[*_KEYS, "label", *FEATURES])
 
 
+def well_formed(data_dir: str) -> pd.Series:
+    """The number of well-formed records in each batch of the labelled stream that has any."""
+    return pd.Series(
+        line["batch_id"]
+        for line in table(data_dir, "train_lines")
+        for _, member in members(line["payload"]) or []
+        if record(member, LABELLED)
+    ).value_counts()
+
+
 def points(rows: pd.DataFrame) -> np.ndarray:
     return rows[list(FEATURES)].to_numpy(dtype=float)
 

@@ -43,3 +43,16 @@ def test_a_large_batch_with_evenly_spaced_keys_is_shared_by_all_tasks(rows, monk
 
         both = Batch.joining([small, large])
         assert both.moments.n_rows == n_rows(both.training) == 32_100
+
+
+def test_several_runs_of_batches_read_their_source_no_more_often_than_one(spark, rows):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    batches = Batches(rows.mapInArrow(counted, rows.schema), 1, F.col("key"))
+    assert [n_rows(batch.training) for [batch] in batches.groups(size=1)] == [100, 32_000]
+    assert n_read.value == 2 * 32_100

@@ -96,19 +96,17 @@ def test_the_best_linear_models_are_saved(spark, data_dir, folder, sides, good_a
         assert (predicted == holdout.label).mean() == best.accuracy >= good_accuracy
 
 
-def test_every_batch_size_is_timed_on_all_records(spark, odd_dir):
+def test_every_batch_size_is_timed_on_all_records_however_short_the_limit(spark, odd_dir):
     n_records = len(brute_force.usable(odd_dir, "train_lines"))
-    found = batch_sizes.batch_size_timing(spark, odd_dir, batch_sizes=(50, 1_000)).collect()
+    found = batch_sizes.batch_size_timing(spark, odd_dir, (50, 1_000), Schedule(3, 0.001)).collect()
 
-    assert [row[:4] for row in found] == [
-        (size, math.ceil(n_records / size), n_records, n_records) for size in (50, 1_000)
+    assert [row[:3] for row in found] == [
+        (size, math.ceil(n_records / size), n_records) for size in (50, 1_000)
     ]
+    several, single = found
+    assert 0 < several.batch_seconds < several.seconds
+    assert several.keeps_up == (several.batch_seconds <= 3)
+    assert (single.batch_seconds, single.keeps_up) == (None, None)
     for row in found:
-        assert 0 < row.first_batch_seconds <= row.seconds
         assert row.records_per_second == pytest.approx(n_records / row.seconds)
-        assert row.keeps_up == (row.first_batch_seconds <= 3)
-
-
-def test_a_timed_trainer_stops_at_the_limit_and_says_how_far_it_got(spark, odd_dir):
-    [row] = batch_sizes.batch_size_timing(spark, odd_dir, (50,), Schedule(3, 0.001)).collect()
-    assert (row.n_done, row.within_limit) == (50, False)
+        assert not row.within_limit

@@ -1,12 +1,16 @@
 """One model folder links backfills, live training, revisions and batch scoring."""
 
+from datetime import timedelta
+
+import numpy as np
 import pytest
 
 from blotterflow.errors import NoSavedModels, VersionTaken
 from blotterflow.plans.catalog import JOBS
 from blotterflow.plans.sql import definitions
-from blotterflow.schema import LABELLED
+from blotterflow.schema import LABELLED, UNLABELLED
 from blotterflow.sinks.model_store import ModelStore
+from blotterflow.sinks.paths import SharedPath
 from blotterflow.sources.dataset import Dataset
 from blotterflow.streaming.trainer import StreamLearner
 from tests import brute_force, town
@@ -80,3 +84,43 @@ def test_a_second_trainer_on_the_same_folder_fails_instead_of_overwriting(spark,
     first.consume(lines, trigger_no=0)
     with pytest.raises(VersionTaken):
         second.consume(lines, trigger_no=0)
+
+
+@pytest.mark.parametrize("name", ["gaussian_nb_update", "minibatch_kmeans_update", "kmeans_refine"])
+def test_the_output_of_an_update_can_be_scored_with(spark, odd_dir, folder, name):
+    JOBS[name](spark, odd_dir, str(folder))
+    predicted = JOBS["prediction_table"](spark, odd_dir, model_dir=str(folder / "models"))
+    assert predicted.count() == len(brute_force.usable(odd_dir, "unlabelled_records"))
+
+
+def test_refined_clusters_know_their_labels(spark, odd_dir, folder):
+    JOBS["kmeans_refine"](spark, odd_dir, str(folder))
+    model, rows = ModelStore(folder / "models").newest().models["mbk"], brute_force.usable(odd_dir)
+    nearest, _ = brute_force.nearest(brute_force.points(rows), model.centres)
+    labels = [rows.label[nearest == no] if no in nearest else rows.label for no in model.codes]
+    assert model.majority_scorer().codes.tolist() == [own.mode()[0] for own in labels]
+
+
+@pytest.mark.parametrize("name", ["model_snapshot_store", "stream_score_newest_model"])
+def test_hundreds_of_versions_are_stored_and_scored_with(spark, folder, tmp_path, name):
+    random, saved = np.random.default_rng(0), town.saved_models()
+    tables = {
+        table: [
+            row | {"version_id": n}
+            for n in range(200)
+            for row in rows
+            if row["version_id"] == 9 + n % 3
+        ]
+        for table, rows in saved.items()
+    }
+    for row in tables["model_versions"]:
+        delay = 2 * row["version_id"] + random.integers(5).item()
+        row["saved_at"] = town.START + timedelta(seconds=delay)
+    payloads = {n: [town.envelope([town.report(random)], UNLABELLED)] for n in range(-1, 135, 2)}
+    data_dir = town.write_tables(tmp_path / "data", score_lines=town.lines(payloads), **tables)
+    assert_matches_sql(JOBS[name](spark, data_dir, str(folder)), definitions()[name], data_dir)
+
+
+def test_spark_writes_the_same_snapshots_as_a_trainer_would(spark, odd_dir, model_dir):
+    published = ModelStore(SharedPath(spark, model_dir)).newest()
+    assert published.to_json() == Dataset(spark, odd_dir).snapshot().to_json()

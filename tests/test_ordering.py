@@ -1,20 +1,24 @@
 """Numbering rows and terms, by the routes for short and for long inputs."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from blotterflow.operators import features
 from blotterflow.operators.ordering import batch_cuts, number_rows
 from blotterflow.plans.catalog import JOBS
 from blotterflow.plans.sql import definitions
+from blotterflow.sinks.paths import SharedPath
 from tests.compare import assert_matches_sql
 
 
 def test_a_large_group_is_numbered_by_several_tasks(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(30_000).selectExpr("if(id < 100, 'small', 'large') AS side", "-id AS rank")
-    numbered = number_rows(rows, ["side"], ["rank"])
-
-    assert numbered.where("row_index != rank + if(side = 'small', 99, 29999)").count() == 0
-    tasks = numbered.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()
+    with number_rows(rows, ["side"], ["rank"]) as numbered:
+        assert numbered.where("row_index != rank + if(side = 'small', 99, 29999)").count() == 0
+        tasks = numbered.groupBy(F.spark_partition_id()).count().toPandas()
+        stored = numbered.inputFiles()
+    assert not any(SharedPath(spark, file).exists() for file in stored)
     assert tasks["count"].sum() == 30_000
     assert tasks["count"].max() < 10_000
 
@@ -27,6 +31,16 @@ def test_code_tables_too_long_to_collect_give_the_same_result(spark, odd_dir, mo
     assert_matches_sql(JOBS[name](spark, odd_dir), definitions()[name], odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "small_rows"), [("labelled_features", 2), ("stream_quarantine", 99)]
+)
+def test_code_lists_too_long_for_the_plan_are_joined(spark, odd_dir, monkeypatch, name, small_rows):
+    monkeypatch.setattr("blotterflow.frames.SMALL_ROWS", small_rows)
+    monkeypatch.setattr(features, "INLINE_TERMS", 2)
+    monkeypatch.setattr(features, "_inline_fields", features._inline_fields.__wrapped__)
+    assert_matches_sql(JOBS[name](spark, odd_dir), definitions()[name], odd_dir)
+
+
 def test_batches_are_cut_into_runs_whatever_their_sizes(spark):
     rows = spark.range(1_000).selectExpr("10 * least(id, 5) AS batch_id")
     assert batch_cuts(rows, n_runs=2) == [20]

@@ -1,15 +1,17 @@
 """Stopping, dying and repeating change nothing in what the streaming jobs leave behind."""
 
 import math
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pytest
 
 from blotterflow.frames import local_frame
+from blotterflow.operators.snapshot_documents import parameter_rows
 from blotterflow.plans.catalog import JOBS
-from blotterflow.plans.model_frames import snapshot_frame
 from blotterflow.plans.recovery import DyingTrainer, PlannedFailure, stream_train_restart
+from blotterflow.plans.sql import definitions
 from blotterflow.plans.training import stream_train
 from blotterflow.schema import LABELLED, UNLABELLED
 from blotterflow.sinks.model_store import ModelStore
@@ -21,45 +23,75 @@ from blotterflow.streaming.scorer import StreamScorer, with_newest_models
 from blotterflow.streaming.trainer import StreamLearner, StreamTrainer
 from blotterflow.threads import background
 from tests import brute_force, town
-from tests.compare import assert_same_rows, saved_batches
+from tests.compare import assert_matches_sql, assert_same_rows, saved_batches
 
-NEED_BATCHES_IN_ORDER = [
-    "stream_accuracy_history",
-    "stream_extend_vocabularies",
-    "stream_feature_scaler",
-    "stream_minibatch_kmeans",
-    "stream_nb_test_then_train",
-    "stream_score_newest_model",
-    "stream_sgd_hinge",
-    "stream_train",
-]
-TAKE_ROWS_IN_ANY_ORDER = [
+STREAM_JOBS = [
     "labelled_record_scan",
     "micro_batch_audit",
     "prediction_upsert",
+    "stream_accuracy_history",
     "stream_confusion_matrix",
+    "stream_feature_scaler",
     "stream_gaussian_nb",
+    "stream_minibatch_kmeans",
+    "stream_nb_test_then_train",
+    "stream_passive_aggressive",
     "stream_quarantine",
     "stream_score",
+    "stream_score_newest_model",
+    "stream_sgd_hinge",
+    "stream_train",
+    "stream_train_log",
+    "unlabelled_record_scan",
 ]
 
 
-@pytest.mark.parametrize("name", NEED_BATCHES_IN_ORDER + TAKE_ROWS_IN_ANY_ORDER)
-def test_a_job_resumed_on_a_grown_table_equals_a_single_run(spark, odd_dir, tmp_path, name):
-    def is_early(place: int, row: dict) -> bool:
-        return row["batch_id"] <= 2 if name in NEED_BATCHES_IN_ORDER else place % 2 == 1
-
+def arrivals(tmp_path, is_early) -> Iterator[str]:
+    """Add the early rows of the odd tables to a data folder, and then the others."""
     for side in (True, False):
-        arrivals = {
+        tables = {
             table: [row for place, row in enumerate(rows) if is_early(place, row) == side]
             for table, rows in town.odd_rows().items()
             if "batch_id" in rows[0]
         }
-        data_dir = town.extend_tables(tmp_path / "data", **arrivals)
+        yield town.extend_tables(tmp_path / "data", **tables)
+
+
+def every_other_row(place: int, _row: dict) -> bool:
+    return place % 2 == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "is_early"),
+    [
+        *((name, every_other_row) for name in STREAM_JOBS),
+        ("stream_nb_test_then_train", lambda place, _: place <= 14),
+        ("stream_feature_scaler", lambda place, _: place <= 14),
+        ("stream_score_newest_model", lambda place, _: place <= 14),
+        ("stream_sgd_hinge", lambda _, row: row["batch_id"] <= 2),
+        ("stream_extend_vocabularies", lambda _, row: row["batch_id"] <= 2),
+    ],
+)
+def test_a_job_resumed_on_a_grown_table_equals_a_single_run(
+    spark, odd_dir, tmp_path, name, is_early
+):
+    for data_dir in arrivals(tmp_path, is_early):
         resumed = JOBS[name](spark, data_dir, str(tmp_path / "output"))
     assert_same_rows(resumed, JOBS[name](spark, odd_dir).collect())
 
 
+@pytest.mark.parametrize("name", ["stream_extend_vocabularies", "stream_nb_test_then_train"])
+def test_a_backlog_is_committed_in_slices_that_cut_through_batches(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr("blotterflow.sources.dataset.SLICE_BYTES", 1)
+    *_, data_dir = arrivals(tmp_path, every_other_row)
+    result = JOBS[name](spark, data_dir, str(tmp_path / "output"))
+    assert_matches_sql(result, definitions()[name], odd_dir)
+    assert len(list(tmp_path.glob("output/checkpoint/commits/[0-9]"))) == 2
+    assert not list(tmp_path.rglob("_superseded"))
+
+
 def test_a_killed_trainer_ends_like_an_unbroken_one(spark, data_dir, folder):
     audit = sorted(stream_train_restart(spark, data_dir, str(folder / "killed")).collect())
     history = stream_train(spark, data_dir, str(folder / "unbroken")).collect()
@@ -75,8 +107,8 @@ def test_a_killed_trainer_ends_like_an_unbroken_one(spark, data_dir, folder):
     ]
     assert_same_rows(killed.history.read(), history)
     assert_same_rows(
-        snapshot_frame(spark, killed.store.newest()),
-        snapshot_frame(spark, unbroken.store.newest()).collect(),
+        parameter_rows(killed.store.file_of(len(audit))),
+        parameter_rows(unbroken.store.file_of(len(audit))).collect(),
     )
 
 
@@ -118,16 +150,19 @@ def test_lines_that_come_again_in_any_trigger_are_scored_once(spark, odd_dir, fo
     assert_same_rows(scorer.predictions().select("line_id", "record_no"), expected)
 
 
-def test_records_that_miss_their_batch_are_set_aside_and_not_lost(spark, folder):
+def test_a_batch_that_grows_is_learned_again_even_if_the_trainer_dies_meanwhile(spark, folder):
     random, trainer = np.random.default_rng(0), StreamTrainer(folder, town.VOCABULARIES)
-    lines = [(n, 3, town.envelope([town.report(random)] * 5)) for n in range(2)]
+    lines = [(n, 3 + n % 2, town.envelope([town.report(random)] * 5)) for n in range(3)]
     ddl = "line_id bigint, batch_id bigint, payload string"
-    trainer.consume(local_frame(spark, lines[:1], ddl), trigger_no=0)
-    trainer.consume(local_frame(spark, lines, ddl), trigger_no=1)
+    trainer.consume(local_frame(spark, lines[:2], ddl), trigger_no=0)
+    trainer.stage(local_frame(spark, lines, ddl), trigger_no=1)
+    restarted = StreamTrainer(folder, town.VOCABULARIES)
+    restarted.settle()
 
-    assert trainer.models()["nb"].moments.n_rows == 4
-    rejects = trainer.records.read("line_id bigint, reason string", REJECTED)
-    assert_same_rows(rejects, [(1, "late_for_batch")] * 5)
+    learned = [(s.last_batch_id, s.models["nb"].moments.n_rows) for s in restarted.store.lineage()]
+    assert learned == [(4, 12), (3, 8)]
+    assert_same_rows(restarted.history.read().select("batch_id", "n_train"), [(3, 8), (4, 4)])
+    assert restarted.records.read("reason string", REJECTED).isEmpty()
 
 
 def test_a_stored_batch_is_learned_after_a_failure_even_if_it_is_not_sent_again(

@@ -1,10 +1,11 @@
 """Snapshots, logs and tables appear whole, and writing them again does no harm."""
 
+import math
 from dataclasses import replace
 
 import pytest
 
-from blotterflow.errors import IncompleteSnapshot, NoSavedModels
+from blotterflow.errors import IncompleteSnapshot, NoSavedModels, NotFinite
 from blotterflow.frames import local_frame
 from blotterflow.plans.catalog import JOBS
 from blotterflow.sinks.batch_log import BatchLog
@@ -36,6 +37,15 @@ def test_the_newest_version_is_the_highest_committed_number(folder, snapshot):
     assert ModelStore(folder).newest().version == 100_000_000_000
 
 
+def test_a_reader_lists_the_folder_again_only_after_a_gap(folder, snapshot, monkeypatch):
+    reader, writer, listings = ModelStore(folder), ModelStore(folder), []
+    monkeypatch.setattr(reader, "versions", lambda: listings.append(1) or writer.versions())
+    for added, n_listings in (([1], 1), ([2, 3], 1), ([], 1), ([4, 9], 2), ([5, 10], 2)):
+        for version in added:
+            writer.publish(replace(snapshot, version=version))
+        assert (reader.newest().version, len(listings)) == (writer.versions()[-1], n_listings)
+
+
 def test_a_committed_version_never_changes(folder, snapshot):
     assert ModelStore(folder).publish(snapshot)
     assert not ModelStore(folder).publish(replace(snapshot, notes={"second": True}))
@@ -49,6 +59,14 @@ def test_a_snapshot_without_all_models_is_not_committed(folder, snapshot):
         ModelStore(folder).newest()
 
 
+def test_a_snapshot_with_a_number_that_is_not_finite_is_not_committed(folder, snapshot):
+    sound = snapshot.models["sgd"]
+    broken = replace(sound, intercepts=sound.intercepts + math.inf)
+    with pytest.raises(NotFinite):
+        ModelStore(folder).publish(replace(snapshot, models={**snapshot.models, "sgd": broken}))
+    assert ModelStore(folder).versions() == []
+
+
 def test_updating_one_model_carries_the_others_into_the_new_version(spark, odd_dir, folder):
     for name in ("model_snapshot_store", "gaussian_nb_update"):
         JOBS[name](spark, odd_dir, str(folder))
@@ -77,6 +95,13 @@ def test_a_failed_write_leaves_the_old_content_and_no_draft(spark, folder, tmp_p
     assert not list(tmp_path.glob("_draft-*/*.parquet"))
 
 
+def test_a_plain_read_after_a_rerun_gives_each_prediction_once(spark, odd_dir, folder):
+    for _ in range(2):
+        returned = JOBS["prediction_table"](spark, odd_dir, str(folder))
+    stored = spark.read.parquet(str(folder / "predictions")).where("outcome = 'accepted'")
+    assert_same_rows(stored.select(returned.columns), returned.collect())
+
+
 def test_upserts_keep_the_greatest_row_across_full_copies(spark, folder):
     ddl, best = "id string, rank int, note string", {}
     table = UpsertTable(folder, ddl, "id", ["rank"], writes_per_copy=2)
@@ -99,9 +124,9 @@ def test_a_batch_that_comes_in_several_triggers_keeps_each_line_once(spark, fold
 
 def test_a_log_keeps_each_batch_once_with_awkward_values_intact(folder):
     log = BatchLog(folder, "name string, share double")
-    lines = [('a "b", c\nd\\', 0.1 + 0.2), (" padded ", 1e-300), (None, None)]
-    log.append(-4, lines)
-    log.append(-4, [("again", 1.0)])
+    lines = [('a\r"b", c\nd\\', 0.1 + 0.2), (" padded ", 1e-300), (None, None)]
+    for entry in ([("first piece", 1.0)], lines, lines):
+        log.enter(-4, entry)
     assert log.batch_ids() == [-4]
     assert_same_rows(log.read(), [(-4, *line) for line in lines])
 

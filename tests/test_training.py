@@ -1,18 +1,20 @@
 """Training all four models, and handing them over to a scorer."""
 
 import math
+from threading import Event
 
 import numpy as np
 import pytest
 
-from blotterflow.errors import BadSetting
+from blotterflow.errors import BadSetting, NotFinite
 from blotterflow.models.default_codes import DEFAULT_VOCABULARIES
 from blotterflow.operators.learners import Recipe
-from blotterflow.plans import live, training
+from blotterflow.plans import linear, live, training
 from blotterflow.schema import MODELS, STREAM_KEY
 from blotterflow.sinks.model_store import ModelStore
 from blotterflow.sinks.tables import REJECTED
 from blotterflow.sources.dataset import Dataset
+from blotterflow.streaming.scorer import StreamScorer
 from blotterflow.streaming.trainer import StreamTrainer
 from tests import brute_force, town
 from tests.compare import assert_same_rows, saved_batches
@@ -51,8 +53,8 @@ def test_every_batch_is_split_tested_reported_and_saved(spark, data_dir, folder)
     trainer = StreamTrainer(folder, Dataset(spark, data_dir).vocabularies)
     assert saved_batches(trainer.store) == history.batch_id.tolist()
     assert trainer.models()["nb"].moments.n_rows == history.n_train.sum()
-    previewed = trainer.previews.read().groupBy("batch_id").count()
-    assert_same_rows(previewed, sizes.clip(upper=20).items())
+    previewed = trainer.intake.previews.read().groupBy("batch_id").count()
+    assert_same_rows(previewed, brute_force.well_formed(data_dir).clip(upper=20).items())
 
     reports = training.stream_train_reports(spark, data_dir, str(folder)).toPandas()
     n_lines = reports.groupby(["batch_id", "model_name"]).size()
@@ -71,14 +73,61 @@ def test_models_wait_for_enough_training_rows(spark, odd_dir):
     assert all(None not in row for row in others)
 
 
-@pytest.mark.filterwarnings("ignore::RuntimeWarning")
-def test_absurd_but_finite_coordinates_do_not_stop_the_trainer(spark, tmp_path):
+@pytest.mark.filterwarnings("error::RuntimeWarning")
+def test_absurd_coordinates_stop_the_trainer_before_it_commits(spark, folder, tmp_path):
     random = np.random.default_rng(0)
     absurd = [town.report(random, x=x) for x in (1e200, 1.7e308, -1.7e308) * 3]
     usual = town.envelope([town.report(random) for _ in range(91)])
-    lines = town.lines({0: [usual, town.envelope(absurd)], 1: [usual]})
-    history = training.stream_train(spark, town.write_tables(tmp_path, train_lines=lines))
-    assert_same_rows(history.select("batch_id", "n_train"), [(0, 80), (1, 72)])
+    lines = town.lines({0: [usual], 1: [usual, town.envelope(absurd)]})
+    data_dir = town.write_tables(tmp_path / "data", train_lines=lines)
+    with pytest.raises(NotFinite, match="variance of x"):
+        training.stream_train(spark, data_dir, str(folder))
+    trainer = StreamTrainer(folder, town.VOCABULARIES)
+    assert saved_batches(trainer.store) == trainer.history.batch_ids() == [0]
+
+
+@pytest.mark.filterwarnings("error::RuntimeWarning")
+@pytest.mark.parametrize("job", [linear.stream_sgd_hinge, linear.stream_passive_aggressive])
+def test_absurd_coordinates_leave_the_linear_models_finite_and_accurate(spark, tmp_path, job):
+    random = np.random.default_rng(0)
+    absurd = [town.envelope([town.report(random, x=x)]) for x in (1e200, 1.7e308, -1.7e308)]
+    usual = town.envelope([town.report(random) for _ in range(200)])
+    lines = town.lines({0: [usual], 1: [usual, absurd[0]], 2: [usual, *absurd], 3: [usual]})
+    data_dir = town.write_tables(tmp_path, train_lines=lines)
+    weights = np.array(sorted(job(spark, data_dir).collect()))[:, 1:]
+    assert np.isfinite(weights).all()
+    rows = brute_force.usable(data_dir, "train_lines")
+    predicted = (brute_force.points(rows) @ weights[:, :-1].T + weights[:, -1]).argmax(axis=1)
+    assert (predicted == rows.label).mean() >= 1.5 * brute_force.commonest_share(rows)
+
+
+def test_the_log_accounts_for_every_batch(spark, odd_dir):
+    rows = sorted(training.stream_train_log(spark, odd_dir).collect())
+    assert [row[:12] for row in rows] == [
+        (0, 0, 0, 0, 0, 0, 0, 0, 0, 1, 1, 0),
+        (1, 0, 0, 0, 0, 0, 0, 0, 7, 2, 9, 0),
+        (2, 5, 1, 3, 5, 1, 3, 1, 39, 10, 20, 8),
+        (4, 1, 1, 0, 0, 0, 0, 0, 0, 0, 0, 0),
+        (7, 0, 2, 0, 0, 0, 0, 0, 33, 9, 20, 0),
+        (8, 0, 1, 1, 0, 0, 0, 0, 20, 5, 20, 0),
+    ]
+    assert [row[12:].count(None) for row in rows] == [4, 1, 0, 4, 0, 0]
+
+
+def test_a_refresh_continues_all_models_and_tests_them_as_saved(spark, data_dir, folder):
+    found = training.snapshot_refresh(spark, data_dir, str(folder)).collect()
+    rows, store = brute_force.usable(data_dir), ModelStore(folder / "models")
+    learned, holdout = brute_force.keyed_split(rows)
+    old, new = store.load_all(store.versions())
+
+    assert new.models["nb"].moments.n_rows == old.models["nb"].moments.n_rows + len(learned)
+    assert new.models["mbk"].counts.sum() == old.models["mbk"].counts.sum() + len(learned)
+    assert [row.model_name for row in found] == list(MODELS)
+    for name, *figures in found:
+        guesses = (s.scorers()[name].predict(brute_force.points(holdout)) for s in (old, new))
+        assert figures == [len(holdout), *((codes == holdout.label).mean() for codes in guesses)]
+        if name in ("sgd", "pac") and len(rows) >= 5_000:
+            assert figures[-1] >= 1.5 * brute_force.commonest_share(rows)
 
 
 def test_a_backfill_learns_exactly_the_rows_that_it_does_not_return(spark, data_dir, folder):
@@ -96,7 +145,7 @@ def test_a_backfill_learns_exactly_the_rows_that_it_does_not_return(spark, data_
         assert len(rows) < 5_000 or accuracy >= 1.5 * brute_force.commonest_share(rows)
 
     assert ModelStore(folder / "models").newest().models["nb"].moments.n_rows == len(learned)
-    n_rejects = spark.read.parquet(str(folder / "rejects")).where("reason IS NOT NULL").count()
+    n_rejects = spark.read.parquet(str(folder / "records")).where("reason IS NOT NULL").count()
     assert n_rejects == len(brute_force.table(data_dir, "labelled_records")) - len(rows)
 
 
@@ -113,12 +162,30 @@ def test_the_scorer_needs_nothing_but_the_model_folder(spark, data_dir, folder):
         assert min(agreement["sgd"], agreement["pac"]) >= 1 / 3
 
 
-def test_a_scorer_beside_a_trainer_uses_whole_and_ever_newer_snapshots(spark, data_dir, folder):
+def test_a_scorer_beside_a_trainer_uses_whole_and_ever_newer_snapshots(
+    spark, data_dir, folder, monkeypatch
+):
+    has_scored, has_moved_on = Event(), Event()
+
+    def publish(trainer, snapshot, publish_now=StreamTrainer.publish):
+        assert snapshot.version == 1 or has_scored.wait(120)
+        publish_now(trainer, snapshot)
+        if snapshot.version > 1:
+            has_moved_on.set()
+
+    def score(scorer, lines, trigger_no, score_now=StreamScorer.consume):
+        score_now(scorer, lines, trigger_no)
+        has_scored.set()
+        assert has_moved_on.wait(120)
+
+    monkeypatch.setattr(StreamTrainer, "publish", publish)
+    monkeypatch.setattr(StreamScorer, "consume", score)
     predictions = live.concurrent_train_and_score(spark, data_dir, str(folder)).drop("batch_id")
     rows, store = with_features(predictions, data_dir), ModelStore(folder / "models")
 
     assert saved_batches(store) == sorted(set(brute_force.usable(data_dir, "train_lines").batch_id))
     assert rows.sort_values("batch_id").version_id.is_monotonic_increasing
+    assert rows.version_id.nunique() > 1
     for version, scored in rows.groupby("version_id"):
         assert_predicted_by(store.load(version), scored)
 
