@@ -19,6 +19,7 @@ from blotterflow.sinks.paths import SharedPath
 from blotterflow.sinks.tables import VersionedTable
 from blotterflow.sources.dataset import TABLE_SCHEMAS
 from blotterflow.sources.lines import DEFAULT_HOST, DEFAULT_PORT, Source, folder_lines, socket_lines
+from blotterflow.sources.plain_files import USUAL_BATCH_SIZE, PlainFiles
 from blotterflow.streaming.receiver import LineReceiver
 from blotterflow.streaming.runner import CATCH_UP, LIVE_SCORING, LIVE_TRAINING, Schedule
 from blotterflow.streaming.scorer import StreamScorer, with_newest_models
@@ -81,6 +82,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     _add_stream_options(add(_receive), LIVE_TRAINING)
 
+    load = add(_load)
+    load.add_argument("paths", nargs="+", metavar="PATH", help="a file, or a folder of files")
+    load.add_argument("--output", required=True, help="folder of the tables, to use as --data")
+    load.add_argument("--vocabularies", help="code lists to store beside the first load")
+    load.add_argument("--batch-size", type=int, default=USUAL_BATCH_SIZE, help="lines per batch")
+    load.add_argument(
+        "--finished", action="store_true", help="also take last lines that have no line feed"
+    )
+
     run = add(_run)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="see the command 'jobs'")
     run.add_argument("--data", required=True, help="folder of the stored tables")
@@ -150,6 +160,7 @@ def _train(options: argparse.Namespace) -> None:
         SharedPath(spark, options.models),
     )
     trainer.run(*stream_settings(spark, options))
+    trainer.intake.require_usable()
 
 
 def _score(options: argparse.Namespace) -> None:
@@ -165,6 +176,18 @@ def _receive(options: argparse.Namespace) -> None:
     LineReceiver(SharedPath(spark, options.output)).run(*stream_settings(spark, options))
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Add what is new in plain labelled .csv files and accuracy files to a folder of tables."""
+    spark = get_session()
+    folder = SharedPath(spark, options.output)
+    if options.vocabularies:
+        codes = read_vocabularies(spark, options.vocabularies).to_table(spark)
+        folder.publish_parquet("vocabularies.parquet", codes)
+    tables = PlainFiles(folder, options.batch_size)
+    tables.load(options.paths, options.finished)
+    tables.account().orderBy("file_name").show(truncate=False)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a job on stored tables, and show the first rows of its result or save all of them."""
     given = {"output_dir": options.output, "model_dir": options.models}

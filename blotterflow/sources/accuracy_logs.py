@@ -15,18 +15,18 @@ _PADDING = " \t\r"
 _LINE = ",".join([rf"[{_PADDING}]*+{DECIMAL_NUMBER}[{_PADDING}]*+"] * len(MODELS))
 
 
-def read_accuracy_lines(lines: DataFrame) -> DataFrame:
-    """One typed row per run and line. A line that isn't four numbers from 0 to 1 has none."""
+def with_accuracies(lines: DataFrame) -> DataFrame:
+    """Add ``is_valid`` and the accuracies, if the payload is four numbers from 0 to 1."""
     numbers = F.when(F.col("payload").rlike(rf"^{_LINE}\z"), F.translate("payload", _PADDING, ""))
     found = {model: F.col(f"_found.{model}") for model in MODELS}
     in_range = (F.least(*found.values()) >= 0) & (F.greatest(*found.values()) <= 1)
-    return (
-        with_costly_columns(lines, _found=F.from_csv(numbers, ACCURACIES_DDL))
-        .select(
-            *LOG_KEY,
-            "batch_size",
-            F.coalesce(in_range, F.lit(False)).alias("is_valid"),
-            *(F.when(in_range, accuracy).alias(model) for model, accuracy in found.items()),
-        )
-        .distinct()
+    return with_costly_columns(lines, _found=F.from_csv(numbers, ACCURACIES_DDL)).select(
+        *lines.columns,
+        F.coalesce(in_range, F.lit(False)).alias("is_valid"),
+        *(F.when(in_range, accuracy).alias(model) for model, accuracy in found.items()),
     )
+
+
+def read_accuracy_lines(lines: DataFrame) -> DataFrame:
+    """One typed row per run and line."""
+    return with_accuracies(lines).select(*LOG_KEY, "batch_size", "is_valid", *MODELS).distinct()

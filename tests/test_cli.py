@@ -4,6 +4,8 @@ import os
 import time
 from dataclasses import replace
 from pathlib import Path
+from threading import Event
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -20,6 +22,7 @@ from blotterflow.streaming.receiver import LineReceiver
 from blotterflow.streaming.runner import Schedule
 from blotterflow.streaming.scorer import StreamScorer, with_newest_models
 from blotterflow.streaming.trainer import StreamTrainer
+from blotterflow.threads import in_parallel
 from tests import brute_force, town
 from tests.compare import assert_same_rows
 
@@ -76,6 +79,24 @@ def test_train_and_score_share_only_the_model_folder(spark, odd_dir, folder, tmp
     assert len(preview.read_text().splitlines()) == 20
 
 
+def test_a_trainer_logs_what_it_does_and_fails_on_a_wrong_code_list(
+    spark, odd_dir, tmp_path, caplog
+):
+    def train(name: str, *options: str) -> int:
+        places = [f"--{option}={tmp_path / name / option}" for option in ("output", "models")]
+        return main(["train", "--catch-up", f"--folder={tmp_path / 'inbox'}", *places, *options])
+
+    send(tmp_path / "inbox", town.envelope(reports(30)), "cut off")
+    assert train("built-in") == 1
+    assert "0 usable, rejected {'broken_line': 1, 'bad_category': 30}" in caplog.text
+    assert '"LOST KITE"' in caplog.text
+
+    caplog.clear()
+    assert train("own", f"--vocabularies={odd_dir}/vocabularies.parquet") == 0
+    assert "model_name,class_code,name,support,n_predicted,precision,recall,f1" in caplog.text
+    assert caplog.text.count('"weighted"') == 4
+
+
 def test_a_running_scorer_takes_up_a_new_version(spark, odd_dir, folder, tmp_path):
     snapshot, inbox = Dataset(spark, odd_dir).snapshot(), tmp_path / "inbox"
     ModelStore(folder / "models").publish(snapshot)
@@ -114,6 +135,43 @@ def test_a_backlog_does_not_outlast_the_time_limit_and_is_resumed(spark, folder,
     assert_same_rows(LineReceiver(folder).summary(), [(n, 1, 0, n) for n in range(6)])
 
 
+def test_a_trigger_finishes_however_long_it_takes(spark, folder, tmp_path, monkeypatch):
+    has_begun = Event()
+
+    class SlowReceiver(LineReceiver):
+        def consume(self, lines, trigger_no):
+            has_begun.set()
+            time.sleep(1)
+            super().consume(lines, trigger_no)
+
+    hours = SimpleNamespace(monotonic=lambda: has_begun.is_set() * 3_600 * time.monotonic())
+    monkeypatch.setattr("blotterflow.streaming.runner.time", hours)
+    send(tmp_path / "inbox", "{}")
+    SlowReceiver(folder).run(folder_lines(spark, str(tmp_path / "inbox")), Schedule(0.1, 1))
+    assert LineReceiver(folder).table.parts() == [0]
+
+
+def test_lines_are_batched_by_the_clock_until_the_limit(spark, empty_dir, folder, tmp_path):
+    def keep_sending() -> None:
+        for count in range(3):
+            send(tmp_path / "inbox", *[town.envelope(reports(2))] * (count + 1))
+            while count not in LineReceiver(folder / "train").table.parts():
+                assert time.monotonic() < began + 60
+                time.sleep(0.1)
+
+    (tmp_path / "inbox").mkdir()
+    senders, began = {"train": str(tmp_path / "inbox")}, time.monotonic()
+    schedules = dict.fromkeys(["train", "score"], Schedule(interval=0.5, time_limit=15))
+    received, _ = in_parallel(
+        spark,
+        lambda: socket_micro_batch_run(spark, empty_dir, str(folder), senders, schedules),
+        keep_sending,
+    )
+    assert time.monotonic() >= began + 15
+    assert not spark.streams.active
+    assert_same_rows(received, [("train", n, n + 1, 0, 2 * n + 2) for n in range(3)])
+
+
 def test_a_file_that_is_moved_in_with_an_old_date_is_not_skipped(spark, folder, tmp_path):
     send(tmp_path / "inbox", "{}")
     source = folder_lines(spark, str(tmp_path / "inbox"))
