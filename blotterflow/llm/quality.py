@@ -53,7 +53,7 @@ class Bands:
     """
 
     deviations: float = 4.0
-    min_reach: float = 0.3
+    min_reach: float = 0.5
     standard_errors: float = 2.0
     min_documents: int = 30
 
