@@ -71,7 +71,7 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassBigrams:
-    """The part of a model whose size is bounded. ``bundle_words`` counts distinct training words."""
+    """The part of a model whose size is bounded. ``bundle_words`` counts distinct seen words."""
 
     units: Units
     clustering: Clustering
@@ -227,8 +227,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return Tally(distinct, np.stack([counts, counts * bundles[first]]))
 
     for tally in tallies.partial_sums(map(count, text_blocks(batches))):
-        counts, bundle_sums = tally.amounts
-        yield pa.record_batch({"word": tally.keys, "bundle": bundle_sums // counts, "count": counts})
+        counts, bundles = tally.amounts[0], tally.amounts[1] // tally.amounts[0]
+        yield pa.record_batch({"word": tally.keys, "bundle": bundles, "count": counts})
 
 
 def _unit_bigrams(texts: list[bytes], units: Units) -> Tally:

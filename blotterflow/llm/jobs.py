@@ -1,6 +1,6 @@
 """Ready-made jobs that apply each operator, with production settings, to a folder of tables.
 
-The folder holds ``documents.parquet``, and for two jobs ``benchmark.parquet`` or ``labels.parquet``.
+All read ``documents.parquet``. Two also read ``benchmark.parquet`` or ``labels.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

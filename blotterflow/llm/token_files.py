@@ -29,6 +29,7 @@ PAD_ID = 0
 
 _FILE_DDL = "part_no long, file string, n_documents long, n_tokens long, n_sequences long"
 _MANIFEST_DDL = f"{_FILE_DDL}, first_token long, first_sequence long"
+_DOCUMENT_DDL = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def write_token_files(
@@ -102,7 +103,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                 yield from _documents(pa.ipc.open_stream(source), part["first_token"])
 
     file_per_task = manifest.repartition(max(manifest.count(), 1))
-    return file_per_task.mapInArrow(read_parts, "doc_id long, start long, n_tokens long, ids binary")
+    return file_per_task.mapInArrow(read_parts, _DOCUMENT_DDL)
 
 
 class TokenFile:

@@ -78,8 +78,9 @@ class ToxicityModel:
         hashes, n_words = _tokens(texts)
         ngrams = ngrams_of(hashes, n_words, self.vocabulary, len(self.shared.shares))
         base = self.shared.probabilities(ngrams, uniform_probability(self.vocabulary))[-1]
-        toxic, ordinary = (own.probabilities(ngrams, base)[-1] for own in (self.toxic, self.ordinary))
-        return np.add.reduceat(np.log(toxic / ordinary), bounds_of(n_words + 1)[:-1]) / (n_words + 1)
+        toxic = self.toxic.probabilities(ngrams, base)[-1]
+        ordinary, n_tokens = self.ordinary.probabilities(ngrams, base)[-1], n_words + 1
+        return np.add.reduceat(np.log(toxic / ordinary), bounds_of(n_tokens)[:-1]) / n_tokens
 
 
 def fit_toxicity(

@@ -9,8 +9,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from blotterflow.session import shared_folder
-from blotterflow.sinks.paths import SharedPath, output_folder
+from blotterflow.sinks.paths import SharedPath, output_folder, scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_PER_FILE = 200_000
@@ -50,7 +49,7 @@ class Workspace:
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Workspace]:
     """A workspace in a new folder that is removed when the block ends."""
-    with SharedPath(spark, shared_folder(spark)).scratch() as folder:
+    with scratch_folder(spark) as folder:
         yield Workspace(folder)
 
 

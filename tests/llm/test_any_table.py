@@ -44,6 +44,10 @@ def toxicity_scores(docs):
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
 
 
+def shards(docs):
+    return kd_shards.assign_shards(docs, kd_shards.fit_kd_tree(docs, ["n_chars"], 2))
+
+
 def class_scores(docs):
     settings = class_model.ClassSettings(n_classes=2, n_sweeps=1)
     return class_model.score_documents(docs, class_model.fit_class_model(docs, settings))
@@ -54,7 +58,7 @@ OPERATORS = {
     "simhash": simhash.drop_near_duplicates,
     "quality": quality.drop_low_quality,
     "passages": passages.remove_repeated_passages,
-    "shards": lambda docs: kd_shards.assign_shards(docs, kd_shards.fit_kd_tree(docs, ["n_chars"], 2)),
+    "shards": shards,
     "class_model": class_scores,
     "decontamination": overlap,
     "toxicity": toxicity_scores,

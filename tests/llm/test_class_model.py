@@ -47,7 +47,8 @@ def test_the_gain_of_a_move_is_its_change_in_likelihood():
 
     others = np.eye(4)[[0, 1, 1, 2, 2, 3, 3, 3]]
     without = others.T @ counts[:8, :8] @ others
-    gains = exchange.joining_gains(without, counts[8, :8] @ others, counts[:8, 8] @ others, counts[8, 8])
+    after, before = counts[8, :8] @ others, counts[:8, 8] @ others
+    gains = exchange.joining_gains(without, after, before, counts[8, 8])
     assert np.diff(gains) == pytest.approx(np.diff([likelihood(own) for own in range(4)]))
 
 
@@ -68,12 +69,13 @@ def test_clustering_finds_parts_of_speech_and_scores_follow_the_formula(spark):
 
     weights = transitions.sum(axis=0) + np.bincount(classes[-N_BUNDLES:], minlength=7)
     counts = Counter(word for _, text in rows for word in text.split())
-    expected = sum(math.log10(counts[word] / weights[class_of(word)]) for word in rows[0][1].split())
+    words = rows[0][1].split()
+    expected = sum(math.log10(counts[word] / weights[class_of(word)]) for word in words)
     for before, after in pairwise(paths[0]):
         kinds = np.count_nonzero(transitions[before])
         smoothed = steps[before, after] + kinds * weights[after] / weights.sum()
         expected += math.log10(smoothed / (transitions[before].sum() + kinds))
-    backwards = " ".join(reversed(rows[0][1].split()))
+    backwards = " ".join(reversed(words))
     scored = score_documents(texts.documents(spark, [rows[0], (1, backwards)]), model)
     fluent, garbled = sorted(scored.collect())
     assert fluent.score == pytest.approx(expected)

@@ -55,8 +55,8 @@ def test_every_stage_takes_an_empty_table(spark, data_dir):
 def test_the_pipeline_survives_the_loss_of_an_executor_after_every_step(
     spark, data_dir, monkeypatch
 ):
-    def unlucky(work, rows, store=Workspace.table):
-        stored = store(work, rows)
+    def unlucky(*arguments, store=Workspace.table):
+        stored = store(*arguments)
         lose_executor_data(spark)
         return stored
 

@@ -4,10 +4,9 @@ import random
 
 import pytest
 
-from blotterflow.frames import local_frame
 from blotterflow.llm import jobs
-from blotterflow.llm.fuzzy_lines import LineSettings, line_components, remove_repeated_lines
-from blotterflow.llm.workspace import Workspace, scratch
+from blotterflow.llm.fuzzy_lines import LineSettings, remove_repeated_lines
+from blotterflow.llm.workspace import Workspace
 from tests.compare import assert_same_rows
 from tests.llm import texts
 
@@ -50,13 +49,11 @@ def test_one_line_of_every_component_stays(spark, monkeypatch, banding):
 
 
 def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below_it(spark):
-    pairs = [(f"{texts.prose(n, 40)} ", texts.prose(-n, 5), texts.prose(n + 0.5, 5)) for n in range(1, 1500)]
-    pairs = [(common + a, common + b) for common, a, b in pairs]
+    pairs = [[f"{texts.prose(n, 40)} {texts.prose((n, k), 5)}" for k in "ab"] for n in range(1_500)]
     similarities = {2 * no: jaccard(*map(shingles, pair)) for no, pair in enumerate(pairs)}
     rows = enumerate(line for pair in pairs for line in pair)
-    with scratch(spark) as work:
-        lines = local_frame(spark, rows, "line_id long, line string")
-        found = {row.root for row in line_components(lines, LineSettings(), work).collect()}
+    cleaned = remove_repeated_lines(texts.documents(spark, rows))
+    found = {row.doc_id - 1 for row in cleaned.where("text = ''").collect()}
     barely = {no for no, similarity in similarities.items() if 0.8 <= similarity < 0.83}
     assert len(barely) > 200
     assert len(found & barely) >= 0.98 * len(barely)
@@ -69,9 +66,9 @@ def test_of_the_odd_rows_only_a_later_copy_changes(spark):
 
 
 def test_the_job_leaves_no_line_twice_and_runs_no_python(spark, sample_dir, monkeypatch, capsys):
-    def explained(work, rows, store=Workspace.table):
+    def explained(work, rows, *bound, store=Workspace.table):
         rows.explain()
-        return store(work, rows)
+        return store(work, rows, *bound)
 
     monkeypatch.setattr(Workspace, "table", explained)
     cleaned = jobs.fuzzy_line_dedup(spark, sample_dir)

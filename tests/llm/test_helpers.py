@@ -39,10 +39,8 @@ def test_scratch_tables_are_removed(spark):
 def test_offsets_are_gapless_whatever_the_number_of_cells(spark):
     docs = Corpus(texts.documents(spark, [(n // 2, "") for n in range(600)])).rows
     docs = docs.withColumns({"group": F.col("doc_rank") < 20, "weight": F.col("doc_rank") % 5 + 1})
-    few, many = (
-        sorted(with_offsets(docs, "group", F.col("weight"), n).select("group", "offset", "weight").collect())
-        for n in (600, 10**10)
-    )
+    placed = (with_offsets(docs, "group", F.col("weight"), n) for n in (600, 10**10))
+    few, many = (sorted(rows.select("group", "offset", "weight").collect()) for rows in placed)
     assert few == many
     reached = Counter()
     for group, offset, weight in few:

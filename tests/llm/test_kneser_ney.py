@@ -29,7 +29,8 @@ class TextbookModel:
         for length in range(order, 0, -1):
             n = Counter(counts.values())
             ratio = n[1] / (n[1] + 2 * n[2])
-            self._discounts[length] = [0, *(k - (k + 1) * ratio * n[k + 1] / n[k] for k in (1, 2, 3))]
+            discounts = (k - (k + 1) * ratio * n[k + 1] / n[k] for k in (1, 2, 3))
+            self._discounts[length] = [0, *discounts]
             for ngram, count in counts.items():
                 self._followers[ngram[:-1]][ngram[-1]] = count
             counts = Counter(ngram[1:] for ngram in counts)
@@ -56,7 +57,8 @@ def fitted(spark, size: ModelSize):
 
     table = local_frame(spark, ([" ".join(words).encode()] for words in CORPUS), "text binary")
     vocabulary = kneser_ney.fit_vocabulary(table, split, size)
-    return vocabulary, KneserNey.from_counts(kneser_ney.count_ngrams(table, split, vocabulary, size))
+    counts = kneser_ney.count_ngrams(table, split, vocabulary, size)
+    return vocabulary, KneserNey.from_counts(counts)
 
 
 @pytest.mark.parametrize("order", [2, 3])

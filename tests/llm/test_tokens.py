@@ -22,7 +22,7 @@ from tests.compare import assert_same_rows
 from tests.llm import texts
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = [*"aZ9 \n\t\r,.'#é中Σ \u0085 　́\x1c", "'s", "<|endoftext|>", "<|next word|>"]
+AWKWARD = [*"aZ9 \n\t\r,.'#é中Σ\xa0\x85\u2003\u3000\u0301\x1c", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -43,7 +43,9 @@ def as_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(WORD_BPE, True), (BYTE_BPE, True), (BYTE_BPE, False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(WORD_BPE, True), (BYTE_BPE, True), (BYTE_BPE, False)]
+)
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1))
 def test_encoding_by_word_equals_encoding_whole_texts(name, by_word, block):

@@ -32,7 +32,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
         (3, " \t\n\v\f\r"),
         (4, "One"),
         (5, "one TWO"),
-        (-6, "Émile  ÉMILE  \U0001f600́ x\x1cy\x00z　\n\n it's <|endoftext|> #1, a.b"),
+        (-6, "Émile\xa0 ÉMILE  \U0001f600\u0301 x\x1cy\x00z\u3000\n\n it's <|endoftext|> #1, a.b"),
         (7, prose("long", 30_000)),
         (8, "x" * 20_000),
         (9, prose("twice")),
