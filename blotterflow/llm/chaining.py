@@ -136,12 +136,14 @@ def align(
     by edit distance. A stretch that needs too many edits is split at its worst gap, and one that
     does not is extended at both ends for as long as that pays.
     """
+    allowed = 1 - similarity + 1e-9
+    if not _has_room_for(min_words, target, source, allowed):
+        return
     runs = [run for anchor in chain for run in _exact_runs(anchor, target, source)]
     gaps = [
         int(edit_distances(target[a.end : b.start], source[a.source_end : b.source_start])[-1, -1])
         for a, b in pairwise(runs)
     ]
-    allowed = 1 - similarity + 1e-9
     stretches = [(0, len(runs) - 1)] if runs else []
     while stretches:
         first, last = stretches.pop()
@@ -162,6 +164,15 @@ def _gap(earlier: Anchor, later: Anchor) -> int:
     return max(later.start - earlier.end, later.source_start - earlier.source_end)
 
 
+def _has_room_for(min_words: int, target: np.ndarray, source: np.ndarray, allowed: float) -> bool:
+    """Whether some stretch of ``min_words`` or more has enough words that the source has too."""
+    ascending = np.sort(source)
+    is_lacking = ascending.take(ascending.searchsorted(target), mode="clip") != target
+    credit = np.zeros(len(target) + 1)
+    (allowed - is_lacking).cumsum(out=credit[1:])
+    return bool((credit[min_words:] >= np.minimum.accumulate(credit[:-min_words])).any())
+
+
 def _exact_runs(anchor: Anchor, target: np.ndarray, source: np.ndarray) -> Iterator[Anchor]:
     equal = target[anchor.start : anchor.end] == source[anchor.source_start : anchor.source_end]
     edges = np.flatnonzero(np.diff(equal, prepend=False, append=False)).tolist()
@@ -173,11 +184,26 @@ def _extension(target: np.ndarray, source: np.ndarray, allowed: float) -> tuple[
     """The words of each text by which a passage best goes on, and the edits among them."""
     n_words = n_source_words = n_edits = 0
     while True:
-        ahead = target[n_words : n_words + FLANK], source[n_source_words : n_source_words + FLANK]
-        distances = edit_distances(*ahead)
+        ahead, source_ahead = target[n_words:][:FLANK], source[n_source_words:][:FLANK]
+        reach = _longest_possible(ahead.tolist(), set(source_ahead.tolist()), allowed)
+        if not reach:
+            return n_words, n_source_words, n_edits
+        distances = edit_distances(ahead[:reach], source_ahead)
         gains = allowed * np.arange(len(distances))[:, None] - distances
         row, column = map(int, np.unravel_index(np.argmax(gains), gains.shape))
         n_words, n_source_words = n_words + row, n_source_words + column
         n_edits += int(distances[row, column])
         if row < FLANK // 2:
             return n_words, n_source_words, n_edits
+
+
+def _longest_possible(words: list[int], available: set[int], allowed: float) -> int:
+    """The longest prefix whose words that the source lacks would not already be too many edits."""
+    longest = n_lacking = 0
+    for length, word in enumerate(words, 1):
+        n_lacking += word not in available
+        if n_lacking <= allowed * length:
+            longest = length
+        elif n_lacking > allowed * len(words):
+            break
+    return longest

@@ -40,7 +40,6 @@ SEED_WINDOW = 12
 _WORD_TYPE = np.dtype("<u4")
 _WORD = re.compile(rb"\S+")
 _SEED_DDL = "doc_rank long, text_hash long, start int, seed long"
-_ANCHORS_DDL = "array<struct<start: int, source_start: int, length: int>>"
 _RANGES_DDL = "start: int, end: int, source_start: int, source_end: int, n_edits: int"
 _PASSAGES_DDL = f"array<struct<{_RANGES_DDL}, source_id: long>>"
 _PAIR = (*DOC_KEY, "source_rank", "source_hash")
@@ -154,24 +153,27 @@ def _with_first_holder(seeds: DataFrame, work: Workspace) -> DataFrame:
         in_two_texts = F.min("text_hash") != F.max("text_hash")
         firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), in_two_texts.alias("shared"))
         firsts = passing.table(firsts.where("shared").select("seed", "first.*"))
-        return work.table(seeds.join(firsts, "seed").drop("seed"))
+        return work.table(seeds.join(firsts.hint("shuffle_hash"), "seed").drop("seed"))
 
 
 def _anchors(matches: DataFrame, seed_words: int) -> DataFrame:
-    """Merge the matches with earlier texts that lie close together on one diagonal."""
+    """Merge the matches with earlier texts that lie close together on one diagonal.
+
+    An ``anchor`` lists the fields of an ``Anchor``, and several are listed end to end.
+    """
     shift = (F.col("source_start") - F.col("start")).alias("shift")
     first, last = F.min("start"), F.max("start")
-    anchor = F.struct(first, first + F.col("shift"), last - first + seed_words)
+    anchor = F.array(first, first + F.col("shift"), last - first + seed_words)
     return (
         matches.where("text_hash != source_hash")
         .groupBy(*_PAIR, shift, F.floor(F.col("start") / max(seed_words, SEED_WINDOW)))
-        .agg(F.array(anchor).cast(_ANCHORS_DDL)[0].alias("anchor"))
+        .agg(anchor.alias("anchor"))
         .select(*_PAIR, "anchor")
     )
 
 
 def _chains(texts: DataFrame, min_words: int, work: Workspace) -> DataFrame:
-    """Store a row per pair of texts with the ``chains`` between them that could be a passage."""
+    """Store every ``chain`` between two texts that could be a passage."""
     long_enough = texts.where(F.col("n_words") >= min_words)
     with scratch(texts.sparkSession) as passing:
         short = _with_first_holder(_seeds(long_enough, _short_seeds), passing)
@@ -183,49 +185,53 @@ def _chains(texts: DataFrame, min_words: int, work: Workspace) -> DataFrame:
             _anchors(short, SEED_WORDS)
             .unionByName(_anchors(full, min_words))
             .groupBy(*_PAIR)
-            .agg(F.collect_list("anchor").alias("anchors"))
+            .agg(F.flatten(F.collect_list("anchor")).alias("anchors"))
+            .where(f"size(anchors) > {len(Anchor._fields)} OR anchors[2] > {SEED_WORDS}")
         )
 
-        @F.arrow_udf(f"array<{_ANCHORS_DDL}>")
+        @F.arrow_udf("array<array<int>>")
         def chain(anchors: pa.Array) -> pa.Array:
-            found = [_promising_chains(own.as_py()) for own in anchors]
-            return pa.array(found, pa.list_(anchors.type))
+            found = map(_promising_chains, anchors.to_numpy(zero_copy_only=False))
+            return pa.array(found, pa.list_(pa.list_(pa.int32())))
+
+        return work.table(pairs.select(*_PAIR, F.explode(chain("anchors")).alias("chain")))
+
 
-        chained = pairs.select(*_PAIR, F.explode(chain("anchors")).alias("chain"))
-        return work.table(chained)
+def _as_anchors(fields: np.ndarray) -> list[Anchor]:
+    return list(map(Anchor._make, fields.reshape(-1, len(Anchor._fields)).tolist()))
 
 
-def _promising_chains(anchors: list[dict]) -> list[list[Anchor]]:
+def _promising_chains(anchors: np.ndarray) -> list[list[int]]:
     """The chains of more than a single short seed."""
-    found = chaining.chains(Anchor(**anchor) for anchor in anchors)
-    return [chain for chain in found if chain[-1].end - chain[0].start > SEED_WORDS]
+    return [
+        [field for anchor in chain for field in anchor]
+        for chain in chaining.chains(_as_anchors(anchors))
+        if chain[-1].end - chain[0].start > SEED_WORDS
+    ]
 
 
 def _aligned(chains: DataFrame, texts: DataFrame, min_words: int, similarity: float) -> DataFrame:
     """``text_hash`` and ``passages`` of the texts that have any."""
 
-    def with_excerpt(rows: DataFrame, key: str, start: str, name: str) -> DataFrame:
+    def with_excerpt(rows: DataFrame, key: str, field_no: int, name: str) -> DataFrame:
         """Add the words around a chain, so that a much-copied text is not sent on whole."""
-        first, last = F.col("chain")[0], F.element_at("chain", -1)
-        begin = F.greatest(first[start] - 2 * chaining.FLANK, F.lit(0))
-        length = last[start] + last["length"] + 2 * chaining.FLANK - begin
+        last = F.slice("chain", -len(Anchor._fields), len(Anchor._fields))
+        begin = F.greatest(F.col("chain")[field_no] - 2 * chaining.FLANK, F.lit(0))
+        length = last[field_no] + last[2] + 2 * chaining.FLANK - begin
         words = F.substring("words", begin * _WORD_TYPE.itemsize + 1, length * _WORD_TYPE.itemsize)
         owners = texts.select(F.col("text_hash").alias("owner"), "words")
         joined = rows.join(owners, F.col(key) == F.col("owner"))
         return joined.withColumns({name: words, f"{name}_begin": begin}).drop("owner", "words")
 
     def align(target: bytes, source: bytes, begin: int, source_begin: int, chain: list) -> list:
-        anchors = [
-            Anchor(own["start"] - begin, own["source_start"] - source_begin, own["length"])
-            for own in chain
-        ]
+        anchors = _as_anchors(np.reshape(chain, (-1, 3)) - (begin, source_begin, 0))
         excerpts = (np.frombuffer(words, _WORD_TYPE) for words in (target, source))
         shifts = (begin, begin, source_begin, source_begin, 0)
         passages = chaining.align(anchors, *excerpts, min_words, similarity)
         return [tuple(map(sum, zip(passage, shifts))) for passage in passages]
 
-    excerpts = with_excerpt(chains, "source_hash", "source_start", "source")
-    excerpts = with_excerpt(excerpts, "text_hash", "start", "target")
+    excerpts = with_excerpt(chains, "source_hash", 1, "source")
+    excerpts = with_excerpt(excerpts, "text_hash", 0, "target")
     arguments = map(F.col, ("target", "source", "target_begin", "source_begin", "chain"))
     found = F.inline(map_rows(align, f"array<struct<{_RANGES_DDL}>>", *arguments))
     passages = excerpts.select("text_hash", found, doc_id_of("source_rank").alias("source_id"))
