@@ -21,6 +21,7 @@ from blotterflow.llm.workspace import Workspace, lasting_table, scratch
 _BYTES_PER_CHARACTER = 4
 _SKETCH_WORDS = 16
 _LINES_PER_BLOCK = 512
+_MOST_FILTER_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -56,9 +57,7 @@ def remove_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings
         .withColumn("line_id", F.xxhash64("line"))
     )
     with scratch(corpus.spark) as work:
-        forest = line_components(lines, settings, work)
-        occurrences = work.table(lines.drop("line"))
-        removals = lasting_table(_later_occurrences(occurrences, forest, work))
+        removals = lasting_table(_later_occurrences(lines, settings, work))
 
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
@@ -72,18 +71,46 @@ def remove_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings
     )
 
 
-def line_components(lines: DataFrame, settings: LineSettings, work: Workspace) -> DataFrame:
-    """The union-find forest over the ``line_id`` of every ``line``.
+def _later_occurrences(lines: DataFrame, settings: LineSettings, work: Workspace) -> DataFrame:
+    """Per document that loses lines, their numbers as ``removed``."""
+    members, n_members = _bucket_members(lines, settings, work)
+    marked = _with_membership(lines, "line_id", members, n_members)
+    occurrences = work.table(marked.withColumn("line", F.expr("if(may_be_member, line, NULL)")))
+    place = F.struct(*DOC_KEY, "line_no")
+    distinct = occurrences.groupBy("line_id").agg(
+        F.min(place).alias("first"), F.count("*").alias("n_copies"), F.first("line").alias("line")
+    )
+    suspects = work.table(distinct.where("n_copies > 1 OR line IS NOT NULL"))
+    forest = _components(members, n_members, suspects.drop("first"), settings, work)
+    rooted = with_root(suspects.select("line_id", "first"), forest, "line_id", "root")
+    firsts = work.table(rooted.groupBy("root").agg(F.min("first").alias("first")))
+    keepers = rooted.drop("first").join(firsts, "root").hint("shuffle_hash")
+    later = occurrences.join(keepers, "line_id").where(place != F.col("first"))
+    return later.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+
+
+def _with_membership(rows: DataFrame, key: str, members: DataFrame, n_members: int) -> DataFrame:
+    """Add ``may_be_member``, which is true for all rows whose hash ``key`` is among ``members``.
+
+    It comes from a Bloom filter of bounded size, and spares most other rows an exact join.
+    """
+    word_no = F.pmod(F.shiftright(key, 6), min(n_members // 4 + 1, _MOST_FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+    words = members.groupBy(word_no.alias("word_no")).agg(F.bit_or(bit).alias("bits"))
+    joined = rows.withColumn("word_no", word_no).join(F.broadcast(words), "word_no", "left")
+    is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return joined.select(*rows.columns, is_set.alias("may_be_member"))
+
+
+def _components(
+    members: DataFrame, n_members: int, texts: DataFrame, settings: LineSettings, work: Workspace
+) -> DataFrame:
+    """The union-find forest over the lines that share buckets.
 
     Each line is first compared with the commonest line of its buckets, which unites a family of
     near copies in linear time. Then the pairs of a bucket that still lie in different components
     are compared, so the components are those that comparing all of its pairs would give.
     """
-    members, n_members = _bucket_members(lines, settings, work)
-    suspects = lines.join(members.select("line_id").hint("shuffle_hash"), "line_id", "left_semi")
-    texts = work.table(
-        suspects.groupBy("line_id").agg(F.first("line").alias("line"), F.count("*").alias("n_copies"))
-    )
     commonest = F.max(F.struct("n_copies", "line_id"))["line_id"].alias("leader")
     leaders = work.table(members.join(texts, "line_id").groupBy("bucket").agg(commonest), n_members)
     members, texts = members.join(leaders, "bucket"), texts.drop("n_copies")
@@ -152,8 +179,10 @@ def _bucket_members(
     with scratch(lines.sparkSession) as passing:
         signed = passing.table(_band_keys(distinct, settings))
         entries = signed.select("line_id", F.explode_outer("buckets").alias("bucket"))
-        shared = passing.table(entries.groupBy("bucket").count().where("count > 1").drop("count"))
-        return work.counted_table(entries.join(shared.hint("shuffle_hash"), "bucket"))
+        sizes = entries.groupBy("bucket").count()
+        shared, n_shared = passing.counted_table(sizes.where("count > 1").drop("count"))
+        likely = _with_membership(entries, "bucket", shared, n_shared).where("may_be_member")
+        return work.counted_table(likely.join(shared, "bucket").drop("may_be_member"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
@@ -222,16 +251,3 @@ def _sketches(texts: DataFrame, settings: LineSettings) -> DataFrame:
         for i in range(_SKETCH_WORDS)
     )
     return shingles.groupBy("line_id").agg(F.count("*").alias("n_shingles"), *parities)
-
-
-def _later_occurrences(occurrences: DataFrame, forest: DataFrame, work: Workspace) -> DataFrame:
-    """Per document that loses lines, their numbers as ``removed``."""
-    placed = with_root(occurrences, forest, "line_id", "root").drop("line_id")
-    place = F.struct(*DOC_KEY, "line_no")
-    firsts = work.table(
-        placed.groupBy("root")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n_occurrences"))
-        .where("n_occurrences > 1")
-    )
-    later = placed.join(firsts, "root").where(place != F.col("first"))
-    return later.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
