@@ -52,13 +52,16 @@ _SLOPES = np.logspace(-1, 4, 51)
 class ToxicitySettings:
     """``max_examples`` bounds the labelled documents of each class that are learned from.
 
-    An expression tells the classes apart if at least ``min_documents`` examples hold it and the
-    G-test on their classes reaches ``min_evidence``.
+    An expression tells the classes apart if at least ``min_documents`` examples hold it, it is
+    ``min_ratio`` times as common in one class, and the G-test on that reaches ``min_evidence``.
+    With many examples, evidence alone would also pass the words of a language or topic that is
+    only a little more often toxic.
     """
 
     size: ModelSize = ModelSize(order=2, min_count=2)
     max_examples: int = 20_000
     min_documents: int = 3
+    min_ratio: float = 8.0
     min_evidence: float = 12.0
 
 
@@ -172,6 +175,7 @@ def _telling_ngrams(
     """
     order, n_shards = settings.size.order, tallies.shards_for(2 * vocabulary.n_tokens)
     least_documents, least_evidence = settings.min_documents, settings.min_evidence
+    least_ratio = settings.min_ratio
     shared = broadcast(examples.sparkSession, vocabulary)
     sizes = dict(examples.groupBy("toxic").agg(F.sum(F.length("text"))).collect())
     exposure = np.array([sizes.get(toxic, 0) + 1 for toxic in (False, True)])[:, None]
@@ -194,7 +198,9 @@ def _telling_ngrams(
         tally = tally[tally.amounts.sum(axis=0) >= least_documents]
         expected = tally.amounts.sum(axis=0) * exposure / exposure.sum()
         evidence = 2 * (tally.amounts * np.log(np.maximum(tally.amounts, 1) / expected)).sum(axis=0)
-        return pa.table({"ngram": tally.keys[evidence >= least_evidence]})
+        rates = tally.amounts / exposure
+        is_lopsided = rates.max(axis=0) >= least_ratio * rates.min(axis=0)
+        return pa.table({"ngram": tally.keys[is_lopsided & (evidence >= least_evidence)]})
 
     parcels = examples.select("text", "toxic").mapInArrow(count, tallies.PARCEL_DDL)
     return tallies.merge_shards(parcels, n_shards, choose, "ngram long").toArrow()[0].to_numpy()
