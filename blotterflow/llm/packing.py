@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blotterflow.errors import BadSetting
 from blotterflow.functions.codes import encode
-from blotterflow.llm.blocks import binary_array, block_slices, bounds_of, map_blocks, run_starts
+from blotterflow.llm.blocks import binary_array, block_slices, bounds_of, map_blocks
 from blotterflow.llm.corpus import DOC_KEY, Corpus
 from blotterflow.llm.offsets import with_offsets
 from blotterflow.llm.tokenizing import TextEncoder
@@ -88,7 +88,7 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
 
 @dataclass(frozen=True)
 class Schedule:
-    """Deficit round-robin over queues of ``sizes`` tokens, with quanta in proportion to ``weights``.
+    """Deficit round-robin over queues of ``sizes`` tokens, with quanta that follow ``weights``.
 
     The quanta of the queues that are not yet empty sum to ``window`` in every cycle.
     """
@@ -99,25 +99,36 @@ class Schedule:
 
     def sent(self, queue: np.ndarray, cycles: np.ndarray) -> np.ndarray:
         """The tokens that a queue has sent after so many cycles."""
-        clock, served = self._dry_points
-        time = np.interp(cycles * self.window, served, clock)
-        credit = (time * self.weights[queue]).astype(np.int64)
-        is_dry = time >= (self.sizes / self.weights)[queue]
-        return np.where(is_dry, self.sizes[queue], credit)
+        return self._sent_by(queue, self._time_after(cycles))
 
-    def positions(self, queue: np.ndarray, token_no: np.ndarray) -> np.ndarray:
-        """Where in the output each token lies, given its queue and its place in that queue."""
+    def cycle_of(self, queue: np.ndarray, token_no: np.ndarray) -> np.ndarray:
+        """The cycle in which each token is sent, given its queue and its place in that queue."""
         clock, served = self._dry_points
         due = np.interp((token_no + 1) / self.weights[queue], clock, served)
         cycle = np.ceil(due / self.window).astype(np.int64) - 1
         # Rounding may have put a token one cycle off.
         cycle -= self.sent(queue, cycle) > token_no
-        cycle += self.sent(queue, cycle + 1) <= token_no
-        turns = run_starts(cycle * len(self.sizes) + queue)
-        queues = np.arange(len(self.sizes))
-        own, has_had_turn = queues == queue[turns, None], queues < queue[turns, None]
-        by_others = self.sent(queues, cycle[turns, None] + has_had_turn).sum(axis=1, where=~own)
-        return token_no + np.repeat(by_others, np.diff(turns, append=len(token_no)))
+        return cycle + (self.sent(queue, cycle + 1) <= token_no)
+
+    def positions(self, queue: np.ndarray, token_no: np.ndarray) -> np.ndarray:
+        """Where in the output each token lies."""
+        cycle, queues = self.cycle_of(queue, token_no)[:, None], np.arange(len(self.sizes))
+        has_had_turn = queues < queue[:, None]
+        time = np.where(has_had_turn, self._time_after(cycle + 1), self._time_after(cycle))
+        return token_no + self._sent_by(queues, time).sum(axis=1, where=queues != queue[:, None])
+
+    @cached_property
+    def shortest_turns(self) -> np.ndarray:
+        """Per queue, a length that all of its turns reach, except for its last."""
+        return np.maximum((self.window * self.weights / self.weights.sum()).astype(np.int64) - 1, 1)
+
+    def _time_after(self, cycles: np.ndarray) -> np.ndarray:
+        clock, served = self._dry_points
+        return np.interp(cycles * self.window, served, clock)
+
+    def _sent_by(self, queue: np.ndarray, time: np.ndarray) -> np.ndarray:
+        is_dry = time >= (self.sizes / self.weights)[queue]
+        return np.where(is_dry, self.sizes[queue], (time * self.weights[queue]).astype(np.int64))
 
     @cached_property
     def _dry_points(self) -> tuple[np.ndarray, np.ndarray]:
@@ -150,16 +161,25 @@ def _pieces(docs: pa.RecordBatch, schedule: Schedule, id_type: np.dtype) -> pa.R
     ids = np.frombuffer(b"".join(docs["ids"].to_pylist()), id_type).astype("<u4")
     doc_tokens = docs["doc_tokens"].to_numpy()
     doc_starts = bounds_of(doc_tokens)[:-1]
-    token_no = np.arange(len(ids)) + np.repeat(docs["offset"].to_numpy() - doc_starts, doc_tokens)
-    queue = np.repeat(docs["queue"].to_numpy().astype(np.int64), doc_tokens)
-    positions = schedule.positions(queue, token_no)
-    begins = positions % schedule.window == 0
-    begins[1:] |= np.diff(positions) != 1
-    begins[doc_starts] = True
-    starts = np.flatnonzero(begins)
-    doc = np.searchsorted(doc_starts, starts, side="right") - 1
-    bounds = np.append(starts, len(ids))
-    sequence_id, offset = np.divmod(positions[starts], schedule.window)
+    queues, shifts = docs["queue"].to_numpy(), docs["offset"].to_numpy() - doc_starts
+
+    def located(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The document, the queue and the place in that queue of some of the block's tokens."""
+        doc = np.searchsorted(doc_starts, places, side="right") - 1
+        return doc, queues[doc], places + shifts[doc]
+
+    doc_ends, strides = doc_starts + doc_tokens, schedule.shortest_turns[queues]
+    in_every_turn = np.concatenate([*map(np.arange, doc_starts, doc_ends, strides), doc_ends - 1])
+    doc, queue, token_no = located(in_every_turn)
+    turn_starts = schedule.sent(queue, schedule.cycle_of(queue, token_no)) - shifts[doc]
+    starts = np.unique(np.maximum(turn_starts, doc_starts[doc]))
+    positions = schedule.positions(*located(starts)[1:])
+
+    room = schedule.window - positions % schedule.window
+    split = np.flatnonzero(room < np.diff(starts, append=len(ids)))
+    starts, positions = (np.insert(at, split + 1, (at + room)[split]) for at in (starts, positions))
+    doc, bounds = located(starts)[0], np.append(starts, len(ids))
+    sequence_id, offset = np.divmod(positions, schedule.window)
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"].take(doc),

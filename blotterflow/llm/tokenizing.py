@@ -2,21 +2,23 @@
 
 import os
 import string
+from array import array
 from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import islice
+from functools import cached_property, partial
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from blotterflow.llm.blocks import binary_array, bounds_of
 
-_REMEMBERED_WORDS = 700_000
+_REMEMBERED_WORDS = 1_000_000
+_TEXTS_PER_CALL = 128
 
-# Keeps words apart when many are encoded in one call. It spans a cut, so no word contains it.
-_SEPARATOR = "<|next word|>"
+# How the tokens of a byte-level vocabulary spell a space.
+_BYTE_LEVEL_SPACE = "\u0120"
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -67,8 +69,9 @@ class TextEncoder:
             is_cut[_word_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         lookup = self._recall if self.by_word else self._encode_each
-        encoded = pa.array(lookup(words.dictionary.to_pylist()), pa.large_binary())
+        encoded = pa.array(lookup(distinct), pa.large_binary())
         _, offsets, ids = encoded.take(words.indices).buffers()
         word_bounds = np.frombuffer(offsets, np.int64, len(cuts)) // self.id_type.itemsize
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
@@ -76,28 +79,45 @@ class TextEncoder:
         return ids, bounds + np.arange(len(bounds))
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        # Common words turn up early, so the entries to give up are the latest.
-        for word in list(islice(reversed(known), max(len(known) - _REMEMBERED_WORDS, 0))):
-            del known[word]
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._encode_together(new), strict=True))
-        return [known[word] for word in words]
-
-    def _encode_together(self, words: list[bytes]) -> list[bytes]:
-        ids = self._ids(_SEPARATOR.encode().join([*words, b""]))
-        is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        ends = np.flatnonzero(is_separator) - np.arange(len(words))
-        own = ids[~is_separator].astype(self.id_type)
-        return binary_array(own, np.concatenate([[0], ends])).to_pylist()
+        found = list(map(self._known.get, words))
+        plain, others = [], []
+        for word in (word for word, ids in zip(words, found, strict=True) if ids is None):
+            is_plain = word.startswith(b" ") and word[1:].decode(errors="replace").isalpha()
+            (plain if is_plain else others).append(word)
+        new = dict(zip(others, self._encode_each(others), strict=True))
+        new.update(zip(plain, self._encode_plain(plain), strict=True))
+        # Common words turn up early, so a full memory needs no eviction.
+        if len(self._known) < _REMEMBERED_WORDS:
+            self._known.update(new)
+        return [new[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
+
+    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
+        """Encode words of a space and letters as running text, which takes half the time."""
+        runs = self._encode_each([b"".join(run) for run in batched(words, _TEXTS_PER_CALL)])
+        ids = np.frombuffer(b"".join(runs), self.id_type)
+        opens, closes = self._word_edges
+        is_bound = np.ones(len(ids) + 1, bool)
+        is_bound[1:-1] = closes[ids[:-1]] | opens[ids[1:]]
+        if is_bound.sum() != len(words) + 1:
+            return self._encode_each(words)
+        return binary_array(ids, np.flatnonzero(is_bound)).to_numpy(zero_copy_only=False).tolist()
 
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        return [self._ids(text).astype(self.id_type).tobytes() for text in texts]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        decoded = (text.decode(errors="replace") for text in texts)
+        encodings = chain.from_iterable(map(encode, batched(decoded, _TEXTS_PER_CALL)))
+        return [array(self.id_type.char, encoding.ids).tobytes() for encoding in encodings]
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        batch = [text.decode(errors="replace")]
-        [encoding] = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
+    @cached_property
+    def _word_edges(self) -> np.ndarray:
+        """Per id, whether its token is marked as the start of a word, and whether as the end."""
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        edges = np.zeros((max(vocabulary.values()) + 1, 2), bool)
+        edges[list(vocabulary.values())] = [
+            (token.startswith(_BYTE_LEVEL_SPACE), token.endswith(suffix)) for token in vocabulary
+        ]
+        return edges.T
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -105,8 +125,6 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if self.by_word:
-            tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
         return tokenizer
 
     @cached_property
