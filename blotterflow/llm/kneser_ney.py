@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotterflow.errors import BadSetting
 from blotterflow.llm import tallies
@@ -34,11 +35,14 @@ _SHARD_RESULT = pa.schema(
         "shard": pa.int64(),
         "parcel": pa.binary(),
         "listed": pa.binary(),
+        "top_count": pa.int64(),
         "contexts": pa.binary(),
         "summary": pa.list_(pa.int64()),
     }
 )
-_SHARD_RESULT_DDL = f"{tallies.PARCEL_DDL}, listed binary, contexts binary, summary array<long>"
+_SHARD_RESULT_DDL = (
+    f"{tallies.PARCEL_DDL}, listed binary, top_count long, contexts binary, summary array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -177,10 +181,9 @@ def count_ngrams(
             finish = partial(shard.finish, wanted_contexts=broadcast(spark, wanted))
             results = work.table(tallies.merge_shards(parcels, n_shards, finish, _SHARD_RESULT_DDL))
             parcels = results.where("shard IS NOT NULL").select("shard", "parcel")
-            rows = results.where("shard IS NULL").select("listed", "contexts", "summary").collect()
-            listed.append(_gathered(row.listed for row in rows))
-            contexts.append(_gathered(row.contexts for row in rows))
-            summaries.append(sum((np.array(row.summary) for row in rows), np.zeros(5, np.int64)))
+            found = _collected(results.where("shard IS NULL"), size.max_ngrams)
+            for so_far, part in zip((listed, contexts, summaries), found, strict=True):
+                so_far.append(part)
     empty_context = Tally(np.zeros(1, np.int64), summaries[-1][None, :1])
     parts = zip(listed, [*contexts[1:], empty_context], summaries, strict=True)
     return [OrderCounts(a, b, discounts(summary[1:])) for a, b, summary in parts][::-1]
@@ -214,10 +217,12 @@ class _Shard:
         counts = tally.amounts[0]
         enough = np.flatnonzero(counts >= self.min_count)
         commonest = np.sort(enough[np.argsort(-counts[enough], kind="stable")[: self.quota]])
-        contexts = tally[_is_among(tally.keys, wanted_contexts.value)]
+        as_contexts = Tally(tally.keys, tally.amounts[-1:])
+        contexts = as_contexts[_is_among(tally.keys, wanted_contexts.value)]
         result = {
             "listed": Tally(tally.keys, tally.amounts[:1])[commonest].pack(),
-            "contexts": Tally(contexts.keys, contexts.amounts[-1:]).pack(),
+            "top_count": counts.max(),
+            "contexts": contexts.pack() if len(contexts.keys) else None,
             "summary": [counts.sum(), *np.bincount(counts[counts <= 4], minlength=5)[1:]],
         }
         shorter = tallies.deal(self._shorter(tally.keys, counts), self.n_shards)
@@ -242,6 +247,17 @@ def _is_among(keys: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return np.append(ascending, -1)[np.searchsorted(ascending, keys)] == keys
 
 
-def _gathered(parcels: Iterator[bytes]) -> Tally:
+def _collected(shards: DataFrame, max_ngrams: int) -> tuple[Tally, Tally, np.ndarray]:
+    """The listed n-grams, the wanted contexts and the summed summaries of one order.
+
+    None of them grows with the number of shards, even where each may list just one n-gram.
+    """
+    listed = shards.orderBy(F.desc("top_count"), "listed").limit(max_ngrams).select("listed")
+    sums = shards.agg(*(F.sum(F.col("summary")[place]) for place in range(5))).first()
+    summary = np.array([total or 0 for total in sums])
+    return _gathered(listed), _gathered(shards.select("contexts").dropna()), summary
+
+
+def _gathered(parcels: DataFrame) -> Tally:
     nothing = Tally.count(np.empty(0, np.int64))
-    return Tally.total([nothing, *(Tally.unpack(bytes(parcel)) for parcel in parcels)])
+    return Tally.total([nothing, *(Tally.unpack(bytes(row[0])) for row in parcels.collect())])

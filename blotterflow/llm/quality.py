@@ -61,7 +61,7 @@ class Bands:
 def assess_quality(
     docs: DataFrame, size: ModelSize = ModelSize(), bands: Bands = Bands()
 ) -> DataFrame:
-    """For every row its ``doc_id``, its measures and the verdict ``kept``.
+    """For every row its ``doc_id``, its measures and whether it is ``kept``.
 
     Words end at ASCII white space. ``word_chars`` counts their characters, ``n_symbols`` those in
     ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier one, and
