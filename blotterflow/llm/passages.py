@@ -15,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from blotterflow.errors import BadSetting
 from blotterflow.llm import chaining
 from blotterflow.llm.blocks import (
     block_slices,
+    bounds_of,
     hash_windows,
     hash_words,
     map_rows,
@@ -88,8 +88,12 @@ def remove_repeated_passages(
 def minimizers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every k-mer, and for each run of ``SEED_WINDOW`` the place of the least."""
     kmers = hash_windows(scramble(words), SEED_WORDS).view(np.int64)
-    least = sliding_window_view(kmers, SEED_WINDOW).argmin(axis=1)
-    return kmers, least + np.arange(len(least))
+    # With its place in the low half, the least key of a run names where it is.
+    least, covered = kmers >> 32 << 32 | np.arange(len(kmers)), 1
+    while covered < SEED_WINDOW:
+        step = min(covered, SEED_WINDOW - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return kmers, least & (2**32 - 1)
 
 
 def _distinct_texts(corpus: Corpus) -> DataFrame:
@@ -109,18 +113,30 @@ def _distinct_texts(corpus: Corpus) -> DataFrame:
 def _short_seeds(text: dict) -> tuple[np.ndarray, np.ndarray]:
     kmers, least = minimizers(np.frombuffer(text["words"], _WORD_TYPE))
     starts = least[run_starts(least)]
-    return starts, kmers[starts]
+    return _thinned(starts, kmers[starts], SEED_WINDOW)
 
 
 def _full_seeds(text: dict, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows of ``min_words`` all of whose minimizers are ``shared``."""
     words = np.frombuffer(text["words"], _WORD_TYPE)
-    is_own = np.ones(len(words), bool)
-    is_own[text["shared"]] = False
-    n_own = np.concatenate([[0], np.cumsum(is_own[minimizers(words)[1]])])
+    kmers, least = minimizers(words)
+    n_own = bounds_of(~np.isin(kmers[least], kmers[text["shared"]]))
     inside = min_words - SEED_WORDS - SEED_WINDOW + 2
     starts = np.flatnonzero(n_own[inside:] == n_own[:-inside])
-    return starts, hash_windows(scramble(words), min_words).view(np.int64)[starts]
+    windows = hash_windows(scramble(words), min_words).view(np.int64)
+    return _thinned(starts, windows[starts], min_words)
+
+
+def _thinned(starts: np.ndarray, seeds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal seeds in a row within ``width`` words, only the first and the last.
+
+    A run of one word has the same seed everywhere, and each would start a chain of its own. Seeds
+    of ``width`` words that are thinned like this still cover the same words.
+    """
+    continues = (seeds[1:] == seeds[:-1]) & (starts[1:] // width == starts[:-1] // width)
+    kept = np.ones(len(seeds), bool)
+    kept[1:-1] = ~(continues[1:] & continues[:-1])
+    return starts[kept], seeds[kept]
 
 
 def _seeds(texts: DataFrame, choose: Callable[[dict], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -137,23 +153,25 @@ def _seeds(texts: DataFrame, choose: Callable[[dict], tuple[np.ndarray, np.ndarr
     return texts.mapInArrow(explode, _SEED_DDL)
 
 
-def _with_first_holder(seeds: DataFrame, work: Workspace) -> DataFrame:
-    """Store the seeds that two texts share, each with the first place that holds it."""
+def _repeated(seeds: DataFrame, work: Workspace) -> DataFrame:
+    """Store the seeds that occur twice. Counting is the cheapest way to be rid of all others."""
     with scratch(seeds.sparkSession) as passing:
         seeds = passing.table(seeds)
-        repeated = passing.table(
-            seeds.groupBy("seed").count().where("count > 1").select("seed")
-        ).hint("shuffle_hash")
-        seeds = passing.table(seeds.join(repeated, "seed"))
-        place = F.struct(
-            F.col("doc_rank").alias("source_rank"),
-            F.col("text_hash").alias("source_hash"),
-            F.col("start").alias("source_start"),
-        )
-        in_two_texts = F.min("text_hash") != F.max("text_hash")
-        firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), in_two_texts.alias("shared"))
-        firsts = passing.table(firsts.where("shared").select("seed", "first.*"))
-        return work.table(seeds.join(firsts.hint("shuffle_hash"), "seed").drop("seed"))
+        repeated = passing.table(seeds.groupBy("seed").count().where("count > 1").select("seed"))
+        return work.table(seeds.join(repeated.hint("shuffle_hash"), "seed"))
+
+
+def _with_first_holder(seeds: DataFrame, work: Workspace) -> DataFrame:
+    """Those of some stored seeds that two texts share, each with the first place that holds it."""
+    place = F.struct(
+        F.col("doc_rank").alias("source_rank"),
+        F.col("text_hash").alias("source_hash"),
+        F.col("start").alias("source_start"),
+    )
+    in_two_texts = (F.min("text_hash") != F.max("text_hash")).alias("shared")
+    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), in_two_texts)
+    firsts = work.table(firsts.where("shared").select("seed", "first.*"))
+    return seeds.join(firsts.hint("shuffle_hash"), "seed").drop("seed")
 
 
 def _anchors(matches: DataFrame, seed_words: int) -> DataFrame:
@@ -176,14 +194,15 @@ def _chains(texts: DataFrame, min_words: int, work: Workspace) -> DataFrame:
     """Store every ``chain`` between two texts that could be a passage."""
     long_enough = texts.where(F.col("n_words") >= min_words)
     with scratch(texts.sparkSession) as passing:
-        short = _with_first_holder(_seeds(long_enough, _short_seeds), passing)
+        short = _repeated(_seeds(long_enough, _short_seeds), passing)
+        short = passing.table(_with_first_holder(short, passing))
         shared = short.groupBy("text_hash").agg(F.collect_list("start").alias("shared"))
         enough = shared.where(F.size("shared") >= (min_words - SEED_WORDS + 1) // SEED_WINDOW)
         choose = partial(_full_seeds, min_words=min_words)
-        full = _with_first_holder(_seeds(long_enough.join(enough, "text_hash"), choose), passing)
+        full = passing.table(_seeds(long_enough.join(enough, "text_hash"), choose))
         pairs = (
             _anchors(short, SEED_WORDS)
-            .unionByName(_anchors(full, min_words))
+            .unionByName(_anchors(_with_first_holder(full, passing), min_words))
             .groupBy(*_PAIR)
             .agg(F.flatten(F.collect_list("anchor")).alias("anchors"))
             .where(f"size(anchors) > {len(Anchor._fields)} OR anchors[2] > {SEED_WORDS}")

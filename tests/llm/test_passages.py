@@ -57,9 +57,11 @@ def test_exact_edited_and_overshadowed_passages_are_cut_and_short_ones_stay(spar
         7: hidden[15:] + own("k"),
         8: own("l") + hidden + own("m"),
         9: own("n") + hidden + own("o"),
+        10: ["spam"] * 50,
+        11: own("p") + ["spam"] * 333 + own("q"),
     }
     left = rows | {2: own("c") + own("d"), 3: own("e") + own("f"), 5: own("i")}
-    left[9] = own("n") + own("o")
+    left |= {9: own("n") + own("o"), 11: own("p") + own("q")}
     docs = texts.documents(spark, [(doc_id, " ".join(words)) for doc_id, words in rows.items()])
     found = {row.doc_id: row for row in remove_repeated_passages(docs).collect()}
     assert {doc_id: row.text.split() for doc_id, row in found.items()} == left
