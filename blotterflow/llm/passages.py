@@ -128,11 +128,13 @@ def _full_seeds(text: dict, min_words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _thinned(starts: np.ndarray, seeds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of equal seeds in a row within ``width`` words, only the first and the last.
+    """Of the equal seeds within ``width`` words, only the first and the last.
 
-    A run of one word has the same seed everywhere, and each would start a chain of its own. Seeds
+    Periodic text has the same seeds over and over, and each would start a chain of its own. Seeds
     of ``width`` words that are thinned like this still cover the same words.
     """
+    order = np.argsort(seeds, kind="stable")
+    starts, seeds = starts[order], seeds[order]
     continues = (seeds[1:] == seeds[:-1]) & (starts[1:] // width == starts[:-1] // width)
     kept = np.ones(len(seeds), bool)
     kept[1:-1] = ~(continues[1:] & continues[:-1])

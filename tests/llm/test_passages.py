@@ -59,9 +59,11 @@ def test_exact_edited_and_overshadowed_passages_are_cut_and_short_ones_stay(spar
         9: own("n") + hidden + own("o"),
         10: ["spam"] * 50,
         11: own("p") + ["spam"] * 333 + own("q"),
+        12: ["buy", "it", "now"] * 18,
+        13: own("r") + ["it", "now", "buy"] * 99 + own("s"),
     }
     left = rows | {2: own("c") + own("d"), 3: own("e") + own("f"), 5: own("i")}
-    left |= {9: own("n") + own("o"), 11: own("p") + own("q")}
+    left |= {9: own("n") + own("o"), 11: own("p") + own("q"), 13: own("r") + own("s")}
     docs = texts.documents(spark, [(doc_id, " ".join(words)) for doc_id, words in rows.items()])
     found = {row.doc_id: row for row in remove_repeated_passages(docs).collect()}
     assert {doc_id: row.text.split() for doc_id, row in found.items()} == left
