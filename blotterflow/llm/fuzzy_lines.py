@@ -201,7 +201,8 @@ def _pairs_across_components(
     """The pairs in a bucket that may be similar although no links join them yet.
 
     One line of such a pair lies outside the component of the bucket's leader. A large bucket is
-    cut into blocks, and these outsiders are sent to every block.
+    cut into blocks, and these outsiders are sent to every block. A pair that shares several
+    buckets comes only from the first.
     """
     rooted = with_root(members.where("line_id != leader"), forest, "line_id", "root")
     rooted, n_members = work.counted_table(
@@ -217,7 +218,9 @@ def _pairs_across_components(
         n_members,
     )
     undecided = rooted.join(mixed, "bucket")
-    sketches = work.table(_sketches(texts.join(undecided, "line_id", "left_semi"), settings))
+    by_line = undecided.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets"))
+    sketches = _sketches(texts.join(by_line, "line_id", "left_semi"), settings)
+    sketches = work.table(sketches.join(by_line, "line_id"))
     sketched = undecided.join(sketches, "line_id")
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     outsiders = sketched.where("outside").withColumn("block", every_block).alias("a")
@@ -232,6 +235,7 @@ def _pairs_across_components(
         outsiders.join(blocks, ["bucket", "block"])
         .where("a.root != b.root AND (a.line_id < b.line_id OR NOT b.outside)")
         .where((F.abs(size_a - size_b) <= allowed) & (least_difference <= allowed))
+        .where("bucket = array_min(array_intersect(a.buckets, b.buckets))")
         .select(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b"))
     )
 
