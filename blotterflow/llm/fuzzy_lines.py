@@ -1,4 +1,4 @@
-"""Removing lines that repeat across a corpus, exactly or nearly, in built-in Spark functions alone.
+"""Removing lines that repeat across a corpus, exactly or nearly.
 
 Distinct lines get a MinHash signature over their character shingles. Lines that agree on a band of
 it share a bucket, and are linked if their exact Jaccard similarity reaches the threshold. Of each
@@ -6,7 +6,7 @@ connected component of lines, only the first occurrence stays.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from blotterflow.errors import BadSetting
 from blotterflow.frames import with_costly_columns
+from blotterflow.llm.blocks import map_blocks
 from blotterflow.llm.components import union_find, with_root
 from blotterflow.llm.corpus import DOC_KEY, Corpus
+from blotterflow.llm.shingle_kernels import band_keys, similarities
 from blotterflow.llm.workspace import Workspace, lasting_table, scratch
 
 _BYTES_PER_CHARACTER = 4
@@ -28,13 +30,18 @@ _MOST_FILTER_WORDS = 2**21
 class LineSettings:
     """Lines of similarity J share a bucket with probability 1 - (1 - J**band_rows)**n_bands.
 
-    With the defaults that is 0.995 at the threshold and 0.99998 at 0.9.
+    With the defaults that is 0.995 at the threshold and 0.99998 at 0.9. Lines of about twenty
+    characters have too few shingles to fill all rows, and reach about 0.93 at the threshold.
+
+    If ``native``, only built-in Spark functions are used, and executors need no Python. Otherwise
+    signatures and similarities are computed with NumPy, which takes less CPU.
     """
 
     shingle_chars: int = 8
     threshold: float = 0.8
     n_bands: int = 10
     band_rows: int = 4
+    native: bool = True
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.n_bands, self.band_rows) < 1:
@@ -157,6 +164,11 @@ def _band_keys(distinct: DataFrame, settings: LineSettings) -> DataFrame:
     with a mask of its own. That costs ``n_bands`` minima per shingle instead of one for every row
     of every band. The input is already partitioned by line, so shingles are never shuffled.
     """
+    if not settings.native:
+        sizes = {"shingle_chars": settings.shingle_chars, "band_rows": settings.band_rows}
+        sign = partial(band_keys, n_bands=settings.n_bands, **sizes)
+        buckets = map_blocks(sign, "array<long>", F.col("line").cast("binary"))
+        return distinct.select("line_id", buckets.alias("buckets"))
     bands, wide = range(settings.n_bands), F.col("wide")
     shingles = (
         distinct.withColumn("wide", _wide("line"))
@@ -164,8 +176,9 @@ def _band_keys(distinct: DataFrame, settings: LineSettings) -> DataFrame:
         .select("line_id", _shingle_hash(wide, F.col("start"), settings).alias("hash"))
     )
     masks = (2**64 * band // settings.n_bands - 2**63 for band in bands)
+    permuted = map(F.col("hash").bitwiseXOR, masks)
     minima = shingles.groupBy("line_id", F.pmod("hash", settings.band_rows)).agg(
-        *(F.min(F.col("hash").bitwiseXOR(mask)).alias(f"min_{b}") for b, mask in enumerate(masks))
+        *(F.min(hashes).alias(f"min_{band}") for band, hashes in enumerate(permuted))
     )
     buckets = (F.bit_xor(F.xxhash64(F.lit(band), f"min_{band}")) for band in bands)
     return minima.groupBy("line_id").agg(F.array(*buckets).alias("buckets"))
@@ -190,9 +203,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> Dat
     pairs = pairs.distinct()
     for side in "ab":
         pairs = pairs.join(texts.toDF(side, f"line_{side}"), side)
-    sets = {f"set_{side}": _shingles(f"line_{side}", settings) for side in "ab"}
-    jaccard = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
-    return with_costly_columns(pairs, **sets).where(jaccard >= settings.threshold).select("a", "b")
+    if settings.native:
+        sets = {f"set_{side}": _shingles(f"line_{side}", settings) for side in "ab"}
+        pairs = with_costly_columns(pairs, **sets)
+        jaccard = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
+    else:
+        compare = partial(similarities, shingle_chars=settings.shingle_chars)
+        jaccard = map_blocks(compare, "double", *(F.col(f"line_{s}").cast("binary") for s in "ab"))
+    return pairs.where(jaccard >= settings.threshold).select("a", "b")
 
 
 def _pairs_across_components(

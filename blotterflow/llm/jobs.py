@@ -10,7 +10,7 @@ from blotterflow.llm import token_files
 from blotterflow.llm.class_model import fit_class_model, score_documents
 from blotterflow.llm.corpus import fold
 from blotterflow.llm.decontamination import find_benchmark_overlap
-from blotterflow.llm.fuzzy_lines import remove_repeated_lines
+from blotterflow.llm.fuzzy_lines import LineSettings, remove_repeated_lines
 from blotterflow.llm.kd_shards import assign_shards, fit_kd_tree
 from blotterflow.llm.packing import pack_mixture
 from blotterflow.llm.passages import remove_repeated_passages
@@ -112,9 +112,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "log_ratio")
 
 
-def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str, native: bool = False) -> DataFrame:
     """List the lines that each document loses to earlier ones, and the text without them."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_lines(docs, LineSettings(native=native))
     n_removed = F.size("removed_lines").cast("long").alias("n_removed")
     return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
 

@@ -31,7 +31,9 @@ def drifting_lines() -> list[str]:
     return draw.sample(lines, len(lines))
 
 
-@pytest.mark.parametrize("banding", [LineSettings(), LineSettings(n_bands=12, band_rows=1)])
+@pytest.mark.parametrize(
+    "banding", [LineSettings(), LineSettings(n_bands=12, band_rows=1), LineSettings(native=False)]
+)
 def test_one_line_of_every_component_stays(spark, monkeypatch, banding):
     monkeypatch.setattr("blotterflow.llm.fuzzy_lines._LINES_PER_BLOCK", 4)
     lines = drifting_lines()
@@ -48,11 +50,12 @@ def test_one_line_of_every_component_stays(spark, monkeypatch, banding):
     assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "removed_lines"), expected)
 
 
-def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below_it(spark):
+@pytest.mark.parametrize("native", [True, False])
+def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below_it(spark, native):
     pairs = [[f"{texts.prose(n, 40)} {texts.prose((n, k), 5)}" for k in "ab"] for n in range(1_500)]
     similarities = {2 * no: jaccard(*map(shingles, pair)) for no, pair in enumerate(pairs)}
     rows = enumerate(line for pair in pairs for line in pair)
-    cleaned = remove_repeated_lines(texts.documents(spark, rows))
+    cleaned = remove_repeated_lines(texts.documents(spark, rows), LineSettings(native=native))
     found = {row.doc_id - 1 for row in cleaned.where("text = ''").collect()}
     barely = {no for no, similarity in similarities.items() if 0.8 <= similarity < 0.83}
     assert len(barely) > 200
@@ -60,18 +63,22 @@ def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below_it(spark):
     assert min(similarities[no] for no in found) >= 0.8
 
 
-def test_of_the_odd_rows_only_a_later_copy_changes(spark):
-    cleaned = remove_repeated_lines(texts.documents(spark, texts.odd_texts()))
+@pytest.mark.parametrize("native", [True, False])
+def test_of_the_odd_rows_only_a_later_copy_changes(spark, native):
+    docs = texts.documents(spark, texts.odd_texts())
+    cleaned = remove_repeated_lines(docs, LineSettings(native=native))
     assert_same_rows(cleaned.select("doc_id", "text"), [*texts.odd_texts()[:-1], (2**62, "")])
 
 
-def test_the_job_leaves_no_line_twice_and_runs_no_python(spark, sample_dir, monkeypatch, capsys):
+def test_the_native_job_leaves_no_line_twice_and_runs_no_python(
+    spark, sample_dir, monkeypatch, capsys
+):
     def explained(work, rows, *bound, store=Workspace.table):
         rows.explain()
         return store(work, rows, *bound)
 
     monkeypatch.setattr(Workspace, "table", explained)
-    cleaned = jobs.fuzzy_line_dedup(spark, sample_dir)
+    cleaned = jobs.fuzzy_line_dedup(spark, sample_dir, native=True)
     cleaned.explain()
     plans = capsys.readouterr().out
     assert not any(node in plans for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
