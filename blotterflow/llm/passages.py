@@ -1,17 +1,16 @@
 """Removing passages that repeat, exactly or with edits, from an earlier document.
 
-Every text is seeded with the minimizers of its word k-mers, and a shared seed is matched with its
-first holder only, so the work is linear however many documents share it. The matches between two
-texts are chained, and each chain is aligned word by word.
+Every text is seeded with the minimizers of its word k-mers. A shared seed is first matched with its
+first holder, which is linear work however many documents share it. The matches between two texts
+are chained, and each long chain is aligned word by word.
 
-The seeds of a passage may all have first holders that share too little with it. So wherever all
-seeds in a stretch are shared, each full-length window there is matched as well, which guarantees
-that no exact repeat of the minimum length is missed.
+That leaves the passages whose seeds have first holders that share too little with them, and those
+with few seeds. So every shared seed that is not yet in a passage is then tried with all its earlier
+holders, by an exhaustive search of the words around it.
 """
 
 import re
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotterflow.errors import BadSetting
-from blotterflow.llm import chaining
+from blotterflow.llm import chaining, passage_search
 from blotterflow.llm.blocks import (
     block_slices,
-    bounds_of,
     hash_windows,
     hash_words,
     map_rows,
@@ -31,17 +29,20 @@ from blotterflow.llm.blocks import (
 )
 from blotterflow.llm.chaining import Anchor
 from blotterflow.llm.corpus import DOC_KEY, Corpus, doc_id_of
+from blotterflow.llm.passage_search import WORD_TYPE, Likeness
 from blotterflow.llm.spans import merge_spans
 from blotterflow.llm.workspace import Workspace, lasting_table, scratch
 
 SEED_WORDS = 6
 SEED_WINDOW = 12
+STRETCH_WORDS = 64
+STRETCHES_PER_BLOCK = 4096
 
-_WORD_TYPE = np.dtype("<u4")
 _WORD = re.compile(rb"\S+")
 _SEED_DDL = "doc_rank long, text_hash long, start int, seed long"
 _RANGES_DDL = "start: int, end: int, source_start: int, source_end: int, n_edits: int"
 _PASSAGES_DDL = f"array<struct<{_RANGES_DDL}, source_id: long>>"
+_FOUND_DDL = f"text_hash: long, {_RANGES_DDL}, source_rank: long"
 _PAIR = (*DOC_KEY, "source_rank", "source_hash")
 
 
@@ -61,7 +62,11 @@ def remove_repeated_passages(
     corpus = Corpus(docs)
     with scratch(corpus.spark) as work:
         texts = work.table(_distinct_texts(corpus))
-        found = _aligned(_chains(texts, min_words, work), texts, min_words, similarity)
+        likeness = Likeness(min_words, similarity, SEED_WORDS)
+        matches = _matches(texts.where(F.col("n_words") >= min_words), work)
+        chained = work.table(_aligned(_chains(matches, likeness, work), texts, likeness))
+        searched = _searched(_stretches(matches, chained, likeness, work), texts, likeness)
+        found = _by_text(chained.unionByName(searched))
         by_text = lasting_table(
             texts.select("text_hash", F.col("doc_rank").alias("first_rank"), "n_words").join(
                 work.table(found), "text_hash", "left"
@@ -102,31 +107,20 @@ def _distinct_texts(corpus: Corpus) -> DataFrame:
         F.min("doc_rank").alias("doc_rank"), F.first(corpus.text_bytes).alias("text")
     )
     words = map_rows(
-        lambda text: hash_words(text.lower().split()).astype(_WORD_TYPE).tobytes(),
+        lambda text: hash_words(text.lower().split()).astype(WORD_TYPE).tobytes(),
         "binary",
         F.col("text"),
     )
-    n_words = (F.length("words") / _WORD_TYPE.itemsize).cast("long")
+    n_words = (F.length("words") / WORD_TYPE.itemsize).cast("long")
     return distinct.select(*DOC_KEY, words.alias("words")).withColumn("n_words", n_words)
 
 
 def _short_seeds(text: dict) -> tuple[np.ndarray, np.ndarray]:
-    kmers, least = minimizers(np.frombuffer(text["words"], _WORD_TYPE))
+    kmers, least = minimizers(np.frombuffer(text["words"], WORD_TYPE))
     starts = least[run_starts(least)]
     return _thinned(starts, kmers[starts], SEED_WINDOW)
 
 
-def _full_seeds(text: dict, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of ``min_words`` all of whose minimizers are ``shared``."""
-    words = np.frombuffer(text["words"], _WORD_TYPE)
-    kmers, least = minimizers(words)
-    n_own = bounds_of(~np.isin(kmers[least], kmers[text["shared"]]))
-    inside = min_words - SEED_WORDS - SEED_WINDOW + 2
-    starts = np.flatnonzero(n_own[inside:] == n_own[:-inside])
-    windows = hash_windows(scramble(words), min_words).view(np.int64)
-    return _thinned(starts, windows[starts], min_words)
-
-
 def _thinned(starts: np.ndarray, seeds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Of the equal seeds within ``width`` words, only the first and the last.
 
@@ -192,72 +186,162 @@ def _anchors(matches: DataFrame, seed_words: int) -> DataFrame:
     )
 
 
-def _chains(texts: DataFrame, min_words: int, work: Workspace) -> DataFrame:
-    """Store every ``chain`` between two texts that could be a passage."""
-    long_enough = texts.where(F.col("n_words") >= min_words)
+def _matches(texts: DataFrame, work: Workspace) -> DataFrame:
+    """Store every place of a seed that two texts share, with the first place that holds it."""
     with scratch(texts.sparkSession) as passing:
-        short = _repeated(_seeds(long_enough, _short_seeds), passing)
-        short = passing.table(_with_first_holder(short, passing))
-        shared = short.groupBy("text_hash").agg(F.collect_list("start").alias("shared"))
-        enough = shared.where(F.size("shared") >= (min_words - SEED_WORDS + 1) // SEED_WINDOW)
-        choose = partial(_full_seeds, min_words=min_words)
-        full = passing.table(_seeds(long_enough.join(enough, "text_hash"), choose))
-        pairs = (
-            _anchors(short, SEED_WORDS)
-            .unionByName(_anchors(_with_first_holder(full, passing), min_words))
-            .groupBy(*_PAIR)
-            .agg(F.flatten(F.collect_list("anchor")).alias("anchors"))
-            .where(f"size(anchors) > {len(Anchor._fields)} OR anchors[2] > {SEED_WORDS}")
-        )
+        seeds = _repeated(_seeds(texts, _short_seeds), passing)
+        return work.table(_with_first_holder(seeds, passing))
+
+
+def _chains(matches: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
+    """Store every ``chain`` that spans half a passage. All other seeds are left to the search."""
+    least, anchor = likeness.min_words // 2, F.col("anchor")
+    span = F.max(anchor[0] + anchor[2]) - F.min(anchor[0])
+    pairs = (
+        _anchors(matches, likeness.seed_words)
+        .groupBy(*_PAIR)
+        .agg(F.flatten(F.collect_list("anchor")).alias("anchors"), span.alias("span"))
+        .where(F.col("span") >= least)
+    )
 
-        @F.arrow_udf("array<array<int>>")
-        def chain(anchors: pa.Array) -> pa.Array:
-            found = map(_promising_chains, anchors.to_numpy(zero_copy_only=False))
-            return pa.array(found, pa.list_(pa.list_(pa.int32())))
+    @F.arrow_udf("array<array<int>>")
+    def chain(anchors: pa.Array) -> pa.Array:
+        found = (_long_chains(own, least) for own in anchors.to_numpy(zero_copy_only=False))
+        return pa.array(found, pa.list_(pa.list_(pa.int32())))
 
-        return work.table(pairs.select(*_PAIR, F.explode(chain("anchors")).alias("chain")))
+    return work.table(pairs.select(*_PAIR, F.explode(chain("anchors")).alias("chain")))
 
 
 def _as_anchors(fields: np.ndarray) -> list[Anchor]:
     return list(map(Anchor._make, fields.reshape(-1, len(Anchor._fields)).tolist()))
 
 
-def _promising_chains(anchors: np.ndarray) -> list[list[int]]:
-    """The chains of more than a single short seed."""
+def _long_chains(anchors: np.ndarray, least: int) -> list[list[int]]:
+    """The chains that span at least so many words."""
     return [
         [field for anchor in chain for field in anchor]
         for chain in chaining.chains(_as_anchors(anchors))
-        if chain[-1].end - chain[0].start > SEED_WORDS
+        if chain[-1].end - chain[0].start >= least
     ]
 
 
-def _aligned(chains: DataFrame, texts: DataFrame, min_words: int, similarity: float) -> DataFrame:
-    """``text_hash`` and ``passages`` of the texts that have any."""
+def _aligned(chains: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """A row of ``_FOUND_DDL`` for every passage along a chain."""
 
     def with_excerpt(rows: DataFrame, key: str, field_no: int, name: str) -> DataFrame:
         """Add the words around a chain, so that a much-copied text is not sent on whole."""
         last = F.slice("chain", -len(Anchor._fields), len(Anchor._fields))
         begin = F.greatest(F.col("chain")[field_no] - 2 * chaining.FLANK, F.lit(0))
         length = last[field_no] + last[2] + 2 * chaining.FLANK - begin
-        words = F.substring("words", begin * _WORD_TYPE.itemsize + 1, length * _WORD_TYPE.itemsize)
+        words = F.substring("words", begin * WORD_TYPE.itemsize + 1, length * WORD_TYPE.itemsize)
         owners = texts.select(F.col("text_hash").alias("owner"), "words")
         joined = rows.join(owners, F.col(key) == F.col("owner"))
         return joined.withColumns({name: words, f"{name}_begin": begin}).drop("owner", "words")
 
     def align(target: bytes, source: bytes, begin: int, source_begin: int, chain: list) -> list:
         anchors = _as_anchors(np.reshape(chain, (-1, 3)) - (begin, source_begin, 0))
-        excerpts = (np.frombuffer(words, _WORD_TYPE) for words in (target, source))
+        excerpts = (np.frombuffer(words, WORD_TYPE) for words in (target, source))
         shifts = (begin, begin, source_begin, source_begin, 0)
-        passages = chaining.align(anchors, *excerpts, min_words, similarity)
+        passages = chaining.align(anchors, *excerpts, likeness.min_words, likeness.similarity)
         return [tuple(map(sum, zip(passage, shifts))) for passage in passages]
 
     excerpts = with_excerpt(chains, "source_hash", 1, "source")
     excerpts = with_excerpt(excerpts, "text_hash", 0, "target")
     arguments = map(F.col, ("target", "source", "target_begin", "source_begin", "chain"))
     found = F.inline(map_rows(align, f"array<struct<{_RANGES_DDL}>>", *arguments))
-    passages = excerpts.select("text_hash", found, doc_id_of("source_rank").alias("source_id"))
-    passage = F.struct(*chaining.Passage._fields, "source_id")
-    return passages.groupBy("text_hash").agg(F.sort_array(F.collect_set(passage)).alias("passages"))
+    return excerpts.select("text_hash", found, "source_rank")
+
+
+def _stretches(
+    matches: DataFrame, found: DataFrame, likeness: Likeness, work: Workspace
+) -> DataFrame:
+    """The stretches of shared seeds that are ``open``, and those that they may be copied from.
+
+    The ``home`` of a stretch is where its seeds are first held, so all holders of a seed have the
+    same. A stretch is open unless one of the passages ``found`` covers it.
+    """
+    home = F.xxhash64("source_hash", F.floor(F.col("source_start") / STRETCH_WORDS))
+    is_later = (F.col("text_hash") != F.col("source_hash")).alias("open")
+    spans = found.groupBy("text_hash").agg(F.collect_set(F.array("start", "end")).alias("covered"))
+    covered = F.coalesce("covered", F.array().cast("array<array<int>>"))
+    first, end = F.col("first"), F.col("last") + likeness.seed_words
+    is_inside = F.exists(covered, lambda span: (span[0] <= first) & (end <= span[1]))
+    touching = F.filter(covered, lambda span: (span[0] < end) & (first < span[1]))
+    cell = F.floor(F.col("start") / STRETCH_WORDS).alias("cell")
+    stretches = work.table(
+        matches.groupBy(home.alias("home"), *DOC_KEY, is_later, cell)
+        .agg(F.min("start").alias("first"), F.max("start").alias("last"))
+        .withColumn("first", F.greatest(first - SEED_WINDOW + 1, F.lit(0)))
+        .withColumn("last", F.col("last") + SEED_WINDOW - 1)
+        .join(spans, "text_hash", "left")
+        .withColumns({"open": F.col("open") & ~is_inside, "covered": touching})
+        .drop("cell")
+    )
+    homes = stretches.groupBy("home").agg(
+        F.max(F.when(F.col("open"), F.col("doc_rank"))).alias("last_open"),
+        F.ceil(F.count("*") / STRETCHES_PER_BLOCK).alias("n_blocks"),
+    )
+    homes = work.table(homes.where("last_open IS NOT NULL"))
+    return stretches.join(homes.hint("shuffle_hash"), "home").where("doc_rank <= last_open")
+
+
+def _searched(stretches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """A row of ``_FOUND_DDL`` for the passages over open stretches, each from its first source.
+
+    The stretches of a crowded home are dealt into blocks, and every two blocks form a group.
+    """
+    begin = F.greatest(F.col("first") - likeness.reach, F.lit(0))
+    length = F.col("last") + likeness.seed_words + likeness.reach - begin
+    words = F.substring("words", begin * WORD_TYPE.itemsize + 1, length * WORD_TYPE.itemsize)
+    own, other = F.pmod("text_hash", "n_blocks"), F.col("other")
+    grouped = (
+        stretches.join(texts.select("text_hash", "words"), "text_hash")
+        .withColumns({"begin": begin, "words": words})
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("group", F.xxhash64("home", F.least(own, other), F.greatest(own, other)))
+        .withColumn("side", F.signum(own - other).cast("int"))
+        .drop("home", "other", "n_blocks", "last_open")
+        .repartition("group")
+        .sortWithinPartitions("group", *DOC_KEY, "first")
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            if found := list(passage_search.search_groups(rows, likeness)):
+                targets, sources, ranges = map(np.array, zip(*found))
+                ranks, hashes, begins = (rows[name].to_numpy() for name in (*DOC_KEY, "begin"))
+                ranges[:, :4] += begins[np.column_stack([targets, targets, sources, sources])]
+                fields = dict(zip(chaining.Passage._fields, ranges.T.astype(np.int32)))
+                yield pa.record_batch(
+                    {"text_hash": hashes[targets], **fields, "source_rank": ranks[sources]}
+                )
+
+    source = F.struct("source_rank", "n_edits", "source_start", "source_end")
+    return (
+        grouped.mapInArrow(search, _FOUND_DDL)
+        .groupBy("text_hash", "start", "end")
+        .agg(F.min(source).alias("source"))
+        .select("text_hash", "start", "end", "source.*")
+    )
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut rows that are sorted by ``group`` into small tables without splitting any group."""
+    waiting = []
+    for block in (batch[part] for batch in batches for part in block_slices(batch["words"])):
+        last = int(run_starts(block["group"].to_numpy())[-1])
+        if last or (waiting and waiting[-1]["group"][-1] != block["group"][0]):
+            yield pa.Table.from_batches([*waiting, block[:last]])
+            waiting = []
+        waiting.append(block[last:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _by_text(found: DataFrame) -> DataFrame:
+    """``text_hash`` and ``passages`` of the texts that have any."""
+    passage = F.struct(*chaining.Passage._fields, doc_id_of("source_rank").alias("source_id"))
+    return found.groupBy("text_hash").agg(F.sort_array(F.collect_set(passage)).alias("passages"))
 
 
 def _cut(text: bytes, passages: list[dict]) -> tuple[int, bytes | None]:

@@ -40,10 +40,11 @@ def test_the_fenwick_tree_finds_the_best_chains(anchors):
     assert chaining.chain_scores(anchors)[0] == pytest.approx(expected)
 
 
-def test_exact_edited_and_overshadowed_passages_are_cut_and_short_ones_stay(spark):
-    def own(name: str, count: int = 30) -> list[str]:
-        return [f"{name}{no}" for no in range(count)]
+def own(name: str, count: int = 30) -> list[str]:
+    return [f"{name}{no}" for no in range(count)]
+
 
+def test_exact_edited_and_overshadowed_passages_are_cut_and_short_ones_stay(spark):
     passage, hidden = texts.words("passage", 120), texts.words("hidden", 50)
     edited = [*passage[:25], "new", *passage[26:50], "two", "more", *passage[50:80], *passage[83:]]
     rows = {
@@ -70,6 +71,19 @@ def test_exact_edited_and_overshadowed_passages_are_cut_and_short_ones_stay(spar
     assert found[3].passages == [(30, 149, 30, 150, levenshtein(edited, passage), 1)]
 
 
+def test_an_edited_passage_is_cut_however_many_earlier_texts_quote_its_parts(spark, monkeypatch):
+    monkeypatch.setattr("blotterflow.llm.passages.STRETCHES_PER_BLOCK", 4, raising=False)
+    passage = own("word", 60)
+    # The edit is made up for the test.
+    edited = [*passage[:30], "changed", *passage[31:]]
+    quotes = [own(f"q{no}_") + (passage[25:] if no % 2 else passage[:35]) for no in range(12)]
+    rows = [*quotes, own("a") + passage + own("b"), own("c") + edited + own("d")]
+    docs = texts.documents(spark, list(enumerate(map(" ".join, rows))))
+    found = sorted(remove_repeated_passages(docs).collect())
+    assert [row.text.split() for row in found] == [*rows[:-1], own("c") + own("d")]
+    assert found[-1].passages == [(30, 90, 30, 90, 1, 12)]
+
+
 def test_of_the_odd_rows_only_a_later_copy_changes(spark):
     cleaned = remove_repeated_passages(texts.documents(spark, texts.odd_texts()))
     assert_same_rows(cleaned.select("doc_id", "text"), [*texts.odd_texts()[:-1], (2**62, "")])
