@@ -18,16 +18,16 @@ from blotterflow.llm.chaining import Passage
 
 WORD_TYPE = np.dtype("<u4")
 
+_MOST_SEED_WORDS = 6
 _SOURCES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
 class Likeness:
-    """What makes a passage, and how many words the seeds have."""
+    """What makes a passage."""
 
     min_words: int
     similarity: float
-    seed_words: int
 
     @property
     def allowed(self) -> float:
@@ -43,6 +43,11 @@ class Likeness:
         """The most edits for each of the ``lengths``."""
         return (self.allowed * self.lengths).astype(np.int64)
 
+    @cached_property
+    def seed_words(self) -> int:
+        """The length of an unedited run that every passage has, however its edits are spaced."""
+        return min(int((self.lengths // (self.budgets + 1)).min()) or 1, _MOST_SEED_WORDS)
+
     @property
     def reach(self) -> int:
         """How far from a seed the search may have to look in either text."""

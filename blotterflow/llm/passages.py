@@ -1,8 +1,8 @@
 """Removing passages that repeat, exactly or with edits, from an earlier document.
 
-Every text is seeded with the minimizers of its word k-mers. A shared seed is first matched with its
-first holder, which is linear work however many documents share it. The matches between two texts
-are chained, and each long chain is aligned word by word.
+Every word k-mer is a seed, with k so small that no passage lacks an unedited one. A shared
+seed is first matched with its first holder, which is linear work however many documents share it.
+The matches between two texts are chained, and each long chain is aligned word by word.
 
 That leaves the passages whose seeds have first holders that share too little with them, and those
 with few seeds. So every shared seed that is not yet in a passage is then tried with all its earlier
@@ -10,7 +10,7 @@ holders, by an exhaustive search of the words around it.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,16 @@ from blotterflow.llm.blocks import (
     map_rows,
     run_starts,
     scramble,
+    text_blocks,
 )
 from blotterflow.llm.chaining import Anchor
 from blotterflow.llm.corpus import DOC_KEY, Corpus, doc_id_of
 from blotterflow.llm.passage_search import WORD_TYPE, Likeness
+from blotterflow.llm.sieve import Sieve
 from blotterflow.llm.spans import merge_spans
-from blotterflow.llm.workspace import Workspace, lasting_table, scratch
+from blotterflow.llm.workspace import Workspace, broadcast, lasting_table, scratch
 
-SEED_WORDS = 6
-SEED_WINDOW = 12
+LEAST_MIN_WORDS = 18
 STRETCH_WORDS = 64
 STRETCHES_PER_BLOCK = 4096
 
@@ -57,13 +58,13 @@ def remove_repeated_passages(
     it. Repeats within one text stay. A text that loses nothing is unchanged, null included, and
     repeated rows are one document.
     """
-    if min_words < SEED_WORDS + SEED_WINDOW or not 0 < similarity <= 1:
-        raise BadSetting(f"passages need {SEED_WORDS + SEED_WINDOW} words and a similarity to 1")
+    if min_words < LEAST_MIN_WORDS or not 0 < similarity <= 1:
+        raise BadSetting(f"passages need {LEAST_MIN_WORDS} words and a similarity to 1")
     corpus = Corpus(docs)
     with scratch(corpus.spark) as work:
         texts = work.table(_distinct_texts(corpus))
-        likeness = Likeness(min_words, similarity, SEED_WORDS)
-        matches = _matches(texts.where(F.col("n_words") >= min_words), work)
+        likeness = Likeness(min_words, similarity)
+        matches = _matches(texts.where(F.col("n_words") >= min_words), likeness.seed_words, work)
         chained = work.table(_aligned(_chains(matches, likeness, work), texts, likeness))
         searched = _searched(_stretches(matches, chained, likeness, work), texts, likeness)
         found = _by_text(chained.unionByName(searched))
@@ -90,17 +91,6 @@ def remove_repeated_passages(
     )
 
 
-def minimizers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every k-mer, and for each run of ``SEED_WINDOW`` the place of the least."""
-    kmers = hash_windows(scramble(words), SEED_WORDS).view(np.int64)
-    # With its place in the low half, the least key of a run names where it is.
-    least, covered = kmers >> 32 << 32 | np.arange(len(kmers)), 1
-    while covered < SEED_WINDOW:
-        step = min(covered, SEED_WINDOW - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return kmers, least & (2**32 - 1)
-
-
 def _distinct_texts(corpus: Corpus) -> DataFrame:
     """The key of the first holder of every text, with the text as 32-bit hashes of its words."""
     distinct = corpus.rows.groupBy("text_hash").agg(
@@ -115,17 +105,11 @@ def _distinct_texts(corpus: Corpus) -> DataFrame:
     return distinct.select(*DOC_KEY, words.alias("words")).withColumn("n_words", n_words)
 
 
-def _short_seeds(text: dict) -> tuple[np.ndarray, np.ndarray]:
-    kmers, least = minimizers(np.frombuffer(text["words"], WORD_TYPE))
-    starts = least[run_starts(least)]
-    return _thinned(starts, kmers[starts], SEED_WINDOW)
-
-
 def _thinned(starts: np.ndarray, seeds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Of the equal seeds within ``width`` words, only the first and the last.
 
-    Periodic text has the same seeds over and over, and each would start a chain of its own. Seeds
-    of ``width`` words that are thinned like this still cover the same words.
+    Periodic text has the same seeds over and over, and each would start a chain of its own. The
+    search still tries all seeds between those two.
     """
     order = np.argsort(seeds, kind="stable")
     starts, seeds = starts[order], seeds[order]
@@ -135,12 +119,37 @@ def _thinned(starts: np.ndarray, seeds: np.ndarray, width: int) -> tuple[np.ndar
     return starts[kept], seeds[kept]
 
 
-def _seeds(texts: DataFrame, choose: Callable[[dict], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """A row for each of the starts and hashes that ``choose`` takes from a row of ``texts``."""
+def _kmers(words: bytes, seed_words: int) -> np.ndarray:
+    return hash_windows(scramble(np.frombuffer(words, WORD_TYPE)), seed_words).view(np.int64)
+
+
+def _repeated(texts: DataFrame, seed_words: int) -> Sieve:
+    """A sieve for the seeds that occur twice. Counting is the cheapest way to shed all others."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            seeds, counts = np.unique(_kmers(b"".join(block), seed_words), return_counts=True)
+            yield pa.record_batch({"seed": np.append(seeds, seeds[counts > 1])})
+
+    # A block sends a seed twice at most, so counting again before the shuffle would save nothing.
+    seeds = texts.select("words").mapInArrow(explode, "seed long").repartition("seed")
+    with scratch(texts.sparkSession) as passing:
+        repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
+        return Sieve.of(*passing.counted_table(repeated))
+
+
+def _seeds(texts: DataFrame, seed_words: int, sieve: Sieve) -> DataFrame:
+    """A row for each place of a seed that passes the sieve."""
+    shared = broadcast(texts.sparkSession, sieve)
+
+    def choose(words: bytes) -> tuple[np.ndarray, np.ndarray]:
+        kmers = _kmers(words, seed_words)
+        starts = np.flatnonzero(shared.value.passes(kmers))
+        return _thinned(starts, kmers[starts], STRETCH_WORDS)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[part] for batch in batches for part in block_slices(batch["words"])):
-            starts, seeds = zip(*map(choose, block.to_pylist()))
+            starts, seeds = zip(*map(choose, block["words"].to_pylist()))
             owners = np.repeat(np.arange(len(block)), [len(own) for own in starts])
             keys = {name: block[name].take(owners) for name in DOC_KEY}
             starts, seeds = np.concatenate(starts).astype(np.int32), np.concatenate(seeds)
@@ -149,14 +158,6 @@ def _seeds(texts: DataFrame, choose: Callable[[dict], tuple[np.ndarray, np.ndarr
     return texts.mapInArrow(explode, _SEED_DDL)
 
 
-def _repeated(seeds: DataFrame, work: Workspace) -> DataFrame:
-    """Store the seeds that occur twice. Counting is the cheapest way to be rid of all others."""
-    with scratch(seeds.sparkSession) as passing:
-        seeds = passing.table(seeds)
-        repeated = passing.table(seeds.groupBy("seed").count().where("count > 1").select("seed"))
-        return work.table(seeds.join(repeated.hint("shuffle_hash"), "seed"))
-
-
 def _with_first_holder(seeds: DataFrame, work: Workspace) -> DataFrame:
     """Those of some stored seeds that two texts share, each with the first place that holds it."""
     place = F.struct(
@@ -180,16 +181,16 @@ def _anchors(matches: DataFrame, seed_words: int) -> DataFrame:
     anchor = F.array(first, first + F.col("shift"), last - first + seed_words)
     return (
         matches.where("text_hash != source_hash")
-        .groupBy(*_PAIR, shift, F.floor(F.col("start") / max(seed_words, SEED_WINDOW)))
+        .groupBy(*_PAIR, shift, F.floor(F.col("start") / STRETCH_WORDS))
         .agg(anchor.alias("anchor"))
         .select(*_PAIR, "anchor")
     )
 
 
-def _matches(texts: DataFrame, work: Workspace) -> DataFrame:
+def _matches(texts: DataFrame, seed_words: int, work: Workspace) -> DataFrame:
     """Store every place of a seed that two texts share, with the first place that holds it."""
     with scratch(texts.sparkSession) as passing:
-        seeds = _repeated(_seeds(texts, _short_seeds), passing)
+        seeds = passing.table(_seeds(texts, seed_words, _repeated(texts, seed_words)))
         return work.table(_with_first_holder(seeds, passing))
 
 
@@ -271,8 +272,6 @@ def _stretches(
     stretches = work.table(
         matches.groupBy(home.alias("home"), *DOC_KEY, is_later, cell)
         .agg(F.min("start").alias("first"), F.max("start").alias("last"))
-        .withColumn("first", F.greatest(first - SEED_WINDOW + 1, F.lit(0)))
-        .withColumn("last", F.col("last") + SEED_WINDOW - 1)
         .join(spans, "text_hash", "left")
         .withColumns({"open": F.col("open") & ~is_inside, "covered": touching})
         .drop("cell")

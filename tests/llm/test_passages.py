@@ -1,5 +1,7 @@
 """Chaining and alignment equal their plain versions, and planted passages are cut."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -7,6 +9,7 @@ from hypothesis import strategies as st
 
 from blotterflow.llm import chaining, jobs
 from blotterflow.llm.chaining import Anchor
+from blotterflow.llm.passage_search import Likeness, search
 from blotterflow.llm.passages import remove_repeated_passages
 from tests.compare import assert_same_rows
 from tests.llm import texts
@@ -84,6 +87,49 @@ def test_an_edited_passage_is_cut_however_many_earlier_texts_quote_its_parts(spa
     assert found[-1].passages == [(30, 90, 30, 90, 1, 12)]
 
 
+def test_passages_are_found_down_to_the_least_similarity_however_edits_are_spaced(spark):
+    draw, rows = random.Random(0), []
+    cases = [(60, range(3, 60, step)) for step in (5, 6, 10)] + [(100, range(4, 99, 6))]
+    cases += [(60, draw.sample(range(1, 59), n_edits)) for n_edits in (9, 12) * 10]
+    for no, (length, places) in enumerate(cases):
+        passage = own(f"w{no}_", length)
+        # The edits are made up for the test.
+        edited = [word + "x" * (place in places) for place, word in enumerate(passage)]
+        rows += [own(f"a{no}_") + passage, own(f"b{no}_") + edited + own(f"c{no}_")]
+    docs = texts.documents(spark, list(enumerate(map(" ".join, rows))))
+    found = sorted(remove_repeated_passages(docs).collect())
+    assert [row.n_removed >= 50 for row in found] == [False, True] * len(cases)
+    assert all(30 <= p.start < p.end <= row.n_words - 30 for row in found for p in row.passages)
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_the_search_covers_the_seeds_that_trying_all_ranges_covers(seed):
+    draw, likeness = random.Random(seed), Likeness(8, 0.75)
+    source, width = draw.choices(range(5), k=16), likeness.seed_words
+    edits = (draw.choice([[word]] * 6 + [[], [9], [word, 9]]) for word in source)
+    target = [word for edit in edits for word in edit][:16]
+    seeds = {tuple(source[at : at + width]) for at in range(len(source))}
+
+    def seeds_in(start: int, end: int) -> set[int]:
+        places = range(start, end - width + 1)
+        return {at for at in places if tuple(target[at : at + width]) in seeds}
+
+    def ranges(words: list[int], least: int) -> list[tuple[int, int]]:
+        return [(a, b) for a in range(len(words)) for b in range(a + least, len(words) + 1)]
+
+    expected = [
+        seeds_in(a, b)
+        for a, b in ranges(target, 8)
+        for c, d in ranges(source, 2)
+        if (target[a], target[b - 1]) == (source[c], source[d - 1])
+        and levenshtein(target[a:b], source[c:d]) <= (b - a) / 4
+    ]
+    wanted = np.ones(len(target) - width + 1, bool)
+    found = list(search(np.array(target), np.array(source), wanted, likeness))
+    assert set().union(*(seeds_in(p.start, p.end) for p in found)) == set().union(*expected)
+    assert all(levenshtein(target[a:b], source[c:d]) == n <= (b - a) / 4 for a, b, c, d, n in found)
+
+
 def test_of_the_odd_rows_only_a_later_copy_changes(spark):
     cleaned = remove_repeated_passages(texts.documents(spark, texts.odd_texts()))
     assert_same_rows(cleaned.select("doc_id", "text"), [*texts.odd_texts()[:-1], (2**62, "")])
