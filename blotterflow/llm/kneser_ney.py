@@ -47,7 +47,7 @@ _SHARD_RESULT_DDL = (
 
 @dataclass(frozen=True)
 class ModelSize:
-    """What a model lists. It takes at most 16 bytes per word and 24 per n-gram of each order."""
+    """What a model broadcasts: at most 16 bytes per word and 24 per n-gram of each order."""
 
     order: int = 3
     max_words: int = 500_000

@@ -12,20 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotterflow.frames import broadcast_if_small
-from blotterflow.llm.blocks import bounds_of, hash_texts, hash_windows, map_blocks
+from blotterflow.llm.blocks import hash_texts, hash_windows, map_blocks
 from blotterflow.llm.corpus import Corpus
-from blotterflow.llm.kneser_ney import (
-    UNKNOWN,
-    KneserNey,
-    ModelSize,
-    count_ngrams,
-    fit_vocabulary,
-    last_words,
-    ngrams_of,
-    uniform_probability,
-)
-from blotterflow.llm.vocabulary import Vocabulary
-from blotterflow.llm.workspace import broadcast, lasting_table
+from blotterflow.llm.joined_model import Lexicon, text_costs
+from blotterflow.llm.kneser_ney import ModelSize
+from blotterflow.llm.workspace import lasting_table, scratch
 
 MIN_WORDS = 10
 REPEAT_WINDOW, MAX_REPEAT_PERCENT = 5, 20
@@ -37,7 +28,7 @@ _NOT_A_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES_DDL = ", ".join(f"{name} long" for name in _COUNTS) + (
-    ", base_failed boolean, cost double, word_cost double, cost_error double"
+    ", base_failed boolean, learned boolean"
 )
 _BINS_PER_DECADE = 1000
 _NORMAL_QUARTILE_RANGE = 1.349
@@ -105,23 +96,28 @@ def repeated_words(hashes: np.ndarray) -> int:
     return int(np.count_nonzero(np.convolve(starts, np.ones(REPEAT_WINDOW, bool))))
 
 
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return hash_texts([text.split() for text in texts])
+
+
 class _Surface:
     """The words of a block of texts, and the measures that need no model."""
 
     def __init__(self, texts: list[bytes]):
-        self.hashes, self.n_words = hash_texts([text.split() for text in texts])
+        self.hashes, self.n_words = _words(texts)
         by_text = np.split(self.hashes, np.cumsum(self.n_words)[:-1])
         self.n_repeat_words = np.array([repeated_words(hashes) for hashes in by_text])
         self.n_symbols = np.array([len(t) - len(t.translate(None, SYMBOLS)) for t in texts])
         repetitive = 100 * self.n_repeat_words > MAX_REPEAT_PERCENT * self.n_words
         self.base_failed = (self.n_words < MIN_WORDS) | repetitive
+        few_symbols = self.n_symbols <= MAX_TRAINING_SYMBOLS_PER_WORD * self.n_words
+        self.is_prose = few_symbols & ~self.base_failed
 
 
 def _prose_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The words of those texts that the model should learn from."""
     surface = _Surface(texts)
-    few_symbols = surface.n_symbols <= MAX_TRAINING_SYMBOLS_PER_WORD * surface.n_words
-    is_prose = few_symbols & ~surface.base_failed
+    is_prose = surface.is_prose
     return surface.hashes[np.repeat(is_prose, surface.n_words)], surface.n_words[is_prose]
 
 
@@ -131,21 +127,9 @@ def _duplicate_lines(text: bytes) -> int:
     return len(worded) - len(set(worded))
 
 
-def _measures(texts: list[bytes], vocabulary: Vocabulary, model: KneserNey) -> list[tuple]:
-    """A row of ``_MEASURES_DDL`` per text. A cost is a mean of -log10 probabilities."""
+def _measures(texts: list[bytes]) -> list[tuple]:
+    """A row of ``_MEASURES_DDL`` per text."""
     surface = _Surface(texts)
-    ngrams = ngrams_of(surface.hashes, surface.n_words, vocabulary, len(model.shares))
-    by_order = model.probabilities(ngrams, uniform_probability(vocabulary))
-    # All unlisted words share the probability of the unknown word.
-    is_unknown = last_words(ngrams, 1) == UNKNOWN
-    choice = is_unknown * np.log10(vocabulary.n_distinct - len(vocabulary) + 1)
-    word_costs, costs = (choice - np.log10(by_order[order]) for order in (0, -1))
-    n_tokens = surface.n_words + 1
-
-    def mean(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, bounds_of(n_tokens)[:-1]) / n_tokens
-
-    cost = mean(costs)
     columns = [
         surface.n_words.tolist(),
         [len(text.translate(None, _NOT_A_WORD_CHARACTER)) for text in texts],
@@ -153,9 +137,7 @@ def _measures(texts: list[bytes], vocabulary: Vocabulary, model: KneserNey) -> l
         map(_duplicate_lines, texts),
         surface.n_repeat_words.tolist(),
         surface.base_failed.tolist(),
-        cost.tolist(),
-        mean(word_costs).tolist(),
-        np.sqrt(np.maximum(mean(costs**2) - cost**2, 0) / n_tokens).tolist(),
+        surface.is_prose.tolist(),
     ]
     return list(zip(*columns, strict=True))
 
@@ -163,16 +145,19 @@ def _measures(texts: list[bytes], vocabulary: Vocabulary, model: KneserNey) -> l
 def _judged(corpus: Corpus, carried: list[Column], size: ModelSize, bands: Bands) -> DataFrame:
     """The carried columns of every row with its measures, its ``band`` and a ``reason`` or null."""
     texts = corpus.rows.select(corpus.text_bytes.alias("text"))
-    vocabulary = fit_vocabulary(texts, _prose_words, size)
-    model = KneserNey.from_counts(count_ngrams(texts, _prose_words, vocabulary, size))
-    shared = broadcast(corpus.spark, (vocabulary, model))
-    measures = map_blocks(
-        lambda block: _measures(block, *shared.value), _MEASURES_DDL, corpus.text_bytes
-    )
-    measured = corpus.rows.select(
-        *carried, corpus.label("lang").alias("language"), measures.alias("measures")
-    )
-    scored = lasting_table(measured.select("*", "measures.*").drop("measures"))
+    with scratch(corpus.spark) as work:
+        lexicon = Lexicon.fit(texts, _prose_words, size, work)
+        measured = corpus.rows.select(
+            *carried,
+            corpus.label("lang").alias("language"),
+            map_blocks(_measures, _MEASURES_DDL, corpus.text_bytes).alias("measures"),
+            lexicon.head_ids(corpus.text_bytes, _words).alias("words"),
+        )
+        row_no = F.monotonically_increasing_id().alias("row_no")
+        measured = measured.select("*", "measures.*", "words.*", row_no).drop("measures", "words")
+        measured = work.table(measured)
+        costs = work.table(text_costs(measured, lexicon, size, work))
+        scored = lasting_table(measured.drop("ids", "rare", "learned").join(costs, "row_no"))
 
     limits = lasting_table(_language_bands(scored.where("NOT base_failed"), bands))
     pooled = limits.where("language IS NULL").first()

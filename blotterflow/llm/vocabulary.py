@@ -7,7 +7,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotterflow.llm.blocks import text_blocks
@@ -52,16 +52,26 @@ def count_words(texts: DataFrame, split: Splitter) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def count_steps(counts: DataFrame) -> list[Row]:
+    """A histogram of ``count`` from the top: each step's ``least``, rows ``n`` and ``tokens``."""
+    step = F.floor(F.log2("count") * _STEPS_PER_DOUBLING)
+    totals = F.min("count").alias("least"), F.count("*").alias("n"), F.sum("count").alias("tokens")
+    return sorted(counts.groupBy(step).agg(*totals).collect(), reverse=True)
+
+
+def least_fitting(steps: list[Row], most_rows: int) -> int:
+    """The lowest count of a step that at most so many rows reach."""
+    fitting = np.cumsum([row.n for row in steps]) <= most_rows
+    return min((row.least for row, fits in zip(steps, fitting) if fits), default=2**63 - 1)
+
+
 def commonest_words(counts: DataFrame, max_words: int, min_count: int = 1) -> Vocabulary:
     """Up to ``max_words`` of the stored ``counts``. Words with equal counts share their fate.
 
     The cut comes from a histogram of the counts, so that nothing larger is sorted or collected.
     """
-    step = F.floor(F.log2("count") * _STEPS_PER_DOUBLING)
-    totals = F.min("count").alias("least"), F.count("*").alias("n"), F.sum("count").alias("tokens")
-    steps = sorted(counts.groupBy(step).agg(*totals).collect(), reverse=True)
-    fitting = np.cumsum([row.n for row in steps]) <= max_words
-    least = min((row.least for row, fits in zip(steps, fitting) if fits), default=2**63 - 1)
+    steps = count_steps(counts)
+    least = least_fitting(steps, max_words)
     listed = counts.where(F.col("count") >= max(least, min_count)).select("word", "count")
     table = listed.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     return Vocabulary(

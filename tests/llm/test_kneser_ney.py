@@ -51,11 +51,11 @@ class TextbookModel:
         return (count - discount[min(count, 3)] + spared * lower) / sum(seen.values())
 
 
-def fitted(spark, size: ModelSize):
+def fitted(spark, size: ModelSize, corpus: list[list[str]] = CORPUS):
     def split(block):
         return hash_texts([text.split() for text in block])
 
-    table = local_frame(spark, ([" ".join(words).encode()] for words in CORPUS), "text binary")
+    table = local_frame(spark, ([" ".join(words).encode()] for words in corpus), "text binary")
     vocabulary = kneser_ney.fit_vocabulary(table, split, size)
     counts = kneser_ney.count_ngrams(table, split, vocabulary, size)
     return vocabulary, KneserNey.from_counts(counts)
@@ -84,6 +84,32 @@ def test_a_model_that_lists_few_ngrams_still_sums_to_one(spark):
         assert [order.sum() for order in found] == pytest.approx([1, 1, 1])
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_perplexities_equal_the_textbook_however_little_is_broadcast(spark, order):
+    corpus = [words for words in CORPUS if len(words) >= 10]
+    docs = texts.documents(spark, list(enumerate(map(" ".join, corpus))))
+    found = assess_quality(docs, ModelSize(order, max_words=50, max_ngrams=40, min_count=1))
+    plain = TextbookModel(corpus, order)
+    logs = ([math.log(plain.probability(n)) for n in plain.ngrams(text, order)] for text in corpus)
+    expected = [math.exp(-np.mean(own)) for own in logs]
+    assert [row.perplexity for row in sorted(found.collect())] == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_joined_model_leaves_out_only_what_is_below_the_least_count(spark):
+    corpus = [words for words in CORPUS if len(words) >= 10]
+    vocabulary, model = fitted(spark, ModelSize(), corpus)
+    tested, expected = [*corpus, ["never", "seen"], []], []
+    for words in tested:
+        ngrams = kneser_ney.ngrams_of(*hash_texts([words]), vocabulary, 3)
+        found = model.probabilities(ngrams, kneser_ney.uniform_probability(vocabulary))[-1]
+        is_unknown = kneser_ney.last_words(ngrams, 1) == kneser_ney.UNKNOWN
+        found[is_unknown] /= vocabulary.n_distinct - len(vocabulary) + 1
+        expected.append(math.exp(-np.log(found).mean()))
+    docs = texts.documents(spark, list(enumerate(map(" ".join, tested))))
+    rows = sorted(assess_quality(docs, ModelSize(max_words=50, max_ngrams=40)).collect())
+    assert [row.perplexity for row in rows] == pytest.approx(expected, rel=1e-5)
+
+
 def plain_surface(doc_id: int | None, text: str | None) -> tuple:
     words = texts.ascii_words(text)
     lines = [line for line in (text or "").split("\n") if texts.ascii_words(line)]
