@@ -5,6 +5,9 @@ each cycle a queue's deficit grows by its share of one window, it sends as many
 deficit covers, and the rest carries over. Documents may be cut anywhere, so what a queue has sent
 after any number of cycles is the floor of its credit so far. A task can thus work out the deficits
 at any window without waiting for the tasks before it.
+
+Placing a token takes a look at every queue of a schedule. So where there are many sources, the
+smaller ones are served by a tree of further schedules, in which each still has its own deficit.
 """
 
 from collections.abc import Iterator, Mapping
@@ -12,13 +15,13 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotterflow.errors import BadSetting
-from blotterflow.functions.codes import encode
-from blotterflow.llm.blocks import binary_array, block_slices, bounds_of, map_blocks
+from blotterflow.llm.blocks import binary_array, block_slices, bounds_of, map_blocks, run_starts
 from blotterflow.llm.corpus import DOC_KEY, Corpus
 from blotterflow.llm.offsets import with_offsets
 from blotterflow.llm.tokenizing import TextEncoder
@@ -28,6 +31,7 @@ _PIECE_DDL = (
     "doc_id long, source string, start long, length long, doc_tokens long,"
     " sequence_id long, offset long, ids binary"
 )
+_TOKENS_AT_ONCE = 2**14
 
 
 def pack_mixture(
@@ -46,9 +50,10 @@ def pack_mixture(
 
     ``weights`` gives sources their target share of a window; any other keeps the share that it has
     in the corpus, and all shares are scaled to sum to 1. When a queue runs dry the others take up
-    its share. The named sources and the ``max_queues`` largest have a queue each, and all others
-    share one. A null or missing source is the source ``""``. Every row is packed, repeated ones
-    too, and an empty text is its end id alone.
+    its share. Every source has a queue and a deficit. The named ones and the ``max_queues`` largest
+    are served directly, and the others through nested schedules of as many queues. A null or
+    missing source is the source ``""``. Every row is packed, repeated ones too, and an empty text
+    is its end id alone.
     """
     weights = dict(weights or {})
     if window < 1 or not all(0 < weight < np.inf for weight in weights.values()):
@@ -66,16 +71,17 @@ def pack_mixture(
             ids.alias("ids"),
         ).withColumn("doc_tokens", (F.length("ids") / id_type.itemsize).cast("long"))
     )
-    n_docs, n_tokens = encoded.agg(F.count("*"), F.sum("doc_tokens")).first()
-    sources, schedule = _plan(encoded, n_tokens or 0, window, weights, max_queues)
-    queued = encoded.withColumn("queue", F.coalesce(encode("source", sources), F.lit(len(sources))))
+    n_docs, mixture = _plan(encoded, window, weights, max_queues)
+    planned = broadcast(corpus.spark, mixture)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in block_slices(batch["ids"]):
-                yield _pieces(batch[part], schedule, id_type)
+                yield _pieces(batch[part], planned.value, id_type)
 
-    return with_offsets(queued, "queue", F.col("doc_tokens"), n_docs).mapInArrow(cut, _PIECE_DDL)
+    keyed = encoded.withColumn("source_hash", F.xxhash64("source"))
+    queued = with_offsets(keyed, "source_hash", F.col("doc_tokens"), n_docs)
+    return queued.mapInArrow(cut, _PIECE_DDL)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -139,41 +145,96 @@ class Schedule:
         return clock, np.minimum.accumulate(served[::-1])[::-1]
 
 
+@dataclass(frozen=True)
+class Mixture:
+    """The hashes of all sources in the order of their queues, and the schedule that serves them.
+
+    The last queue of ``schedule`` is fed by the remaining sources, which have ``nested_sizes``.
+    """
+
+    sources: pd.Index
+    schedule: Schedule
+    nested_sizes: np.ndarray
+    fan_out: int
+
+    @property
+    def n_direct(self) -> int:
+        return len(self.schedule.sizes) - 1
+
+    def positions(self, queue: np.ndarray, token_no: np.ndarray) -> np.ndarray:
+        """Where in the output each token lies, given its source's queue and its place there."""
+        nested, token_no = np.flatnonzero(queue >= self.n_direct), token_no.copy()
+        nested = nested[np.argsort(queue[nested], kind="stable")]
+        node, outer = queue[nested] - self.n_direct, self.schedule
+        # Each level may run a cycle ahead, so all levels together get one window's worth.
+        quantum = outer.window * outer.weights[-1] / outer.weights.sum() / (len(self._levels) or 1)
+        for level in self._levels if len(nested) else ():
+            node, child = np.divmod(node, self.fan_out)
+            for part in np.split(np.arange(len(node)), run_starts(node)[1:]):
+                sizes = level[node[part[0]] * self.fan_out :][: self.fan_out]
+                window = max(int(quantum * sizes.sum() / outer.sizes[-1]), 1)
+                inner = Schedule(sizes, sizes / sizes.sum(), window)
+                token_no[nested[part]] = inner.positions(child[part], token_no[nested[part]])
+        return outer.positions(np.minimum(queue, self.n_direct), token_no)
+
+    @cached_property
+    def _levels(self) -> list[np.ndarray]:
+        """The sizes of the queues on each level of the tree, from the sources up."""
+        levels, sizes = [], self.nested_sizes
+        while len(sizes) > 1:
+            levels.append(sizes)
+            sizes = np.add.reduceat(sizes, np.arange(0, len(sizes), self.fan_out))
+        return levels
+
+
 def _plan(
-    encoded: DataFrame, n_tokens: int, window: int, weights: Mapping[str, float], max_queues: int
-) -> tuple[list[str], Schedule]:
-    """The sources with a queue of their own, and the schedule, whose last queue has the rest."""
-    largest = (
-        encoded.groupBy("source")
-        .agg(F.sum("doc_tokens").alias("size"))
-        .orderBy(F.col("source").isin(list(weights)).desc(), F.desc("size"), "source")
-        .take(len(weights) + max_queues)
+    encoded: DataFrame, window: int, weights: Mapping[str, float], max_queues: int
+) -> tuple[int, Mixture]:
+    """The number of documents, and their mixture, which takes two numbers per source."""
+    name = F.when(F.col("source").isin(list(weights)), F.col("source")).alias("name")
+    sources = (
+        encoded.groupBy(F.xxhash64("source").alias("hash"), name)
+        .agg(F.sum("doc_tokens").alias("size"), F.count("*").alias("n_docs"))
+        .toArrow()
+        .sort_by([("name", "ascending"), ("size", "descending"), ("hash", "ascending")])
     )
-    sources = [row.source for row in largest]
-    sizes = np.array([row.size for row in largest], np.int64)
-    sizes = np.append(sizes, n_tokens - sizes.sum())
-    in_corpus = np.maximum(sizes, 1) / max(n_tokens, 1)
-    shares = [weights.get(name, share) for name, share in zip([*sources, None], in_corpus)]
-    return sources, Schedule(sizes, np.array(shares, float), window)
+    names = sources["name"][: len(weights) + max_queues].to_pylist()
+    sizes, nested_sizes = np.split(sources["size"].to_numpy(), [len(names)])
+    sizes = np.append(sizes, nested_sizes.sum())
+    in_corpus = np.maximum(sizes, 1) / max(sizes.sum(), 1)
+    shares = [weights.get(name, share) for name, share in zip([*names, None], in_corpus)]
+    schedule = Schedule(sizes, np.array(shares, float), window)
+    hashes, n_docs = pd.Index(sources["hash"].to_numpy()), int(sources["n_docs"].to_numpy().sum())
+    return n_docs, Mixture(hashes, schedule, nested_sizes, max(max_queues, 2))
 
 
-def _pieces(docs: pa.RecordBatch, schedule: Schedule, id_type: np.dtype) -> pa.RecordBatch:
+def _pieces(docs: pa.RecordBatch, mixture: Mixture, id_type: np.dtype) -> pa.RecordBatch:
     ids = np.frombuffer(b"".join(docs["ids"].to_pylist()), id_type).astype("<u4")
     doc_tokens = docs["doc_tokens"].to_numpy()
     doc_starts = bounds_of(doc_tokens)[:-1]
-    queues, shifts = docs["queue"].to_numpy(), docs["offset"].to_numpy() - doc_starts
+    queues = mixture.sources.get_indexer(docs["source_hash"].to_numpy())
+    schedule, shifts = mixture.schedule, docs["offset"].to_numpy() - doc_starts
 
     def located(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The document, the queue and the place in that queue of some of the block's tokens."""
         doc = np.searchsorted(doc_starts, places, side="right") - 1
         return doc, queues[doc], places + shifts[doc]
 
-    doc_ends, strides = doc_starts + doc_tokens, schedule.shortest_turns[queues]
+    # The tokens of nested sources are placed one by one, and those that lie together are joined.
+    doc_ends, is_nested = doc_starts + doc_tokens, queues >= mixture.n_direct
+    strides = np.where(is_nested, 1, schedule.shortest_turns.take(queues, mode="clip"))
     in_every_turn = np.concatenate([*map(np.arange, doc_starts, doc_ends, strides), doc_ends - 1])
     doc, queue, token_no = located(in_every_turn)
+    queue = np.minimum(queue, mixture.n_direct)
     turn_starts = schedule.sent(queue, schedule.cycle_of(queue, token_no)) - shifts[doc]
+    turn_starts = np.where(is_nested[doc], in_every_turn, turn_starts)
     starts = np.unique(np.maximum(turn_starts, doc_starts[doc]))
-    positions = schedule.positions(*located(starts)[1:])
+    parts = np.split(starts, range(_TOKENS_AT_ONCE, len(starts), _TOKENS_AT_ONCE))
+    positions = np.concatenate([mixture.positions(*located(part)[1:]) for part in parts])
+    doc = located(starts)[0]
+    goes_on = is_nested[doc] & (starts > doc_starts[doc]) & (np.diff(positions, prepend=0) == 1)
+    begins = ~goes_on | (positions % schedule.window == 0)
+    starts, positions = starts[begins], positions[begins]
 
     room = schedule.window - positions % schedule.window
     split = np.flatnonzero(room < np.diff(starts, append=len(ids)))

@@ -172,6 +172,22 @@ def test_every_window_has_the_target_mixture_until_a_source_runs_dry(spark):
     assert np.abs(deficits).max() <= 1
 
 
+@pytest.mark.parametrize("max_queues", [64, 4])
+def test_each_of_many_sources_keeps_to_its_share(spark, max_queues):
+    rows = [(n, texts.prose(n, 60 + n % 40), f"site{n}") for n in range(200)]
+    docs = local_frame(spark, rows, "doc_id long, text string, source string")
+    pieces = pack_mixture(docs, encoder.__wrapped__(BYTE_BPE), max_queues=max_queues).collect()
+    assert_windows_are_full(pieces, 1024)
+    sent = np.zeros((max(piece.sequence_id for piece in pieces) + 1, len(rows)))
+    for piece in pieces:
+        sent[piece.sequence_id, piece.doc_id] += piece.length
+    assert sent.sum(axis=0).tolist() == [len(plain_ids(BYTE_BPE, text)) for _, text, _ in rows]
+    shares = sent.sum(axis=0) / sent.sum()
+    deficits = np.outer(sent.sum(axis=1).cumsum(), shares) - sent.cumsum(axis=0)
+    assert len(sent) > 20
+    assert (np.abs(deficits) <= 1024 * shares + 2).all()
+
+
 def test_the_packing_job_places_every_id_of_the_stored_documents(spark, sample_dir):
     pieces, by_doc = jobs.mixture_packing(spark, sample_dir).collect(), defaultdict(list)
     assert_windows_are_full(pieces, 1024)
