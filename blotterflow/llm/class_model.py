@@ -6,6 +6,7 @@ ones in bundles that share their first and last byte, which also gives unseen wo
 factors are smoothed by Witten and Bell's rule, and every word keeps its own exact count.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -36,20 +37,20 @@ _PARTIAL_DDL = (
 
 @dataclass(frozen=True)
 class ClassSettings:
-    """Up to ``single_words`` are clustered singly, into ``n_classes`` in ``n_sweeps`` visits.
+    """Words seen ``min_count`` times move singly, into ``n_classes`` in ``n_sweeps`` visits.
 
-    The counts of up to ``broadcast_words`` travel with the model, and all others are joined. That
-    number has no effect on any score.
+    The counts of these words, or of up to ``broadcast_words`` if that is more, travel with the
+    model, and all others are joined. That number has no effect on any score.
     """
 
     n_classes: int = 64
     n_sweeps: int = 3
-    single_words: int = 2**14
+    min_count: int = 2
     broadcast_words: int = 2**20
 
     def __post_init__(self):
-        if self.n_classes < 1 or not self.single_words <= min(self.broadcast_words, 2**20):
-            raise BadSetting("a model needs a class, and its single words must be broadcast")
+        if self.n_classes < 1 or self.min_count < 1:
+            raise BadSetting("a model needs a class, and a positive least count")
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassBigrams:
-    """The part of a model whose size is bounded. ``bundle_words`` counts distinct seen words."""
+    """The part of a model that is broadcast. ``bundle_words`` counts distinct seen words."""
 
     units: Units
     clustering: Clustering
@@ -144,10 +145,10 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     word_counts = lasting_table(
         partial_counts.groupBy("word", "bundle").agg(F.sum("count").alias("count"))
     )
-    vocabulary = commonest_words(word_counts, settings.broadcast_words)
-    singles = commonest_words(word_counts, settings.single_words, min_count=2)
+    singles = commonest_words(word_counts, sys.maxsize, settings.min_count)
+    vocabulary = max(singles, commonest_words(word_counts, settings.broadcast_words), key=len)
     units = Units(vocabulary, len(singles))
-    bundled = word_counts.where(F.col("count") < int(singles.counts.min(initial=2**63 - 1)))
+    bundled = word_counts.where(F.col("count") < settings.min_count)
     bundle_words = collect_grid(bundled.groupBy("bundle").count(), {"bundle": N_BUNDLES})
 
     shared = broadcast(corpus.spark, Units(singles, len(singles)))

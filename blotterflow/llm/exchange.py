@@ -18,9 +18,10 @@ from blotterflow.llm.blocks import run_starts
 from blotterflow.llm.tallies import Tally
 from blotterflow.llm.workspace import Workspace
 
-UNIT_BITS = 24
+UNIT_BITS = 31
 
 _UNITS_PER_SLICE = 256
+_ENOUGH_SLICES = 127
 _NEIGHBOUR = 2**UNIT_BITS - 1
 _LEAST_GAIN = 1e-9
 
@@ -40,10 +41,10 @@ class Clustering:
 def slices_of(parcels: DataFrame, n_shards: int, n_units: int, work: Workspace) -> DataFrame:
     """Store dealt counts of ``first << UNIT_BITS | second`` as one row per slice of units.
 
-    A row lists both the successors and the predecessors of its units, so its size is bounded by
-    the number of units, whatever the size of the corpus.
+    A row lists both the successors and the predecessors of its units. Every slice sends back a
+    table of class bigrams, so there are only as many as the tasks' memory calls for.
     """
-    n_slices = -(-n_units // _UNITS_PER_SLICE)
+    n_slices = min(-(-n_units // _UNITS_PER_SLICE), max(4 * n_shards + 1, _ENOUGH_SLICES))
 
     def by_unit(bigrams: Tally) -> pa.Table:
         first, second = bigrams.keys >> UNIT_BITS, bigrams.keys & _NEIGHBOUR
@@ -109,14 +110,23 @@ def joining_gains(
 
     ``after`` and ``before`` count the classes that follow and precede the unit.
     """
-    now = _x_log_x(bigrams)
-    in_row, in_column = _x_log_x(bigrams + after) - now, _x_log_x(bigrams + before[:, None]) - now
-    within = _x_log_x(bigrams.diagonal() + after + before + to_itself) - now.diagonal()
-    across = in_row.sum(axis=1) + in_column.sum(axis=0) - in_row.diagonal() - in_column.diagonal()
+    diagonal = bigrams.diagonal()
+    both, only_after, only_before, now = _x_log_x(
+        diagonal + np.array([after + before + to_itself, after, before, np.zeros_like(after)])
+    )
+    within = both - only_after - only_before + now
+    across = _row_gains(bigrams, after) + _row_gains(bigrams.T, before)
     sizes = bigrams.sum(axis=1) + before
     return within + across - 2 * (_x_log_x(sizes + after.sum() + to_itself) - _x_log_x(sizes))
 
 
+def _row_gains(bigrams: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """What each row gains from the added counts. For most words, nearly all of them are 0."""
+    touched = added.nonzero()[0]
+    cells = bigrams[:, touched]
+    return (_x_log_x(cells + added[touched]) - _x_log_x(cells)).sum(axis=1)
+
+
 def _shift(bigrams: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, loops: float):
     bigrams[own] += after
     bigrams[:, own] += before

@@ -82,6 +82,20 @@ def test_clustering_finds_parts_of_speech_and_scores_follow_the_formula(spark):
     assert fluent.score > fluent.base_score > garbled.score
 
 
+def test_every_repeated_word_is_clustered_singly_however_many_there_are(spark):
+    # All these words have the same first and last byte, so as a bundle they would share a class.
+    nouns, verbs = ([f"x{part}{no}x" for no in range(9_000)] for part in ("noun", "verb"))
+    phrases = [f"the {noun} will {verb} now" for noun, verb in zip(nouns, verbs)] * 2
+    docs = texts.documents(spark, list(enumerate([*phrases, "once"])))
+    bigrams = fit_class_model(docs, ClassSettings(n_classes=8)).bigrams
+    assert (bigrams.units.n_single, bigrams.bundle_words.sum()) == (18_003, 1)
+    of_nouns, of_verbs = (
+        set(bigrams.clustering.classes[1 + bigrams.units.vocabulary.ranks(hash_words(words))])
+        for words in (nouns, verbs)
+    )
+    assert len(of_nouns | of_verbs) > 1
+
+
 def test_odd_rows_score_the_same_whether_counts_are_broadcast_or_joined(spark):
     rows = texts.odd_texts()
     docs, training = texts.documents(spark, rows), texts.documents(spark, rows[::2])
