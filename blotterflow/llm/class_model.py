@@ -154,13 +154,12 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     shared = broadcast(corpus.spark, Units(singles, len(singles)))
     n_shards = tallies.shards_for(vocabulary.n_tokens)
 
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = (_unit_bigrams(block, shared.value) for block in text_blocks(batches))
-        return tallies.as_batches(tallies.deal(counts, n_shards))
+    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+        return (_unit_bigrams(block, shared.value) for block in text_blocks(batches))
 
     with scratch(corpus.spark) as work:
-        parcels = texts.mapInArrow(count_bigrams, tallies.PARCEL_DDL)
-        slices = exchange.slices_of(parcels, n_shards, len(units), work)
+        counts = tallies.summed(texts, count_bigrams, "count")
+        slices = exchange.slices_of(counts, n_shards, len(units), work)
         clustering = exchange.cluster(slices, len(units), settings.n_classes, settings.n_sweeps)
     bigrams = ClassBigrams(units, clustering, bundle_words[:, 0].astype(np.int64))
     return ClassModel(bigrams, word_counts)

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotterflow.llm import tallies
 from blotterflow.llm.blocks import run_starts
 from blotterflow.llm.tallies import Tally
 from blotterflow.llm.workspace import Workspace
@@ -38,26 +38,23 @@ class Clustering:
         return float(_x_log_x(self.bigrams).sum() - 2 * _x_log_x(self.bigrams.sum(axis=1)).sum())
 
 
-def slices_of(parcels: DataFrame, n_shards: int, n_units: int, work: Workspace) -> DataFrame:
-    """Store dealt counts of ``first << UNIT_BITS | second`` as one row per slice of units.
+def slices_of(bigrams: DataFrame, n_shards: int, n_units: int, work: Workspace) -> DataFrame:
+    """Store the counts of the keys ``first << UNIT_BITS | second`` as one row per slice of units.
 
     A row lists both the successors and the predecessors of its units. Every slice sends back a
     table of class bigrams, so there are only as many as the tasks' memory calls for.
     """
     n_slices = min(-(-n_units // _UNITS_PER_SLICE), max(4 * n_shards + 1, _ENOUGH_SLICES))
-
-    def by_unit(bigrams: Tally) -> pa.Table:
-        first, second = bigrams.keys >> UNIT_BITS, bigrams.keys & _NEIGHBOUR
-        sides = (2 * first << UNIT_BITS | second, (2 * second + 1) << UNIT_BITS | first)
-        both = (Tally(keys, bigrams.amounts) for keys in sides)
-        rows = tallies.deal_by(both, lambda keys: (keys >> UNIT_BITS + 1) % n_slices)
-        return pa.Table.from_pylist(list(rows))
+    first, second = F.shiftright("key", UNIT_BITS), F.col("key").bitwiseAND(_NEIGHBOUR)
+    both = F.array(2 * first * 2**UNIT_BITS + second, (2 * second + 1) * 2**UNIT_BITS + first)
+    sides = bigrams.select(F.explode(both).alias("key"), "count")
 
     def gather(rows: pa.Table) -> pa.Table:
-        return pa.table({"parcel": [Tally.total(tallies.unpacked(rows.to_batches())).pack()]})
+        tally = Tally.of(rows.select(["key", "count"]))
+        return pa.table({"keys": [tally.keys.tobytes()], "counts": [tally.amounts.tobytes()]})
 
-    sides = tallies.merge_shards(parcels, n_shards, by_unit, tallies.PARCEL_DDL)
-    return work.table(sides.groupBy("shard").applyInArrow(gather, "parcel binary"))
+    by_slice = sides.groupBy((F.shiftright("key", UNIT_BITS + 1) % n_slices).alias("slice"))
+    return work.table(by_slice.applyInArrow(gather, "keys binary, counts binary"))
 
 
 def cluster(slices: DataFrame, n_units: int, n_classes: int, n_sweeps: int) -> Clustering:
@@ -154,7 +151,9 @@ def _per_slice(slices: DataFrame, function: Callable, *arguments: object) -> lis
     """The flat integer results of a function of each slice. They have the size of the model."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for neighbours in tallies.unpacked(batches):
+        for row in (row for batch in batches for row in zip(*batch.columns)):
+            keys, counts = (np.frombuffer(field.as_py(), np.int64) for field in row)
+            neighbours = Tally(keys, counts[None])
             yield pa.record_batch({"result": [function(neighbours, *arguments).tobytes()]})
 
     results = slices.mapInArrow(apply, "result binary").collect()

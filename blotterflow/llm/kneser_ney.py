@@ -8,11 +8,9 @@ still sum to 1.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +28,6 @@ START, END, UNKNOWN, _FIRST_WORD = range(4)
 # The discounts for counts of 1, 2 and more where the counts of counts do not determine any.
 _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_SHARD_RESULT = pa.schema(
-    {
-        "shard": pa.int64(),
-        "parcel": pa.binary(),
-        "listed": pa.binary(),
-        "top_count": pa.int64(),
-        "contexts": pa.binary(),
-        "summary": pa.list_(pa.int64()),
-    }
-)
-_SHARD_RESULT_DDL = (
-    f"{tallies.PARCEL_DDL}, listed binary, top_count long, contexts binary, summary array<long>"
-)
-
 
 @dataclass(frozen=True)
 class ModelSize:
@@ -163,30 +147,27 @@ def count_ngrams(
     texts: DataFrame, split: Splitter, vocabulary: Vocabulary, size: ModelSize
 ) -> list[OrderCounts]:
     """Count a table of binary texts, lowest order first. Each order is derived from the next."""
-    spark, n_shards = texts.sparkSession, tallies.shards_for(vocabulary.n_tokens)
-    shared, order = broadcast(spark, vocabulary), size.order
+    shared, order = broadcast(texts.sparkSession, vocabulary), size.order
 
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams = (ngrams_of(*split(block), shared.value, order) for block in text_blocks(batches))
-        return tallies.as_batches(tallies.deal(map(Tally.count, ngrams), n_shards))
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+        for block in text_blocks(batches):
+            yield Tally.count(ngrams_of(*split(block), shared.value, order))
 
-    parcels = texts.mapInArrow(count_texts, tallies.PARCEL_DDL)
-    listed, contexts, summaries = [], [], []
-    with scratch(spark) as work:
+    counts, orders = tallies.summed(texts, count_texts, "count"), []
+    count, context = F.col("count"), F.shiftright("key", WORD_BITS).alias("context")
+    with scratch(texts.sparkSession) as work:
         for n_words in range(order, 0, -1):
-            wanted = np.unique(listed[-1].keys >> WORD_BITS) if listed else np.empty(0, np.int64)
-            shard = _Shard(
-                n_words, order, n_shards, size.max_ngrams // n_shards or 1, size.min_count
-            )
-            finish = partial(shard.finish, wanted_contexts=broadcast(spark, wanted))
-            results = work.table(tallies.merge_shards(parcels, n_shards, finish, _SHARD_RESULT_DDL))
-            parcels = results.where("shard IS NOT NULL").select("shard", "parcel")
-            found = _collected(results.where("shard IS NULL"), size.max_ngrams)
-            for so_far, part in zip((listed, contexts, summaries), found, strict=True):
-                so_far.append(part)
-    empty_context = Tally(np.zeros(1, np.int64), summaries[-1][None, :1])
-    parts = zip(listed, [*contexts[1:], empty_context], summaries, strict=True)
-    return [OrderCounts(a, b, discounts(summary[1:])) for a, b, summary in parts][::-1]
+            counts = work.table(counts)
+            enough = counts.where(count >= size.min_count)
+            listed = work.table(enough.orderBy(count.desc(), "key").limit(size.max_ngrams))
+            totals = counts.groupBy(context).agg(F.sum(count))
+            contexts = totals.join(listed.select(context).distinct(), "context", "semi")
+            summary = np.array(counts.agg(*(F.count_if(count == n) for n in range(1, 5))).first())
+            collected = (Tally.of(rows.toArrow()) for rows in (listed, contexts))
+            orders.append(OrderCounts(*collected, discounts(summary)))
+            suffix = F.col("key") % (1 << WORD_BITS * (n_words - 1))
+            counts = counts.groupBy(suffix.alias("key")).count()
+    return orders[::-1]
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -197,67 +178,3 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
         if (estimates > 0).all():
             return estimates
     return np.array(_USUAL_DISCOUNTS)
-
-
-@dataclass(frozen=True)
-class _Shard:
-    """Finishes the n-grams of ``n_words`` words in one shard.
-
-    Below the highest order a key has two amounts: its own count, and the total count of the
-    longer n-grams that it is the context of.
-    """
-
-    n_words: int
-    order: int
-    n_shards: int
-    quota: int
-    min_count: int
-
-    def finish(self, tally: Tally, wanted_contexts: Broadcast) -> pa.Table:
-        counts = tally.amounts[0]
-        enough = np.flatnonzero(counts >= self.min_count)
-        commonest = np.sort(enough[np.argsort(-counts[enough], kind="stable")[: self.quota]])
-        as_contexts = Tally(tally.keys, tally.amounts[-1:])
-        contexts = as_contexts[_is_among(tally.keys, wanted_contexts.value)]
-        result = {
-            "listed": Tally(tally.keys, tally.amounts[:1])[commonest].pack(),
-            "top_count": counts.max(),
-            "contexts": contexts.pack() if len(contexts.keys) else None,
-            "summary": [counts.sum(), *np.bincount(counts[counts <= 4], minlength=5)[1:]],
-        }
-        shorter = tallies.deal(self._shorter(tally.keys, counts), self.n_shards)
-        return pa.Table.from_pylist([result, *shorter], _SHARD_RESULT)
-
-    def _shorter(self, ngrams: np.ndarray, counts: np.ndarray) -> Iterator[Tally]:
-        if self.n_words == 1:
-            return
-        ngrams, counts = ngrams[counts > 0], counts[counts > 0]
-        suffixes, zeros = last_words(ngrams, self.n_words - 1), np.zeros_like(counts)
-        as_context = Tally(ngrams >> WORD_BITS, np.stack([zeros, counts]))
-        if self.n_words < self.order:
-            yield Tally(suffixes, np.stack([zeros + 1, zeros]))
-        else:
-            # Words are followed as often as they occur, except for those that open a text.
-            yield Tally(suffixes, np.stack([zeros + 1, counts]))
-            as_context = as_context[last_words(as_context.keys, 1) == START]
-        yield Tally.total([as_context])
-
-
-def _is_among(keys: np.ndarray, ascending: np.ndarray) -> np.ndarray:
-    return np.append(ascending, -1)[np.searchsorted(ascending, keys)] == keys
-
-
-def _collected(shards: DataFrame, max_ngrams: int) -> tuple[Tally, Tally, np.ndarray]:
-    """The listed n-grams, the wanted contexts and the summed summaries of one order.
-
-    None of them grows with the number of shards, even where each may list just one n-gram.
-    """
-    listed = shards.orderBy(F.desc("top_count"), "listed").limit(max_ngrams).select("listed")
-    sums = shards.agg(*(F.sum(F.col("summary")[place]) for place in range(5))).first()
-    summary = np.array([total or 0 for total in sums])
-    return _gathered(listed), _gathered(shards.select("contexts").dropna()), summary
-
-
-def _gathered(parcels: DataFrame) -> Tally:
-    nothing = Tally.count(np.empty(0, np.int64))
-    return Tally.total([nothing, *(Tally.unpack(bytes(row[0])) for row in parcels.collect())])

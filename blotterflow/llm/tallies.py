@@ -1,24 +1,16 @@
-"""Exact sums per 64-bit key, for more keys than are worth shuffling as one row each.
-
-A task sums what it has seen and sends every shard its keys as one compressed parcel, which takes
-about a third of the bytes of rows. Spark shuffles the parcels, and each shard merges its own.
-"""
+"""Exact sums per 64-bit key. A task sums what it has seen, and Spark totals the partial sums."""
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotterflow.llm.blocks import run_starts, scramble
+from blotterflow.llm.blocks import run_starts
 
-PARCEL_DDL = "shard long, parcel binary"
 KEYS_PER_SHARD = 1_500_000
-FAN_OUT = 1024
 
 
 @dataclass(frozen=True)
@@ -46,23 +38,10 @@ class Tally:
         return cls(keys[starts], np.stack(sums))
 
     @classmethod
-    def unpack(cls, parcel: bytes) -> "Tally":
-        planes = np.frombuffer(zstandard.decompress(parcel[1:]), np.uint8).reshape(parcel[0], 8, -1)
-        rows = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[..., 0]
-        return cls(np.bitwise_xor.accumulate(rows[0]), rows[1:].copy())
-
-    def pack(self) -> bytes:
-        """Sorted keys share most bits with their neighbours, so their byte planes compress well."""
-        rows = np.vstack([self.keys, self.amounts])
-        rows[0, 1:] ^= self.keys[:-1]
-        planes = rows.view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1)
-        packer = zstandard.ZstdCompressor(level=1).compressobj(size=rows.nbytes)
-        blocks = [
-            packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for row in planes
-            for plane in row
-        ]
-        return b"".join([bytes([len(rows)]), *blocks, packer.flush()])
+    def of(cls, rows: pa.Table) -> "Tally":
+        """The sorted sums of a table whose first column has the keys, and the others amounts."""
+        keys, *amounts = (column.to_numpy() for column in rows.columns)
+        return cls.total([cls(keys, np.stack(amounts))])
 
     def __getitem__(self, chosen: np.ndarray | slice) -> "Tally":
         return Tally(self.keys[chosen], np.ascontiguousarray(self.amounts[:, chosen]))
@@ -86,56 +65,16 @@ def partial_sums(tallies: Iterable[Tally]) -> Iterator[Tally]:
         yield Tally.total(waiting)
 
 
-def deal(tallies: Iterable[Tally], n_shards: int) -> Iterator[dict]:
-    """Rows of parcels, by a hash of the keys, for ``merge_shards`` with as many shards."""
-    return deal_by(tallies, partial(_hash_shard, n_shards=min(n_shards, FAN_OUT)))
-
-
-def deal_by(
-    tallies: Iterable[Tally], shard_of: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[dict]:
-    """Rows of parcels with the partial sums of a stream of tallies."""
-    for tally in partial_sums(tallies):
-        shards = shard_of(tally.keys)
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-        tally, shards = tally[order], shards[order]
-        for start, stop in pairwise([*run_starts(shards), len(shards)]):
-            yield {"shard": int(shards[start]), "parcel": tally[start:stop].pack()}
-
-
-def as_batches(parcels: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-    """Rows of parcels in the form that ``mapInArrow`` returns."""
-    return (pa.RecordBatch.from_pylist([parcel]) for parcel in parcels)
-
-
-def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Tally]:
-    """The tallies in rows of parcels."""
-    return (Tally.unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
-
-
-def merge_shards(
-    parcels: DataFrame, n_shards: int, finish: Callable[[Tally], pa.Table], ddl: str
+def summed(
+    rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], Iterable[Tally]], *amounts: str
 ) -> DataFrame:
-    """Apply ``finish`` to the complete sums of every shard.
-
-    One shuffle reaches ``FAN_OUT`` shards, or parcels would get too small to be worth packing.
-    More shards are reached by dealing each range of hashes out again.
-    """
-    reached = FAN_OUT
-    while reached < n_shards:
-        reached = min(reached * FAN_OUT, n_shards)
-        gathered = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
-        parcels = gathered.mapInArrow(partial(_deal_again, n_shards=reached), PARCEL_DDL)
-
-    def merge(shard: pa.Table) -> pa.Table:
-        return finish(Tally.total(unpacked(shard.to_batches())))
-
-    return parcels.groupBy("shard").applyInArrow(merge, ddl)
-
-
-def _deal_again(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    return as_batches(deal_by(unpacked(batches), partial(_hash_shard, n_shards=n_shards)))
+    """``key`` and the named amounts, totalled over the tallies that ``count`` makes of the rows."""
 
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tally in partial_sums(count(batches)):
+            yield pa.record_batch([tally.keys, *tally.amounts], names=["key", *amounts])
 
-def _hash_shard(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((scramble(keys) >> np.uint64(33)).view(np.int64) * n_shards) >> 31
+    partial = rows.mapInArrow(emit, ", ".join(f"{name} long" for name in ("key", *amounts)))
+    # The sums are partial already, so summing them again before the shuffle would save little.
+    by_key = partial.repartition("key").groupBy("key")
+    return by_key.agg(*(F.sum(name).alias(name) for name in amounts))

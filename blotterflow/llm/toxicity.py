@@ -173,9 +173,7 @@ def _telling_ngrams(
 
     Counting examples instead of occurrences keeps one repetitive text from being evidence.
     """
-    order, n_shards = settings.size.order, tallies.shards_for(2 * vocabulary.n_tokens)
-    least_documents, least_evidence = settings.min_documents, settings.min_evidence
-    least_ratio = settings.min_ratio
+    order = settings.size.order
     shared = broadcast(examples.sparkSession, vocabulary)
     sizes = dict(examples.groupBy("toxic").agg(F.sum(F.length("text"))).collect())
     exposure = np.array([sizes.get(toxic, 0) + 1 for toxic in (False, True)])[:, None]
@@ -189,21 +187,22 @@ def _telling_ngrams(
         in_toxic = np.repeat(toxic, [len(own) for own in distinct]).astype(np.int64)
         return Tally(np.concatenate(distinct), np.stack([1 - in_toxic, in_toxic]))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
         blocks = (batch[part] for batch in batches for part in block_slices(batch["text"]))
-        counts = (holders(b["text"].to_pylist(), np.array(b["toxic"].to_pylist())) for b in blocks)
-        return tallies.as_batches(tallies.deal(counts, n_shards))
-
-    def choose(tally: Tally) -> pa.Table:
-        tally = tally[tally.amounts.sum(axis=0) >= least_documents]
-        expected = tally.amounts.sum(axis=0) * exposure / exposure.sum()
-        evidence = 2 * (tally.amounts * np.log(np.maximum(tally.amounts, 1) / expected)).sum(axis=0)
-        rates = tally.amounts / exposure
-        is_lopsided = rates.max(axis=0) >= least_ratio * rates.min(axis=0)
-        return pa.table({"ngram": tally.keys[is_lopsided & (evidence >= least_evidence)]})
-
-    parcels = examples.select("text", "toxic").mapInArrow(count, tallies.PARCEL_DDL)
-    return tallies.merge_shards(parcels, n_shards, choose, "ngram long").toArrow()[0].to_numpy()
+        return (holders(b["text"].to_pylist(), np.array(b["toxic"].to_pylist())) for b in blocks)
+
+    @F.arrow_udf("boolean")
+    def is_telling(ordinary: pa.Array, toxic: pa.Array) -> pa.Array:
+        amounts = np.stack([ordinary.to_numpy(), toxic.to_numpy()])
+        expected = amounts.sum(axis=0) * exposure / exposure.sum()
+        evidence = 2 * (amounts * np.log(np.maximum(amounts, 1) / expected)).sum(axis=0)
+        rates = amounts / exposure
+        is_lopsided = rates.max(axis=0) >= settings.min_ratio * rates.min(axis=0)
+        return pa.array(is_lopsided & (evidence >= settings.min_evidence))
+
+    held = tallies.summed(examples.select("text", "toxic"), count, "ordinary", "toxic")
+    common = held.where(F.col("ordinary") + F.col("toxic") >= settings.min_documents)
+    return common.where(is_telling("ordinary", "toxic")).toArrow()["key"].to_numpy()
 
 
 def _tagged(ngrams: np.ndarray, order_no: int) -> np.ndarray:

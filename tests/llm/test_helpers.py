@@ -49,22 +49,17 @@ def test_offsets_are_gapless_whatever_the_number_of_cells(spark):
 
 
 @given(st.lists(st.integers(-(2**63), 2**63 - 1)))
-def test_a_tally_survives_packing(keys):
-    tally = Tally.unpack(Tally.count(np.array(keys * 2, np.int64)).pack())
+def test_a_tally_survives_as_rows(keys):
+    counted = Tally.count(np.array(keys * 2, np.int64))
+    tally = Tally.of(pa.table({"key": counted.keys, "n": counted.amounts[0]}))
     assert dict(zip(tally.keys, tally.amounts[0], strict=True)) == Counter(keys * 2)
 
 
-def test_more_shards_than_one_shuffle_reaches_still_sum_each_key_once(spark, monkeypatch):
-    monkeypatch.setattr(tallies, "FAN_OUT", 3)
-    parts = [np.arange(start, 500) ** 2 for start in (0, 100, 400)]
-    rows = [row.values() for part in parts for row in tallies.deal([Tally.count(part)], 20)]
-    merged = tallies.merge_shards(
-        local_frame(spark, rows, tallies.PARCEL_DDL),
-        20,
-        lambda tally: pa.table({"key": tally.keys, "n": tally.amounts[0]}),
-        "key long, n long",
-    )
-    assert_same_rows(merged, Counter(np.concatenate(parts).tolist()).items())
+def test_the_partial_sums_of_many_tasks_are_totalled_once_per_key(spark):
+    keys = [no**2 for start in (0, 100, 400) for no in range(start, 500)] + [-(2**63), 2**63 - 1]
+    rows = local_frame(spark, ([key] for key in keys), "key long").repartition(20)
+    totals = tallies.summed(rows, lambda part: (Tally.count(b[0].to_numpy()) for b in part), "n")
+    assert_same_rows(totals, Counter(keys).items())
 
 
 @given(st.lists(st.sampled_from("abc"), max_size=40), st.integers(1, 6))
