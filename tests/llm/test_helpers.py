@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotterflow.frames import local_frame
 from blotterflow.llm import tallies
-from blotterflow.llm.blocks import hash_windows, hash_words
+from blotterflow.llm.blocks import hash_split_texts, hash_windows, hash_words
 from blotterflow.llm.components import union_find
 from blotterflow.llm.corpus import Corpus
 from blotterflow.llm.offsets import with_offsets
@@ -67,3 +67,15 @@ def test_windows_have_equal_hashes_exactly_if_they_are_equal(words, width):
     windows = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
     hashes = hash_windows(hash_words(words), width).tolist()
     assert len(set(zip(windows, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
+
+
+_PIECES = [b"a", b"b" * 7, b"b" * 8, *(bytes([byte]) for byte in b"\0\x08\t\n\v\f\r\x0e \xa0")]
+
+
+@given(st.lists(st.lists(st.sampled_from(_PIECES), max_size=30).map(b"".join), max_size=5))
+def test_split_words_have_equal_hashes_exactly_if_they_are_equal(block):
+    block += [b"x" * before + b"y" + b"x" * after for before in range(12) for after in range(12)]
+    words = [word for text in block for word in text.split()]
+    hashes, n_words = hash_split_texts(block)
+    assert n_words.tolist() == [len(text.split()) for text in block]
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))

@@ -110,6 +110,21 @@ def test_a_joined_model_leaves_out_only_what_is_below_the_least_count(spark):
     assert [row.perplexity for row in rows] == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_a_corpus_is_scored_alike_in_passes_that_leave_no_table(spark, monkeypatch, order):
+    monkeypatch.setattr("blotterflow.llm.workspace.WORDS_PER_PASS", 5_000)
+    monkeypatch.setattr("blotterflow.llm.tallies.KEYS_PER_SHARD", 1_000)
+    monkeypatch.setattr("blotterflow.llm.blocks.BLOCK_BYTES", 4_000)
+    corpus, tables = [words for words in CORPUS if len(words) >= 10], spark.catalog.listTables()
+    docs = texts.documents(spark, list(enumerate(map(" ".join, corpus))))
+    found = assess_quality(docs, ModelSize(order, max_words=50, min_count=1))
+    plain = TextbookModel(corpus, order)
+    logs = ([math.log(plain.probability(n)) for n in plain.ngrams(text, order)] for text in corpus)
+    expected = [math.exp(-np.mean(own)) for own in logs]
+    assert [row.perplexity for row in sorted(found.collect())] == pytest.approx(expected, rel=1e-5)
+    assert spark.catalog.listTables() == tables
+
+
 def plain_surface(doc_id: int | None, text: str | None) -> tuple:
     words = texts.ascii_words(text)
     lines = [line for line in (text or "").split("\n") if texts.ascii_words(line)]
