@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from blotterflow.frames import local_frame
-from blotterflow.llm import jobs, kneser_ney
+from blotterflow.llm import jobs, kneser_ney, ngram_table
 from blotterflow.llm.blocks import hash_texts
 from blotterflow.llm.kneser_ney import WORD_BITS, KneserNey, ModelSize
 from blotterflow.llm.quality import assess_quality, drop_low_quality
@@ -125,6 +125,22 @@ def test_a_corpus_is_scored_alike_in_passes_that_leave_no_table(spark, monkeypat
     assert spark.catalog.listTables() == tables
 
 
+def test_a_pass_looks_up_only_its_share_of_the_texts(spark, monkeypatch):
+    asked, look_up = [], ngram_table.look_up
+
+    def watched(blocks, table):
+        asked.append([no for row in blocks.select("row_nos").collect() for no in row.row_nos])
+        return look_up(blocks, table)
+
+    monkeypatch.setattr(ngram_table, "look_up", watched)
+    monkeypatch.setattr("blotterflow.llm.workspace.WORDS_PER_PASS", 5_000)
+    monkeypatch.setattr("blotterflow.llm.blocks.BLOCK_BYTES", 1_000)
+    docs = texts.documents(spark, [(no, texts.prose(no)) for no in range(50)])
+    assert assess_quality(docs).where("perplexity > 1").count() == 50
+    assert len(set().union(*asked)) == sum(map(len, asked)) == 50
+    assert max(map(len, asked)) < 35
+
+
 def plain_surface(doc_id: int | None, text: str | None) -> tuple:
     words = texts.ascii_words(text)
     lines = [line for line in (text or "").split("\n") if texts.ascii_words(line)]
