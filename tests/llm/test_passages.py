@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from blotterflow.llm import chaining, jobs
+from blotterflow.llm import chaining, jobs, passages
 from blotterflow.llm.chaining import Anchor
 from blotterflow.llm.passage_search import Likeness, search
 from blotterflow.llm.passages import remove_repeated_passages
@@ -102,6 +102,30 @@ def test_passages_are_found_down_to_the_least_similarity_however_edits_are_space
     assert all(30 <= p.start < p.end <= row.n_words - 30 for row in found for p in row.passages)
 
 
+def test_passes_share_out_the_search_and_find_the_same_passages(spark, monkeypatch):
+    rows = []
+    for no in range(8):
+        passage = own(f"w{no}_", 60)
+        # The edit is made up for the test.
+        edited = [*passage[:30], "changed", *passage[31:]]
+        quotes = [passage[start : start + 8] for start in range(0, 56, 4)] * (no % 4 > 0)
+        rows += [own(f"t{no}_{n}_", 50) + end for n, end in enumerate([*quotes, passage, edited])]
+    docs = texts.documents(spark, list(enumerate(map(" ".join, rows))))
+    sizes, search_pass = [], passages._search_pass
+
+    def counted_pass(stretches, *arguments):
+        sizes.append(stretches.count())
+        return search_pass(stretches, *arguments)
+
+    monkeypatch.setattr(passages, "_search_pass", counted_pass)
+    at_once = sorted(remove_repeated_passages(docs).collect())
+    monkeypatch.setattr("blotterflow.llm.workspace.WORDS_PER_PASS", 100)
+    assert sorted(remove_repeated_passages(docs).collect()) == at_once
+    assert [row.n_removed for row in at_once if row.passages] == [60] * 8
+    whole, *parts = sizes
+    assert sum(parts) == whole > 1.5 * max(parts)
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_the_search_covers_the_seeds_that_trying_all_ranges_covers(seed):
     draw, likeness = random.Random(seed), Likeness(8, 0.75)
