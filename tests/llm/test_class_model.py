@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,8 @@ import pytest
 from blotterflow.llm import exchange, jobs
 from blotterflow.llm.blocks import hash_words
 from blotterflow.llm.class_model import N_BUNDLES, ClassSettings, fit_class_model, score_documents
+from blotterflow.llm.tallies import Tally
+from blotterflow.llm.workspace import scratch
 from tests.compare import assert_same_rows
 from tests.llm import texts
 
@@ -52,6 +55,55 @@ def test_the_gain_of_a_move_is_its_change_in_likelihood():
     assert np.diff(gains) == pytest.approx(np.diff([likelihood(own) for own in range(4)]))
 
 
+def test_slices_side_by_side_make_the_moves_that_recounting_makes_for_each_alone():
+    draw, n_units = np.random.default_rng(0), 30
+    sequence = draw.integers(n_units, size=2_000)
+    counts = np.zeros((n_units, n_units), np.int64)
+    np.add.at(counts, (sequence, np.roll(sequence, -1)), 1)
+
+    def clustering(classes: np.ndarray) -> exchange.Clustering:
+        members = np.eye(5, dtype=np.int64)[classes]
+        return exchange.Clustering(classes, members.T @ counts @ members)
+
+    start = clustering(np.minimum(np.arange(n_units), 4))
+    expected = start.classes.copy()
+    by_side = np.stack([counts, counts.T], axis=1).reshape(-1, n_units)
+    sides, others = by_side.nonzero()
+    tally = Tally(sides << exchange.UNIT_BITS | others, by_side[sides, others][None])
+    for units in (np.arange(first, n_units, 3) for first in (1, 2, 3)):
+        classes = start.classes.copy()
+        for unit in units:
+            tried = (np.where(np.arange(n_units) == unit, own, classes) for own in range(1, 5))
+            classes = max(map(clustering, tried), key=exchange.Clustering.log_likelihood).classes
+        expected[units] = classes[units]
+    rows = exchange.neighbour_rows(tally[sides > 1], (sides[sides > 1] >> 1) % 3)
+    slices = list(exchange.Neighbours.read([rows]))
+    moved = np.flatnonzero(expected != start.classes)
+    assert len(moved) > 10
+    assert exchange.exchange(slices, start).tolist() == [moved.tolist(), expected[moved].tolist()]
+
+
+def test_a_task_is_handed_its_bigram_counts_a_few_megabytes_at_a_time(spark, monkeypatch):
+    n_units, n_bigrams, frame_type = 20_000, 4_000_000, type(spark.range(1))
+    key = f"shiftleft(id % {n_units}, {exchange.UNIT_BITS}) + id % {n_units - 1} AS key"
+    bigrams = spark.range(n_bigrams).selectExpr(key, "if(id = 7, 5000000000, 1) AS count")
+
+    def checked(batch):
+        if batch.nbytes > 10 * 2**20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def map_checked(rows, function, ddl, map_in_arrow=frame_type.mapInArrow):
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), ddl)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_checked)
+    with scratch(spark) as work:
+        slices = exchange.slices_of(bigrams, partial(map, Tally.of), 1, n_units, work)
+        slices = work.table(slices.coalesce(1))
+        found = exchange.cluster(slices, n_units, 4, 1)
+    assert found.bigrams.sum() == n_bigrams - 1 + 5_000_000_000
+
+
 def test_clustering_finds_parts_of_speech_and_scores_follow_the_formula(spark):
     rows = [(seed, sentence(seed)) for seed in range(300)]
     model = fit_class_model(texts.documents(spark, rows), ClassSettings(n_classes=6))
