@@ -84,3 +84,18 @@ def test_the_native_job_leaves_no_line_twice_and_runs_no_python(
     assert not any(node in plans for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
     lines = [line for row in cleaned.collect() for line in row.text.split("\n") if line.strip()]
     assert len(lines) == len(set(lines)) > 1_000
+
+
+def test_the_job_needs_no_python_on_executors_by_default(spark, tmp_path, monkeypatch, capsys):
+    def explained(work, rows, *bound, store=Workspace.table):
+        rows.explain()
+        return store(work, rows, *bound)
+
+    line = texts.prose(0, 45)
+    rows = [(1, f"{line}\nmenu"), (2, f"menu\n{line}!\nits own line")]
+    texts.documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(Workspace, "table", explained)
+    cleaned = jobs.fuzzy_line_dedup(spark, str(tmp_path))
+    cleaned.explain()
+    assert "Python" not in capsys.readouterr().out
+    assert_same_rows(cleaned.select("doc_id", "text"), [rows[0], (2, "its own line")])
