@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from blotterflow.llm import chaining, jobs, passages
+from blotterflow.llm import chaining, jobs, passage_search, passages
 from blotterflow.llm.chaining import Anchor
 from blotterflow.llm.passage_search import Likeness, search
 from blotterflow.llm.passages import remove_repeated_passages
@@ -154,6 +154,26 @@ def test_the_search_covers_the_seeds_that_trying_all_ranges_covers(seed):
     assert all(levenshtein(target[a:b], source[c:d]) == n <= (b - a) / 4 for a, b, c, d, n in found)
 
 
+@given(*[st.lists(st.integers(0, 3), min_size=1, max_size=12)] * 2)
+def test_least_edits_are_those_of_the_best_range_with_the_same_last_word(target, source):
+    def least(prefix: list[int]) -> float:
+        ends = [end for end, word in enumerate(source) if word == prefix[-1]]
+        ranges = (source[start:end] for end in ends for start in range(end + 1))
+        return min((levenshtein(prefix[:-1], words) for words in ranges), default=np.inf)
+
+    found = passage_search.least_edits(np.equal.outer(target, source))
+    assert found.tolist() == [least(target[: end + 1]) for end in range(len(target))]
+
+
+def test_holders_of_a_notice_just_short_of_a_passage_are_not_aligned(monkeypatch):
+    monkeypatch.setattr(passage_search, "_aligned_ranges", lambda *_: pytest.fail("aligned"))
+    notice, likeness = list(range(44)), Likeness(50, 0.8)
+    # Words of the notice come again after it, so counting the words in common rules out little.
+    target, source = np.array([*notice, *range(100, 105), *notice[:9]]), np.arange(70)
+    wanted = np.ones(len(target) - likeness.seed_words + 1, bool)
+    assert not list(search(target, source, wanted, likeness))
+
+
 def test_of_the_odd_rows_only_a_later_copy_changes(spark):
     cleaned = remove_repeated_passages(texts.documents(spark, texts.odd_texts()))
     assert_same_rows(cleaned.select("doc_id", "text"), [*texts.odd_texts()[:-1], (2**62, "")])
