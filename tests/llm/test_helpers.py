@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotterflow.frames import local_frame
 from blotterflow.llm import tallies
-from blotterflow.llm.blocks import hash_split_texts, hash_windows, hash_words
+from blotterflow.llm.blocks import hash_split_texts, hash_windows, hash_words, sort_order
 from blotterflow.llm.components import union_find
 from blotterflow.llm.corpus import Corpus
 from blotterflow.llm.offsets import with_offsets
@@ -55,6 +55,13 @@ def test_a_tally_survives_as_rows(keys):
     assert dict(zip(tally.keys, tally.amounts[0], strict=True)) == Counter(keys * 2)
 
 
+@given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(-9, 9)))
+def test_the_sort_order_is_stable_and_exact_in_the_lowest_bits(keys):
+    order, ascending = sort_order(np.array(keys, np.int64))
+    assert order.tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+    assert ascending.tolist() == sorted(keys)
+
+
 def test_the_partial_sums_of_many_tasks_are_totalled_once_per_key(spark):
     keys = [no**2 for start in (0, 100, 400) for no in range(start, 500)] + [-(2**63), 2**63 - 1]
     rows = local_frame(spark, ([key] for key in keys), "key long").repartition(20)

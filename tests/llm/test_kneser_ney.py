@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from blotterflow.frames import local_frame
@@ -141,6 +142,24 @@ def test_a_pass_looks_up_only_its_share_of_the_texts(spark, monkeypatch):
     assert max(map(len, asked)) < 35
 
 
+def test_a_pass_can_skip_the_stored_blocks_of_the_other_passes(spark, monkeypatch, capsys):
+    is_skipping, look_up = [], ngram_table.look_up
+
+    def watched(blocks, table):
+        blocks.explain("formatted")
+        is_pushed = f"EqualTo(turn,{len(is_skipping)})" in capsys.readouterr().out
+        files = [pq.read_metadata(path.removeprefix("file://")) for path in blocks.inputFiles()]
+        is_skipping.append(is_pushed and all(own.num_row_groups == own.num_rows for own in files))
+        return look_up(blocks, table)
+
+    monkeypatch.setattr(ngram_table, "look_up", watched)
+    monkeypatch.setattr("blotterflow.llm.workspace.WORDS_PER_PASS", 10_000)
+    monkeypatch.setattr("blotterflow.llm.blocks.BLOCK_BYTES", 1_000)
+    docs = texts.documents(spark, [(no, texts.prose(no)) for no in range(50)])
+    assert assess_quality(docs).where("perplexity > 1").count() == 50
+    assert is_skipping == [True, True]
+
+
 def plain_surface(doc_id: int | None, text: str | None) -> tuple:
     words = texts.ascii_words(text)
     lines = [line for line in (text or "").split("\n") if texts.ascii_words(line)]
