@@ -126,6 +126,40 @@ def test_passes_share_out_the_search_and_find_the_same_passages(spark, monkeypat
     assert sum(parts) == whole > 1.5 * max(parts)
 
 
+def test_a_phrase_that_many_texts_share_and_nothing_else_is_not_searched(spark, monkeypatch):
+    monkeypatch.setattr(passages, "STRETCHES_PER_BLOCK", 4)
+    rows = [own(f"a{no}_") + own("phrase", 8) + own(f"b{no}_") for no in range(40)]
+    docs = texts.documents(spark, list(enumerate(map(" ".join, rows))))
+    sizes, search_pass = [], passages._search_pass
+
+    def counted_pass(stretches, *arguments):
+        sizes.append(stretches.count())
+        return search_pass(stretches, *arguments)
+
+    monkeypatch.setattr(passages, "_search_pass", counted_pass)
+    assert [row.text.split() for row in sorted(remove_repeated_passages(docs).collect())] == rows
+    assert sizes == [0]
+
+
+@pytest.mark.parametrize("likeness", [Likeness(50, 0.8), Likeness(18, 0.7), Likeness(20, 0.9)])
+def test_counting_shared_seeds_rules_out_no_place_in_a_passage(likeness):
+    draw, width = random.Random(0), likeness.seed_words
+
+    def shared(words: list[int], others: list[int]) -> np.ndarray:
+        seeds = {tuple(others[at : at + width]) for at in range(len(others) - width + 1)}
+        return np.array([at for at in range(len(words)) if tuple(words[at : at + width]) in seeds])
+
+    for _ in range(300):
+        target = list(range(draw.choice(likeness.lengths)))
+        # Edits a seed apart leave the fewest seeds.
+        spaced = target[draw.randrange(width) :: draw.choice([1, width])]
+        edited = draw.sample(spaced, int(likeness.allowed * len(target)))
+        edits = (draw.choice([[], [-1], [-1, at]]) if at in edited else [at] for at in target)
+        source, places = [word for edit in edits for word in edit], np.array(target[: 1 - width])
+        assert passage_search.may_be_target(shared(target, source), places, places, likeness).all()
+        assert passage_search.may_be_source(*[shared(source, target)] * 3, likeness).all()
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_the_search_covers_the_seeds_that_trying_all_ranges_covers(seed):
     draw, likeness = random.Random(seed), Likeness(8, 0.75)
