@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from blotterflow.llm import jobs
+from blotterflow.frames import local_frame
+from blotterflow.llm import fuzzy_lines, jobs
 from blotterflow.llm.fuzzy_lines import LineSettings, remove_repeated_lines
 from blotterflow.llm.workspace import Workspace
 from tests.compare import assert_same_rows
@@ -70,6 +71,18 @@ def test_of_the_odd_rows_only_a_later_copy_changes(spark, native):
     assert_same_rows(cleaned.select("doc_id", "text"), [*texts.odd_texts()[:-1], (2**62, "")])
 
 
+def test_a_shingle_updates_only_its_own_word_of_a_sketch(spark, capsys):
+    lines = [texts.prose(0, 45), texts.prose(0, 45) + "!", "ha" * 300]
+    table = local_frame(spark, enumerate(lines), "line_id long, line string")
+    sketches = fuzzy_lines._sketches(table, LineSettings())
+    sketches.explain()
+    steps = [step for step in capsys.readouterr().out.splitlines() if "HashAggregate" in step]
+    assert steps[-1].count("partial_bit_xor") == 1
+    found = sorted(sketches.collect())
+    assert [row.n_shingles for row in found] == [len(shingles(line)) for line in lines]
+    assert sum(((a ^ b) % 2**64).bit_count() for a, b in zip(found[0][2:], found[1][2:])) == 1
+
+
 def test_the_native_job_leaves_no_line_twice_and_runs_no_python(
     spark, sample_dir, monkeypatch, capsys
 ):
