@@ -1,8 +1,10 @@
 """Chaining and alignment equal their plain versions, and planted passages are cut."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -208,6 +210,38 @@ def test_holders_of_a_notice_just_short_of_a_passage_are_not_aligned(monkeypatch
     assert not list(search(target, source, wanted, likeness))
 
 
+def one_group(excerpts: list[list[int]], first: int, last: int) -> pa.Table:
+    """Excerpts of different texts, of which the last is open from ``first`` to ``last``."""
+    alike = {"group": 0, "side": 0, "begin": 0, "first": first, "last": last, "covered": []}
+    packed = (np.array(words, passage_search.WORD_TYPE).tobytes() for words in excerpts)
+    return pa.Table.from_pylist(
+        [
+            alike | {"text_hash": no, "open": no == len(excerpts) - 1, "words": words}
+            for no, words in enumerate(packed)
+        ]
+    )
+
+
+def test_a_crowd_of_near_copies_is_searched_in_little_memory():
+    crowd = one_group([[*range(249), 1_000 + no] for no in range(4_000)], 100, 110)
+    tracemalloc.start()
+    try:
+        found = list(passage_search.search_groups(crowd, Likeness(50, 0.8)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [(3_999, 0, (0, 249, 0, 249, 0))]
+    assert peak < 18 * crowd["words"].nbytes
+
+
+def test_a_source_with_the_same_words_in_another_order_is_not_searched(monkeypatch):
+    monkeypatch.setattr(passage_search, "search", lambda *_: pytest.fail("searched"))
+    source = [*range(30), *range(79, 29, -1)]
+    target = [*range(30), *range(100, 104), *range(30, 80)]
+    group = one_group([source, target], 0, 20)
+    assert not list(passage_search.search_groups(group, Likeness(50, 0.8)))
+
+
 def test_of_the_odd_rows_only_a_later_copy_changes(spark):
     cleaned = remove_repeated_passages(texts.documents(spark, texts.odd_texts()))
     assert_same_rows(cleaned.select("doc_id", "text"), [*texts.odd_texts()[:-1], (2**62, "")])
