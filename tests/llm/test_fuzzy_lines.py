@@ -83,6 +83,29 @@ def test_a_shingle_updates_only_its_own_word_of_a_sketch(spark, capsys):
     assert sum(((a ^ b) % 2**64).bit_count() for a, b in zip(found[0][2:], found[1][2:])) == 1
 
 
+@pytest.mark.parametrize(("n_bands", "band_rows", "n_minima"), [(10, 4, 5), (3, 3, 3), (4, 1, 2)])
+def test_bands_share_minima_and_still_bucket_lines_by_their_own(
+    spark, capsys, n_bands, band_rows, n_minima
+):
+    banding = LineSettings(n_bands=n_bands, band_rows=band_rows)
+    table = local_frame(spark, enumerate(drifting_lines()), "line_id long, line string")
+    signed = fuzzy_lines._band_keys(table, banding)
+    signed.explain()
+    steps = [step for step in capsys.readouterr().out.splitlines() if "HashAggregate" in step]
+    assert steps[-1].count("partial_min") == n_minima
+    hashes = dict(table.select("line_id", fuzzy_lines._shingles("line", banding)).collect())
+    buckets = dict(signed.select("line_id", "buckets").collect())
+
+    def minima(own: list[int], band: int) -> tuple[int | None, ...]:
+        mask = 2**64 * band // n_bands - 2**63
+        rows = ([h ^ mask for h in own if h % band_rows == row] for row in range(band_rows))
+        return tuple(min(row, default=None) for row in rows)
+
+    for band in range(n_bands):
+        both = {(buckets[no][band], minima(own, band)) for no, own in hashes.items()}
+        assert [len(set(side)) for side in zip(*both)] == [len(both)] * 2
+
+
 def test_the_native_job_leaves_no_line_twice_and_runs_no_python(
     spark, sample_dir, monkeypatch, capsys
 ):
